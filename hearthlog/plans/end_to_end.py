@@ -1,0 +1,64 @@
+"""The whole run: CSV exports to stage tables, model, marts and saved reports."""
+
+import logging
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearthlog.operators.frames import row_counts, stack
+from hearthlog.plans.model_build import BLOCKED_FOLDER, rebuild_model
+from hearthlog.plans.publishing import export_reports, publish_marts
+from hearthlog.plans.stage_load import load_folders, open_stage
+from hearthlog.policy import STANDARD, Policy
+from hearthlog.schemas import FEEDS
+from hearthlog.sources.table_set import TableSet
+
+log = logging.getLogger(__name__)
+
+# The subfolders of a warehouse.
+STAGE, MODEL, REPORTS = "stage", "model", "reports"
+
+
+def stage_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """A warehouse's ``stage_caregivers`` and ``stage_carelogs``, in this order."""
+    root = f"{warehouse}/{STAGE}"
+    return {feed.stage_name: open_stage(spark, root, feed).read() for feed in FEEDS}
+
+
+def export_model_reports(spark: SparkSession, warehouse: str, policy: Policy = STANDARD) -> DataFrame:
+    """``export_reports`` over a warehouse's published model."""
+    model = TableSet(spark, f"{warehouse}/{MODEL}")
+    visits, caregivers = model.read("model_carevisit"), model.read("model_caregiver")
+    return export_reports(visits, caregivers, f"{warehouse}/{REPORTS}", policy)
+
+
+def exports_to_reports(
+    spark: SparkSession,
+    caregiver_folder: str,
+    carelog_folder: str,
+    warehouse: str,
+    policy: Policy = STANDARD,
+    start_from: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Bring a warehouse up to date with two folders of exports; one row of figures per output.
+
+    Rejected exports do not stop the run. A model that fails its key checks does: only the stage
+    rows are then returned, and the previous model and reports stay. Each step commits on its own
+    and can be repeated, so a run that was stopped is simply started again.
+    """
+    load_folders(spark, caregiver_folder, carelog_folder, f"{warehouse}/{STAGE}", start_from)
+    stage = stage_tables(spark, warehouse)
+    no_total = F.lit(None).cast("double")
+    layers = {"stage": row_counts(stage).select("*", no_total)}
+
+    model_root = f"{warehouse}/{MODEL}"
+    build = rebuild_model(*stage.values(), model_root)
+    if build.published:
+        layers["model"] = build.summary(spark).select("table_name", "n_rows", no_total)
+        layers["mart"] = publish_marts(spark, model_root, policy)
+        layers["report"] = export_model_reports(spark, warehouse, policy)
+    else:
+        log.error("the model failed its key checks, see %s/%s", model_root, BLOCKED_FOLDER)
+    columns = ("output_name", "n_rows", "control_total")
+    return stack({layer: figures.toDF(*columns) for layer, figures in layers.items()}, "layer")
