@@ -1,0 +1,8 @@
+"""The command line as a script for ``spark-submit``; pass the package with ``--py-files``."""
+
+import sys
+
+from hearthlog.cli import main
+
+if __name__ == "__main__":
+    sys.exit(main())

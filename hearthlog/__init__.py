@@ -1,6 +1,7 @@
 """Home-care workforce analytics on Spark: CSV exports to stage tables, model, marts and reports."""
 
+from hearthlog.plans.warehouse import Warehouse
 from hearthlog.policy import STANDARD, Policy
-from hearthlog.schemas import CAREGIVERS, CARELOGS, Feed
+from hearthlog.schemas import CAREGIVERS, CARELOGS, Feed, Notation
 
-__all__ = ["CAREGIVERS", "CARELOGS", "STANDARD", "Feed", "Policy"]
+__all__ = ["CAREGIVERS", "CARELOGS", "STANDARD", "Feed", "Notation", "Policy", "Warehouse"]

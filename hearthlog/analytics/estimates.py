@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.analytics.marts import positive_lengths
@@ -10,34 +10,36 @@ from hearthlog.analytics.quality import visit_notes
 from hearthlog.functions import visits as V
 from hearthlog.functions.calendar import local_date
 from hearthlog.functions.exact import sum_micros, to_minutes
+from hearthlog.operators import sketches
+from hearthlog.operators.frames import stack
 from hearthlog.policy import STANDARD, Policy
 
-# Percentile summaries are kept this many times finer than the promised rank error.
-_RANK_ERROR_MARGIN = 5
 # 2**13 registers give a standard error of 1.2%, in at most 8 KB per agency and day.
 _CAREGIVER_SKETCH_BITS = 13
 # A frequent-items sketch miscounts by at most this many times N over the items that it tracks.
 _FREQUENT_ITEMS_ERROR = 3.5
-# Sketches are first merged in this many groups, so that no task merges those of every partition.
-_MERGE_GROUPS = 256
 
 
 def duration_stats(
     visits: DataFrame, policy: Policy = STANDARD, rank_error: float = 0.01
 ) -> DataFrame:
     """Per agency and for the network, exact mean and estimated percentiles of plausible lengths."""
-    lengths = visits.where(V.is_plausible(policy)).withColumn("micros", V.worked_micros())
-    estimates = F.percentile_approx("micros", [0.5, 0.9], _accuracy(rank_error))
-    return (
-        lengths.rollup("agency_id")
-        .agg(
-            F.when(F.grouping("agency_id") == 1, "network").otherwise("agency").alias("org_level"),
-            F.count("*").alias("visits"),
-            (to_minutes(sum_micros("micros")) / F.count("*")).alias("avg_mins"),
-            to_minutes(estimates[0]).alias("p50_mins"),
-            to_minutes(estimates[1]).alias("p90_mins"),
-        )
-        .select("org_level", "agency_id", "visits", "avg_mins", "p50_mins", "p90_mins")
+    plausible = visits.where(V.is_plausible(policy)).withColumn("micros", V.worked_micros())
+    summaries = {
+        "visits": sketches.count(),
+        "total": sketches.Summary(sum_micros("micros"), F.sum),
+        "lengths": sketches.ranks("micros", rank_error),
+    }
+    agencies = sketches.summarise(plausible, ["agency_id"], **summaries)
+    network = sketches.summarise(plausible, [], **summaries).where("visits > 0")
+    levels = {"agency": agencies, "network": network.withColumn("agency_id", F.lit(None))}
+    return stack(levels, "org_level").select(
+        "org_level",
+        "agency_id",
+        "visits",
+        (to_minutes("total") / F.col("visits")).alias("avg_mins"),
+        _estimated_minutes(0.5).alias("p50_mins"),
+        _estimated_minutes(0.9).alias("p90_mins"),
     )
 
 
@@ -46,9 +48,12 @@ def duration_outliers(
 ) -> DataFrame:
     """The outlier mart with an estimated typical range: two scans, and no shuffle of visits."""
     lengths = positive_lengths(visits).withColumn("actual_mins", to_minutes("worked_micros"))
-    typical = F.percentile_approx("actual_mins", list(policy.typical_range), _accuracy(rank_error))
-    # An estimate depends on the order in which summaries merge, so it is taken only once.
-    q1, q3 = lengths.agg(typical).first()[0] or (0.0, 0.0)
+    summary = sketches.summarise(
+        lengths, [], visits=sketches.count(), lengths=sketches.ranks("worked_micros", rank_error)
+    )
+    typical = summary.where("visits > 0").select(*map(_estimated_minutes, policy.typical_range))
+    # A sketch is randomised, so the estimate is taken only once.
+    q1, q3 = typical.first() or (0.0, 0.0)
     margin = policy.outlier_spreads * (q3 - q1)
     return lengths.where(~F.col("actual_mins").between(q1 - margin, q3 + margin)).select(
         "carelog_id",
@@ -72,7 +77,7 @@ def daily_activity(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def active_caregivers(daily: DataFrame) -> DataFrame:
-    """Estimated distinct caregivers per agency by week, month and all time, from ``daily_activity``."""
+    """Estimated caregivers per agency by week, month and all time, from ``daily_activity``."""
     periods = """stack(3,
         'week', trunc(visit_date, 'week'),
         'month', trunc(visit_date, 'month'),
@@ -96,22 +101,18 @@ def frequent_notes(logs: DataFrame, min_share: float = 0.005, error: float = 0.0
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (error / 2))
     most_found = math.ceil(1 / (min_share - error))
+    summary = sketches.summarise(
+        visit_notes(logs).withColumn("scope", F.lit("network")),
+        ["scope"],
+        total_notes=sketches.count(),
+        sketch=sketches.frequent_items("note", tracked),
+    )
     return (
-        visit_notes(logs)
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.expr(f"approx_top_k_accumulate(note, {tracked})").alias("sketch"),
-            F.count("*").alias("n_notes"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-            F.sum("n_notes").alias("total_notes"),
-        )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_found}))", "total_notes")
+        summary.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_found}))", "total_notes")
         .toDF("note", "est_count", "total_notes")
         .where(F.col("est_count") >= F.col("total_notes") * (min_share - error / 2))
     )
 
 
-def _accuracy(rank_error: float) -> int:
-    return math.ceil(_RANK_ERROR_MARGIN / rank_error)
+def _estimated_minutes(fraction: float) -> Column:
+    return to_minutes(F.kll_sketch_get_quantile_bigint("lengths", F.lit(float(fraction))))

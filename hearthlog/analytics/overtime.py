@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 from hearthlog.analytics.marts import clocked_visits, is_overtime
 from hearthlog.functions import visits as V
 from hearthlog.functions.calendar import monday_of, shift_bucket, week_start
-from hearthlog.functions.exact import MINUTE, as_column, share, sum_micros, to_hours, to_minutes
+from hearthlog.functions.exact import (
+    MINUTE,
+    as_column,
+    clamp,
+    share,
+    sum_micros,
+    to_hours,
+    to_minutes,
+)
 from hearthlog.model.identity import with_person
-from hearthlog.operators.frames import attach, sums
+from hearthlog.operators.frames import join_groups, sums
 from hearthlog.operators.running import sum_before
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.sources.scratch import materialize
@@ -38,7 +46,9 @@ def rate_by_caregiver(weeks: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
-def share_by_agency(weeks: DataFrame, caregivers: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def share_by_agency(
+    weeks: DataFrame, caregivers: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
     """Each home agency's overtime rate and excess hours, against those of all agencies."""
     totals = ["weeks_observed", "weeks_overtime", "excess_micros"]
     agencies = materialize(
@@ -71,7 +81,8 @@ def shifts_by_bucket(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     shifts = clocked_visits(visits, policy).select(
         "caregiver_id", "week_no", "in_at", "carelog_id", "worked_micros"
     )
-    running = sum_before(shifts, ["caregiver_id", "week_no"], ["in_at", "carelog_id"], before=worked)
+    keys, order = ["caregiver_id", "week_no"], ["in_at", "carelog_id"]
+    running = sum_before(shifts, keys, order, before=worked)
     after = F.col("before") + worked
     added = (_excess(after, policy) - _excess("before", policy)).cast("long")
     overtime_shifts = F.count_if(is_overtime(after, policy))
@@ -102,6 +113,43 @@ def streaks(weeks: DataFrame, policy: Policy = STANDARD, min_weeks: int = 4) ->
     )
 
 
+def causes(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Why each overtime week is one: faulty ``logging``, the ``schedule`` or an ``overrun`` of it.
+
+    ``corrected_mins`` counts a visit that was logged twice only once, and one with a forgotten
+    clock-out as scheduled. Logging is the cause if that brings the week back under the limit.
+    """
+    longest = policy.max_plausible_mins * MINUTE
+    planned = F.max(clamp(V.scheduled_micros(), 0, longest))
+    worked = F.col("worked_micros")
+    corrected = F.when(worked > longest, F.col("planned")).otherwise(worked)
+    cause = (
+        F.when(~is_overtime("corrected", policy), "logging")
+        .when(is_overtime("planned", policy), "schedule")
+        .otherwise("overrun")
+    )
+    return (
+        clocked_visits(visits, policy)
+        .groupBy("caregiver_id", "week_no", "agency_id", "in_at", "worked_micros")
+        .agg(sum_micros(worked).alias("logged"), planned.alias("planned"))
+        .groupBy("caregiver_id", "week_no")
+        .agg(
+            F.sum("logged").alias("logged"),
+            sum_micros("planned").alias("planned"),
+            sum_micros(corrected).alias("corrected"),
+        )
+        .where(is_overtime("logged", policy))
+        .select(
+            "caregiver_id",
+            week_start("week_no", policy.time_zone).alias("week_start"),
+            to_minutes("logged").alias("mins"),
+            to_minutes("corrected").alias("corrected_mins"),
+            to_minutes("planned").alias("scheduled_mins"),
+            cause.alias("cause"),
+        )
+    )
+
+
 def by_person(weeks: DataFrame, linked: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Overtime weeks over all of a person's ``identity.linked_accounts``.
 
@@ -145,7 +193,7 @@ def cross_agency_hours(
     )
     totals = pairs.groupBy("home_agency_id").agg(F.sum("micros").alias("home_micros"))
     away = pairs.where("home_agency_id != visit_agency_id")
-    return attach(away, totals, ["home_agency_id"]).select(
+    return join_groups(away, totals, ["home_agency_id"]).select(
         "home_agency_id",
         "visit_agency_id",
         "caregivers",

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from hearthlog.analytics.marts import outlier_fences, positive_lengths
 from hearthlog.functions import visits as V
-from hearthlog.functions.exact import MINUTE, to_minutes
+from hearthlog.functions.exact import HOUR, MINUTE, to_hours, to_minutes
 from hearthlog.functions.text import canonical_note
-from hearthlog.operators.frames import attach, sums
+from hearthlog.operators.frames import join_groups, sums
 from hearthlog.operators.percentiles import percentiles, value_counts
+from hearthlog.operators.skew import attach
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.schemas import INGESTED_AT
 from hearthlog.sources.scratch import materialize
@@ -34,7 +35,7 @@ def double_logged_visits(logs: DataFrame) -> DataFrame:
         .where("n_copies > 1")
     )
     return (
-        attach(clocked, copied, same_visit)
+        attach(clocked, copied, same_visit, "carelog_id")
         .where("carelog_id != kept_id")
         .withColumn("surplus_mins", to_minutes(V.worked_micros()))
         .select("carelog_id", "caregiver_id", "kept_id", "n_copies", "surplus_mins")
@@ -43,9 +44,9 @@ def double_logged_visits(logs: DataFrame) -> DataFrame:
 
 def visit_notes(logs: DataFrame) -> DataFrame:
     """``caregiver_id`` and canonical ``note`` of each visit whose note is more than white space."""
-    has_text = F.col("documentation").rlike(r"[^ \t\r\n]")
-    noted = logs.where(F.isnotnull("caregiver_id") & has_text)
-    return noted.select("caregiver_id", canonical_note("documentation").alias("note"))
+    text = F.col("documentation")
+    noted = logs.where(F.isnotnull("caregiver_id") & text.rlike(r"[^ \t\r\n]"))
+    return noted.select("caregiver_id", canonical_note(text).alias("note"))
 
 
 def copied_notes(logs: DataFrame, min_notes: int = 10) -> DataFrame:
@@ -66,7 +67,9 @@ def copied_notes(logs: DataFrame, min_notes: int = 10) -> DataFrame:
     )
 
 
-def faults_by_agency(logs: DataFrame, caregivers: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def faults_by_agency(
+    logs: DataFrame, caregivers: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
     """Per agency, the logs with each kind of missing or suspicious data, and with any of them.
 
     Logs are counted per caregiver first, so only those counts are joined to the roster.
@@ -106,7 +109,7 @@ def duration_outliers_by_agency(visits: DataFrame, policy: Policy = STANDARD) ->
     lengths = positive_lengths(visits)
     fences = materialize(outlier_fences(lengths, ["agency_id"], policy))
     return (
-        attach(lengths, fences, ["agency_id"])
+        attach(lengths, fences, ["agency_id"], "carelog_id")
         .where("worked_micros < shortest_micros OR worked_micros > longest_micros")
         .withColumns(
             {
@@ -130,4 +133,50 @@ def clock_method_profile(visits: DataFrame, policy: Policy = STANDARD) -> DataFr
     )
     lengths = value_counts(clocked, methods, V.worked_micros())
     medians = percentiles(lengths, methods, {"median": 0.5})
-    return attach(counts, medians.select(*methods, to_minutes("median").alias("median_mins")), methods)
+    profile = join_groups(counts, medians, methods)
+    return profile.withColumn("median_mins", to_minutes("median")).drop("median")
+
+
+def erased_clock_times(logs: DataFrame, records: DataFrame) -> DataFrame:
+    """The clock times that loading typed ``records``, under the model's names, would wipe out.
+
+    The last record wins even if it is a stale copy from before the visit, which turns a worked
+    visit back into a missed one. ``lost_in_at`` and ``lost_out_at`` are the last known values.
+    """
+    clocks = ("in_at", "out_at")
+    known = [F.max_by(c, F.when(F.isnotnull(c), F.col("arrival_no"))).alias(c) for c in clocks]
+    unclocked = materialize(
+        records.groupBy("carelog_id")
+        .agg(
+            F.max(F.struct("arrival_no", "export_id", *clocks)).alias("last"),
+            F.struct(*known).alias("known"),
+        )
+        .where("last.in_at IS NULL OR last.out_at IS NULL")
+    )
+    staged = logs.select("carelog_id", *clocks).join(unclocked, "carelog_id", "left_semi")
+    lost = [f"if(last.{c} IS NULL, coalesce(known.{c}, {c}), NULL) AS lost_{c}" for c in clocks]
+    return (
+        unclocked.join(staged, "carelog_id", "left")
+        .selectExpr("carelog_id", "last.export_id", "last.arrival_no", *lost)
+        .where("lost_in_at IS NOT NULL OR lost_out_at IS NOT NULL")
+    )
+
+
+def reporting_lag_by_agency(logs: DataFrame, late_hours: int = 48) -> DataFrame:
+    """Per agency, how long after their scheduled end its visits were first loaded.
+
+    This tells how long a week's reports stay provisional. The lag is negative for a visit that was
+    sent ahead as a schedule.
+    """
+    lag = F.expr(f"unix_micros({INGESTED_AT}) - unix_micros(end_at)")
+    scheduled = logs.where("caregiver_id IS NOT NULL AND end_at IS NOT NULL")
+    counts = scheduled.groupBy("agency_id").agg(
+        F.count("*").alias("visits"),
+        F.count_if(lag < 0).alias("sent_ahead"),
+        F.count_if(lag > late_hours * HOUR).alias("sent_late"),
+    )
+    lags = value_counts(scheduled, ["agency_id"], lag)
+    typical = percentiles(lags, ["agency_id"], {"p50": 0.5, "p90": 0.9}).select(
+        "agency_id", to_hours("p50").alias("p50_lag_hours"), to_hours("p90").alias("p90_lag_hours")
+    )
+    return join_groups(counts, typical, ["agency_id"])

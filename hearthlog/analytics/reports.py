@@ -1,6 +1,7 @@
 """The standard workforce reports. Every order ends in the row's key, so ties are reproducible.
 
-The three weekly reports take ``marts.caregiver_weeks``, so that one computation can serve them all.
+Reports that can share a summary take that instead of the visits: ``reliability`` is
+``marts.reliability_by_caregiver``, and ``weeks`` is ``marts.caregiver_weeks``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,24 +12,21 @@ from hearthlog.functions import calendar
 from hearthlog.functions import visits as V
 from hearthlog.functions.exact import HOUR, MINUTE, rounded_ratio, sum_micros
 from hearthlog.policy import STANDARD, Policy
+from hearthlog.sources.scratch import materialize
 
 
-def top_caregivers(visits: DataFrame, policy: Policy = STANDARD, top: int = 20) -> DataFrame:
+def top_caregivers(reliability: DataFrame, top: int = 20) -> DataFrame:
     """The caregivers with the most completed visits."""
-    return (
-        visits.where(V.is_completed(policy))
-        .groupBy("caregiver_id")
-        .agg(F.count("*").alias("completed"))
-        .orderBy(F.desc("completed"), "caregiver_id")
-        .limit(top)
-    )
+    working = reliability.select("caregiver_id", "completed").where("completed > 0")
+    return working.orderBy(F.desc("completed"), "caregiver_id").limit(top)
 
 
-def reliability_issues(visits: DataFrame, policy: Policy = STANDARD, top: int = 20) -> DataFrame:
+def reliability_issues(
+    reliability: DataFrame, policy: Policy = STANDARD, top: int = 20
+) -> DataFrame:
     """The least reliable caregivers among those with enough visits, by unrounded issue rate."""
     return (
-        marts.reliability_by_caregiver(visits, policy)
-        .where(F.col("total_visits") >= policy.min_visits)
+        reliability.where(F.col("total_visits") >= policy.min_visits)
         .orderBy(F.desc("reliability_issue_rate"), "caregiver_id")
         .limit(top)
         .select(
@@ -44,7 +42,8 @@ def reliability_issues(visits: DataFrame, policy: Policy = STANDARD, top: int =
 
 def duration_outliers(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The outlier mart from the shortest visit to the longest."""
-    return marts.duration_outliers(visits, policy).orderBy("actual_mins", "carelog_id")
+    # A sort reads its input twice, which here would be two more scans of all visits.
+    return materialize(marts.duration_outliers(visits, policy)).orderBy("actual_mins", "carelog_id")
 
 
 def detailed_documenters(
@@ -62,7 +61,8 @@ def detailed_documenters(
 
 def invalid_clock_times(visits: DataFrame) -> DataFrame:
     """The visits whose clock-out is not after their own clock-in."""
-    return visits.where(V.has_invalid_clock()).select("carelog_id", "caregiver_id", "in_at", "out_at")
+    invalid = visits.where(V.has_invalid_clock())
+    return invalid.select("carelog_id", "caregiver_id", "in_at", "out_at")
 
 
 def extreme_overtime_weeks(
@@ -93,9 +93,8 @@ def overtime_by_caregiver(
         .where(F.col("n_weeks") >= min_weeks)
         .orderBy(F.desc("n_weeks"), "caregiver_id")
         .limit(top)
-        .selectExpr(
-            "caregiver_id", "n_weeks AS weeks_observed", "n_weeks AS weeks_overtime", "1D AS ot_rate"
-        )
+        .selectExpr("caregiver_id", "n_weeks AS weeks_observed", "n_weeks AS weeks_overtime")
+        .withColumn("ot_rate", F.lit(1.0))
     )
 
 

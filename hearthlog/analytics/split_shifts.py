@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from hearthlog.functions import visits as V
 from hearthlog.functions.exact import sum_micros, to_minutes
-from hearthlog.operators.graphs import connected_components, follow_chains
+from hearthlog.operators.graphs import follow_chains
+from hearthlog.operators.skew import attach
+from hearthlog.sources.scratch import materialize
 
 
 def chain_roots(logs: DataFrame) -> DataFrame:
@@ -18,24 +20,32 @@ def chain_roots(logs: DataFrame) -> DataFrame:
     The ``outcome`` is ``root`` at a log without a parent, ``dangling`` at a log whose parent is
     not staged, and ``cycle``, without a ``root_id`` or ``depth``, if the chain never ends.
     """
-    walks = follow_chains(_parent_links(logs))
-    originals = logs.where("parent_id IS NULL").selectExpr("carelog_id AS end", "true AS is_staged")
-    outcome = F.when(F.col("is_staged"), "root").when(F.isnull("end"), "cycle").otherwise("dangling")
-    return walks.join(originals, "end", "left").select(
-        F.col("node").alias("carelog_id"),
-        outcome.alias("outcome"),
-        F.expr("if(is_staged, end, last_node)").alias("root_id"),
-        F.expr("int(if(is_staged, steps, steps - 1))").alias("depth"),
+    pieces = logs.selectExpr("carelog_id", "parent_id AS node").where("node IS NOT NULL")
+    return attach(pieces, _chains_of_parents(logs), ["node"], "carelog_id", "left").selectExpr(
+        "carelog_id",
+        "coalesce(outcome, 'dangling') AS outcome",
+        "if(outcome = 'cycle', NULL, coalesce(last_node, carelog_id)) AS root_id",
+        "int(if(outcome IS NULL, 0, steps + 1)) AS depth",
     )
 
 
 def shift_totals(logs: DataFrame) -> DataFrame:
-    """One row per set of two or more logs that parents connect, named after its smallest id."""
-    staged = logs.select(F.col("carelog_id").alias("parent"))
-    links = _parent_links(logs).join(staged, "parent").selectExpr("node AS a", "parent AS b")
-    pieces = logs.join(connected_components(links).toDF("carelog_id", "shift"), "carelog_id")
+    """One row per set of two or more logs that parents connect, named after its smallest id.
+
+    A log has one parent at most, so logs are connected exactly if their chains end in one place.
+    """
+    pieces = logs.selectExpr(
+        "carelog_id",
+        "caregiver_id",
+        "in_at",
+        "out_at",
+        "parent_id IS NOT NULL AS has_parent",
+        "coalesce(parent_id, carelog_id) AS node",
+    )
     return (
-        pieces.groupBy("shift")
+        attach(pieces, _chains_of_parents(logs), ["node"], "carelog_id", "left")
+        .where("has_parent OR last_node IS NOT NULL")
+        .groupBy(F.coalesce("last_node", "carelog_id").alias("shift"))
         .agg(
             F.min("carelog_id").alias("shift_id"),
             F.count("*").alias("pieces"),
@@ -44,9 +54,13 @@ def shift_totals(logs: DataFrame) -> DataFrame:
             F.max("out_at").alias("last_out_at"),
             to_minutes(sum_micros(V.worked_micros())).alias("worked_mins"),
         )
+        .where("pieces > 1")
         .drop("shift")
     )
 
 
-def _parent_links(logs: DataFrame) -> DataFrame:
-    return logs.where("parent_id IS NOT NULL").selectExpr("carelog_id AS node", "parent_id AS parent")
+def _chains_of_parents(logs: DataFrame) -> DataFrame:
+    """``follow_chains`` from each log that is named as a parent: once, however many name it."""
+    named = materialize(logs.selectExpr("parent_id AS node").dropna().distinct())
+    nodes = logs.selectExpr("carelog_id AS node", "parent_id AS parent")
+    return follow_chains(nodes.join(named, "node", "left_semi"))

@@ -1,19 +1,21 @@
-"""Visits as stretches of time: overlaps, net time on the clock and peak load.
+"""Visits as stretches of time: overlaps, net time on the clock, rest and peak load.
 
 Each job sweeps once along a time line and never pairs visits, so a shared login whose visits all
 overlap costs no more than the same number of ordinary visits. A visit covers the time from its
 clock-in up to, but not including, its clock-out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlog.analytics.marts import is_overtime
 from hearthlog.functions import visits as V
 from hearthlog.functions.calendar import local_date, week_number, week_start
-from hearthlog.functions.exact import sum_micros, to_minutes
-from hearthlog.operators.running import max_before, sum_before
+from hearthlog.functions.exact import HOUR, sum_micros, to_minutes
+from hearthlog.operators.running import earlier_rows, max_before, sum_before
+from hearthlog.operators.skew import large_groups
 from hearthlog.policy import STANDARD, Policy
+from hearthlog.sources.scratch import materialize
 
 # At one instant, visits end before others begin, so that visits which only touch do not overlap.
 _EVENT_ORDER = ("instant", "is_start", "carelog_id")
@@ -25,35 +27,59 @@ def overlapping_visits(visits: DataFrame) -> DataFrame:
     ``n_overlaps`` counts those others, and ``n_other_agency`` the ones known to be for a different
     agency. A visit overlaps all that begin before it ends, less all that end before it begins.
     """
-    events = _clock_events(visits.where("out_at > in_at"), "caregiver_id", "agency_id")
-    start, end = F.expr("int(is_start)"), F.expr("int(NOT is_start)")
-    with_agency = F.expr("int(agency_id IS NOT NULL)")
-    events = sum_before(
-        events,
-        ["caregiver_id"],
+    # Each visit lies on two time lines: its caregiver's, and that of the caregiver at its agency.
+    lines = _overlap_candidates(visits).selectExpr(
+        "* EXCEPT (agency_id)",
+        "int(agency_id IS NOT NULL) AS has_agency",
+        "stack(2, true, NULL, false, agency_id) AS (is_whole_line, agency_id)",
+    )
+    lines = lines.where("is_whole_line OR has_agency = 1")
+    start, end, has_agency = F.expr("int(is_start)"), F.expr("int(!is_start)"), F.col("has_agency")
+    swept = sum_before(
+        _clock_events(lines, "caregiver_id", "agency_id", "has_agency"),
+        ["caregiver_id", "agency_id"],
         _EVENT_ORDER,
         begun=start,
         ended=end,
-        begun_anywhere=start * with_agency,
-        ended_anywhere=end * with_agency,
-    )
-    events = sum_before(
-        events, ["caregiver_id", "agency_id"], _EVENT_ORDER, begun_here=start, ended_here=end
+        begun_for_agency=start * has_agency,
+        ended_for_agency=end * has_agency,
     )
+    on_whole_line = F.isnull("agency_id")
     overlaps = F.expr("if(is_start, -ended, begun - 1)")
-    elsewhere = F.expr("if(is_start, ended_here - ended_anywhere, begun_anywhere - begun_here)")
+    for_agencies = F.expr("if(is_start, -ended_for_agency, begun_for_agency)") * has_agency
+    for_others = F.when(on_whole_line, for_agencies).otherwise(-for_agencies)
     return (
-        events.groupBy("carelog_id", "caregiver_id")
+        swept.groupBy("carelog_id", "caregiver_id")
         .agg(
             F.min("instant").alias("in_at"),
             F.max("instant").alias("out_at"),
-            F.sum(overlaps).alias("n_overlaps"),
-            F.sum(elsewhere * with_agency).alias("n_other_agency"),
+            F.sum(F.when(on_whole_line, overlaps)).alias("n_overlaps"),
+            F.sum(for_others).alias("n_other_agency"),
         )
         .where("n_overlaps > 0")
     )
 
 
+def schedule_conflicts(visits: DataFrame) -> DataFrame:
+    """``overlapping_visits`` by the schedule: double bookings, whether or not they were worked."""
+    as_planned = visits.withColumns({"in_at": F.col("start_at"), "out_at": F.col("end_at")})
+    conflicts = overlapping_visits(as_planned)
+    return conflicts.withColumnsRenamed({"in_at": "start_at", "out_at": "end_at"})
+
+
+def _overlap_candidates(visits: DataFrame) -> DataFrame:
+    """The visits of positive length, less the great majority that clearly overlap nothing."""
+    spans = visits.where("out_at > in_at").select(
+        "carelog_id", "caregiver_id", "agency_id", "in_at", "out_at"
+    )
+    is_shared_login = large_groups(spans, ["caregiver_id"]).is_member
+    in_order = Window.partitionBy("caregiver_id").orderBy("in_at")
+    busy_until = F.max("out_at").over(earlier_rows(["caregiver_id"], ["in_at"]))
+    overlaps = (busy_until > F.col("in_at")) | (F.lead("in_at").over(in_order) < F.col("out_at"))
+    ordinary = spans.where(~is_shared_login).withColumn("overlaps", overlaps).where("overlaps")
+    return materialize(ordinary.drop("overlaps").unionByName(spans.where(is_shared_login)))
+
+
 def net_worked_by_week(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per caregiver and week, the time on the clock with overlaps counted once and in full.
 
@@ -90,7 +116,7 @@ def net_worked_by_week(visits: DataFrame, policy: Policy = STANDARD) -> DataFram
 
 
 def peak_concurrency(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Per agency and day, the most completed visits under way at a clock-in, and the first such time.
+    """Per agency and day, the most completed visits under way at a clock-in, and when first.
 
     Visits begun on earlier days count for as long as they last.
     """
@@ -108,6 +134,26 @@ def peak_concurrency(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
+def short_rests(visits: DataFrame, policy: Policy = STANDARD, min_hours: int = 8) -> DataFrame:
+    """The days on which a caregiver began less than ``min_hours`` after their earlier days' work.
+
+    Only visits of plausible length count, so a forgotten clock-out does not pass for work.
+    """
+    days = (
+        visits.where(V.is_plausible(policy))
+        .groupBy("caregiver_id", local_date("in_at", policy.time_zone).alias("work_date"))
+        .agg(F.min("in_at").alias("began_at"), F.max("out_at").alias("ended_at"))
+    )
+    # A caregiver has one row per day at most, so the window stays small.
+    rested_since = F.max("ended_at").over(earlier_rows(["caregiver_id"], ["work_date"]))
+    rest = F.expr("unix_micros(began_at) - unix_micros(rested_since)")
+    return (
+        days.select("caregiver_id", "work_date", rested_since.alias("rested_since"), "began_at")
+        .where(rest < min_hours * HOUR)
+        .withColumn("rest_mins", to_minutes(F.greatest(rest, F.lit(0))))
+    )
+
+
 def _clock_events(visits: DataFrame, *columns: str) -> DataFrame:
     both_ends = "stack(2, in_at, true, out_at, false) AS (instant, is_start)"
     return visits.selectExpr("carelog_id", *columns, both_ends)

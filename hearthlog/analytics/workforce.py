@@ -11,7 +11,8 @@ from hearthlog.functions.calendar import local_month, week_number, week_start
 from hearthlog.functions.exact import share, sum_micros, to_hours
 from hearthlog.model.entities import ACTIVE_STATUS
 from hearthlog.model.lookups import locations
-from hearthlog.operators.frames import attach, named, sums
+from hearthlog.operators.frames import join_groups, named, sums
+from hearthlog.operators.skew import attach
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.sources.scratch import materialize
 
@@ -50,9 +51,9 @@ def scorecard(visits: DataFrame, caregivers: DataFrame, policy: Policy = STANDAR
     """
     documentation = marts.documentation_consistency(visits, policy).drop("completed")
     overtime = marts.overtime_by_week(visits, policy).groupBy("caregiver_id")
-    offices = locations(caregivers)
+    offices = materialize(locations(caregivers))
     cards = materialize(
-        attach(caregivers, offices, ["locations_id"], "left")
+        attach(caregivers, offices, ["locations_id"], "caregiver_id", "left")
         .join(marts.reliability_by_caregiver(visits, policy), "caregiver_id", "left")
         .join(documentation, "caregiver_id", "left")
         .join(overtime.agg(F.count("*").alias("weeks_overtime")), "caregiver_id", "left")
@@ -75,13 +76,10 @@ def scorecard(visits: DataFrame, caregivers: DataFrame, policy: Policy = STANDAR
     # An agency's distinct rates are ranked, not its caregivers: as fractions of modest counts
     # they stay few however large the agency is.
     up_to_rate = F.sum("count").over(Window.partitionBy("agency_id").orderBy("rate"))
-    ranks = (
-        rated.where(is_ranked)
-        .groupBy("agency_id", "rate")
-        .count()
-        .select("agency_id", "rate", (up_to_rate - F.col("count") + 1).cast("int").alias("agency_rank"))
-    )
-    return attach(rated, ranks, ["agency_id", "rate"], "left").drop("rate")
+    rank = (up_to_rate - F.col("count") + 1).cast("int")
+    rates = rated.where(is_ranked).groupBy("agency_id", "rate").count()
+    ranks = materialize(rates.select("agency_id", "rate", rank.alias("agency_rank")))
+    return attach(rated, ranks, ["agency_id", "rate"], "caregiver_id", "left").drop("rate")
 
 
 def monthly_rollup(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -135,7 +133,7 @@ def top_caregivers_by_agency(
     by_count = Window.partitionBy("agency_id").orderBy(F.desc("completed"), "caregiver_id")
     leaders = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= top)
     totals = counts.groupBy("agency_id").agg(F.sum("completed").alias("agency_completed"))
-    return attach(leaders, totals, ["agency_id"]).select(
+    return join_groups(leaders, totals, ["agency_id"]).select(
         "agency_id",
         "caregiver_id",
         "place",
@@ -145,7 +143,7 @@ def top_caregivers_by_agency(
 
 
 def reliability_trend(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Per caregiver and week of scheduled start, the issue rate of four weeks and the four before."""
+    """Per caregiver and scheduled week, the issue rate of four weeks and of the four before."""
     # A caregiver has one row per week at most, so the window stays small.
     by_week = Window.partitionBy("caregiver_id").orderBy("week_no")
 
@@ -173,8 +171,8 @@ def onboarding_retention(
     visits: DataFrame, caregivers: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:
     """Per month of onboarding, the staged caregivers who complete a visit in each month since."""
-    members = caregivers.selectExpr("caregiver_id", "trunc(onboarding_date, 'month') AS cohort_month")
-    members = members.dropna()
+    cohort_month = F.trunc("onboarding_date", "month")
+    members = caregivers.select("caregiver_id", cohort_month.alias("cohort_month")).dropna()
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     months_since = F.expr(
         "12 * (year(work_month) - year(cohort_month)) + month(work_month) - month(cohort_month)"

@@ -8,6 +8,8 @@ All repetitions are possessive: matching is linear and needs no stack, however l
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthlog.functions.text import contains_any, occurrences
+
 _PADDING = r"[ \t]*+"
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'{_PADDING}(?:"{_INSIDE_QUOTES}"{_PADDING}|[^,"\r\n]*+)'
@@ -15,6 +17,8 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _BARE_WORDS = rf"(?:{_PADDING}[^, \t]++)*+"
 # Group 1 is a field's content, without padding and enclosing quotes.
 _CELL = rf'\G{_PADDING}"?+((?<="){_INSIDE_QUOTES}|{_BARE_WORDS})"?+{_PADDING},'
+# A record without outer spaces and without any of these is simply cut at its commas.
+_NOT_PLAIN = ('"', ", ", " ,", "\t", "\n", "\r")
 
 
 def split_cells(record: Column) -> Column:
@@ -23,8 +27,9 @@ def split_cells(record: Column) -> Column:
     Quoting is broken by an unclosed quote, by text after a closing quote, and by a quote or line
     break in an unquoted field. Spaces and tabs outside quotes are dropped at both ends of a cell.
     """
+    needs_care = contains_any(record, _NOT_PLAIN) | (F.trim(record) != record)
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(record.rlike(_RECORD), cells)
+    return F.when(~needs_care, F.split(record, ",")).when(record.rlike(_RECORD), cells)
 
 
 def cell_text(cell: Column) -> Column:
@@ -34,5 +39,4 @@ def cell_text(cell: Column) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line opens a quoted field without closing it, or closes one opened earlier."""
-    without_quotes = F.replace(line, F.lit('"'), F.lit(""))
-    return (F.octet_length(line) - F.octet_length(without_quotes)) % 2 == 1
+    return occurrences(line, '"') % 2 == 1

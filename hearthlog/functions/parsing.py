@@ -4,11 +4,11 @@ Spark's casts are too forgiving for this: they read ``yes`` as true, ``12d`` as
 ``09:00:00`` as today. So the shape of the text is checked before it is cast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthlog.functions.exact import HOUR, MINUTE, whole_quotient
-
 # What senders write for a value that they do not have.
 MISSING_TOKENS = ("", "None")
 
@@ -17,16 +17,17 @@ _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _SECONDS = r":[0-5]\d(?:\.\d{1,6})?"
-_ZONE = rf"(?:Z|[+-]{_HOUR_MINUTE})"
+_ZONE = rf"(?:Z|([+-]{_HOUR_MINUTE}))"
 _DATE = rf"\A *+{_DAY} *+\z"
-# Group 1 is the time without its zone. A zone may follow a time of day, but not a bare date.
+# Group 1 is the time without its zone, group 2 the offset. A bare date cannot have a zone.
 _TIME = rf"\A *+({_DAY}(?:[ T]{_HOUR_MINUTE}(?:{_SECONDS})?|(?= *+\z))){_ZONE}? *+\z"
 _TIME_TEMPLATE = "0000-00-00 00:00:00"
+_NAMES_OF_UTC = {"UTC", "Etc/UTC", "GMT", "Z", "+00:00"}
 
 
-def present(text: Column) -> Column:
-    """The text, or null if it stands for a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def present(field: str) -> Column:
+    """A field's text, or null if it stands for a missing value."""
+    return F.expr(f"if(`{field}` IN {MISSING_TOKENS}, NULL, `{field}`)")
 
 
 def parse_flag(text: Column) -> Column:
@@ -46,25 +47,39 @@ def parse_count(text: Column) -> Column:
     # Comparing significant digits also catches fractions too small for a double to hold.
     written_digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
     is_whole = written_digits == F.btrim(whole.cast("string"), F.lit("-0"))
-    return F.when(text.rlike(r"\A\d{1,9}\z"), text.cast("int")).when(
+    return F.when(text.rlike(r"\A\d{1,9}(?:\.0)?\z"), whole).when(
         is_number(text), F.when(number.between(*_INT_RANGE), F.when(is_whole, whole))
     )
 
 
-def parse_date(text: Column) -> Column:
-    """A real ``YYYY-MM-DD`` date in the years 1 to 9999."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
-
-
-def parse_time(text: Column) -> Column:
-    """A real date with an optional ``HH:MM[:SS[.ffffff]][Z|±HH:MM]``, in UTC by default."""
-    padded = F.overlay(F.lit(_TIME_TEMPLATE), F.regexp_extract(text, _TIME, 1), 1)
-    wall_clock = F.concat(padded, F.lit("Z")).try_cast("timestamp")
-    return F.timestamp_micros(F.unix_micros(wall_clock) - _offset_micros(text))
-
-
-def _offset_micros(time_text: Column) -> Column:
-    ending = F.substring(F.rtrim(time_text), -6, 6)
-    hhmm = F.replace(ending, F.lit(":"), F.lit("")).cast("long")
-    offset = whole_quotient(hhmm, 100) * HOUR + hhmm % 100 * MINUTE
-    return F.when(ending.rlike(r"\A[+-]\d\d:\d\d"), offset).otherwise(0)
+def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A real ``YYYY-MM-DD`` date in the years 1 to 9999, or a date in one of the ``formats``."""
+    iso = F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.coalesce(iso, *[F.try_to_date(F.trim(text), pattern) for pattern in formats])
+
+
+def parse_time(
+    text: Column, zone: str = "UTC", formats: Sequence[str] = (), session_zone: str | None = None
+) -> Column:
+    """A real date with an optional ``HH:MM[:SS[.ffffff]][Z|±HH:MM]``, or one of the ``formats``.
+
+    A time without a zone of its own lies in ``zone``. It is read several times faster if that is
+    known to be the ``session_zone``.
+    """
+    trimmed = F.trim(text)
+    zoned = trimmed
+    if zone != session_zone and not {zone, session_zone} <= _NAMES_OF_UTC:
+        zoned = F.when(trimmed.rlike(rf"{_ZONE}\z"), trimmed).otherwise(_in_zone(trimmed, zone))
+    # The cast refuses a zone that follows the minutes, and offsets of more than 18 hours.
+    offset = F.lpad(F.regexp_extract(text, _TIME, 2), 6, "+00:00").cast("interval hour to minute")
+    unusual = _in_zone(F.regexp_extract(text, _TIME, 1), "UTC").try_cast("timestamp") - offset
+    iso = F.when(text.rlike(_TIME), F.coalesce(zoned.try_cast("timestamp"), unusual))
+    others = [
+        F.try_to_timestamp(F.concat(trimmed, F.lit(f" {zone}")), F.lit(f"{pattern} VV"))
+        for pattern in formats
+    ]
+    return F.coalesce(iso, *others)
+
+
+def _in_zone(wall_clock: Column, zone: str) -> Column:
+    return F.concat(F.overlay(F.lit(_TIME_TEMPLATE), wall_clock, 1), F.lit(f" {zone}"))

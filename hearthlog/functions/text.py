@@ -1,6 +1,8 @@
 """Canonical forms under which free text is compared."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -12,20 +14,34 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def contains_any(text: Column, fragments: Iterable[str]) -> Column:
+    """Whether the text contains one of the fragments. Much faster than a pattern."""
+    return reduce(or_, map(text.contains, fragments))
+
+
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
-def canonical_note(note: Column | str) -> Column:
-    """A note without differences of ASCII case and spacing; null if nothing is left."""
-    single_spaced = F.regexp_replace(note, r"[ \t\r\n]{2,}+|[\t\r\n]", " ")
-    return non_empty(ascii_lower(F.trim(single_spaced)))
+def canonical_note(note: Column) -> Column:
+    """A note without differences of ASCII case and spacing."""
+    lowered = ascii_lower(note)
+    respaced = F.regexp_replace(lowered, r"[ \t\r\n]++", " ")
+    is_irregular = contains_any(note, ("  ", "\t", "\r", "\n"))
+    return F.trim(F.when(is_irregular, respaced).otherwise(lowered))
 
 
 def canonical_email(email: Column | str) -> Column:
-    """An address without differences of ASCII case and outer spaces; null if nothing is left."""
-    return non_empty(ascii_lower(F.trim(email)))
+    """An address without differences of ASCII case and outer spaces."""
+    return ascii_lower(F.trim(email))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

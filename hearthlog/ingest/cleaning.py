@@ -5,54 +5,63 @@ text that is no real date or time, or a number that is not a whole 32-bit one. U
 and counts that are not numbers at all are merely null.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from hearthlog.functions import parsing
-from hearthlog.schemas import COUNT, DATE, FLAG, TIME, Feed
+from hearthlog.operators.frames import filter_parsed
+from hearthlog.operators.skew import attach
+from hearthlog.schemas import COUNT, DATE, FLAG, TIME, Feed, Notation
 from hearthlog.sources.scratch import materialize
 
-_PARSERS = {
-    FLAG: parsing.parse_flag,
-    COUNT: parsing.parse_count,
-    DATE: parsing.parse_date,
-    TIME: parsing.parse_time,
-}
-
 
 def blank_missing(records: DataFrame, feed: Feed) -> DataFrame:
     """Turn missing values into null. All other text stays as it is, spaces included."""
-    return records.withColumns({name: parsing.present(F.col(name)) for name in feed.fields})
+    return records.withColumns({name: parsing.present(name) for name in feed.fields})
 
 
 def type_fields(records: DataFrame, feed: Feed) -> DataFrame:
     """Give every field its declared type, keeping all rows and any other columns.
 
-    Bad values become null. ``is_bad`` tells whether a row had any, and ``bad_values`` lists them
-    as ``(column_name, raw_value)``.
+    Bad values become null. ``is_bad`` tells whether a row had any, and if so, ``bad_values`` lists
+    them as ``(column_name, raw_value)``.
     """
-    typed = [name for name, kind in feed.fields.items() if kind in _PARSERS]
-    checked = [name for name in typed if feed.fields[name] != FLAG]
-    parsed = blank_missing(records, feed).withColumns(
-        {name: _PARSERS[feed.fields[name]](F.col(name)) for name in typed}
-        | {f"_text_{name}": _text_that_must_parse(name, feed) for name in checked}
-    )
-    failures = [f"({name} IS NULL AND _text_{name} IS NOT NULL)" for name in checked]
+    parsers = _parsers(feed.notation, records.sparkSession.conf.get("spark.sql.session.timeZone"))
+    # The fields of one type share a parser. With a copy per field, the generated method would be
+    # too long for the JVM to compile, and run at half the speed.
+    batches, values = {}, {}
+    for kind, parser in parsers.items():
+        if names := feed.fields_of_type(kind):
+            batch = f"_{kind.typeName()}s"
+            batches[batch] = F.transform(F.array(*names), parser)
+            values |= {name: f"{batch}[{place}]" for place, name in enumerate(names)}
+    failures = {
+        name: F.expr(f"{values[name]} IS NULL") & _must_parse(name, kind)
+        for name, kind in feed.fields.items()
+        if kind in (COUNT, DATE, TIME)
+    }
     entries = [
-        f"if({failure}, struct('{name}' AS column_name, _text_{name} AS raw_value), NULL)"
-        for name, failure in zip(checked, failures)
+        F.when(failure, F.expr(f"struct('{name}' AS column_name, {name} AS raw_value)"))
+        for name, failure in failures.items()
     ]
-    return parsed.withColumns(
-        {
-            "is_bad": F.expr(" OR ".join(failures)),
-            "bad_values": F.expr(f"array_compact(array({', '.join(entries)}))"),
-        }
-    ).drop(*[f"_text_{name}" for name in checked])
+    is_bad = reduce(or_, failures.values())
+    findings = {"is_bad": is_bad, "bad_values": F.when(is_bad, F.array_compact(F.array(*entries)))}
+    return (
+        blank_missing(records, feed)
+        .withColumns(batches)
+        .withColumns({name: F.expr(value) for name, value in values.items()} | findings)
+        .drop(*batches)
+    )
 
 
-def _text_that_must_parse(name: str, feed: Feed) -> Column:
-    text = F.col(name)
-    return F.when(parsing.is_number(text), text) if feed.fields[name] == COUNT else text
+def bad_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of ``type_fields`` that hold a bad value, with or without a key."""
+    return filter_parsed(type_fields(records, feed), F.col("is_bad"))
 
 
 def drop_keyless(records: DataFrame, feed: Feed) -> DataFrame:
@@ -67,7 +76,7 @@ def clean(records: DataFrame, feed: Feed) -> DataFrame:
 
 def sound_records(records: DataFrame, feed: Feed) -> DataFrame:
     """The cleaned records that hold no bad value, judged one by one as streams do."""
-    return clean(records, feed).where("NOT is_bad").drop("is_bad")
+    return filter_parsed(clean(records, feed), ~F.col("is_bad")).drop("is_bad")
 
 
 def loadable_records(records: DataFrame, feed: Feed) -> DataFrame:
@@ -77,5 +86,20 @@ def loadable_records(records: DataFrame, feed: Feed) -> DataFrame:
     key would have replaced it.
     """
     cleaned = clean(records, feed)
-    rejected = materialize(cleaned.where("is_bad").select("export_id").distinct())
-    return cleaned.join(rejected, "export_id", "left_anti").drop("is_bad")
+    rejected = materialize(filter_parsed(cleaned, F.col("is_bad")).select("export_id").distinct())
+    return attach(cleaned.drop("is_bad"), rejected, ["export_id"], "arrival_no", "left_anti")
+
+
+def _parsers(notation: Notation, session_zone: str) -> dict[DataType, Callable[[Column], Column]]:
+    zone, formats = notation.time_zone, notation.time_formats
+    return {
+        FLAG: parsing.parse_flag,
+        COUNT: parsing.parse_count,
+        DATE: lambda text: parsing.parse_date(text, notation.date_formats),
+        TIME: lambda text: parsing.parse_time(text, zone, formats, session_zone),
+    }
+
+
+def _must_parse(name: str, kind: DataType) -> Column:
+    is_present = F.isnotnull(name)
+    return is_present & parsing.is_number(F.col(name)) if kind == COUNT else is_present

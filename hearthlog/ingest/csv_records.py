@@ -8,36 +8,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.functions.csv_text import cell_text, split_cells
-from hearthlog.functions.text import non_empty
+from hearthlog.operators.frames import filter_parsed
+from hearthlog.operators.skew import attach
 from hearthlog.schemas import Feed
 from hearthlog.sources.scratch import materialize
 
+# Holds for the rows of ``parse_records`` that are well-formed data records.
+IS_READABLE = "defect IS NULL AND NOT is_header"
+
 
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Every row of ``CSV_RECORDS`` with ``is_header``, ``defect`` and the fields as text.
+    """Every row of ``CSV_RECORDS`` with ``is_header``, ``defect`` and the fields as raw text.
 
-    ``defect`` says why a record is malformed and is null if it is not. Headers and malformed
-    records have no fields. An empty field is null; nothing else is cleaned or typed.
+    ``defect`` says why a record is malformed and is null if it is not. The fields of headers and
+    malformed records are null.
     """
-    split = _split(records, feed).withColumn(
-        "cells", F.expr("if(defect IS NULL AND NOT is_header, cells, NULL)")
-    )
-    fields = [
-        cell_text(non_empty(F.expr(f"get(cells, positions[{index}])"))).alias(name)
+    fields = {
+        name: cell_text(F.expr(f"get(cells, get(positions, {index}))"))
         for index, name in enumerate(feed.fields)
-    ]
-    return split.select("export_id", "record_no", "received_at", "is_header", "defect", *fields)
+    }
+    return (
+        _split(records, feed)
+        .withColumn("cells", F.expr(f"if({IS_READABLE}, cells, NULL)"))
+        .withColumns(fields)
+        .selectExpr("export_id", "record_no", "received_at", "is_header", "defect", *fields)
+    )
 
 
 def well_formed(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """The readable data records among ``parse_records``, repeats and keyless ones included."""
-    readable = parsed.where("defect IS NULL AND NOT is_header")
-    return readable.select("export_id", "record_no", *feed.fields)
+    """The readable data records among ``parse_records``, repeats and keyless ones included.
+
+    An empty field is null; nothing else is cleaned or typed.
+    """
+    fields = [f"nullif({name}, '') AS {name}" for name in feed.fields]
+    return filter_parsed(parsed, F.expr(IS_READABLE)).selectExpr("export_id", "record_no", *fields)
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The export, place and ``defect`` of each unreadable record among ``parse_records``."""
-    return parsed.where("defect IS NOT NULL").select("export_id", "record_no", "defect")
+    return filter_parsed(parsed, F.isnotnull("defect")).select("export_id", "record_no", "defect")
 
 
 def layout_audit(records: DataFrame, feed: Feed) -> DataFrame:
@@ -73,7 +82,7 @@ def _split(records: DataFrame, feed: Feed) -> DataFrame:
         )
     )
     return (
-        records.join(_layouts(records, feed), "export_id")
+        attach(records, _layouts(records, feed), ["export_id"], "record_no")
         .withColumn("cells", split_cells(F.col("csv_text")))
         .withColumns({"is_header": F.expr("record_no = header_no"), "defect": defect})
     )
@@ -84,8 +93,11 @@ def _layouts(records: DataFrame, feed: Feed) -> DataFrame:
 
     It is stored, so that Spark sees how small it is and leaves the records where they are.
     """
+    # Finding the headers sorts text, so the numbers alone first rule out nearly all records.
+    header_nos = records.groupBy("export_id").agg(F.min("record_no").alias("record_no"))
+    candidates = records.where(F.col("record_no") <= header_nos.agg(F.max("record_no")).scalar())
     first = F.min(F.struct("record_no", "csv_text"))
-    headers = records.groupBy("export_id").agg(
+    headers = candidates.groupBy("export_id").agg(
         first["record_no"].alias("header_no"),
         F.transform(split_cells(first["csv_text"]), cell_text).alias("names"),
     )

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.functions.text import names_where, non_empty
-from hearthlog.ingest.cleaning import blank_missing, drop_keyless, type_fields
+from hearthlog.ingest.cleaning import bad_records, blank_missing, drop_keyless, type_fields
+from hearthlog.operators import sketches
 from hearthlog.operators.frames import named, sums
 from hearthlog.schemas import Feed
+from hearthlog.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _PROFILE_SKETCH_BITS = 14
@@ -25,8 +27,7 @@ def intake_counts(feed: Feed) -> dict[str, Column]:
 
 def type_violations(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per value that gets an export rejected, so that the sender can correct it."""
-    typed = type_fields(drop_keyless(raw, feed), feed)
-    values = typed.where("is_bad").select("*", F.inline_outer("bad_values"))
+    values = bad_records(drop_keyless(raw, feed), feed).select("*", F.inline_outer("bad_values"))
     return values.selectExpr(
         "arrival_no", "column_name", "export_id", f"{feed.key} AS row_key", "raw_value"
     )
@@ -39,9 +40,8 @@ def load_report(raw: DataFrame, feed: Feed) -> DataFrame:
     return (
         per_key.groupBy("export_id")
         .agg(*sums(counts), F.count(feed.key).alias("distinct_keys"))
-        .selectExpr(
-            "export_id", "accepted", "skipped", "distinct_keys", "bad_rows", "bad_rows = 0 AS loaded"
-        )
+        .select("export_id", "accepted", "skipped", "distinct_keys", "bad_rows")
+        .withColumn("loaded", F.col("bad_rows") == 0)
     )
 
 
@@ -50,12 +50,15 @@ def change_log(stage: DataFrame, records: DataFrame, feed: Feed, order: Sequence
 
     Only the key's last record is compared with the stage, so a change that is undone is not shown.
     """
-    sent = records.groupBy(feed.key).agg(
-        F.count("*").alias("times_sent"),
-        F.max_by(F.struct(*feed.attributes), F.struct(*order)).alias("sent"),
+    sent = materialize(
+        records.groupBy(feed.key).agg(
+            F.count("*").alias("times_sent"),
+            F.max_by(F.struct(*feed.attributes), F.struct(*order)).alias("sent"),
+        )
     )
-    staged = stage.select(feed.key, *feed.attributes, F.lit(True).alias("is_staged"))
-    differing = names_where({name: F.expr(f"NOT {name} <=> sent.{name}") for name in feed.attributes})
+    # As long as the sent keys are small enough to broadcast, only their staged rows are shuffled.
+    staged = stage.join(sent, feed.key, "left_semi").withColumn("is_staged", F.lit(True))
+    differing = names_where({n: F.expr(f"NOT {n} <=> sent.{n}") for n in feed.attributes})
     kind = (
         F.when(F.isnull("is_staged"), "inserted")
         .when(F.isnull("changed_columns"), "unchanged")
@@ -73,16 +76,20 @@ def field_profile(raw: DataFrame, feed: Feed) -> DataFrame:
 
     All fields are profiled in one scan, each in a sketch of fixed size.
     """
-    profiles = [
-        F.expr(
-            f"""struct(
-                '{name}' AS column_name,
-                count(*) AS n_rows,
-                count(*) - count({name}) AS n_missing,
-                max(length({name})) AS max_length,
-                hll_sketch_estimate(hll_sketch_agg({name}, {_PROFILE_SKETCH_BITS})) AS est_distinct
-            )"""
-        )
+    summaries = {"n_rows": sketches.count()}
+    for name in feed.fields:
+        summaries[f"{name}_count"] = sketches.count(name)
+        summaries[f"{name}_length"] = sketches.Summary(F.max(F.length(name)), F.max)
+        summaries[f"{name}_values"] = sketches.distinct_values(name, _PROFILE_SKETCH_BITS)
+    profiles = ", ".join(
+        f"""struct(
+            '{name}' AS column_name,
+            n_rows,
+            n_rows - {name}_count AS n_missing,
+            {name}_length AS max_length,
+            hll_sketch_estimate({name}_values) AS est_distinct
+        )"""
         for name in feed.fields
-    ]
-    return blank_missing(raw, feed).agg(F.array(*profiles).alias("all")).select(F.inline("all"))
+    )
+    summary = sketches.summarise(blank_missing(raw, feed), [], **summaries)
+    return summary.selectExpr(f"inline(array({profiles}))")

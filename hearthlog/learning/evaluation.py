@@ -40,7 +40,9 @@ def areas_under_roc(rows: DataFrame, label: Column, **scores: Column) -> dict[st
     return dict.fromkeys(scores) | dict(areas.collect())
 
 
-def mean_squared_errors(rows: DataFrame, truth: Column, **guesses: Column) -> dict[str, float | None]:
+def mean_squared_errors(
+    rows: DataFrame, truth: Column, **guesses: Column
+) -> dict[str, float | None]:
     """The mean squared error of each named guess."""
     errors = [F.avg((guess - truth.cast("double")) ** 2).alias(n) for n, guess in guesses.items()]
     return rows.agg(*errors).first().asDict()

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.operators.skew import attach
 from hearthlog.sources.scratch import materialize
 
 # A light penalty, enough to keep constant, collinear and perfectly separating features harmless.
@@ -68,7 +69,7 @@ def with_personal_factor(
     prior = max(within, 0.0) / between
     factor = (F.col("observed") + prior) / (F.col("expected") + prior)
     factors = records.select("caregiver_id", factor.alias("factor"))
-    return upcoming.join(factors, "caregiver_id", "left").fillna({"factor": 1.0})
+    return attach(upcoming, factors, ["caregiver_id"], "carelog_id", "left").fillna({"factor": 1.0})
 
 
 def _with_vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -73,9 +73,8 @@ def _common_methods(visits: DataFrame) -> list[str]:
 def _traits(common_methods: list[str], policy: Policy) -> dict[str, Column]:
     def method(name: str) -> Column:
         code = F.concat(F.lit("code "), name)
-        return (
-            F.when(F.isnull(name), "none").when(F.col(name).isin(common_methods), code).otherwise("rare")
-        )
+        is_common = F.col(name).isin(common_methods)
+        return F.when(F.isnull(name), "none").when(is_common, code).otherwise("rare")
 
     delay, worked, scheduled = V.delay_micros(), V.worked_micros(), V.scheduled_micros()
     chars = F.zeroifnull("comment_chars")

@@ -17,7 +17,7 @@ from hearthlog.functions.calendar import is_weekend, shift_bucket
 from hearthlog.functions.exact import clamp
 from hearthlog.learning.evaluation import Forecast, areas_under_roc, mean_squared_errors
 from hearthlog.learning.regression import fit_mean, fit_probability, with_personal_factor
-from hearthlog.operators.frames import attach
+from hearthlog.operators.skew import attach
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.sources.scratch import materialize
 
@@ -46,9 +46,11 @@ def missed_visits(visits: DataFrame, cutoff: datetime, policy: Policy = STANDARD
         )
     )
 
-    overall = past.agg(F.avg(missed)).scalar()
-    shares = past.groupBy("caregiver_id").agg(F.avg(missed).alias("own_share"))
-    judged = attach(predictions, shares, ["caregiver_id"], "left")
+    shares = materialize(
+        past.groupBy("caregiver_id").agg(F.avg(missed).alias("own_share"), F.count("*").alias("n"))
+    )
+    overall = shares.selectExpr("sum(own_share * n) / sum(n)").scalar()
+    judged = attach(predictions, shares, ["caregiver_id"], "carelog_id", "left")
     guess, own_share = F.col("p_missed"), F.coalesce("own_share", overall)
     quality = areas_under_roc(judged, F.col("missed"), auc=guess, baseline_auc=own_share)
     quality |= mean_squared_errors(predictions, missed, mse=guess, baseline_mse=overall)

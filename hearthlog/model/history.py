@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.functions.calendar import week_number, week_start
 from hearthlog.model.entities import ACTIVE_STATUS
 from hearthlog.operators.running import max_before, sum_before
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.schemas import INGESTED_AT
 from hearthlog.sources.scratch import materialize
 
@@ -18,14 +20,12 @@ def status_history(caregivers: DataFrame, records: DataFrame) -> DataFrame:
     from the one before it opens a version; the last version has no ``valid_to``.
     """
     state = f"struct({', '.join(TRACKED_FIELDS)}) AS state"
-    staged = caregivers.selectExpr(
-        "caregiver_id", "false AS is_sent", "0L AS arrival_no", f"{INGESTED_AT} AS valid_from", state
-    )
     sent = records.selectExpr(
         "caregiver_id", "true AS is_sent", "arrival_no", "received_at AS valid_from", state
     )
+    staged = caregivers.selectExpr("caregiver_id", "false", "0L", INGESTED_AT, state)
     keys, order = ["caregiver_id"], ["is_sent", "arrival_no"]
-    compared = max_before(staged.unionByName(sent), keys, order, previous=F.struct(*order, "state"))
+    compared = max_before(sent.union(staged), keys, order, previous=F.struct(*order, "state"))
     openings = materialize(compared.where("NOT state <=> previous.state").drop("previous"))
     numbered = sum_before(openings, keys, order, n_earlier=F.lit(1))
 
@@ -65,3 +65,39 @@ def status_as_of_clock_in(visits: DataFrame, history: DataFrame) -> DataFrame:
     return matched.where("carelog_id IS NOT NULL").select(
         "carelog_id", "caregiver_id", "in_at", "known.*", was_active.alias("was_active")
     )
+
+
+def staff_moves(history: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Per agency and week, how the versions of ``status_history`` changed its active staff.
+
+    Known caregivers are ``activated`` or ``deactivated``, or stay active and are transferred.
+    """
+    states = history.select(
+        "caregiver_id",
+        "version_no",
+        "agency_id",
+        F.col("status").eqNullSafe(ACTIVE_STATUS).alias("is_active"),
+        week_number("valid_from", policy.time_zone).alias("week_no"),
+    )
+    before = states.selectExpr(
+        "caregiver_id",
+        "version_no + 1 AS version_no",
+        "agency_id AS old_agency_id",
+        "is_active AS was_active",
+    )
+    is_transfer = "was_active AND is_active AND NOT agency_id <=> old_agency_id"
+    # Each move: the agency that it is counted for, and when it happens.
+    moves = {
+        "activated": ("agency_id", "is_active AND NOT was_active"),
+        "deactivated": ("old_agency_id", "was_active AND NOT is_active"),
+        "transferred_in": ("agency_id", is_transfer),
+        "transferred_out": ("old_agency_id", is_transfer),
+    }
+    cases = ", ".join(f"'{move}', {agency}, {test}" for move, (agency, test) in moves.items())
+    return (
+        states.join(before, ["caregiver_id", "version_no"])
+        .selectExpr("week_no", f"stack({len(moves)}, {cases}) AS (move, agency_id, happened)")
+        .where("happened")
+        .groupBy("agency_id", week_start("week_no", policy.time_zone).alias("week_start"))
+        .agg(*[F.count_if(F.col("move") == move).alias(move) for move in moves])
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.functions.text import canonical_email
-from hearthlog.operators.frames import attach
 from hearthlog.operators.graphs import connected_components
+from hearthlog.operators.skew import attach
+from hearthlog.sources.scratch import materialize
 
 
 def linked_accounts(caregivers: DataFrame) -> DataFrame:
@@ -15,8 +16,9 @@ def linked_accounts(caregivers: DataFrame) -> DataFrame:
     of such links. A person is named after their smallest ``caregiver_id``.
     """
     components = connected_components(_links(caregivers))
-    names = components.groupBy("component").agg(F.min("node").alias("person_id"))
-    return attach(components, names, ["component"]).selectExpr("node AS caregiver_id", "person_id")
+    names = materialize(components.groupBy("component").agg(F.min("node").alias("person_id")))
+    named = attach(components, names, ["component"], "node")
+    return named.selectExpr("node AS caregiver_id", "person_id")
 
 
 def with_person(rows: DataFrame, linked: DataFrame) -> DataFrame:
@@ -27,13 +29,12 @@ def with_person(rows: DataFrame, linked: DataFrame) -> DataFrame:
 
 def identity_groups(caregivers: DataFrame) -> DataFrame:
     """Every staged account with its person, and that person's numbers of accounts and agencies."""
-    accounts = with_person(caregivers.select("caregiver_id", "agency_id"), linked_accounts(caregivers))
+    accounts = with_person(caregivers, linked_accounts(caregivers))
     persons = accounts.groupBy("person_id").agg(
         F.count("*").alias("n_accounts"), F.count_distinct("agency_id").alias("n_agencies")
     )
-    return attach(accounts, persons, ["person_id"]).select(
-        "caregiver_id", "person_id", "n_accounts", "n_agencies"
-    )
+    members = accounts.select("caregiver_id", "person_id")
+    return attach(members, materialize(persons), ["person_id"], "caregiver_id")
 
 
 def _links(caregivers: DataFrame) -> DataFrame:
@@ -41,10 +42,10 @@ def _links(caregivers: DataFrame) -> DataFrame:
     values = F.array("profile_id", "external_id", canonical_email("email"))
     held = caregivers.select("caregiver_id", F.posexplode(values).alias("kind", "identifier"))
     held = held.where("identifier != ''")
-    shared = (
+    shared = materialize(
         held.groupBy("kind", "identifier")
         .agg(F.min("caregiver_id").alias("first_holder"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    holders = attach(held, shared, ["kind", "identifier"])
+    holders = attach(held, shared, ["kind", "identifier"], "caregiver_id")
     return holders.selectExpr("caregiver_id AS a", "first_holder AS b")

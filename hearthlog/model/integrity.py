@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from hearthlog.functions.text import non_empty
 from hearthlog.ingest.cleaning import blank_missing, drop_keyless
 from hearthlog.model.lookups import NATURAL_KEYS, STATUS_LOOKUPS
-from hearthlog.operators.frames import attach, union_all
+from hearthlog.operators.frames import join_groups, union_all
 from hearthlog.schemas import CAREGIVERS, CARELOGS, MODEL_SCHEMAS
+from hearthlog.sources.scratch import materialize
 
 
 class Key(NamedTuple):
@@ -109,7 +110,7 @@ def violating_rows(name: str, table: DataFrame, violations: DataFrame) -> DataFr
             F.col("key_value").cast(table.schema[column].dataType).alias(column),
             F.lit(True).alias(f"_breaks_{column}"),
         )
-        marked = attach(marked, values, [column], "left")
+        marked = join_groups(marked, values, [column], "left")
     breaks_any = reduce(or_, [F.col(f"_breaks_{column}") for column in columns])
     return marked.where(breaks_any).select(table.columns)
 
@@ -152,11 +153,28 @@ def incoming_orphans(
     return orphans({**model, **incoming}, [by_natural_key(key) for key in FOREIGN_KEYS])
 
 
+def franchisor_conflicts(caregivers: DataFrame, carelogs: DataFrame) -> DataFrame:
+    """The staged pairs that put an agency under another franchisor than most of its rows do.
+
+    No key ties an agency to one franchisor, and such rows split the agency in every rollup.
+    """
+    columns = ["agency_id", "franchisor_id"]
+    rows = caregivers.select(columns).unionByName(carelogs.select(columns)).dropna()
+    pairs = materialize(rows.groupBy(columns).agg(F.count("*").alias("n_rows")))
+    commonest = F.min(F.struct((-F.col("n_rows")).alias("minus_rows"), "franchisor_id"))
+    agencies = pairs.groupBy("agency_id").agg(
+        commonest["franchisor_id"].alias("usual_franchisor_id"),
+        F.sum("n_rows").alias("agency_rows"),
+    )
+    return pairs.join(agencies, "agency_id").where("franchisor_id != usual_franchisor_id")
+
+
 def _values(tables: Mapping[str, DataFrame], checks: Iterable[tuple[int, Key]]) -> DataFrame:
     """``check_no, key_value`` for every row of every checked column."""
     entries = defaultdict(list)
     for number, key in checks:
-        entries[key.table].append(f"struct({number} AS check_no, string({key.column}) AS key_value)")
+        entry = f"struct({number} AS check_no, string({key.column}) AS key_value)"
+        entries[key.table].append(entry)
     return union_all(
         tables[table].selectExpr(f"inline(array({', '.join(structs)}))")
         for table, structs in entries.items()

@@ -12,7 +12,6 @@ from hearthlog.schemas import MODEL_SCHEMAS
 # Status ids are 16-bit numbers. A status lookup cannot outgrow them, so it is safe to broadcast.
 MAX_STATUS_ID = 32_767
 
-ID_LOOKUPS = ("model_franchisor", "model_agency", "model_profile", "model_external_identifier")
 STATUS_LOOKUPS = ("model_employment_status", "model_applicant_status")
 
 # The column that identifies a lookup's row in the feeds: a label for statuses, otherwise the id.

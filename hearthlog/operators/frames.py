@@ -25,7 +25,7 @@ def add_up(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few rows of text and numbers as a table that, unlike ``createDataFrame``, needs no Python."""
+    """A few rows of text and numbers as a table that starts no Python workers when it is read."""
     as_json = json.dumps([dict(zip(schema.fieldNames(), row, strict=True)) for row in rows])
     literal = F.from_json(F.lit(as_json), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(literal))
@@ -47,12 +47,21 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(counts, "table_name")
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where``, for a condition on columns that are costly to compute.
+
+    Spark pushes a filter down by copying the expressions behind its columns, which then run once
+    per copy. A generator that yields one row or none stays where it is.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+
+
+def join_groups(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to the facts about their group, where a null key is a group like any other.
 
-    Null-safe keys never match the partitioning that an aggregate leaves behind. If the facts are
-    too large to broadcast, both sides thus come straight from a shuffle, which is the shape that
-    adaptive execution needs in order to split a hot group over many tasks.
+    If a group may have very many rows, use ``skew.attach``.
     """
     renamed = {key: f"_their_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{mine} <=> {theirs}" for mine, theirs in renamed.items()))

@@ -15,44 +15,55 @@ from hearthlog.sources.scratch import materialize, materialize_counting
 _HOPS_PER_PASS = 3
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
-    """Follow ``node -> parent`` links, one per node, until a parent has no link of its own.
+def follow_chains(nodes: DataFrame) -> DataFrame:
+    """For each ``node``, where following ``parent`` again and again leads.
 
-    Returns one row per ``node``: ``end`` is that last parent, ``last_node`` the node that links to
-    it, and ``steps`` the number of links followed. All three are null if the walk enters a loop.
+    The ``outcome`` is ``root`` at a node whose parent is null, and ``dangling`` at one whose parent
+    is not a node. ``last_node`` is that node, and ``steps`` the number of links to it. A walk that
+    never ends is a ``cycle``; its ``last_node`` is the loop's smallest, and ``steps`` is null.
     """
-    walks, n_open = materialize_counting(
-        links.selectExpr(
-            "node", "node AS last_node", "parent AS end", "1L AS steps", "true AS is_open"
-        ),
-        F.col("is_open"),
+    walks = nodes.selectExpr(
+        "node",
+        "if(parent IS NULL, 'root', NULL) AS outcome",
+        "node AS last_node",
+        "0L AS steps",
+        "parent AS next_node",
+        "node AS least_node",
     )
+    is_open = F.isnull("outcome")
+    walks, n_open = materialize_counting(walks, is_open)
     finished = []
     while n_open:
         known = union_all([walks, *finished])
-        finished.append(walks.where("NOT is_open"))
-        walks = walks.where("is_open")
+        finished.append(walks.where(~is_open))
+        walks = walks.where(is_open)
         for _ in range(_HOPS_PER_PASS):
             walks = _extend(walks, known)
-        n_open_before = n_open
-        walks, n_open = materialize_counting(walks, F.col("is_open"))
-        # While any walk can still end, the one nearest to its end does so in every pass.
-        if n_open == n_open_before:
-            break
-    has_ended = ~F.col("is_open")
-    outcome = [F.when(has_ended, F.col(name)).alias(name) for name in ("last_node", "end", "steps")]
-    return union_all([walks, *finished]).select("node", *outcome)
+        walks, n_open = materialize_counting(walks, is_open)
+    return union_all([walks, *finished]).selectExpr(
+        "node", "outcome", "last_node", "if(outcome = 'cycle', NULL, steps) AS steps"
+    )
 
 
 def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Continue each walk with the known walk that starts where it stands, if there is one."""
-    onward = known.select(F.col("node").alias("end"), F.struct("*").alias("onward"))
-    return walks.join(onward, "end", "left").selectExpr(
+    """Continue each open walk with the known walk that starts at its next node."""
+    # Finished walks look themselves up, so that they do not pile up on a common root.
+    seeking = walks.withColumn("start", F.expr("if(outcome IS NULL, next_node, node)"))
+    offered = known.select(F.col("node").alias("start"), F.struct("*").alias("onward"))
+    joined = (
+        seeking.join(offered, "start", "left")
+        .withColumn("onward", F.expr("if(outcome IS NULL, onward, NULL)"))
+        # If both stretches have the same least node, the walk has gone once around a loop.
+        .withColumn("has_looped", F.expr("onward.least_node <=> least_node"))
+    )
+    outcome = F.when(F.isnull("onward"), "dangling").when(F.col("has_looped"), "cycle")
+    return joined.select(
         "node",
-        "coalesce(onward.last_node, last_node) AS last_node",
-        "coalesce(onward.end, end) AS end",
-        "steps + coalesce(onward.steps, 0) AS steps",
-        "coalesce(onward.is_open, false) AS is_open",
+        F.coalesce("outcome", outcome, "onward.outcome").alias("outcome"),
+        F.expr("if(has_looped, least_node, coalesce(onward.last_node, last_node)) AS last_node"),
+        F.expr("steps + coalesce(onward.steps + 1, 0) AS steps"),
+        "onward.next_node",
+        F.least("least_node", "onward.least_node").alias("least_node"),
     )
 
 
@@ -62,8 +73,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Nodes merge into the neighbour with the lowest hash, under a new hash in
-    each pass, so that chains and stars alike shrink by a constant factor.
+    analysis", 2020). Nodes merge towards the neighbour with the lowest hash, under a new hash in
+    each pass. A chain shrinks by a constant factor per pass, and a star collapses at once.
     """
     edges, n_edges = materialize_counting(edges.select("a", "b").where("a != b"), F.lit(True))
     if not n_edges:
@@ -81,16 +92,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``component``: where a few steps to the lowest-hashed neighbour lead."""
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.expr(f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)").alias("offer"),
-    )
-    lowest = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    step = materialize(offers.groupBy("node").agg(lowest.alias("component")))
-    merge = step
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lowest = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
+    step = materialize(neighbours.groupBy("node").agg(lowest.alias("reached")))
+    walks = step
     for _ in range(_HOPS_PER_PASS):
-        merge = _relabel(merge, step)
-    return materialize(merge)
+        walks = walks.selectExpr("node", "reached AS previous")
+        walks = walks.join(step.toDF("previous", "reached"), "previous")
+    # Walks end up going back and forth between two nodes that are each other's choice.
+    return materialize(walks.select("node", F.least("previous", "reached").alias("component")))
 
 
 def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlog.operators.frames import attach
+from hearthlog.operators.frames import join_groups
 
 # Positions between two ranks are whole numbers of these steps.
 _STEPS = 10_000
@@ -69,7 +69,7 @@ def percentiles(
     )
     wanted = _bins_holding(binned, keys, list(fractions.values()))
     # A single group has at most two wanted bins per percentile.
-    nearby = attach(binned, wanted if keys else F.broadcast(wanted), [*keys, "bin"])
+    nearby = join_groups(binned, wanted if keys else F.broadcast(wanted), [*keys, "bin"])
     in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
     ranked = nearby.withColumn(
         "n_below", F.col("n_below") + F.sum("frequency").over(in_bin) - F.col("frequency")

@@ -1,9 +1,8 @@
 """Running sums and maxima within groups of any size.
 
 A window gives each group to one task, which stalls on a shared login or a very large agency.
-Here a group that is too large for one task is cut into consecutive slices of its order. Each
-slice gets a window of its own, and the result of the slices before it is then folded in. A sample
-chooses where to cut. It affects only the balance of the tasks, never a result.
+Here a large group is cut into consecutive slices of its order. Each slice gets a window of its own,
+and the result of the slices before it is then folded in. All rows are still shuffled only once.
 
 The input is read more than once, so materialize it first if it is costly. The order must tell
 rows apart, because rows that tie cannot be cut.
@@ -14,14 +13,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthlog.operators.frames import attach
+from hearthlog.operators.frames import join_groups
+from hearthlog.operators.skew import SAMPLES_PER_SLICE, LargeGroups, large_groups
 from hearthlog.sources.scratch import materialize
 
-# Session setting: groups of up to about this many rows are never cut.
-MIN_SLICE_ROWS_SETTING = "spark.hearthlog.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 20_000
-_SAMPLES_PER_SLICE = 20
-_SLICES_PER_PARTITION = 4
 _SLICE = "_slice"
 
 
@@ -45,6 +40,11 @@ def max_before(
     return _fold_before(rows, keys, order, values, F.max, F.greatest)
 
 
+def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The plain window over a group's earlier rows, for groups that are known to be small."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _fold_before(
     rows: DataFrame,
     keys: Sequence[str],
@@ -54,68 +54,52 @@ def _fold_before(
     combine: Callable[[str, str], Column],
 ) -> DataFrame:
     def within(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
-        earlier = _earlier_rows(partition, order)
+        earlier = earlier_rows(partition, order)
         return frame.withColumns({n: aggregate(v).over(earlier) for n, v in values.items()})
 
-    point = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("place"))
-    cuts = _choose_cuts(rows.select(point.alias("point")))
-    if cuts is None:
+    large = large_groups(rows, keys)
+    if not large:
         return within(rows, keys)
 
-    sliced = _with_slice(rows, point, cuts)
+    members = rows.where(large.is_member)
+    point = F.struct(large.group_hash.alias("_group"), *order)
+    cuts = _choose_cuts(members.select(point.alias("point")), large)
     slice_keys = [*keys, _SLICE]
     carried = {name: f"_carried_{name}" for name in values}
-    earlier_slices = _earlier_rows(keys, [_SLICE])
+    earlier_slices = earlier_rows(keys, [_SLICE])
     carry = (
-        sliced.where(F.isnotnull(_SLICE))
+        _with_slice(members, large, point, cuts)
         .groupBy(*slice_keys)
         .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
         .withColumns({name: aggregate(name).over(earlier_slices) for name in carried.values()})
     )
-    # The carry has at most two rows per cut, and there are only a few cuts per shuffle partition.
+    in_slice = within(_with_slice(rows, large, point, cuts), slice_keys)
+    # The carry has one row per slice, and there are only a few slices per shuffle partition.
     return (
-        attach(within(sliced, slice_keys), F.broadcast(carry), slice_keys, "left")
+        join_groups(in_slice, F.broadcast(carry), slice_keys, "left")
         .withColumns({name: combine(name, carried[name]) for name in values})
         .drop(_SLICE, *carried.values())
     )
 
 
-def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    ordered = Window.partitionBy(*partition).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
+def _choose_cuts(points: DataFrame, large: LargeGroups) -> Column:
+    """A sorted array of about ``n_slices`` points. It is stored, so every use sees the same."""
+    sample = points.sample(min(1.0, SAMPLES_PER_SLICE / large.rows_per_slice), seed=2)
+    place = F.row_number().over(Window.partitionBy("point._group").orderBy("point"))
+    chosen = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
+    return materialize(chosen.agg(F.sort_array(F.collect_list("point")).alias("cuts"))).scalar()
 
-def _choose_cuts(points: DataFrame) -> DataFrame | None:
-    """One row with the sorted ``cuts`` through the large groups; None if no group is large."""
-    conf = points.sparkSession.conf
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    max_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
 
-    sample = points.sample(min(1.0, _SAMPLES_PER_SLICE / min_rows), seed=1)
-    sizes = sample.groupBy("point.group").count()
-    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    samples_per_slice = max(_SAMPLES_PER_SLICE, (sampled or 0) / max_slices)
-    if not sampled or largest <= samples_per_slice:
-        return None
+def _with_slice(rows: DataFrame, large: LargeGroups, point: Column, cuts: Column) -> DataFrame:
+    """Add the number of cuts at or before each row of a large group; null for all other rows.
 
-    # Thinned out, the sample has about the same few rows per slice however large the input is.
-    thinned = sample.sample(_SAMPLES_PER_SLICE / samples_per_slice, seed=2)
-    place = F.row_number().over(Window.partitionBy("point.group").orderBy("point.place"))
-    chosen = thinned.withColumn("n", place).where(F.col("n") % _SAMPLES_PER_SLICE == 0)
-    return materialize(chosen.agg(F.sort_array(F.collect_set("point")).alias("cuts")))
-
-
-def _with_slice(rows: DataFrame, point: Column, cuts: DataFrame) -> DataFrame:
-    """Add the number of cuts at or before each row; null in groups that are not cut."""
-    n_cuts = cuts.select(F.size("cuts")).first()[0]
-    cut_list, passed = cuts.scalar(), F.col(_SLICE)
-    searched = rows.withColumns({"_point": point, _SLICE: F.lit(0)})
-    # A binary search, unrolled into one projection per bit so that it runs in generated code.
-    for bit in reversed(range(n_cuts.bit_length())):
+    This is a binary search with one projection per bit, so that it runs in generated code. Do not
+    filter on its result: Spark would inline the projections into an exponentially long condition.
+    """
+    searched = rows.withColumn(_SLICE, F.when(large.is_member, 0))
+    passed = F.col(_SLICE)
+    for bit in reversed(range((2 * large.n_slices).bit_length())):
         further = passed + 2**bit
-        is_past = F.get(cut_list, further - 1) <= F.col("_point")
+        is_past = F.get(cuts, further - 1) <= point
         searched = searched.withColumn(_SLICE, F.when(is_past, further).otherwise(passed))
-    group = F.col("_point.group")
-    below, above = F.get(cut_list, passed - 1)["group"], F.get(cut_list, passed)["group"]
-    is_cut = (below == group) | (above == group)
-    return searched.withColumn(_SLICE, F.when(is_cut, passed)).drop("_point")
+    return searched

@@ -54,11 +54,17 @@ def fold_versions(versions: DataFrame, feed: Feed) -> DataFrame:
 def apply_versions(stage: DataFrame, versions: DataFrame, feed: Feed) -> DataFrame:
     """The stage table once each version has replaced or added its row. Ingest times are kept.
 
-    The wide staged rows meet only the keys of the versions, so they are not shuffled as long as
-    those keys are small enough to broadcast.
+    The staged rows meet only the keys of the versions, so they are not shuffled as long as those
+    keys are small enough to broadcast.
     """
-    untouched = stage.join(versions.select(feed.key), feed.key, "left_anti")
-    staged_at = stage.select(feed.key, F.col(INGESTED_AT).alias("staged_at"))
+    sent_keys = versions.select(feed.key)
+    untouched = stage.join(sent_keys, feed.key, "left_anti")
+    # Grouping proves the keys unique, so Spark skips the next join if no ingest time is wanted.
+    staged_at = (
+        stage.join(sent_keys, feed.key, "left_semi")
+        .groupBy(feed.key)
+        .agg(F.min(INGESTED_AT).alias("staged_at"))
+    )
     touched = versions.join(staged_at, feed.key, "left").select(
         *feed.fields, F.coalesce("staged_at", INGESTED_AT).alias(INGESTED_AT)
     )

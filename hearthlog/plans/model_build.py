@@ -97,7 +97,9 @@ def merge_lookups(caregivers: DataFrame, carelogs: DataFrame, root: str) -> Data
     """
     spark = caregivers.sparkSession
     tables = TableSet(spark, root)
-    new = all_lookups(caregivers, carelogs)
+    # The logs are read once, for the few organisations that they name.
+    organisations = materialize(carelogs.select("franchisor_id", "agency_id").distinct())
+    new = all_lookups(caregivers, organisations)
     if tables.version == 0:
         old = {name: rows.limit(0) for name, rows in new.items()}
         new = _write_all(tables, new)

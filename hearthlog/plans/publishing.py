@@ -1,17 +1,17 @@
 """Making marts and reports available, with figures by which a reader can check what they got."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.analytics import marts, reports
-from hearthlog.functions.exact import to_minutes
-from hearthlog.functions.visits import worked_micros
 from hearthlog.operators.frames import stack
+from hearthlog.plans.support import side_by_side
 from hearthlog.policy import STANDARD, Policy
-from hearthlog.sources.scratch import materialize
+from hearthlog.sources.scratch import materialize, scratch_scope
 from hearthlog.sources.table_set import HEADED_CSV, TableSet
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,20 @@ MART_CONTROLS = {
     "mart_overtime_by_week": "mins",
 }
 
+# The value whose sum is each report's control total.
+REPORT_CONTROLS = {
+    "top_caregivers": "completed",
+    "reliability_issues": "issue_rate_pct",
+    "duration_summary": "avg_mins",
+    "duration_outliers": "actual_mins",
+    "detailed_documenters": "detailed_pct",
+    "invalid_clock_times": "(unix_micros(in_at) - unix_micros(out_at)) / 60e6",
+    "extreme_overtime_weeks": "hours",
+    "overtime_by_caregiver": "weeks_overtime",
+    "overtime_by_agency": "ot_hours_sum",
+    "shift_overtime_profile": "visits",
+}
+
 
 def publish_marts(spark: SparkSession, model_root: str, policy: Policy = STANDARD) -> DataFrame:
     """Define the seven marts as views of this session, over the published ``model_carevisit``.
@@ -45,16 +59,22 @@ def export_reports(
 ) -> DataFrame:
     """Save the ten reports as headed CSV, each in a folder of its own with its files in row order.
 
-    The first report that fails ends the export. The previous edition is replaced only once all ten
+    The first report that fails stops the export. The previous edition is replaced only once all ten
     are written. Returns each report's size and control total, as read back from its files.
     """
-    edition = open_reports(visits.sparkSession, root)
-    saved, controls = {}, {}
-    for name, (rows, control) in _standard_reports(visits, caregivers, policy).items():
-        saved[name], controls[name] = edition.replace(name, rows), control
-        log.info("saved %s to %s", name, *edition.paths(name))
+    spark = visits.sparkSession
+    edition = open_reports(spark, root)
+    with scratch_scope(spark):
+        builders = _standard_reports(visits, caregivers, policy)
+
+        def save(name: str) -> None:
+            edition.replace(name, builders[name]())
+            log.info("saved %s to %s", name, *edition.paths(name))
+
+        side_by_side(spark, save, builders)
     edition.commit()
-    return _control_totals(saved, controls, "report_name")
+    saved = {name: edition.read(name) for name in REPORT_CONTROLS}
+    return _control_totals(saved, REPORT_CONTROLS, "report_name")
 
 
 def open_reports(spark: SparkSession, root: str) -> TableSet:
@@ -64,31 +84,34 @@ def open_reports(spark: SparkSession, root: str) -> TableSet:
 
 def _standard_reports(
     visits: DataFrame, caregivers: DataFrame, policy: Policy
-) -> dict[str, tuple[DataFrame, Column | str]]:
-    """Each report, and the value whose sum is its control total."""
-    all_weeks = marts.caregiver_weeks(visits, policy)
-    weeks = materialize(all_weeks.where(marts.is_overtime("week_micros", policy)))
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each report. Two summaries that serve five of them are computed once."""
+    summaries = (
+        marts.reliability_by_caregiver(visits, policy),
+        marts.caregiver_weeks(visits, policy).where(marts.is_overtime("week_micros", policy)),
+    )
+    reliability, weeks = side_by_side(visits.sparkSession, materialize, summaries)
     return {
-        "top_caregivers": (reports.top_caregivers(visits, policy), "completed"),
-        "reliability_issues": (reports.reliability_issues(visits, policy), "issue_rate_pct"),
-        "duration_summary": (marts.duration_stats(visits, policy), "avg_mins"),
-        "duration_outliers": (reports.duration_outliers(visits, policy), "actual_mins"),
-        "detailed_documenters": (reports.detailed_documenters(visits, policy), "detailed_pct"),
-        "invalid_clock_times": (reports.invalid_clock_times(visits), to_minutes(-worked_micros())),
-        "extreme_overtime_weeks": (reports.extreme_overtime_weeks(weeks, policy), "hours"),
-        "overtime_by_caregiver": (reports.overtime_by_caregiver(weeks, policy), "weeks_overtime"),
-        "overtime_by_agency": (reports.overtime_by_agency(weeks, caregivers, policy), "ot_hours_sum"),
-        "shift_overtime_profile": (reports.shift_overtime_profile(visits, policy), "visits"),
+        "top_caregivers": partial(reports.top_caregivers, reliability),
+        "reliability_issues": partial(reports.reliability_issues, reliability, policy),
+        "duration_summary": partial(marts.duration_stats, visits, policy),
+        "duration_outliers": partial(reports.duration_outliers, visits, policy),
+        "detailed_documenters": partial(reports.detailed_documenters, visits, policy),
+        "invalid_clock_times": partial(reports.invalid_clock_times, visits),
+        "extreme_overtime_weeks": partial(reports.extreme_overtime_weeks, weeks, policy),
+        "overtime_by_caregiver": partial(reports.overtime_by_caregiver, weeks, policy),
+        "overtime_by_agency": partial(reports.overtime_by_agency, weeks, caregivers, policy),
+        "shift_overtime_profile": partial(reports.shift_overtime_profile, visits, policy),
     }
 
 
 def _control_totals(
-    tables: Mapping[str, DataFrame], controls: Mapping[str, Column | str], label: str
+    tables: Mapping[str, DataFrame], controls: Mapping[str, str], label: str
 ) -> DataFrame:
     figures = {
         name: rows.agg(
             F.count("*").alias("n_rows"),
-            F.zeroifnull(F.sum(controls[name])).cast("double").alias("control_total"),
+            F.zeroifnull(F.sum(F.expr(controls[name]))).cast("double").alias("control_total"),
         )
         for name, rows in tables.items()
     }

@@ -10,7 +10,7 @@ from hearthlog.ingest.cleaning import type_fields
 from hearthlog.ingest.stage_table import StageTable
 from hearthlog.operators.upsert import BY_EXPORT
 from hearthlog.schemas import FLAG, NUMBER, schema
-from hearthlog.sources.scratch import materialize
+from hearthlog.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,10 @@ LEDGER_SCHEMA = schema(
 
 
 def load_with_ledger(
-    raw: DataFrame, stage: StageTable, exports_per_commit: int = 1000, max_exports: int | None = None
+    raw: DataFrame,
+    stage: StageTable,
+    exports_per_commit: int = 1000,
+    max_exports: int | None = None,
 ) -> DataFrame:
     """Apply the exports that the ledger does not list yet, in ascending order; return the ledger.
 
@@ -44,7 +47,8 @@ def load_with_ledger(
             stage.settle()
             tables.commit()
             break
-        _apply_group(raw.where(f"export_id IN ({', '.join(map(str, group))})"), stage)
+        with scratch_scope(raw.sparkSession):
+            _apply_group(raw.where(f"export_id IN ({', '.join(map(str, group))})"), stage)
         tables.commit()
         log.info("finished %s exports %d to %d", stage.feed.name, group[0], group[-1])
         pending = pending.where(F.col("export_id") > group[-1])
@@ -58,7 +62,8 @@ def _apply_group(raw: DataFrame, stage: StageTable) -> None:
     typed = type_fields(raw, stage.feed)
     is_sound = F.isnull(key) | ~F.col("is_bad")
     verdicts = materialize(typed.groupBy("export_id").agg(F.bool_and(is_sound).alias("loaded")))
-    records = typed.where(F.isnotnull(key)).join(verdicts.where("loaded"), "export_id")
+    # A group has ``exports_per_commit`` verdicts at most.
+    records = typed.where(F.isnotnull(key)).join(F.broadcast(verdicts.where("loaded")), "export_id")
 
     sent = records.select("export_id", key).distinct()
     touched = sent.groupBy("export_id").agg(F.count("*").alias("touched"))

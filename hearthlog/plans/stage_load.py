@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.ingest.cleaning import loadable_records, type_fields
-from hearthlog.ingest.csv_records import malformed, parse_records, well_formed
+from hearthlog.ingest.csv_records import IS_READABLE, malformed, parse_records, well_formed
 from hearthlog.ingest.stage_table import StageTable
 from hearthlog.operators.frames import stack
+from hearthlog.operators.skew import attach
 from hearthlog.operators.upsert import BY_ARRIVAL, BY_FILE
 from hearthlog.plans.support import log_findings, side_by_side
-from hearthlog.schemas import CAREGIVERS, CARELOGS, FEEDS, Feed
+from hearthlog.schemas import CAREGIVERS, CARELOGS, FEEDS, ISO_UTC, Feed, Notation
 from hearthlog.sources.export_files import read_export_files
-from hearthlog.sources.scratch import materialize
+from hearthlog.sources.scratch import materialize, scratch_scope
 from hearthlog.sources.table_set import TableSet
 
 log = logging.getLogger(__name__)
@@ -32,11 +33,16 @@ class Screening(NamedTuple):
     verdicts: DataFrame
 
 
+def stage_folder(root: str, feed: Feed) -> str:
+    """Where a feed is staged under ``root``. Each feed has a folder and commits of its own."""
+    return f"{root}/{feed.name}"
+
+
 def open_stage(
     spark: SparkSession, root: str, feed: Feed, start_from: str | None = None
 ) -> StageTable:
-    """A feed's stage table under ``root``. Each feed has a folder and commits of its own."""
-    return StageTable(TableSet(spark, f"{root}/{feed.name}"), feed, start_from)
+    """A feed's stage table under ``root``."""
+    return StageTable(TableSet(spark, stage_folder(root, feed)), feed, start_from)
 
 
 def extract_fields(records: DataFrame, feed: Feed, tables: TableSet) -> DataFrame:
@@ -62,7 +68,7 @@ def export_verdicts(typed: DataFrame, feed: Feed) -> DataFrame:
     return typed.groupBy("export_id").agg(
         (F.count(problem) == 0).alias("loaded"),
         F.count_if(is_keyed).alias("accepted"),
-        F.count_if(~is_keyed & F.expr("defect IS NULL AND NOT is_header")).alias("skipped"),
+        F.count_if(~is_keyed & F.expr(IS_READABLE)).alias("skipped"),
         F.count("defect").alias("malformed"),
         F.count_if(is_bad).alias("bad_rows"),
         F.min_by(reason, F.when(F.isnotnull(problem), F.col("record_no"))).alias("reason"),
@@ -76,8 +82,8 @@ def screen_exports(records: DataFrame, stage: StageTable) -> Screening:
     verdicts = tables.append(VERDICTS, export_verdicts(typed, feed))
     rejected = verdicts.where("NOT loaded").select("export_id", "reason")
     log_findings(log, f"rejected {feed.name} export", rejected, f"{VERDICTS} in {tables.root}")
-    sound = typed.where(F.isnotnull(feed.key)).join(rejected, "export_id", "left_anti")
-    return Screening(sound, verdicts)
+    keyed = typed.where(F.isnotnull(feed.key))
+    return Screening(attach(keyed, rejected, ["export_id"], "record_no", "left_anti"), verdicts)
 
 
 def load_exports(records: DataFrame, stage: StageTable) -> DataFrame:
@@ -85,8 +91,9 @@ def load_exports(records: DataFrame, stage: StageTable) -> DataFrame:
 
     Returns one row that counts the files, the records of the loaded ones, and the stage as written.
     """
-    screening = screen_exports(records, stage)
-    stage.upsert(screening.records, BY_FILE)
+    with scratch_scope(records.sparkSession):
+        screening = screen_exports(records, stage)
+        stage.upsert(screening.records, BY_FILE)
     stage.tables.commit()
     counts = screening.verdicts.selectExpr(
         "count_if(loaded) AS files_loaded",
@@ -100,7 +107,8 @@ def load_exports(records: DataFrame, stage: StageTable) -> DataFrame:
 
 def load_raw_records(raw: DataFrame, stage: StageTable) -> DataFrame:
     """Load records that are cut into text fields already, commit, and return the new stage."""
-    stage.upsert(loadable_records(raw, stage.feed), BY_ARRIVAL)
+    with scratch_scope(raw.sparkSession):
+        stage.upsert(loadable_records(raw, stage.feed), BY_ARRIVAL)
     stage.tables.commit()
     return stage.read()
 
@@ -111,6 +119,7 @@ def load_folders(
     carelog_folder: str,
     root: str,
     start_from: Mapping[str, str] | None = None,
+    notation: Notation = ISO_UTC,
 ) -> DataFrame:
     """Load both folders of CSV files into the stage under ``root``; one row of counts per feed.
 
@@ -120,7 +129,9 @@ def load_folders(
     folders = {CAREGIVERS.name: caregiver_folder, CARELOGS.name: carelog_folder}
 
     def load(feed: Feed) -> DataFrame:
-        stage = open_stage(spark, root, feed, (start_from or {}).get(feed.name))
-        return load_exports(read_export_files(spark, folders[feed.name]), stage)
+        earlier_rows = (start_from or {}).get(feed.name)
+        stage = open_stage(spark, root, feed.written_in(notation), earlier_rows)
+        with scratch_scope(spark):
+            return load_exports(read_export_files(spark, folders[feed.name]), stage)
 
     return stack(dict(zip(folders, side_by_side(spark, load, FEEDS))), "feed")

@@ -1,8 +1,10 @@
 """Helpers that the jobs share: submitting steps side by side, and logging findings."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,16 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_STEPS_AT_ONCE = 6
 _LOGGED_FINDINGS = 20
 
 
 def side_by_side(
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run an independent Spark action per item at once, so small ones don't idle the cluster."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
-        return [future.result() for future in running]
+    """Run an independent Spark action per item at once, so small ones don't idle the cluster.
+
+    The first step that fails cancels all others, and its error is raised.
+    """
+    tag = uuid.uuid4().hex
+
+    def tagged_step(item: Item) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return step(item)
+
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        steps = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged_step), item)
+            for item in items
+        ]
+        ended, others = wait(steps, return_when=FIRST_EXCEPTION)
+        running = [other for other in others if not other.cancel()]
+        while running:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            running = wait(running, timeout=0.2).not_done
+    for outcome in ended:
+        outcome.result()
+    return [outcome.result() for outcome in steps]
 
 
 def log_findings(log: logging.Logger, what: str, findings: DataFrame, stored_in: str) -> None:

@@ -126,10 +126,10 @@ def refresh_overtime(
     totals.tables.commit()
 
     keys = ["caregiver_id", "week_no"]
-    added = differences.selectExpr(*keys, "total_visits AS more_visits", "week_micros AS more_micros")
+    added = differences.selectExpr(*keys, "total_visits AS more_visits", "week_micros AS more")
     weeks = added.join(totals.read(only=differences), keys, "left").selectExpr(
         *keys,
-        "if(zeroifnull(total_visits) > more_visits, zeroifnull(week_micros) - more_micros, NULL) old",
+        "if(zeroifnull(total_visits) > more_visits, zeroifnull(week_micros) - more, NULL) AS old",
         "week_micros AS new",
     )
     was_over, is_over = is_overtime("old", policy), is_overtime("new", policy)

@@ -49,7 +49,8 @@ READ_CARELOG_CSV_SQL = (
 def audit_export_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV export, the missing and extra columns and the malformed records."""
     folder = DataFolder(spark, data_dir)
-    return stack({f.name: csv_records.layout_audit(folder.csv_records(f), f) for f in FEEDS}, "feed")
+    audits = {feed.name: csv_records.layout_audit(folder.csv_records(feed), feed) for feed in FEEDS}
+    return stack(audits, "feed")
 
 
 AUDIT_EXPORT_LAYOUT_SQL = sql.union_all(
@@ -68,6 +69,28 @@ AUDIT_EXPORT_LAYOUT_SQL = sql.union_all(
 )
 
 
+def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV record that cannot be read, with its place and its defect, for the sender."""
+    folder = DataFolder(spark, data_dir)
+
+    def unreadable(feed: Feed) -> DataFrame:
+        return csv_records.malformed(csv_records.parse_records(folder.csv_records(feed), feed))
+
+    return stack({feed.name: unreadable(feed) for feed in FEEDS}, "feed")
+
+
+_DEFECT = """CASE
+    WHEN names IS NULL THEN 'broken quoting in the header'
+    WHEN cells IS NULL THEN 'broken quoting'
+    WHEN is_malformed THEN len(cells) || ' fields where the header has ' || len(names) END"""
+MALFORMED_CSV_RECORDS_SQL = sql.union_all(
+    f"""
+    SELECT '{feed.name}' AS feed, export_id, record_no, {_DEFECT} AS defect
+    FROM {sql.split_csv(table)} WHERE is_malformed"""
+    for table, feed in sql.CSV_TABLES.items()
+)
+
+
 def export_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV export, whether a load would take it, and the first reason if it would not."""
     folder = DataFolder(spark, data_dir)
@@ -85,13 +108,10 @@ EXPORT_VERDICTS_SQL = sql.union_all(
         count(row_key) AS accepted,
         count(*) FILTER (row_key IS NULL AND NOT is_header AND NOT is_malformed) AS skipped,
         count(*) FILTER (is_malformed) AS malformed, count(bad_value) AS bad_rows,
-        first('record ' || record_no || ': ' || problem ORDER BY problem IS NULL, record_no) AS reason
+        first('record ' || record_no || ': ' || problem ORDER BY problem IS NULL, record_no)
+            AS reason
     FROM (
-        SELECT *, CASE
-            WHEN names IS NULL THEN 'broken quoting in the header'
-            WHEN cells IS NULL THEN 'broken quoting'
-            WHEN is_malformed THEN len(cells) || ' fields where the header has ' || len(names)
-            ELSE bad_value END AS problem
+        SELECT *, coalesce({_DEFECT}, bad_value) AS problem
         FROM {sql.split_csv(table)} LEFT JOIN (
             SELECT export_id, record_no, {sql.present(feed.key)} AS row_key, CASE
                 {" ".join(f"WHEN {bad} THEN 'bad {n}'" for n, bad in sql.bad_values(feed).items())}
@@ -250,8 +270,9 @@ def resume_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESUME_STAGE_LOAD_SQL = f"""
-    WITH sent AS (SELECT DISTINCT export_id, carelog_id FROM {sql.loadable("carelog_feed", CARELOGS)}),
-    judged AS (
+    WITH sent AS (
+        SELECT DISTINCT export_id, carelog_id FROM {sql.loadable("carelog_feed", CARELOGS)}
+    ), judged AS (
         SELECT export_id, carelog_id IN (SELECT carelog_id FROM stage_carelogs)
             OR export_id > min(export_id) OVER (PARTITION BY carelog_id) AS was_staged
         FROM sent

@@ -40,10 +40,11 @@ def weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return caregiver_weeks(visits(spark, data_dir))
 
 
-def stage_after_load(folder: DataFolder, feed: Feed) -> DataFrame:
-    """A stage table as loading the raw records would leave it, without rewriting it."""
-    versions = latest_versions(loadable_records(folder.raw(feed), feed), feed, BY_ARRIVAL)
-    return apply_versions(folder.stage(feed), materialize(versions), feed)
+def stage_after_load(folder: DataFolder, feed: Feed, *attributes: str) -> DataFrame:
+    """Some fields of a stage table as loading the raw records would leave it, without a rewrite."""
+    wanted = feed.narrowed(*attributes)
+    versions = latest_versions(loadable_records(folder.raw(feed), feed), wanted, BY_ARRIVAL)
+    return apply_versions(folder.stage(wanted), materialize(versions), wanted)
 
 
 def delivered_files(folder: DataFolder, feeds: Iterable[Feed]) -> list[str]:

@@ -32,7 +32,7 @@ def predict_next_week_overtime(
     cutoff: datetime = WEEK_CUTOFF,
     judged_until: datetime = LAST_KNOWN_WEEK,
 ) -> DataFrame:
-    """For each caregiver and week from the cutoff on, how likely the next week is to be overtime."""
+    """Per caregiver and week from the cutoff on, how likely the next week is to be overtime."""
     forecast = overtime_forecast.next_week_overtime(weeks(spark, data_dir), cutoff, judged_until)
     return forecast.predictions
 

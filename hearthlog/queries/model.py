@@ -12,7 +12,7 @@ from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import stage_after_load, staged_caregivers, staged_carelogs, visits
 from hearthlog.schemas import CAREGIVERS, CARELOGS, FEEDS, MODEL_SCHEMAS, Feed
 from hearthlog.sources.data_folder import DataFolder
-from hearthlog.sources.scratch import scratch_path
+from hearthlog.sources.scratch import materialize, scratch_path
 
 
 def _stage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +123,8 @@ REBUILD_MODEL_SQL = f"""
         SELECT table_name, count(*) AS n_rows FROM ({_LOOKUP_ENTRIES}) GROUP BY ALL
         UNION ALL ({TABLE_ROW_COUNTS_SQL})
     ), strays AS (
-        SELECT count(caregiver_id) FROM stage_carelogs ANTI JOIN stage_caregivers USING (caregiver_id)
+        SELECT count(caregiver_id)
+        FROM stage_carelogs ANTI JOIN stage_caregivers USING (caregiver_id)
     )
     SELECT table_name, coalesce(n_rows, 0) AS n_rows,
         if(table_name = 'model_carevisit', (FROM strays), 0) AS n_violations,
@@ -148,25 +149,24 @@ REFRESH_MODEL_GUARDED_SQL = f"""
         later.n_rows AS rows_built, later.published AS refreshed,
         if(refreshed, rows_built, rows_before) AS rows_after
     FROM ({REBUILD_MODEL_SQL}) AS earlier
-    JOIN {sql.over_stage(REBUILD_MODEL_SQL, sql.UPSERTED_CAREGIVERS, sql.UPSERTED_CARELOGS)} AS later
-    USING (table_name)"""
+    JOIN {sql.after_load(REBUILD_MODEL_SQL)} AS later USING (table_name)"""
 
 
 def merge_model_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a load's ids, labels and names into the stored lookups; what is added or now unused."""
     folder, root = DataFolder(spark, data_dir), scratch_path(spark, "lookups")
     model_build.merge_lookups(*_stage(spark, data_dir), root)
-    loaded = side_by_side(spark, lambda feed: stage_after_load(folder, feed), FEEDS)
-    return model_build.merge_lookups(*loaded, root)
+    caregivers = stage_after_load(folder, CAREGIVERS, *CAREGIVERS.attributes)
+    carelogs = stage_after_load(folder, CARELOGS, "franchisor_id", "agency_id")
+    return model_build.merge_lookups(materialize(caregivers), carelogs, root)
 
 
 MERGE_MODEL_LOOKUPS_SQL = f"""
     SELECT table_name, lookup_key, coalesce(later.name, earlier.name) AS name,
-        CASE WHEN earlier.lookup_key IS NULL THEN 'added' WHEN later.lookup_key IS NULL THEN 'unused'
-            ELSE 'kept' END AS change_kind
+        CASE WHEN earlier.lookup_key IS NULL THEN 'added'
+            WHEN later.lookup_key IS NULL THEN 'unused' ELSE 'kept' END AS change_kind
     FROM ({_LOOKUP_ENTRIES}) AS earlier
-    FULL JOIN {sql.over_stage(_LOOKUP_ENTRIES, sql.UPSERTED_CAREGIVERS, sql.UPSERTED_CARELOGS)} AS later
-    USING (table_name, lookup_key)"""
+    FULL JOIN {sql.after_load(_LOOKUP_ENTRIES)} AS later USING (table_name, lookup_key)"""
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,11 +195,12 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.incoming_orphans(folder.raw(CAREGIVERS), folder.raw(CARELOGS), current)
 
 
+_KNOWN_FROM_LOGS = ("agency_id", "franchisor_id")
 AUDIT_FOREIGN_KEYS_SQL = sql.union_all(
     f"""
     SELECT '{name}' AS constraint_name, {sql.present(column)} AS key_value, count(*) AS n_rows
     FROM {table} ANTI JOIN stage_caregivers USING ({column})
-    {f"ANTI JOIN stage_carelogs USING ({column})" if column in ("agency_id", "franchisor_id") else ""}
+    {f"ANTI JOIN stage_carelogs USING ({column})" if column in _KNOWN_FROM_LOGS else ""}
     WHERE {sql.present(sql.RAW_TABLES[table].key)} IS NOT NULL AND key_value IS NOT NULL
     GROUP BY ALL"""
     for name, table, column in [
@@ -217,6 +218,25 @@ AUDIT_FOREIGN_KEYS_SQL = sql.union_all(
 )
 
 
+def agency_franchisor_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agencies that some staged rows put under another franchisor than their usual one."""
+    return integrity.franchisor_conflicts(*_stage(spark, data_dir))
+
+
+AGENCY_FRANCHISOR_CONFLICTS_SQL = """
+    SELECT agency_id, franchisor_id, count(*) AS n_rows,
+        first(franchisor_id) OVER (agency ORDER BY n_rows DESC, franchisor_id)
+            AS usual_franchisor_id,
+        (sum(n_rows) OVER agency)::BIGINT AS agency_rows
+    FROM (
+        SELECT agency_id, franchisor_id FROM stage_caregivers
+        UNION ALL SELECT agency_id, franchisor_id FROM stage_carelogs
+    )
+    WHERE agency_id IS NOT NULL AND franchisor_id IS NOT NULL
+    GROUP BY 1, 2 WINDOW agency AS (PARTITION BY agency_id)
+    QUALIFY franchisor_id != usual_franchisor_id"""
+
+
 def caregiver_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each caregiver's successive agencies and statuses, with their periods of validity."""
     folder = DataFolder(spark, data_dir)
@@ -244,9 +264,10 @@ CAREGIVER_STATUS_HISTORY_SQL = f"""
 
 def visit_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each begun visit with the agency and status on record for its caregiver at clock-in."""
-    carelogs = stage_after_load(DataFolder(spark, data_dir), CARELOGS)
-    versions = caregiver_status_history(spark, data_dir)
-    return history.status_as_of_clock_in(entities.visit_table(carelogs), versions)
+    folder = DataFolder(spark, data_dir)
+    carelogs = stage_after_load(folder, CARELOGS, "caregiver_id", "clock_in_actual_datetime")
+    assigned = entities.with_model_names(carelogs).where("caregiver_id IS NOT NULL")
+    return history.status_as_of_clock_in(assigned, caregiver_status_history(spark, data_dir))
 
 
 VISIT_STATUS_AS_OF_SQL = f"""
@@ -259,6 +280,32 @@ VISIT_STATUS_AS_OF_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY carelog_id ORDER BY version_no DESC) = 1"""
 
 
+def staff_moves_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency and week, the caregivers who were activated, deactivated or transferred."""
+    return history.staff_moves(materialize(caregiver_status_history(spark, data_dir)))
+
+
+STAFF_MOVES_BY_AGENCY_SQL = f"""
+    WITH changes AS (
+        SELECT {sql.week_of("valid_from")} AS week_start, agency_id AS new_agency,
+            lag(agency_id) OVER own AS old_agency, (status = 'active') IS TRUE AS is_on,
+            lag(is_on) OVER own AS was_on
+        FROM ({CAREGIVER_STATUS_HISTORY_SQL})
+        WINDOW own AS (PARTITION BY caregiver_id ORDER BY version_no)
+        QUALIFY was_on != is_on OR (was_on AND old_agency IS DISTINCT FROM new_agency)
+    )
+    SELECT agency_id, week_start,
+        count(*) FILTER (gains AND NOT was_on) AS activated,
+        count(*) FILTER (NOT gains AND NOT is_on) AS deactivated,
+        count(*) FILTER (gains AND was_on) AS transferred_in,
+        count(*) FILTER (NOT gains AND is_on) AS transferred_out
+    FROM (
+        SELECT *, new_agency AS agency_id, true AS gains FROM changes WHERE is_on
+        UNION ALL SELECT *, old_agency, false FROM changes WHERE was_on
+    )
+    GROUP BY ALL"""
+
+
 def caregiver_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of each person, found through shared profiles, external ids and e-mails."""
     return identity.identity_groups(staged_caregivers(spark, data_dir))

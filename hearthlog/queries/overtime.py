@@ -85,6 +85,26 @@ OVERTIME_STREAKS_SQL = f"""
         AND n_weeks = max(n_weeks) OVER (PARTITION BY caregiver_id, last_week)"""
 
 
+def overtime_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each overtime week comes from faulty logs, from the schedule or from overrunning."""
+    return overtime.causes(visits(spark, data_dir))
+
+
+OVERTIME_CAUSES_SQL = f"""
+    SELECT caregiver_id, {sql.week_of("in_at")} AS week_start, sum(worked) / {sql.MINUTE} AS mins,
+        sum(if(worked > 16 * {sql.HOUR}, booked, worked)) FILTER (is_first) / {sql.MINUTE}
+            AS corrected_mins,
+        sum(booked) FILTER (is_first) / {sql.MINUTE} AS scheduled_mins,
+        CASE WHEN corrected_mins <= 2400 THEN 'logging' WHEN scheduled_mins > 2400 THEN 'schedule'
+            ELSE 'overrun' END AS cause
+    FROM (
+        SELECT *, row_number() OVER copies = 1 AS is_first,
+            least(max(greatest(planned, 0)) OVER copies, 16 * {sql.HOUR}) AS booked
+        FROM {sql.CLOCKED} WINDOW copies AS (PARTITION BY caregiver_id, agency_id, in_at, out_at)
+    )
+    GROUP BY 1, 2 HAVING mins > 2400"""
+
+
 def net_worked_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly time on the clock, with overlaps counted once and visits cut at week boundaries."""
     return timeline.net_worked_by_week(visits(spark, data_dir))
@@ -100,7 +120,8 @@ NET_WORKED_BY_WEEK_SQL = f"""
             unnest([greatest(begins, monday), least(ends, monday + 168 * {sql.HOUR})]) AS moment
         FROM pieces
     ), stretches AS (
-        SELECT caregiver_id, monday, sum(change) OVER own AS depth, lead(moment) OVER own - moment AS span
+        SELECT caregiver_id, monday, sum(change) OVER own AS depth,
+            lead(moment) OVER own - moment AS span
         FROM changes WINDOW own AS (PARTITION BY caregiver_id, monday ORDER BY moment)
     )
     SELECT caregiver_id, {sql.utc("make_timestamp(monday)")} AS week_start,
@@ -118,7 +139,8 @@ def overtime_by_local_week(
 
 
 OVERTIME_BY_LOCAL_WEEK_SQL = f"""
-    SELECT caregiver_id, date_trunc('week', timezone('America/New_York', in_at))::DATE AS local_week,
+    SELECT caregiver_id,
+        date_trunc('week', timezone('America/New_York', in_at))::DATE AS local_week,
         timezone('America/New_York', local_week::TIMESTAMP) AS week_start,
         sum(worked) / {sql.MINUTE} AS mins
     FROM {sql.CLOCKED} GROUP BY 1, 2 HAVING sum(worked) > {sql.OVERTIME}"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlog.plans import end_to_end, publishing
+from hearthlog.plans import publishing
+from hearthlog.plans.warehouse import Warehouse
 from hearthlog.queries import marts, reports
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import delivered_files, staged_caregivers, visits
@@ -78,12 +79,9 @@ EXPORT_REPORTS_SQL = _figures_sql(
 def exports_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run from CSV files to saved reports; the figures of every table that it leaves."""
     folder = DataFolder(spark, data_dir)
-    return end_to_end.exports_to_reports(
-        spark,
-        *delivered_files(folder, FEEDS),
-        warehouse=scratch_path(spark, "warehouse"),
-        start_from={feed.name: folder.stage_path(feed) for feed in FEEDS},
-    )
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    staged = {feed.name: folder.stage_path(feed) for feed in FEEDS}
+    return warehouse.run(*delivered_files(folder, FEEDS), start_from=staged)
 
 
 EXPORTS_TO_REPORTS_SQL = "FROM " + sql.over_stage(

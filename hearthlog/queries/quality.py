@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.analytics import quality, split_shifts, timeline
+from hearthlog.ingest.cleaning import loadable_records
+from hearthlog.model.entities import with_model_names
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import logs, staged_caregivers, visits
+from hearthlog.schemas import CARELOGS
+from hearthlog.sources.data_folder import DataFolder
 
 
 def overlapping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +25,21 @@ OVERLAPPING_VISITS_SQL = f"""
     GROUP BY ALL"""
 
 
+def schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits for which the caregiver was booked elsewhere at the same time."""
+    return timeline.schedule_conflicts(visits(spark, data_dir))
+
+
+SCHEDULE_CONFLICTS_SQL = f"""
+    WITH slots AS (FROM {sql.VISITS} WHERE planned > 0)
+    SELECT v.carelog_id, v.caregiver_id, v.start_at, v.end_at, count(*) AS n_overlaps,
+        count(*) FILTER (other.agency_id != v.agency_id) AS n_other_agency
+    FROM slots AS v JOIN slots AS other ON other.caregiver_id = v.caregiver_id
+        AND other.carelog_id != v.carelog_id
+        AND other.start_at < v.end_at AND v.start_at < other.end_at
+    GROUP BY ALL"""
+
+
 def double_logged_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus logs of visits that were logged under more than one id."""
     return quality.double_logged_visits(logs(spark, data_dir))
@@ -94,6 +113,42 @@ CLOCK_METHOD_PROFILE_SQL = f"""
     FROM {sql.CLOCKED} GROUP BY ALL"""
 
 
+def erased_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits whose clock times a load would wipe out, because their last record is stale."""
+    records = loadable_records(DataFolder(spark, data_dir).raw(CARELOGS), CARELOGS)
+    return quality.erased_clock_times(logs(spark, data_dir), with_model_names(records))
+
+
+ERASED_CLOCK_TIMES_SQL = f"""
+    WITH versions (carelog_id, export_id, arrival_no, in_at, out_at) AS (
+        SELECT carelog_id, NULL, NULL, clock_in_actual_datetime, clock_out_actual_datetime
+        FROM stage_carelogs
+        UNION ALL
+        SELECT carelog_id, export_id, arrival_no, COLUMNS('_actual_datetime')
+        FROM {sql.loadable("carelog_feed", CARELOGS)}
+    )
+    SELECT carelog_id, export_id, arrival_no,
+        if(in_at IS NULL, last_value(in_at IGNORE NULLS) OVER so_far, NULL) AS lost_in_at,
+        if(out_at IS NULL, last_value(out_at IGNORE NULLS) OVER so_far, NULL) AS lost_out_at
+    FROM versions WINDOW so_far AS (PARTITION BY carelog_id ORDER BY arrival_no NULLS FIRST)
+    QUALIFY arrival_no = max(arrival_no) OVER (PARTITION BY carelog_id)
+        AND coalesce(lost_in_at, lost_out_at) IS NOT NULL"""
+
+
+def reporting_lag_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency, how long after their scheduled end its visits first reach the stage."""
+    return quality.reporting_lag_by_agency(logs(spark, data_dir))
+
+
+REPORTING_LAG_BY_AGENCY_SQL = f"""
+    SELECT agency_id, count(*) AS visits, count(*) FILTER (wait < 0) AS sent_ahead,
+        count(*) FILTER (wait > 48 * {sql.HOUR}) AS sent_late,
+        median(wait) / {sql.HOUR} AS p50_lag_hours,
+        quantile_cont(wait, 0.9) / {sql.HOUR} AS p90_lag_hours
+    FROM (SELECT agency_id, epoch_us(_ingested_at) - epoch_us(end_at) AS wait FROM {sql.VISITS})
+    WHERE wait IS NOT NULL GROUP BY ALL"""
+
+
 def split_visit_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of a split shift with its original log, or where its chain breaks or loops."""
     return split_shifts.chain_roots(logs(spark, data_dir))
@@ -103,7 +158,8 @@ SPLIT_VISIT_ROOTS_SQL = f"""
     WITH RECURSIVE parents AS (SELECT carelog_id AS id, parent_id FROM {sql.LOGS}),
     passed (carelog_id, id, parent_id) AS (
         SELECT id, id, parent_id FROM parents WHERE parent_id IS NOT NULL
-        UNION SELECT carelog_id, p.id, p.parent_id FROM passed JOIN parents AS p ON p.id = passed.parent_id
+        UNION SELECT carelog_id, p.id, p.parent_id
+        FROM passed JOIN parents AS p ON p.id = passed.parent_id
     )
     SELECT carelog_id,
         CASE WHEN bool_or(parent_id IS NULL) THEN 'root' WHEN bool_or(is_last) THEN 'dangling'

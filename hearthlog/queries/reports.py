@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.analytics import reports
+from hearthlog.analytics.marts import reliability_by_caregiver
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import staged_caregivers, visits, weeks
 from hearthlog.queries.marts import MART_DOCUMENTATION_CONSISTENCY_SQL
@@ -10,7 +11,7 @@ from hearthlog.queries.marts import MART_DOCUMENTATION_CONSISTENCY_SQL
 
 def top_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty caregivers with the most completed visits."""
-    return reports.top_caregivers(visits(spark, data_dir))
+    return reports.top_caregivers(reliability_by_caregiver(visits(spark, data_dir)))
 
 
 TOP_CAREGIVERS_SQL = f"""
@@ -20,7 +21,7 @@ TOP_CAREGIVERS_SQL = f"""
 
 def reliability_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty least reliable caregivers among those with at least ten visits."""
-    return reports.reliability_issues(visits(spark, data_dir))
+    return reports.reliability_issues(reliability_by_caregiver(visits(spark, data_dir)))
 
 
 RELIABILITY_ISSUES_SQL = f"""
@@ -71,7 +72,8 @@ def overtime_by_caregiver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OVERTIME_BY_CAREGIVER_SQL = f"""
-    SELECT caregiver_id, count(*) AS weeks_observed, count(*) AS weeks_overtime, 1::DOUBLE AS ot_rate
+    SELECT caregiver_id, count(*) AS weeks_observed, count(*) AS weeks_overtime,
+        1::DOUBLE AS ot_rate
     FROM {sql.OVERTIME_WEEKS} GROUP BY ALL HAVING weeks_overtime >= 4 ORDER BY 3 DESC, 1 LIMIT 20"""
 
 

@@ -101,7 +101,8 @@ def upserted(records: str, feed: Feed, order: str = "arrival_no") -> str:
     """A stage table after typed records have been applied to it."""
     fields = ", ".join(feed.fields)
     return f"""(
-        SELECT {fields}, first(received_at) OVER (PARTITION BY {feed.key} ORDER BY n) AS _ingested_at
+        SELECT {fields},
+            first(received_at) OVER (PARTITION BY {feed.key} ORDER BY n) AS _ingested_at
         FROM (
             SELECT {fields}, _ingested_at AS received_at, 0 AS n FROM {feed.stage_name}
             UNION ALL
@@ -115,7 +116,8 @@ def split_csv(table: str) -> str:
     return rf"""(
         SELECT *, coalesce(len(cells) != len(names), true) AS is_malformed
         FROM (
-            SELECT *, first(cells) OVER file AS names, record_no = first(record_no) OVER file AS is_header
+            SELECT *, first(cells) OVER file AS names,
+                record_no = first(record_no) OVER file AS is_header
             FROM (
                 SELECT *, CASE WHEN regexp_full_match(csv_text, '{_FIELD}(?:,{_FIELD})*') THEN [
                     CASE WHEN cell[1] = '"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
@@ -160,6 +162,12 @@ CSV_TABLES = {"caregiver_csv": CAREGIVERS, "carelog_csv": CARELOGS}
 UPSERTED_CAREGIVERS = upserted(loadable("caregiver_feed", CAREGIVERS), CAREGIVERS)
 UPSERTED_CARELOGS = upserted(loadable("carelog_feed", CARELOGS), CARELOGS)
 
+
+def after_load(statement: str) -> str:
+    """A statement about the stage tables, asked once the raw records have been loaded."""
+    return over_stage(statement, UPSERTED_CAREGIVERS, UPSERTED_CARELOGS)
+
+
 # Durations are in microseconds.
 MINUTE = "60000000::BIGINT"
 HOUR = "3600000000"
@@ -169,8 +177,8 @@ OVERTIME = f"2400 * {MINUTE}"
 def logs_of(carelogs: str) -> str:
     """Visit logs under the model's names, with their durations and what those mean."""
     return f"""(
-        SELECT carelog_id, caregiver_id, agency_id, franchisor_id, nullif(parent_id, '') AS parent_id,
-            start_datetime AS start_at, end_datetime AS end_at,
+        SELECT carelog_id, caregiver_id, agency_id, franchisor_id,
+            nullif(parent_id, '') AS parent_id, start_datetime AS start_at, end_datetime AS end_at,
             clock_in_actual_datetime AS in_at, clock_out_actual_datetime AS out_at,
             clock_in_method, clock_out_method, status AS status_code, split AS is_split,
             general_comment_char_count AS comment_chars, documentation, _ingested_at,
@@ -189,7 +197,8 @@ def weeks_of(carelogs: str) -> str:
     """The ``total`` clocked time per caregiver and week."""
     return f"""(
         SELECT caregiver_id, {week_of("in_at")} AS week_start, sum(worked) AS total
-        FROM {logs_of(carelogs)} WHERE caregiver_id IS NOT NULL AND worked IS NOT NULL GROUP BY ALL)"""
+        FROM {logs_of(carelogs)}
+        WHERE caregiver_id IS NOT NULL AND worked IS NOT NULL GROUP BY ALL)"""
 
 
 LOGS = logs_of("stage_carelogs")
@@ -207,7 +216,8 @@ SHIFT_BUCKET = f"""CASE WHEN hour({utc("in_at")}) NOT BETWEEN 6 AND 21 THEN 'nig
     WHEN hour({utc("in_at")}) < 18 THEN 'day' ELSE 'evening' END"""
 
 _SINGLE_SPACED = r"trim(regexp_replace(documentation, '[ \t\r\n]+', ' ', 'g'), ' ')"
-NOTES = f"(SELECT caregiver_id, {ascii_lower(_SINGLE_SPACED)} AS note FROM {VISITS} WHERE note != '')"
+NOTES = f"""(SELECT caregiver_id, {ascii_lower(_SINGLE_SPACED)} AS note
+    FROM {VISITS} WHERE note != '')"""
 
 
 def outliers(within: str) -> str:

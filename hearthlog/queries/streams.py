@@ -96,7 +96,8 @@ STREAM_UNKNOWN_CAREGIVERS_SQL = f"""
     SELECT v.arrival_no, carelog_id, v.caregiver_id, v.received_at
     FROM {_SOUND_CARELOGS} AS v
     ANTI JOIN stage_caregivers AS staged ON staged.caregiver_id = v.caregiver_id
-    ANTI JOIN {sql.sound("caregiver_feed", CAREGIVERS)} AS sent ON sent.caregiver_id = v.caregiver_id
+    ANTI JOIN {sql.sound("caregiver_feed", CAREGIVERS)} AS sent
+        ON sent.caregiver_id = v.caregiver_id
         AND epoch_us(sent.received_at) <= epoch_us(v.received_at) + 48 * {sql.HOUR}
     WHERE v.caregiver_id IS NOT NULL"""
 

@@ -81,7 +81,8 @@ def top_caregivers_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CAREGIVERS_BY_AGENCY_SQL = f"""
     SELECT agency_id, caregiver_id,
         rank() OVER (PARTITION BY agency_id ORDER BY count(*) DESC, caregiver_id)::INT AS place,
-        count(*) AS completed, count(*) / sum(count(*)) OVER (PARTITION BY agency_id) AS agency_share
+        count(*) AS completed,
+        count(*) / sum(count(*)) OVER (PARTITION BY agency_id) AS agency_share
     FROM {sql.COMPLETED} GROUP BY 1, 2 QUALIFY place <= 20"""
 
 
@@ -113,8 +114,10 @@ def onboarding_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ONBOARDING_RETENTION_SQL = f"""
-    SELECT cohort_month, date_diff('month', cohort_month, {sql.month_of("in_at")})::INT AS months_since,
-        cohort_size, count(DISTINCT caregiver_id) AS working, working / cohort_size AS retention_rate
+    SELECT cohort_month,
+        date_diff('month', cohort_month, {sql.month_of("in_at")})::INT AS months_since,
+        cohort_size, count(DISTINCT caregiver_id) AS working,
+        working / cohort_size AS retention_rate
     FROM (
         SELECT caregiver_id, date_trunc('month', onboarding_date)::DATE AS cohort_month,
             count(*) OVER (PARTITION BY cohort_month) AS cohort_size
@@ -138,3 +141,19 @@ AGENCY_PEAK_CONCURRENCY_SQL = f"""
     SELECT agency_id, {sql.utc("in_at")}::DATE AS visit_date, count(*) AS visits_started,
         max(under_way) AS peak_visits, first(in_at ORDER BY under_way DESC, in_at) AS peak_at
     FROM at_clock_in GROUP BY ALL"""
+
+
+def short_rest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The working days that a caregiver began after less than eight hours of rest."""
+    return timeline.short_rests(visits(spark, data_dir))
+
+
+SHORT_REST_PERIODS_SQL = f"""
+    WITH work AS (
+        SELECT caregiver_id, in_at, out_at, {sql.utc("in_at")}::DATE AS work_date
+        FROM {sql.VISITS} WHERE worked BETWEEN 6 * {sql.MINUTE} AND 960 * {sql.MINUTE}
+    ), mornings AS (SELECT caregiver_id, work_date, min(in_at) AS began_at FROM work GROUP BY ALL)
+    SELECT caregiver_id, m.work_date, max(out_at) AS rested_since, began_at,
+        greatest(epoch_us(began_at) - epoch_us(rested_since), 0) / {sql.MINUTE} AS rest_mins
+    FROM mornings AS m JOIN work USING (caregiver_id) WHERE work.work_date < m.work_date
+    GROUP BY 1, 2, 4 HAVING rest_mins < 480"""

@@ -23,6 +23,24 @@ def schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+@dataclass(frozen=True)
+class Notation:
+    """How a sender writes dates and times. ISO 8601 text is always understood.
+
+    Attributes:
+        time_zone: Where the times lie that do not state a zone.
+        date_formats: Further Spark datetime patterns for dates, such as ``M/d/yyyy``.
+        time_formats: Further patterns for times, without a zone, such as ``M/d/yyyy H:mm``.
+    """
+
+    time_zone: str = "UTC"
+    date_formats: tuple[str, ...] = ()
+    time_formats: tuple[str, ...] = ()
+
+
+ISO_UTC = Notation()
+
+
 @dataclass(frozen=True)
 class Feed:
     """One kind of export that agencies send: its key and the type of each field."""
@@ -30,6 +48,7 @@ class Feed:
     name: str
     key: str
     fields: Mapping[str, T.DataType]
+    notation: Notation = ISO_UTC
 
     @property
     def stage_name(self) -> str:
@@ -52,10 +71,18 @@ class Feed:
         """The fields other than the key."""
         return [name for name in self.fields if name != self.key]
 
+    def fields_of_type(self, kind: T.DataType) -> list[str]:
+        """The fields that have the given type."""
+        return [name for name in self.fields if self.fields[name] == kind]
+
     def narrowed(self, *attributes: str) -> Feed:
         """The same feed with only its key and the given fields."""
         return replace(self, fields={name: self.fields[name] for name in (self.key, *attributes)})
 
+    def written_in(self, notation: Notation) -> Feed:
+        """The same feed from a sender who writes dates and times differently."""
+        return replace(self, notation=notation)
+
 
 # The columns of a caregiver export, in their usual order.
 CAREGIVERS = Feed(

@@ -2,25 +2,32 @@
 
 A file's ``export_id``, and with it its place in the load order, is the number that the digits in
 its name form: ``carelogs_2025-04-15.csv`` is export 20250415, and a name without digits is 0.
-A file inside a folder ``export_id=<n>`` has that id whatever it is called.
+
+An export may also come as a folder ``export_id=<n>``. If that holds several files, they are the
+consecutive pieces of a very large export, in the order of their names, and share one header.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthlog.functions.csv_text import has_odd_quotes
-from hearthlog.functions.text import non_empty
-from hearthlog.operators.frames import attach
-from hearthlog.operators.running import sum_before
+from hearthlog.functions.exact import whole_quotient
+from hearthlog.functions.text import non_empty, occurrences
+from hearthlog.operators.running import earlier_rows, sum_before
 from hearthlog.schemas import CSV_RECORDS
+from hearthlog.sources.filesystem import Folder, literal_pattern
 from hearthlog.sources.scratch import materialize
 
-# A record this long is a stray quote that swallowed the lines after it. It is not put together;
-# its first line stands for it, which is malformed and so gets the file rejected with a reason.
-MAX_RECORD_BYTES = 256 * 2**20
+# A record of more lines is a stray quote that swallowed the rest of its file. It is delivered in
+# stretches of this many lines, the first of which is malformed and gets the file rejected.
+MAX_RECORD_LINES = 1_000_000
+# A restored export is cut into pieces only at multiples of this record number.
+RECORDS_PER_PIECE = 250_000
 
+_EXPORT_FOLDER = r"/export_id=(-?\d+)$"
 _BLOCK = ["path", "block_start"]
 _RECORD = ["export_id", "record_no"]
 
@@ -29,9 +36,9 @@ def read_export_files(
     spark: SparkSession,
     paths: str | Sequence[str],
     receipts: DataFrame | None = None,
-    max_record_bytes: int = MAX_RECORD_BYTES,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> DataFrame:
-    """The records of CSV files or folders, numbered from 0 for the header, as ``CSV_RECORDS``.
+    """The ``CSV_RECORDS`` of files or folders. A record's number is that of its first line.
 
     Notes hold line breaks, which would confine Spark's CSV reader to one task per file. Instead
     the files are read in parallel blocks of lines. A line begins a record if an even number of
@@ -40,8 +47,9 @@ def read_export_files(
     ``received_at`` is the file's modification time, unless ``receipts`` (see ``receipts_of``) has
     a time for the record.
     """
-    lines = _read_lines(spark, paths)
-    records = _join_lines(_number_records(lines), max_record_bytes)
+    lines = materialize(_read_lines(spark, paths))
+    placed = lines.join(materialize(_block_offsets(lines)), _BLOCK)
+    records = _join_lines(_number_records(placed, max_record_lines))
     if receipts is not None:
         logged = receipts.select(*_RECORD, F.col("received_at").alias("logged_at"))
         records = records.join(logged, _RECORD, "left").withColumn(
@@ -50,101 +58,123 @@ def read_export_files(
     return records.select(CSV_RECORDS.fieldNames())
 
 
-def write_export_files(records: DataFrame, folder: str) -> None:
-    """Restore archived records to one file per export in a new folder, to deliver them again."""
-    in_file_order = records.repartition("export_id").sortWithinPartitions(*_RECORD)
+def exports_begun_by(spark: SparkSession, files: Iterable[str]) -> list[str]:
+    """Paths for ``read_export_files`` of the exports whose first or only file is among these."""
+    first_pieces: dict[str, str | None] = {}
+    exports = []
+    for path in files:
+        folder, _, name = path.rpartition("/")
+        if not re.search(_EXPORT_FOLDER, folder):
+            exports.append(path)
+            continue
+        if folder not in first_pieces:
+            first_pieces[folder] = Folder(spark, folder).first_name("[!._]*")
+        if name == first_pieces[folder]:
+            exports.append(folder)
+    return [literal_pattern(path) for path in exports]
+
+
+def write_export_files(
+    records: DataFrame, folder: str, records_per_piece: int = RECORDS_PER_PIECE
+) -> None:
+    """Restore archived ``CSV_RECORDS`` to export files in a new folder, to deliver them again."""
+    piece = whole_quotient(F.col("record_no"), records_per_piece)
+    in_file_order = records.repartitionByRange("export_id", piece).sortWithinPartitions(*_RECORD)
     in_file_order.select("export_id", "csv_text").write.partitionBy("export_id").text(folder)
 
 
 def receipts_of(records: DataFrame) -> DataFrame:
     """When each archived record was received, under the number that it has in its restored file."""
-    times = records.select(*_RECORD, "received_at")
-    numbered = sum_before(times, ["export_id"], ["record_no"], place=F.lit(1))
-    return numbered.selectExpr("export_id", "place AS record_no", "received_at")
-
-
-def _export_id(path: Column) -> Column:
-    from_folder = F.regexp_extract(path, r"/export_id=(-?\d+)/[^/]*\z", 1)
-    from_name = F.regexp_replace(F.substring_index(path, "/", -1), r"%..|\.bz2\z|\.lz4\z|\D", "")
-    return F.coalesce(non_empty(from_folder), non_empty(from_name), F.lit("0")).cast("long")
+    n_lines = occurrences(F.col("csv_text"), "\n") + 1
+    times = materialize(records.select(*_RECORD, "received_at", n_lines.alias("n_lines")))
+    placed = sum_before(times, ["export_id"], ["record_no"], lines_before=F.col("n_lines"))
+    return placed.selectExpr("export_id", "lines_before + 1 AS record_no", "received_at")
 
 
 def _read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """All lines with their block. They are stored, as another scan might cut the files elsewhere."""
+    """All lines, with what precedes them in their block. A line with odd quotes is a *flip*."""
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.monotonically_increasing_id().alias("line_id"),
-            has_odd_quotes(F.col("value")).cast("int").alias("flips"),
-            F.octet_length("value").alias("n_bytes"),
-            F.col("value").endswith("\r").alias("ends_in_cr"),
-            F.col("value").alias("line"),
-        )
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.monotonically_increasing_id().alias("line_id"),
+        has_odd_quotes(F.col("value")).alias("is_flip"),
+        F.col("value").endswith("\r").alias("ends_in_cr"),
+        F.col("value").alias("line"),
     )
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Add to each line the ``export_id`` and ``record_no`` of the record that it is part of."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    lines = lines.withColumn("parity", (F.sum("flips").over(in_block) - F.col("flips")) % 2)
-    return (
-        lines.join(_block_offsets(lines), _BLOCK)
-        .withColumn("begins_record", F.expr("parity = parity_before"))
-        .withColumn(
-            "record_no", F.col("records_before") + F.count_if("begins_record").over(in_block) - 1
-        )
+    earlier = earlier_rows(_BLOCK, ["line_id"])
+    return lines.withColumns(
+        {
+            "earlier_flips": F.count_if("is_flip").over(earlier),
+            "last_flip_id": F.max(F.expr("if(is_flip, line_id, NULL)")).over(earlier),
+        }
     )
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
-    """Per block, whether it starts inside quotes and how many records begin before it."""
+    """Per block, its export and what the export's earlier blocks hold."""
     blocks = lines.groupBy(*_BLOCK).agg(
-        F.sum("flips").alias("flips"),
-        F.sum("parity").alias("odd_lines"),
         F.count("*").alias("n_lines"),
+        F.count_if("is_flip").alias("n_flips"),
+        F.min("line_id").alias("first_id"),
+        F.max(F.expr("if(is_flip, line_id, NULL)")).alias("last_flip_id"),
         F.min_by("ends_in_cr", "line_id").alias("first_ends_in_cr"),
+        F.min("modified_at").alias("modified_at"),
     )
-    in_file = Window.partitionBy("export_id").orderBy("block_start")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    first_path = F.first("path").over(in_file)
-    clash = F.format_string("%s and %s have the same export number", first_path, "path")
-    beginnings = F.expr("if(parity_before = 1, odd_lines, n_lines - odd_lines)")
+    so_far = Window.partitionBy("export_id").orderBy(*_BLOCK)
+    earlier = earlier_rows(["export_id"], _BLOCK)
+    first_line_no = F.zeroifnull(F.sum("n_lines").over(earlier)) + 1
+    first_source = F.first("source").over(so_far)
+    clash = F.format_string("%s and %s have the same export number", first_source, "source")
+    export_id = F.when(F.col("source") == first_source, F.col("export_id"))
     return (
-        blocks.withColumn("export_id", _export_id(F.col("path")))
-        .withColumn("parity_before", F.zeroifnull(F.sum("flips").over(earlier)) % 2)
+        blocks.withColumns(_export_of(F.col("path")))
+        .withColumn("id_to_line_no", first_line_no - F.col("first_id"))
         .select(
             *_BLOCK,
-            F.when(F.col("path") == first_path, F.col("export_id"))
-            .otherwise(F.raise_error(clash))
-            .alias("export_id"),
-            "parity_before",
-            F.zeroifnull(F.sum(beginnings).over(earlier)).alias("records_before"),
-            F.first("first_ends_in_cr").over(in_file).alias("is_crlf_file"),
+            export_id.otherwise(F.raise_error(clash)).alias("export_id"),
+            "id_to_line_no",
+            F.zeroifnull(F.sum("n_flips").over(earlier)).alias("flips_before_block"),
+            F.max(F.expr("last_flip_id + id_to_line_no")).over(earlier).alias("flip_before_block"),
+            F.first("first_ends_in_cr").over(so_far).alias("is_crlf_file"),
+            F.first("modified_at").over(so_far).alias("received_at"),
         )
     )
 
 
-def _join_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+def _export_of(path: Column) -> dict[str, Column]:
+    """A file's ``export_id``, and the file or folder that is the ``source`` of that number."""
+    folder = F.regexp_replace(path, r"/[^/]*\z", "")
+    from_folder = non_empty(F.regexp_extract(folder, _EXPORT_FOLDER, 1))
+    digits = F.regexp_replace(F.substring_index(path, "/", -1), r"%..|\.bz2\z|\.lz4\z|\D", "")
+    return {
+        "export_id": F.coalesce(from_folder, non_empty(digits), F.lit("0")).cast("long"),
+        "source": F.when(F.isnull(from_folder), path).otherwise(folder),
+    }
+
+
+def _number_records(lines: DataFrame, max_record_lines: int) -> DataFrame:
+    """Add each line's ``record_no``. Inside quotes, that is the line of the last flip before it."""
+    line_no = F.expr("line_id + id_to_line_no")
+    last_flip = F.expr("coalesce(last_flip_id + id_to_line_no, flip_before_block)")
+    begins_record = F.expr("(flips_before_block + earlier_flips) % 2 = 0")
+    lines_in = F.when(begins_record, 0).otherwise((line_no - last_flip) % max_record_lines)
+    return lines.withColumns({"begins_record": begins_record, "record_no": line_no - lines_in})
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record. Only the few records of several lines are shuffled again."""
-    ends_record = F.col("begins_record") == (F.col("flips") == 0)
+    ends_record = F.col("begins_record") != F.col("is_flip")
     has_line_end = ends_record & F.col("is_crlf_file") & F.col("ends_in_cr")
-    lines = lines.withColumn(
-        "line", F.when(has_line_end, F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
-    )
-    is_whole = F.expr("begins_record AND flips = 0")
-    whole = lines.where(is_whole).select(*_RECORD, "received_at", F.col("line").alias("csv_text"))
+    text = F.when(has_line_end, F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
+    lines = lines.withColumn("csv_text", text)
 
-    pieces = lines.where(~is_whole)
-    runaways = pieces.groupBy(*_RECORD).agg(F.sum("n_bytes").alias("record_bytes"))
-    runaways = runaways.where(F.col("record_bytes") > max_record_bytes)
-    in_order = F.sort_array(F.collect_list(F.struct("block_start", "line_id", "line")))
+    is_whole = F.expr("begins_record AND NOT is_flip")
+    in_order = F.sort_array(F.collect_list(F.expr("struct(line_id + id_to_line_no, csv_text)")))
     joined = (
-        attach(pieces, runaways, _RECORD, "left")
-        .where("record_bytes IS NULL OR begins_record")
+        lines.where(~is_whole)
         .groupBy(*_RECORD, "received_at")
-        .agg(F.array_join(in_order["line"], "\n").alias("csv_text"))
+        .agg(F.array_join(in_order["csv_text"], "\n").alias("csv_text"))
     )
-    return whole.unionByName(joined)
+    return lines.where(is_whole).select(joined.columns).unionByName(joined)

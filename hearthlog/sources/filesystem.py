@@ -2,11 +2,17 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on whichever file system its path names: local, HDFS or an object store."""
 
@@ -21,6 +27,11 @@ class Folder:
         """Full paths of the entries that match a glob pattern, sorted."""
         return [entry.getPath().toString() for entry in self._glob(pattern)]
 
+    def first_name(self, pattern: str) -> str | None:
+        """The smallest name that matches a glob pattern, if any."""
+        entries = self._glob(pattern)
+        return entries[0].getPath().getName() if entries else None
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if any."""
         entries = self._glob(pattern)
@@ -37,7 +48,7 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all, and never replaces another."""
         target = self._as_path(self.uri, name)
-        draft = self._as_path(self.uri, f".{uuid.uuid4().hex}.draft")
+        draft = self._as_path(target.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -47,13 +58,25 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name} exists already")
 
-    def create_temporary_folder(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Create a subfolder under a new name, to be removed when the application ends."""
-        created = self._as_path(self.uri, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(created)
+        created = self._create_subfolder(prefix)
         self._fs.deleteOnExit(created)
         return created.toString()
 
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a new name, to be removed when the block ends."""
+        created = self._create_subfolder(prefix)
+        try:
+            yield created.toString()
+        finally:
+            self._fs.delete(created, True)
+
+    def _create_subfolder(self, prefix: str):
+        created = self._as_path(self.uri, f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(created)
+        return created
+
     def _glob(self, pattern: str) -> Sequence:
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
-        return self._fs.globStatus(self._as_path(f"{literal_folder}/{pattern}")) or []
+        return self._fs.globStatus(self._as_path(f"{literal_pattern(self.uri)}/{pattern}")) or []

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,8 @@ from hearthlog.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may leave it unset."""
@@ -18,20 +23,29 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthlog-"))
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_temporary_folder("hearthlog")
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in shared storage.
 
+    Its content lasts as long as the enclosing ``scratch_scope``, or else as the application.
+    """
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in shared storage whose content lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space that a block takes, as a job that runs for months must."""
+    with Folder(spark, _current_folder(spark)).temporary_subfolder("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,3 +65,12 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     observation = Observation()
     written = materialize(rows.observe(observation, F.count_if(condition).alias("n")))
     return written, observation.get["n"]
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+
+
+@cache
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return Folder(spark, parent).subfolder_until_exit("hearthlog")

@@ -26,10 +26,11 @@ PARTS_PER_FOLD = 8
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source and the options under which it reads back what it wrote."""
+    """A Spark data source, its ``options``, and those it needs besides to read what it wrote."""
 
     name: str
     options: Mapping[str, Any] = field(default_factory=dict)
+    read_options: Mapping[str, Any] = field(default_factory=dict)
 
 
 PARQUET = FileFormat("parquet")
@@ -45,6 +46,8 @@ HEADED_CSV = FileFormat(
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     },
+    # An empty field is null either way. By default, so would be a quoted empty text.
+    read_options={"nullValue": "\0"},
 )
 
 
@@ -153,4 +156,5 @@ class TableSet:
         if not parts:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         paths = [self._resolve(part) for part in parts]
-        return self.spark.read.load(paths, self._format.name, schema, **self._format.options)
+        reader = self.spark.read.options(**self._format.options, **self._format.read_options)
+        return reader.load(paths, self._format.name, schema)

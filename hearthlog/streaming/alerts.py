@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthlog.functions.exact import HOUR
 from hearthlog.ingest.cleaning import sound_records
 from hearthlog.model.entities import with_model_names
+from hearthlog.operators.skew import attach
 from hearthlog.schemas import CAREGIVERS, CARELOGS, FLAG, NUMBER, TEXT, TIME, schema
 from hearthlog.sources.scratch import materialize
 from hearthlog.sources.table_set import TableSet
@@ -42,10 +43,10 @@ class UnclosedVisits(StreamJob):
         tables.declare(_WATCHED, _WATCHED_SCHEMA)
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
+        opening = "struct(arrival_no, caregiver_id, in_at, received_at AS opened_at)"
         events = with_model_names(sound_records(batch, CARELOGS)).selectExpr(
             "carelog_id",
-            """if(in_at IS NOT NULL AND out_at IS NULL,
-                struct(arrival_no, caregiver_id, in_at, received_at AS opened_at), NULL) AS opening""",
+            f"if(in_at IS NOT NULL AND out_at IS NULL, {opening}, NULL) AS opening",
             "if(out_at IS NOT NULL, received_at, NULL) AS closed_at",
             "received_at",
         )
@@ -64,7 +65,8 @@ class UnclosedVisits(StreamJob):
             .drop("arrival_no")
         )
         others = tables.read(_WATCHED).join(touched, "carelog_id", "left_anti").drop("is_overdue")
-        tables.replace(_WATCHED, others.unionByName(revised).withColumn("is_overdue", deadline < now))
+        watched = others.unionByName(revised)
+        tables.replace(_WATCHED, watched.withColumn("is_overdue", deadline < now))
 
     def result(self, tables: TableSet) -> DataFrame:
         return tables.read(_WATCHED).where("is_overdue").drop("is_overdue")
@@ -83,12 +85,12 @@ def caregiver_mentions(raw_carelogs: DataFrame, raw_caregivers: DataFrame) -> Da
     """Two streams of raw records as one, for ``UnknownCaregivers``. Only visits have a log id."""
     visits = sound_records(raw_carelogs, CARELOGS).select(_UNMATCHED_SCHEMA.fieldNames())
     caregivers = sound_records(raw_caregivers, CAREGIVERS).select("caregiver_id", "received_at")
-    return visits.unionByName(caregivers, allowMissingColumns=True).where("caregiver_id IS NOT NULL")
+    return visits.unionByName(caregivers, allowMissingColumns=True).dropna(subset="caregiver_id")
 
 
 @dataclass(frozen=True)
 class UnknownCaregivers(StreamJob):
-    """Visit records whose caregiver is not on the ``roster`` and is not sent within ``grace_hours``.
+    """Visit records whose caregiver is neither on the ``roster`` nor sent within ``grace_hours``.
 
     Such visits would keep the next model from being published. A record is listed from its
     arrival until a caregiver record that was received in time turns up.
@@ -102,21 +104,25 @@ class UnknownCaregivers(StreamJob):
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         mentions = materialize(batch)
-        sent = mentions.where("carelog_id IS NULL").selectExpr(
-            "caregiver_id AS announced_id", "received_at AS announced_at"
-        )
+        sent = mentions.where("carelog_id IS NULL").withColumnRenamed("received_at", "known_since")
         tables.append(_ANNOUNCED, _first_announcements(sent), fold=_first_announcements)
 
-        visits = mentions.where("carelog_id IS NOT NULL")
-        off_roster = visits.join(self.roster.select("caregiver_id"), "caregiver_id", "left_anti")
-        wait = F.expr("unix_micros(announced_at) - unix_micros(received_at)")
-        in_time = F.expr("announced_id = caregiver_id") & (wait <= self.grace_hours * HOUR)
-        waiting = tables.read(_UNMATCHED).unionByName(off_roster)
-        tables.replace(_UNMATCHED, waiting.join(tables.read(_ANNOUNCED), in_time, "left_anti"))
+        waiting = tables.read(_UNMATCHED).unionByName(mentions.where("carelog_id IS NOT NULL"))
+        strangers = materialize(
+            waiting.select("caregiver_id")
+            .distinct()
+            .join(self.roster, "caregiver_id", "left_anti")
+            .join(_first_announcements(tables.read(_ANNOUNCED)), "caregiver_id", "left")
+        )
+        wait = F.expr("unix_micros(known_since) - unix_micros(received_at)")
+        unmatched = attach(waiting, strangers, ["caregiver_id"], "arrival_no").where(
+            F.isnull(wait) | (wait > self.grace_hours * HOUR)
+        )
+        tables.replace(_UNMATCHED, unmatched.drop("known_since"))
 
     def result(self, tables: TableSet) -> DataFrame:
         return tables.read(_UNMATCHED)
 
 
 def _first_announcements(announcements: DataFrame) -> DataFrame:
-    return announcements.groupBy("announced_id").agg(F.min("announced_at").alias("announced_at"))
+    return announcements.groupBy("caregiver_id").agg(F.min("known_since").alias("known_since"))

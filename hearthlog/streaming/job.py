@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthlog.sources.scratch import scratch_scope
 from hearthlog.sources.table_set import TableSet
 
 
@@ -37,7 +38,7 @@ class StreamJob(ABC):
         """What the job shows its readers."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for input at an interval such as ``"1 minute"``, or else take what is there and stop."""
+        """Look for input ``every`` so often (``"1 minute"``), or take what is there and stop."""
         tables = TableSet(self.spark, self.root)
         self.prepare(tables)
         tables.commit()
@@ -63,7 +64,8 @@ class StreamJob(ABC):
         tables = TableSet(self.spark, self.root)
         last_batch = f"{self._name}.last_batch"
         if batch_id > tables.properties.get(last_batch, -1):
-            self.apply(tables, batch)
+            with scratch_scope(self.spark):
+                self.apply(tables, batch)
             tables.properties[last_batch] = batch_id
             tables.commit()
 

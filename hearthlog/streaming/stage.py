@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.ingest.cleaning import type_fields
+from hearthlog.ingest.cleaning import bad_records, sound_records
 from hearthlog.ingest.stage_table import StageTable
 from hearthlog.operators.upsert import BY_ARRIVAL, BY_FILE
 from hearthlog.plans.stage_load import screen_exports
 from hearthlog.schemas import Feed
-from hearthlog.sources.export_files import read_export_files
+from hearthlog.sources.export_files import exports_begun_by, read_export_files
 from hearthlog.sources.table_set import TableSet
 from hearthlog.streaming.job import StreamJob
 
@@ -53,7 +53,7 @@ class ExportLoader(_StageJob):
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         # A batch lists at most ``files_per_batch`` names.
-        paths = [row.path for row in batch.collect()]
+        paths = exports_begun_by(self.spark, [row.path for row in batch.collect()])
         if paths:
             stage = StageTable(tables, self.feed)
             records = read_export_files(self.spark, paths, self.receipts)
@@ -65,8 +65,7 @@ class RecordLoader(_StageJob):
     """Merges raw records one by one. Those with a bad value go, as sent, to ``QUARANTINE``."""
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
-        typed = type_fields(batch.withColumn("as_sent", F.struct("*")), self.feed)
+        bad = bad_records(batch.withColumn("as_sent", F.struct("*")), self.feed)
         bad_columns = F.col("bad_values.column_name").alias("bad_columns")
-        tables.append(QUARANTINE, typed.where("is_bad").select("as_sent.*", bad_columns))
-        sound = typed.where(F.isnotnull(self.feed.key) & ~F.col("is_bad"))
-        StageTable(tables, self.feed).merge(sound, BY_ARRIVAL)
+        tables.append(QUARANTINE, bad.select("as_sent.*", bad_columns))
+        StageTable(tables, self.feed).merge(sound_records(batch, self.feed), BY_ARRIVAL)

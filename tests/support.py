@@ -2,14 +2,16 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,22 @@ def sample_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def at(text: str, minutes: float = 0) -> datetime:
     """A UTC instant, optionally some minutes later."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc) + timedelta(minutes=minutes)
@@ -50,6 +68,12 @@ def frame(
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def evaluate(spark: SparkSession, result: Column, values: Iterable, kind: str = "STRING") -> list:
+    """An expression of the column ``x``, for each of the values."""
+    table = frame(spark, enumerate(values), f"n INT, x {kind}").repartition(1)
+    return [value for _, value in sorted(rows_of(table.select("n", result)))]
+
+
 def visit(begins: str, minutes: float, **columns) -> dict:
     """A row of ``model_carevisit`` that is clocked for some minutes."""
     return {"in_at": at(begins), "out_at": at(begins, minutes), **columns}
@@ -61,6 +85,36 @@ def visit_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, filled, MODEL_SCHEMAS["model_carevisit"])
 
 
+def raw_log(arrival_no: int, carelog_id: str | None, **columns) -> dict:
+    """A raw visit record. ``begins`` and ``minutes`` set its clock times."""
+    record = {"export_id": 1, "received_at": at("2025-03-04"), "caregiver_id": "c1"}
+    if begins := columns.pop("begins", None):
+        record["clock_in_actual_datetime"] = begins
+    if minutes := columns.pop("minutes", None):
+        record["clock_out_actual_datetime"] = at(begins, minutes).isoformat()
+    return {**record, "arrival_no": arrival_no, "carelog_id": carelog_id, **columns}
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Text files with exactly the given content, by their path within a folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but a job that reads a row fails on the executors."""
+    return rows.where("assert_true(rand() < 0, 'made to fail') IS NULL")
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of ``explain``."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder of all six input tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
