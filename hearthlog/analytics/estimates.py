@@ -13,11 +13,14 @@ from hearthlog.functions.exact import sum_micros, to_minutes
 from hearthlog.operators import sketches
 from hearthlog.operators.frames import stack
 from hearthlog.policy import STANDARD, Policy
+from hearthlog.sources.scratch import materialize
 
 # 2**13 registers give a standard error of 1.2%, in at most 8 KB per agency and day.
 _CAREGIVER_SKETCH_BITS = 13
 # A frequent-items sketch miscounts by at most this many times N over the items that it tracks.
 _FREQUENT_ITEMS_ERROR = 3.5
+# In bytes. This keeps that sketch to a few megabytes, however long the notes are.
+_LONGEST_TRACKED_NOTE = 500
 
 
 def duration_stats(
@@ -94,24 +97,35 @@ def active_caregivers(daily: DataFrame) -> DataFrame:
 
 
 def frequent_notes(logs: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """The stock phrases that stand in for documentation, found in one scan.
+    """The stock phrases that stand in for documentation, without counting every note.
 
     Every note that makes up ``min_share`` of all notes appears, and none that falls short of that
     by more than ``error``. Counts are off by less than ``error`` times all notes.
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (error / 2))
     most_found = math.ceil(1 / (min_share - error))
+    # A long note is tracked by its digest, after a line break that no canonical note contains.
+    is_long = F.octet_length("note") > _LONGEST_TRACKED_NOTE
+    digest = F.concat(F.lit("\n"), F.sha2("note", 256))
+    notes = visit_notes(logs).select(
+        "note",
+        F.when(is_long, digest).otherwise(F.col("note")).alias("item"),
+        F.lit("network").alias("scope"),
+    )
     summary = sketches.summarise(
-        visit_notes(logs).withColumn("scope", F.lit("network")),
-        ["scope"],
-        total_notes=sketches.count(),
-        sketch=sketches.frequent_items("note", tracked),
+        notes, ["scope"], total=sketches.count(), sketch=sketches.frequent_items("item", tracked)
     )
-    return (
-        summary.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_found}))", "total_notes")
-        .toDF("note", "est_count", "total_notes")
+    frequent = materialize(
+        summary.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_found}))", "total")
+        .toDF("item", "est_count", "total_notes")
         .where(F.col("est_count") >= F.col("total_notes") * (min_share - error / 2))
     )
+    # Of the at most ``most_found`` items, usually none is a digest, and Spark skips this scan.
+    digests = F.broadcast(frequent.where(F.col("item").startswith("\n")))
+    long_notes = notes.join(digests, "item", "left_semi").distinct()
+    return frequent.join(long_notes, "item", "left").select(
+        F.coalesce("note", "item").alias("note"), "est_count", "total_notes"
+    )
 
 
 def _estimated_minutes(fraction: float) -> Column:

@@ -7,14 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlog.plans.stage_load import stage_folder
+from hearthlog.plans.publishing import REPORT_CONTROLS
 from hearthlog.plans.warehouse import Warehouse
 from hearthlog.queries.catalog import all_queries
 from hearthlog.schemas import FEEDS
 from hearthlog.session import build_session
 from hearthlog.settings import Settings, read_settings
 from hearthlog.sources.table_set import HEADED_CSV, PARQUET
-from hearthlog.streaming.stage import ExportLoader, landed_files
 
 SUCCESS = 0
 MODEL_WITHHELD = 3
@@ -51,6 +50,15 @@ def _reports(args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _show(args: argparse.Namespace) -> int:
+    """Print the first rows of each saved report."""
+    warehouse = _warehouse(args)
+    for name in REPORT_CONTROLS:
+        print(name)
+        warehouse.report(name).show(args.rows, truncate=False)
+    return SUCCESS
+
+
 def _run(args: argparse.Namespace) -> int:
     """Load, rebuild the model and save the reports."""
     return _load(args) or _model(args) or _reports(args)
@@ -58,10 +66,20 @@ def _run(args: argparse.Namespace) -> int:
 
 def _watch(args: argparse.Namespace) -> int:
     """Load each CSV export that lands in a folder, exactly once."""
-    warehouse = _warehouse(args)
-    spark, feed = warehouse.spark, _FEEDS[args.feed].written_in(warehouse.notation)
-    job = ExportLoader(spark, stage_folder(warehouse.stage_root, feed), feed)
-    job.start(landed_files(spark, args.folder), args.every).awaitTermination()
+    _warehouse(args).watch(_FEEDS[args.feed], args.folder, args.every).awaitTermination()
+    return SUCCESS
+
+
+def _settle(args: argparse.Namespace) -> int:
+    """Fold what watch has loaded into the stage tables, once no earlier export is still due."""
+    _warehouse(args).settle()
+    return SUCCESS
+
+
+def _unused(args: argparse.Namespace) -> int:
+    """List the folders that no current table uses. Nothing is deleted."""
+    for folder in _warehouse(args).unused_folders():
+        print(folder)
     return SUCCESS
 
 
@@ -96,7 +114,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
         result.write.save(args.output, format=args.format, **_FORMATS[args.format].options)
     else:
-        result.show(args.show, truncate=False)
+        result.show(args.rows, truncate=False)
     return SUCCESS
 
 
@@ -121,19 +139,23 @@ def _parser() -> argparse.ArgumentParser:
     exports = argparse.ArgumentParser(add_help=False)
     exports.add_argument("--caregivers", required=True, help="CSV file or folder of caregivers")
     exports.add_argument("--carelogs", required=True, help="CSV file or folder of visit logs")
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+    screen = argparse.ArgumentParser(add_help=False)
+    screen.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+    output = argparse.ArgumentParser(add_help=False, parents=[screen])
     output.add_argument("--output", help="new folder to write all rows to, instead of printing")
     output.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
 
     add("load", _load, warehouse, exports)
     add("model", _model, warehouse)
     add("reports", _reports, warehouse)
+    add("show", _show, warehouse, screen)
     add("run", _run, warehouse, exports)
     watch = add("watch", _watch, warehouse)
     watch.add_argument("feed", choices=_FEEDS)
     watch.add_argument("folder", help="folder into which finished exports are moved")
     watch.add_argument("--every", help='keep looking at this interval, such as "1 minute"')
+    add("settle", _settle, warehouse)
+    add("unused", _unused, warehouse)
     add("sql", _sql, warehouse, output).add_argument("statement")
     query = add("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")

@@ -22,6 +22,7 @@ _DATE = rf"\A *+{_DAY} *+\z"
 # Group 1 is the time without its zone, group 2 the offset. A bare date cannot have a zone.
 _TIME = rf"\A *+({_DAY}(?:[ T]{_HOUR_MINUTE}(?:{_SECONDS})?|(?= *+\z))){_ZONE}? *+\z"
 _TIME_TEMPLATE = "0000-00-00 00:00:00"
+_ZONE_PATTERN_LETTERS = tuple("OVXZxz")
 _NAMES_OF_UTC = {"UTC", "Etc/UTC", "GMT", "Z", "+00:00"}
 
 
@@ -74,11 +75,13 @@ def parse_time(
     offset = F.lpad(F.regexp_extract(text, _TIME, 2), 6, "+00:00").cast("interval hour to minute")
     unusual = _in_zone(F.regexp_extract(text, _TIME, 1), "UTC").try_cast("timestamp") - offset
     iso = F.when(text.rlike(_TIME), F.coalesce(zoned.try_cast("timestamp"), unusual))
-    others = [
-        F.try_to_timestamp(F.concat(trimmed, F.lit(f" {zone}")), F.lit(f"{pattern} VV"))
-        for pattern in formats
-    ]
-    return F.coalesce(iso, *others)
+    return F.coalesce(iso, *[_time_by_pattern(trimmed, pattern, zone) for pattern in formats])
+
+
+def _time_by_pattern(text: Column, pattern: str, zone: str) -> Column:
+    if not pattern.endswith(_ZONE_PATTERN_LETTERS):
+        text, pattern = F.concat(text, F.lit(f" {zone}")), f"{pattern} VV"
+    return F.try_to_timestamp(text, F.lit(pattern))
 
 
 def _in_zone(wall_clock: Column, zone: str) -> Column:

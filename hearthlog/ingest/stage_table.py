@@ -12,9 +12,13 @@ from hearthlog.operators.upsert import (
     staged_versions,
 )
 from hearthlog.schemas import Feed
+from hearthlog.sources.buckets import Buckets
 from hearthlog.sources.scratch import materialize
 from hearthlog.sources.table_set import TableSet
 
+# Session setting: from its next rewrite on, a stage table is kept in this many buckets by key.
+BUCKETS_SETTING = "spark.hearthlog.{table}.buckets"
+
 
 class StageTable:
     """The stage table of ``feed`` in a table set. Changes show once the set is committed.
@@ -23,6 +27,7 @@ class StageTable:
     changed keys beside it, which suits frequent small batches; ``read`` lays them over the rows.
 
     A table that does not exist yet starts empty, or as the Parquet files at ``start_from``.
+    Give a large table buckets (``BUCKETS_SETTING``), and no later load or read will shuffle it.
     """
 
     def __init__(self, tables: TableSet, feed: Feed, start_from: str | None = None):
@@ -34,13 +39,9 @@ class StageTable:
 
     def read(self) -> DataFrame:
         """One row per key."""
-        rows = self.tables.read(self._rows)
         if self._changes not in self.tables:
-            return rows
-        changes = self.tables.read(self._changes)
-        if len(self.tables.paths(self._changes)) > 1:
-            changes = fold_versions(changes, self.feed)
-        return apply_versions(rows, changes, self.feed)
+            return self.tables.read(self._rows)
+        return self._rows_with(self._merged_versions())
 
     def stored_versions(self) -> DataFrame:
         """Everything stored, as versions that are not folded yet: a key may come several times."""
@@ -51,23 +52,44 @@ class StageTable:
 
     def upsert(self, records: DataFrame, order: Sequence[str]) -> None:
         """Rewrite the table with each key's last record in place of whatever it held before."""
-        versions = materialize(latest_versions(records, self.feed, order))
-        self._rewrite(apply_versions(self.read(), versions, self.feed))
+        versions = latest_versions(records, self.feed, order)
+        if self._changes in self.tables:
+            earlier = staged_versions(self._merged_versions())
+            versions = fold_versions(earlier.unionByName(versions), self.feed)
+        self._rewrite(materialize(versions))
 
     def merge(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store each key's last record, at a cost that depends on the records alone.
 
         ``order`` holds across calls: a record that is merged late does not replace a later one.
+        Changes that were merged by another order cannot be compared, and are settled first.
         Returns the versions that were written.
         """
+        order_of_changes = f"{self._changes}.order"
+        if self.tables.properties.get(order_of_changes) != list(order):
+            self.settle()
+            self.tables.properties[order_of_changes] = list(order)
         versions = latest_versions(records, self.feed, order)
         return self.tables.append(self._changes, versions, partial(fold_versions, feed=self.feed))
 
     def settle(self) -> None:
         """Rewrite the table with all merged changes in it, once no earlier record is still due."""
         if self._changes in self.tables:
-            self._rewrite(self.read())
+            self._rewrite(self._merged_versions())
+
+    def _merged_versions(self) -> DataFrame:
+        changes = self.tables.read(self._changes)
+        is_folded = len(self.tables.paths(self._changes)) == 1
+        return changes if is_folded else fold_versions(changes, self.feed)
+
+    def _rows_with(self, versions: DataFrame) -> DataFrame:
+        is_bucketed = self.tables.buckets(self._rows) is not None
+        return apply_versions(self.tables.read(self._rows), versions, self.feed, is_bucketed)
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        self.tables.replace(self._rows, rows)
+    def _rewrite(self, versions: DataFrame) -> None:
+        present = self.tables.buckets(self._rows)
+        setting = self.tables.spark.conf.get(BUCKETS_SETTING.format(table=self._rows), None)
+        wanted = Buckets(self.feed.key, int(setting)) if setting else present
+        rows = self._rows_with(versions)
+        self.tables.replace(self._rows, rows if wanted == present else wanted.gather(rows), wanted)
         self.tables.forget(self._changes)

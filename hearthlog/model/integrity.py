@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from hearthlog.functions.text import non_empty
 from hearthlog.ingest.cleaning import blank_missing, drop_keyless
 from hearthlog.model.lookups import NATURAL_KEYS, STATUS_LOOKUPS
-from hearthlog.operators.frames import join_groups, union_all
+from hearthlog.operators.frames import union_all
+from hearthlog.operators.skew import attach
 from hearthlog.schemas import CAREGIVERS, CARELOGS, MODEL_SCHEMAS
 from hearthlog.sources.scratch import materialize
 
@@ -100,17 +101,24 @@ def model_violations(model: Mapping[str, DataFrame]) -> DataFrame:
     return broken_keys(model).withColumn("problem", F.lit("not unique")).unionByName(unknown)
 
 
-def violating_rows(name: str, table: DataFrame, violations: DataFrame) -> DataFrame:
-    """The rows of a model table behind its ``model_violations``, each once."""
-    constrained = (*UNIQUE_KEYS, *(key.child for key in FOREIGN_KEYS))
-    columns = [key.column for key in constrained if key.table == name]
+def violating_rows(model: Mapping[str, DataFrame], violations: DataFrame) -> dict[str, DataFrame]:
+    """For each table that has stored ``model_violations``, the rows behind them, each once."""
+    # There is at most one row here for each of the model's constraints.
+    broken = violations.groupBy("table_name").agg(F.collect_set("column_name")).collect()
+    return {
+        name: _rows_holding(model[name], columns, violations.where(F.col("table_name") == name))
+        for name, columns in broken
+    }
+
+
+def _rows_holding(table: DataFrame, columns: Sequence[str], violations: DataFrame) -> DataFrame:
     marked = table
     for column in columns:
-        values = violations.where(f"table_name = '{name}' AND column_name = '{column}'").select(
+        values = violations.where(F.col("column_name") == column).select(
             F.col("key_value").cast(table.schema[column].dataType).alias(column),
             F.lit(True).alias(f"_breaks_{column}"),
         )
-        marked = join_groups(marked, values, [column], "left")
+        marked = attach(marked, values, [column], table.columns[0], "left")
     breaks_any = reduce(or_, [F.col(f"_breaks_{column}") for column in columns])
     return marked.where(breaks_any).select(table.columns)
 

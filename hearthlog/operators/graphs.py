@@ -76,14 +76,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020). Nodes merge towards the neighbour with the lowest hash, under a new hash in
     each pass. A chain shrinks by a constant factor per pass, and a star collapses at once.
     """
-    edges, n_edges = materialize_counting(edges.select("a", "b").where("a != b"), F.lit(True))
+    edges, n_edges = materialize_counting(edges.select("a", "b").where("a != b"))
     if not n_edges:
         return edges.toDF("node", "component")
     merges = []
     while n_edges:
         merge = _merge_into_neighbours(edges, seed=len(merges))
         merges.append(merge)
-        edges, n_edges = materialize_counting(_contract(edges, merge), F.lit(True))
+        edges, n_edges = materialize_counting(_contract(edges, merge))
     labels = merges.pop()
     for merge in reversed(merges):
         labels = _relabel(merge, labels)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.operators.skew import is_small
 from hearthlog.schemas import INGESTED_AT, Feed
 
 FIRST_PLACE = "_first_place"
@@ -51,12 +52,26 @@ def fold_versions(versions: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def apply_versions(stage: DataFrame, versions: DataFrame, feed: Feed) -> DataFrame:
+def apply_versions(
+    stage: DataFrame, versions: DataFrame, feed: Feed, is_bucketed: bool = False
+) -> DataFrame:
     """The stage table once each version has replaced or added its row. Ingest times are kept.
 
-    The staged rows meet only the keys of the versions, so they are not shuffled as long as those
-    keys are small enough to broadcast.
+    The staged rows are not shuffled if they are bucketed by key, in which case the result is too,
+    or if the keys of the versions are few enough to broadcast.
     """
+    if not is_bucketed and is_small(versions.select(feed.key)):
+        return _apply_few(stage, versions, feed)
+    sent = versions.select(feed.key, F.struct(*feed.attributes, INGESTED_AT).alias("sent"))
+    last_fields = {n: F.expr(f"if(is_sent, sent.{n}, {n})") for n in feed.attributes}
+    return (
+        stage.join(sent.withColumn("is_sent", F.lit(True)), feed.key, "full")
+        .withColumns(last_fields | {INGESTED_AT: F.coalesce(INGESTED_AT, f"sent.{INGESTED_AT}")})
+        .select(*feed.fields, INGESTED_AT)
+    )
+
+
+def _apply_few(stage: DataFrame, versions: DataFrame, feed: Feed) -> DataFrame:
     sent_keys = versions.select(feed.key)
     untouched = stage.join(sent_keys, feed.key, "left_anti")
     # Grouping proves the keys unique, so Spark skips the next join if no ingest time is wanted.

@@ -12,13 +12,11 @@ from hearthlog.model.lookups import all_lookups, lookup_changes, merge_lookup
 from hearthlog.operators.frames import row_counts, summary_table
 from hearthlog.plans.support import log_findings, side_by_side
 from hearthlog.schemas import CAREGIVERS, CARELOGS, FLAG, MODEL_SCHEMAS, NUMBER, TEXT, schema
-from hearthlog.sources.scratch import materialize
+from hearthlog.sources.scratch import materialize, materialize_counting
 from hearthlog.sources.table_set import TableSet
 
 log = logging.getLogger(__name__)
 
-# Beside the model, this table set explains the last build that could not be published.
-BLOCKED_FOLDER = "blocked"
 VIOLATIONS = "violations"
 
 
@@ -41,6 +39,11 @@ class ModelBuild:
         return summary_table(spark, rows, columns)
 
 
+def blocked_root(root: str) -> str:
+    """The table set beside a model that explains the last build which could not be published."""
+    return f"{root}/blocked"
+
+
 def model_tables(caregivers: DataFrame, carelogs: DataFrame) -> dict[str, DataFrame]:
     """The nine model tables of two stage tables, by name."""
     lookups = all_lookups(caregivers, carelogs)
@@ -55,7 +58,7 @@ def rebuild_model(caregivers: DataFrame, carelogs: DataFrame, root: str) -> Mode
     """Write all nine tables, check their keys as written, and publish all of them or none.
 
     If a key is broken, readers keep the previous model. The offending values and rows are then
-    logged, and stored under ``BLOCKED_FOLDER`` as ``violations`` and under their table's name.
+    logged, and stored under ``blocked_root`` as ``violations`` and under their table's name.
     """
     spark = caregivers.sparkSession
     stage = {CAREGIVERS.stage_name: caregivers, CARELOGS.stage_name: carelogs}
@@ -63,12 +66,10 @@ def rebuild_model(caregivers: DataFrame, carelogs: DataFrame, root: str) -> Mode
 
     tables = TableSet(spark, root)
     model = _write_all(tables, model_tables(caregivers, carelogs))
-    violations = materialize(model_violations(model))
-    broken = [row.table_name for row in violations.select("table_name").distinct().collect()]
+    violations, n_broken_values = materialize_counting(model_violations(model))
     n_violations = dict.fromkeys(model, 0)
-    if broken:
-        culprits = {name: violating_rows(name, model[name], violations) for name in broken}
-        n_violations |= _report_blocked(spark, root, violations, culprits)
+    if n_broken_values:
+        n_violations |= _report_blocked(spark, root, violations, violating_rows(model, violations))
     else:
         tables.commit()
     build = ModelBuild(table_sizes(model), n_violations)
@@ -132,7 +133,7 @@ def _write_all(tables: TableSet, frames: Mapping[str, DataFrame]) -> dict[str, D
 def _report_blocked(
     spark: SparkSession, root: str, violations: DataFrame, culprits: Mapping[str, DataFrame]
 ) -> dict[str, int]:
-    report = TableSet(spark, f"{root}/{BLOCKED_FOLDER}")
+    report = TableSet(spark, blocked_root(root))
     for name in MODEL_SCHEMAS:
         report.forget(name)
     report.replace(VIOLATIONS, violations)

@@ -82,6 +82,13 @@ def open_reports(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root, HEADED_CSV)
 
 
+def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A report of the last complete edition, in the order in which its rows were saved."""
+    rows = open_reports(spark, root).read(name)
+    place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+    return rows.withColumn("_place", place).orderBy("_place").drop("_place")
+
+
 def _standard_reports(
     visits: DataFrame, caregivers: DataFrame, policy: Policy
 ) -> dict[str, Callable[[], DataFrame]]:

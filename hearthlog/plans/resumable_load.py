@@ -6,9 +6,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlog.ingest.cleaning import type_fields
+from hearthlog.ingest.cleaning import clean
+from hearthlog.ingest.feed_reports import load_report
 from hearthlog.ingest.stage_table import StageTable
-from hearthlog.operators.upsert import BY_EXPORT
+from hearthlog.operators.upsert import BY_EXPORT, FIRST_PLACE
 from hearthlog.schemas import FLAG, NUMBER, schema
 from hearthlog.sources.scratch import materialize, scratch_scope
 
@@ -58,33 +59,22 @@ def load_with_ledger(
 
 def _apply_group(raw: DataFrame, stage: StageTable) -> None:
     """Apply several exports in one go, with the ledger rows that applying each in turn gives."""
-    key = stage.feed.key
-    typed = type_fields(raw, stage.feed)
-    is_sound = F.isnull(key) | ~F.col("is_bad")
-    verdicts = materialize(typed.groupBy("export_id").agg(F.bool_and(is_sound).alias("loaded")))
-    # A group has ``exports_per_commit`` verdicts at most.
-    records = typed.where(F.isnotnull(key)).join(F.broadcast(verdicts.where("loaded")), "export_id")
+    feed, stored = stage.feed, stage.stored_versions()
+    rows_before = stage.read().selectExpr("count(*)").scalar()
+    report = materialize(load_report(raw, feed))
+    # The report, and so the broadcast and the window below, has one row per export of the group.
+    loaded = F.broadcast(report.where("loaded"))
+    versions = stage.merge(clean(raw, feed).join(loaded, "export_id", "left_semi"), BY_EXPORT)
 
-    sent = records.select("export_id", key).distinct()
-    touched = sent.groupBy("export_id").agg(F.count("*").alias("touched"))
-    # A key that is not staged is inserted by the first export that holds it.
+    # A key that was not staged is inserted by the first export that holds it.
     inserted = (
-        sent.groupBy(key)
-        .agg(F.min("export_id").alias("export_id"))
-        .join(stage.stored_versions(), key, "left_anti")
-        .groupBy("export_id")
+        versions.join(stored.join(versions, feed.key, "left_semi"), feed.key, "left_anti")
+        .groupBy(F.col(FIRST_PLACE)[BY_EXPORT.index("export_id")].alias("export_id"))
         .agg(F.count("*").alias("inserted"))
     )
-    rows_before = stage.read().selectExpr("count(*)").scalar()
-    # The window holds one row for each export of the group.
-    inserted_so_far = F.sum("inserted").over(Window.orderBy("export_id"))
-    entries = (
-        verdicts.join(touched, "export_id", "left")
-        .join(inserted, "export_id", "left")
-        .fillna(0)
-        .withColumns(
-            {"updated": F.expr("touched - inserted"), "stage_rows": rows_before + inserted_so_far}
-        )
-    )
+    counts = {
+        "updated": F.expr("if(loaded, distinct_keys - inserted, 0)"),
+        "stage_rows": rows_before + F.sum("inserted").over(Window.orderBy("export_id")),
+    }
+    entries = report.join(inserted, "export_id", "left").fillna(0).withColumns(counts)
     stage.tables.append(LEDGER, entries.select(LEDGER_SCHEMA.fieldNames()))
-    stage.merge(records, BY_EXPORT)

@@ -14,8 +14,19 @@ from hearthlog.operators.frames import stack
 from hearthlog.operators.skew import attach
 from hearthlog.operators.upsert import BY_ARRIVAL, BY_FILE
 from hearthlog.plans.support import log_findings, side_by_side
-from hearthlog.schemas import CAREGIVERS, CARELOGS, FEEDS, ISO_UTC, Feed, Notation
-from hearthlog.sources.export_files import read_export_files
+from hearthlog.schemas import (
+    CAREGIVERS,
+    CARELOGS,
+    FEEDS,
+    FLAG,
+    ISO_UTC,
+    NUMBER,
+    TEXT,
+    Feed,
+    Notation,
+    schema,
+)
+from hearthlog.sources.export_files import FILE_LISTING, present_files, read_export_files
 from hearthlog.sources.scratch import materialize, scratch_scope
 from hearthlog.sources.table_set import TableSet
 
@@ -24,6 +35,17 @@ log = logging.getLogger(__name__)
 # Tables that are kept beside a stage table.
 VERDICTS = "export_verdicts"
 MALFORMED = "malformed_records"
+_BULK_LOADED = "bulk_loaded_files"
+
+_VERDICT_SCHEMA = schema(
+    export_id=NUMBER,
+    loaded=FLAG,
+    accepted=NUMBER,
+    skipped=NUMBER,
+    malformed=NUMBER,
+    bad_rows=NUMBER,
+    reason=TEXT,
+)
 
 
 class Screening(NamedTuple):
@@ -75,6 +97,18 @@ def export_verdicts(typed: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def past_verdicts(stage: StageTable) -> DataFrame:
+    """The ``export_verdicts`` of every load of CSV exports into a stage table."""
+    stage.tables.declare(VERDICTS, _VERDICT_SCHEMA)
+    return stage.tables.read(VERDICTS)
+
+
+def bulk_loaded_files(stage: StageTable) -> DataFrame:
+    """The ``FILE_LISTING`` of everything that ``load_folders`` has read into a stage table."""
+    stage.tables.declare(_BULK_LOADED, FILE_LISTING)
+    return stage.tables.read(_BULK_LOADED)
+
+
 def screen_exports(records: DataFrame, stage: StageTable) -> Screening:
     """Parse and judge CSV records. The verdicts join the stage's next commit, and are logged."""
     feed, tables = stage.feed, stage.tables
@@ -131,6 +165,7 @@ def load_folders(
     def load(feed: Feed) -> DataFrame:
         earlier_rows = (start_from or {}).get(feed.name)
         stage = open_stage(spark, root, feed.written_in(notation), earlier_rows)
+        stage.tables.append(_BULK_LOADED, present_files(spark, folders[feed.name]))
         with scratch_scope(spark):
             return load_exports(read_export_files(spark, folders[feed.name]), stage)
 

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hearthlog.operators.frames import row_counts, stack
 from hearthlog.plans import model_build, publishing, stage_load
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.schemas import FEEDS, ISO_UTC, MODEL_SCHEMAS, Feed, Notation
+from hearthlog.sources.export_files import landed_files
 from hearthlog.sources.table_set import TableSet
+from hearthlog.streaming.stage import ExportLoader
 
 log = logging.getLogger(__name__)
 
@@ -49,14 +52,19 @@ class Warehouse:
         """A feed's stage table; empty before the first load."""
         return stage_load.open_stage(self.spark, self.stage_root, feed).read()
 
+    def verdicts(self) -> DataFrame:
+        """For every export that was ever offered: its ``feed``, its counts and why it failed."""
+        stages = [stage_load.open_stage(self.spark, self.stage_root, feed) for feed in FEEDS]
+        return stack({stage.feed.name: stage_load.past_verdicts(stage) for stage in stages}, "feed")
+
     def model(self) -> dict[str, DataFrame]:
         """The tables of the published model by name, all from the same build."""
         tables = TableSet(self.spark, self.model_root)
         return {name: tables.read(name) for name in MODEL_SCHEMAS}
 
     def report(self, name: str) -> DataFrame:
-        """A report of the last complete edition."""
-        return publishing.open_reports(self.spark, self.reports_root).read(name)
+        """A report of the last complete edition, in its order."""
+        return publishing.read_report(self.spark, self.reports_root, name)
 
     def load(
         self,
@@ -69,11 +77,30 @@ class Warehouse:
             self.spark, caregiver_folder, carelog_folder, self.stage_root, start_from, self.notation
         )
 
+    def watch(self, feed: Feed, folder: str, every: str | None = None) -> StreamingQuery:
+        """Start loading the exports in a folder that are new; see ``StreamJob.start``."""
+        root = stage_load.stage_folder(self.stage_root, feed)
+        job = ExportLoader(self.spark, root, feed.written_in(self.notation))
+        return job.start(landed_files(self.spark, folder), every)
+
+    def settle(self) -> None:
+        """Fold what ``watch`` has loaded into the stage tables, which makes them faster to read."""
+        for feed in FEEDS:
+            stage = stage_load.open_stage(self.spark, self.stage_root, feed)
+            stage.settle()
+            stage.tables.commit()
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed jobs, to be expired while no job runs."""
+        roots = [stage_load.stage_folder(self.stage_root, feed) for feed in FEEDS]
+        roots += [self.model_root, model_build.blocked_root(self.model_root), self.reports_root]
+        return [path for root in roots for path in TableSet(self.spark, root).unused_folders()]
+
     def rebuild_model(self) -> model_build.ModelBuild:
         """Replace the model with one built from the stage, provided that its keys are sound."""
         build = model_build.rebuild_model(*map(self.stage, FEEDS), self.model_root)
         if not build.published:
-            details = f"{self.model_root}/{model_build.BLOCKED_FOLDER}"
+            details = model_build.blocked_root(self.model_root)
             log.error("the model failed its key checks, see %s", details)
         return build
 
@@ -84,9 +111,10 @@ class Warehouse:
         return publishing.export_reports(visits, caregivers, self.reports_root, self.policy)
 
     def create_views(self) -> None:
-        """Make the stage, and once published the model and marts, available to SQL by name."""
+        """Give SQL the stage and its verdicts, and once they are published the model and marts."""
         for feed in FEEDS:
             self.stage(feed).createOrReplaceTempView(feed.stage_name)
+        self.verdicts().createOrReplaceTempView(stage_load.VERDICTS)
         if TableSet(self.spark, self.model_root).version:
             for name, table in self.model().items():
                 table.createOrReplaceTempView(name)

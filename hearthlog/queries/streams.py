@@ -6,7 +6,7 @@ from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import delivered_files
 from hearthlog.schemas import CAREGIVERS, CARELOGS
 from hearthlog.sources.data_folder import DataFolder
-from hearthlog.sources.export_files import receipts_of
+from hearthlog.sources.export_files import landed_files, receipts_of
 from hearthlog.sources.scratch import scratch_path
 from hearthlog.streaming import alerts, stage, totals
 
@@ -25,7 +25,7 @@ def stream_carelog_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         start_from=folder.stage_path(CARELOGS),
         receipts=receipts_of(folder.csv_records(CARELOGS)),
     )
-    return job.catch_up(stage.landed_files(spark, landing))
+    return job.catch_up(landed_files(spark, landing))
 
 
 STREAM_CARELOG_EXPORTS_SQL = f"FROM {sql.loaded_from_csv('carelog_csv', CARELOGS)}"

@@ -30,7 +30,7 @@ class Notation:
     Attributes:
         time_zone: Where the times lie that do not state a zone.
         date_formats: Further Spark datetime patterns for dates, such as ``M/d/yyyy``.
-        time_formats: Further patterns for times, without a zone, such as ``M/d/yyyy H:mm``.
+        time_formats: Further patterns for times, such as ``M/d/yyyy H:mm``. A zone comes last.
     """
 
     time_zone: str = "UTC"

@@ -17,7 +17,7 @@ from hearthlog.functions.csv_text import has_odd_quotes
 from hearthlog.functions.exact import whole_quotient
 from hearthlog.functions.text import non_empty, occurrences
 from hearthlog.operators.running import earlier_rows, sum_before
-from hearthlog.schemas import CSV_RECORDS
+from hearthlog.schemas import CSV_RECORDS, NUMBER, TEXT, TIME, schema
 from hearthlog.sources.filesystem import Folder, literal_pattern
 from hearthlog.sources.scratch import materialize
 
@@ -27,6 +27,9 @@ MAX_RECORD_LINES = 1_000_000
 # A restored export is cut into pieces only at multiples of this record number.
 RECORDS_PER_PIECE = 250_000
 
+FILE_LISTING = schema(path=TEXT, modificationTime=TIME, length=NUMBER)
+
+_BINARY_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _EXPORT_FOLDER = r"/export_id=(-?\d+)$"
 _BLOCK = ["path", "block_start"]
 _RECORD = ["export_id", "record_no"]
@@ -58,6 +61,19 @@ def read_export_files(
     return records.select(CSV_RECORDS.fieldNames())
 
 
+def present_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``FILE_LISTING`` of a folder. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(FILE_LISTING.fieldNames())
+
+
+def landed_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The same as a stream that lists each file once, when it has been moved into the folder."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    files = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, recursiveFileLookup=True)
+    return files.select(FILE_LISTING.fieldNames())
+
+
 def exports_begun_by(spark: SparkSession, files: Iterable[str]) -> list[str]:
     """Paths for ``read_export_files`` of the exports whose first or only file is among these."""
     first_pieces: dict[str, str | None] = {}

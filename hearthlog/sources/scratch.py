@@ -60,10 +60,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, counting on the way the rows that meet a condition."""
+def materialize_counting(rows: DataFrame, only: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, counting on the way all rows, or ``only`` those that meet a condition."""
     observation = Observation()
-    written = materialize(rows.observe(observation, F.count_if(condition).alias("n")))
+    count = F.count("*") if only is None else F.count_if(only)
+    written = materialize(rows.observe(observation, count.alias("n")))
     return written, observation.get["n"]
 
 

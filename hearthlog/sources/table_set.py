@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthlog.sources.buckets import Buckets
 from hearthlog.sources.filesystem import Folder
 
 # This many appended parts are rewritten as one, as are this many of those, and so on. A table
@@ -56,6 +57,7 @@ class _Table:
     schema: dict
     parts: list[str] = field(default_factory=list)
     appends: int = 0
+    buckets: tuple[str, int] | None = None
 
 
 class TableSet:
@@ -84,9 +86,17 @@ class TableSet:
         """The folders that hold a table's files."""
         return [self._resolve(part) for part in self._table(name).parts]
 
+    def buckets(self, name: str) -> Buckets | None:
+        """How a table is bucketed, if it is."""
+        layout = self._table(name).buckets
+        return Buckets(*layout) if layout else None
+
     def read(self, name: str) -> DataFrame:
         """A table's present rows. Later changes do not show in the returned frame."""
         table = self._table(name)
+        if buckets := self.buckets(name):
+            (path,) = self.paths(name)
+            return buckets.read(self.spark, path, StructType.fromJson(table.schema))
         return self._load(table.parts, table.schema)
 
     def declare(self, name: str, schema: StructType, start_from: str | None = None) -> None:
@@ -95,15 +105,16 @@ class TableSet:
             parts = [Folder(self.spark, start_from).uri] if start_from else []
             self._tables[name] = _Table(schema.jsonValue(), parts)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Make ``rows`` a table's whole content, and return them as written."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
+        parts = [self._write(name, rows, buckets)]
+        self._tables[name] = _Table(rows.schema.jsonValue(), parts, buckets=buckets)
         return self.read(name)
 
     def append(
         self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
-        """Add ``rows`` to a table, and return them as written.
+        """Add ``rows`` to a table without buckets, and return them as written.
 
         ``fold`` shrinks the rows of several parts when they are rewritten as one, for instance by
         adding up their counts. It must not change what the rows mean to the table's readers.
@@ -146,9 +157,12 @@ class TableSet:
     def _resolve(self, part: str) -> str:
         return part if urlparse(part).scheme else f"{self.root}/{part}"
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
         part = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(self._resolve(part), format=self._format.name, **self._format.options)
+        if buckets:
+            buckets.write(rows, self._resolve(part))
+        else:
+            rows.write.save(self._resolve(part), format=self._format.name, **self._format.options)
         return part
 
     def _load(self, parts: list[str], schema_json: dict) -> DataFrame:

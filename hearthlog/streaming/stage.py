@@ -6,13 +6,13 @@ the order in which batches arrive does not matter.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.ingest.cleaning import bad_records, sound_records
 from hearthlog.ingest.stage_table import StageTable
 from hearthlog.operators.upsert import BY_ARRIVAL, BY_FILE
-from hearthlog.plans.stage_load import screen_exports
+from hearthlog.plans.stage_load import bulk_loaded_files, screen_exports
 from hearthlog.schemas import Feed
 from hearthlog.sources.export_files import exports_begun_by, read_export_files
 from hearthlog.sources.table_set import TableSet
@@ -20,15 +20,6 @@ from hearthlog.streaming.job import StreamJob
 
 QUARANTINE = "quarantine"
 
-_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-
-def landed_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream with the ``path`` of each file that is moved into a folder. No file is opened."""
-    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return listing.load(folder, recursiveFileLookup=True, **options).select("path")
-
 
 @dataclass(frozen=True)
 class _StageJob(StreamJob):
@@ -46,16 +37,17 @@ class _StageJob(StreamJob):
 class ExportLoader(_StageJob):
     """Loads each CSV file of ``landed_files`` wholly or not at all, and records the verdict.
 
+    Files that ``load_folders`` has read are passed over, so the job can take over from a bulk load.
     ``receipts`` may say when records were received; see ``read_export_files``.
     """
 
     receipts: DataFrame | None = None
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
+        stage = StageTable(tables, self.feed)
         # A batch lists at most ``files_per_batch`` names.
-        paths = exports_begun_by(self.spark, [row.path for row in batch.collect()])
-        if paths:
-            stage = StageTable(tables, self.feed)
+        new_files = batch.join(bulk_loaded_files(stage), batch.columns, "left_anti").collect()
+        if paths := exports_begun_by(self.spark, [file.path for file in new_files]):
             records = read_export_files(self.spark, paths, self.receipts)
             stage.merge(screen_exports(records, stage).records, BY_FILE)
 

@@ -3,13 +3,28 @@
 import pytest
 
 from hearthlog import CAREGIVERS, CARELOGS
-from hearthlog.ingest.cleaning import sound_records
-from hearthlog.operators.upsert import BY_ARRIVAL
+from hearthlog.analytics.marts import caregiver_weeks
+from hearthlog.ingest.cleaning import loadable_records, sound_records
+from hearthlog.ingest.stage_table import BUCKETS_SETTING
+from hearthlog.model.entities import visit_table
+from hearthlog.operators.upsert import BY_ARRIVAL, BY_EXPORT
 from hearthlog.plans import stage_load
 from hearthlog.plans.resumable_load import LEDGER, load_with_ledger
+from hearthlog.plans.visit_totals import VisitTotals, refresh_overtime, weekly_time
+from hearthlog.queries.ingest import upsert_carelogs
 from hearthlog.schemas import CSV_RECORDS
+from hearthlog.sources.data_folder import DataFolder
 from hearthlog.sources.table_set import TableSet
-from tests.support import assert_rows, at, failing, frame, raw_log
+from tests.support import (
+    assert_rows,
+    at,
+    failing,
+    frame,
+    physical_plan,
+    raw_log,
+    rows_of,
+    settings,
+)
 
 DAY = {n: at(f"2025-03-0{n}") for n in range(1, 10)}
 
@@ -67,7 +82,9 @@ def test_a_failed_write_leaves_the_stage_as_it_was(spark, reopen, monkeypatch):
     stage_load.load_raw_records(raw_logs(spark, raw_log(1, "a", status="old")), reopen())
     stage = reopen()
     replace = stage.tables.replace
-    monkeypatch.setattr(stage.tables, "replace", lambda name, rows: replace(name, failing(rows)))
+    monkeypatch.setattr(
+        stage.tables, "replace", lambda name, rows, buckets: replace(name, failing(rows), buckets)
+    )
     with pytest.raises(Exception, match="made to fail"):
         stage_load.load_raw_records(raw_logs(spark, raw_log(2, "a", status="new")), stage)
     assert_rows(reopen().read().select("status"), [("old",)])
@@ -83,6 +100,52 @@ def test_merging_in_any_order_keeps_the_last_fields_and_the_first_time(spark, re
     assert_rows(stage.read().select("status", "_ingested_at"), [("3", DAY[1])])
 
 
+def test_a_load_by_another_order_comes_after_all_merged_changes(spark, reopen):
+    def records(arrival_no, status):
+        record = raw_log(arrival_no, "a", status=status, received_at=DAY[arrival_no])
+        return sound_records(raw_logs(spark, record), CARELOGS)
+
+    stage = reopen()
+    stage.merge(records(9, "merged by arrival"), BY_ARRIVAL)
+    stage.merge(records(2, "merged by export"), BY_EXPORT)
+    assert_rows(stage.read().select("status"), [("merged by export",)])
+    stage.upsert(records(1, "upserted"), BY_EXPORT)
+    assert_rows(stage.read().select("status", "_ingested_at"), [("upserted", DAY[9])])
+
+
+def test_a_bucketed_stage_stays_bucketed_and_is_never_shuffled(spark, tmp_path):
+    def reopen():
+        return stage_load.open_stage(spark, f"{tmp_path}/the agency's stage", CARELOGS)
+
+    def delivery(numbers, status):
+        return raw_logs(spark, *[raw_log(n, f"v{n}", status=status) for n in numbers])
+
+    with settings(spark, {BUCKETS_SETTING.format(table=CARELOGS.stage_name): "3"}):
+        stage_load.load_raw_records(delivery(range(60), "first"), reopen())
+    stage_load.load_raw_records(delivery(range(20, 80), "second"), reopen())
+    stage = reopen()
+    stage.merge(sound_records(delivery(range(40, 100), "third"), CARELOGS), BY_ARRIVAL)
+    plan = physical_plan(stage.read())
+    assert "Bucketed: true" in plan and plan.count(") Exchange") == 1
+
+    stage.settle()
+    statuses = ["first"] * 20 + ["second"] * 20 + ["third"] * 60
+    expected = [(f"v{n}", status) for n, status in enumerate(statuses)]
+    assert_rows(stage.read().select("carelog_id", "status"), expected)
+    assert len(stage.read().inputFiles()) == 3
+
+
+def test_refreshed_weekly_totals_equal_a_full_rebuild(spark, awkward_folder, tmp_path):
+    folder = DataFolder(spark, awkward_folder)
+    records = loadable_records(folder.raw(CARELOGS), CARELOGS)
+    assert not refresh_overtime(records, str(tmp_path), folder.stage_path(CARELOGS)).isEmpty()
+    assert refresh_overtime(records, str(tmp_path)).isEmpty()
+
+    stored = VisitTotals(TableSet(spark, str(tmp_path)), weekly_time()).read()
+    rebuilt = caregiver_weeks(visit_table(upsert_carelogs(spark, awkward_folder)))
+    assert_rows(stored.select(rebuilt.columns), rows_of(rebuilt))
+
+
 def test_a_crashed_load_resumes_without_redoing_an_export(spark, reopen, monkeypatch):
     first = [raw_log(1, "a", status="1"), raw_log(2, "b", status="1"), raw_log(3, None)]
     rest = [

@@ -31,7 +31,7 @@ def test_an_unknown_caregiver_keeps_the_previous_model_in_place(spark, tmp_path)
     withheld = model_build.rebuild_model(*stage(spark, [ann], [*logs, stray]), root)
     assert not withheld.published
     assert {name: n for name, n in withheld.violations.items() if n} == {"model_carevisit": 1}
-    blocked = TableSet(spark, f"{root}/{model_build.BLOCKED_FOLDER}")
+    blocked = TableSet(spark, model_build.blocked_root(root))
     assert_rows(blocked.read("model_carevisit").select("carelog_id"), [("v2",)])
 
     model = TableSet(spark, root)
@@ -63,8 +63,10 @@ def test_every_kind_of_broken_key_is_found(spark):
             ("model_caregiver", "applicant_status_id", "9", 1, "fk_caregiver_app_status"),
         ],
     )
-    culprits = integrity.violating_rows("model_caregiver", model["model_caregiver"], violations)
-    assert_rows(culprits.select("caregiver_id"), [("twice wrong",)])
+    culprits = integrity.violating_rows(model, violations)
+    assert culprits.keys() == rows.keys()
+    assert_rows(culprits["model_agency"], rows["model_agency"])
+    assert_rows(culprits["model_caregiver"].select("caregiver_id"), [("twice wrong",)])
 
 
 def test_merging_lookups_keeps_ids_and_names(spark, tmp_path):

@@ -89,8 +89,10 @@ def test_a_sender_may_have_its_own_zone_and_formats(spark):
         "2025-07-01T09:00Z": at("2025-07-01 09:00"),
         "7/1/2025 9:00": at("2025-07-01 13:00"),
         "2/30/2025 9:00": None,
+        "2025-07-01 09:00:00+02": at("2025-07-01 07:00"),
     }
-    check(spark, parsing.parse_time(F.col("x"), "America/New_York", ["M/d/yyyy H:mm"]), times)
+    formats = ["M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ssX"]
+    check(spark, parsing.parse_time(F.col("x"), "America/New_York", formats), times)
     dates = {"7/1/2025": date(2025, 7, 1), "2025-07-02": date(2025, 7, 2), "13/1/2025": None}
     check(spark, parsing.parse_date(F.col("x"), ["M/d/yyyy"]), dates)
 

@@ -49,6 +49,8 @@ def test_an_edition_is_in_order_and_survives_a_failed_export(spark, tmp_path, mo
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert len(files) > 1
     assert [float(row["hours"]) for row in rows] == list(reversed(hours))
+    read_back = publishing.read_report(spark, str(tmp_path), "extreme_overtime_weeks")
+    assert_rows(read_back.select("hours"), zip(reversed(hours)), ordered=True)
 
 
 def test_from_files_to_reports_and_sql(spark, tmp_path, capsys):
@@ -80,6 +82,15 @@ def test_from_files_to_reports_and_sql(spark, tmp_path, capsys):
     assert hearthlog("model", root) == cli.MODEL_WITHHELD
     assert_rows(warehouse.model()["model_carevisit"].select("carelog_id"), [("v1",)])
     assert_rows(warehouse.report("top_caregivers"), [("ann", 1)])
+    offered = warehouse.verdicts().select("feed", "export_id", "loaded")
+    assert_rows(offered, [("caregivers", 0, True), ("carelogs", 1, True), ("carelogs", 2, True)])
+
+    assert hearthlog("show", root) == hearthlog("settle", root) == cli.SUCCESS
+    assert "|ann " in capsys.readouterr().out
+    assert hearthlog("unused", root) == cli.SUCCESS
+    unused, in_use = tuple(capsys.readouterr().out.split()), warehouse.stage(CARELOGS).inputFiles()
+    assert any("stage_carelogs_changes" in folder for folder in unused)
+    assert not any(file.startswith(unused) for file in in_use)
 
 
 @pytest.mark.usefixtures("spark")

@@ -12,7 +12,7 @@ from hearthlog import CAREGIVERS, CARELOGS
 from hearthlog.plans.stage_load import VERDICTS
 from hearthlog.queries import streams as stated
 from hearthlog.sources.data_folder import DataFolder
-from hearthlog.sources.export_files import receipts_of
+from hearthlog.sources.export_files import landed_files, receipts_of
 from hearthlog.sources.table_set import TableSet
 from hearthlog.streaming import alerts, stage, totals
 from hearthlog.streaming.job import StreamJob
@@ -119,7 +119,7 @@ def test_an_older_file_that_lands_late_overwrites_nothing(spark, awkward_folder,
     job = stage.ExportLoader(spark, root, CARELOGS, folder.stage_path(CARELOGS), receipts)
     oldest, *later = files.items()
     for delivery in (later, [oldest], []):
-        result = job.catch_up(stage.landed_files(spark, write_files(landing, dict(delivery))))
+        result = job.catch_up(landed_files(spark, write_files(landing, dict(delivery))))
     assert_same_table(result, run_sql(awkward_folder, stated.STREAM_CARELOG_EXPORTS_SQL))
     assert TableSet(spark, root).read(VERDICTS).count() == len(files)
 
