@@ -51,13 +51,9 @@ def reliability_by_caregiver(visits: DataFrame, policy: Policy = STANDARD) -> Da
 
 def duration_stats(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """One row with the exact mean, median and 90th percentile of plausible visit lengths."""
-    counts = value_counts(visits.where(V.is_plausible(policy)), [], V.worked_micros())
-    # With the same filter as the percentiles, the mean shares their scan.
-    lengths = counts.where("value IS NOT NULL")
-    total = F.sum(F.col("value").cast("decimal(19,0)") * F.col("frequency"))
-    mean = lengths.agg(share(total, F.sum("frequency"))).scalar()
+    lengths = value_counts(visits.where(V.is_plausible(policy)), [], V.worked_micros())
     return percentiles(lengths, [], {"p50": 0.5, "p90": 0.9}).select(
-        to_minutes(mean).alias("avg_mins"),
+        to_minutes("mean").alias("avg_mins"),
         to_minutes("p50").alias("p50_mins"),
         to_minutes("p90").alias("p90_mins"),
     )

@@ -134,7 +134,7 @@ def clock_method_profile(visits: DataFrame, policy: Policy = STANDARD) -> DataFr
     lengths = value_counts(clocked, methods, V.worked_micros())
     medians = percentiles(lengths, methods, {"median": 0.5})
     profile = join_groups(counts, medians, methods)
-    return profile.withColumn("median_mins", to_minutes("median")).drop("median")
+    return profile.withColumn("median_mins", to_minutes("median")).drop("mean", "median")
 
 
 def erased_clock_times(logs: DataFrame, records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.plans.publishing import REPORT_CONTROLS
 from hearthlog.plans.warehouse import Warehouse
-from hearthlog.queries.catalog import all_queries
+from hearthlog.queries.catalog import all_queries, query_arguments
 from hearthlog.schemas import FEEDS
 from hearthlog.session import build_session
 from hearthlog.settings import Settings, read_settings
@@ -91,8 +91,10 @@ def _sql(args: argparse.Namespace) -> int:
 
 
 def _query(args: argparse.Namespace) -> int:
-    """Run a ready-made query on a folder of Parquet input tables."""
-    return _deliver(all_queries()[args.name](_session(args), args.data_dir), args)
+    """Run a ready-made query on a warehouse or a folder of Parquet input tables."""
+    query = all_queries()[args.name]
+    arguments = query_arguments(query, args.settings.policy, dict(args.option))
+    return _deliver(query(_session(args), args.data_dir, **arguments), args)
 
 
 def _list(_: argparse.Namespace) -> int:
@@ -159,6 +161,14 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, warehouse, output).add_argument("statement")
     query = add("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("data_dir", help="folder of the input tables")
+    query.add_argument("data_dir", help="warehouse, or folder of the input tables")
+    query.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("NAME", "VALUE"),
+        help="a further argument of the query, such as: as_of 2025-03-03",
+    )
     add("list", _list)
     return parser

@@ -4,6 +4,7 @@ Spark's casts are too forgiving for this: they read ``yes`` as true, ``12d`` as
 ``09:00:00`` as today. So the shape of the text is checked before it is cast.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -37,8 +38,8 @@ def parse_flag(text: Column) -> Column:
 
 
 def is_number(text: Column) -> Column:
-    """Whether the text is a decimal number, with optional sign, fraction and exponent."""
-    return text.rlike(_NUMBER)
+    """Whether the text is a finite decimal number, with optional sign, fraction and exponent."""
+    return text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
 
 
 def parse_count(text: Column) -> Column:

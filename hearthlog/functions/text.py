@@ -26,14 +26,14 @@ def occurrences(text: Column, character: str) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def canonical_note(note: Column) -> Column:
     """A note without differences of ASCII case and spacing."""
-    lowered = ascii_lower(note)
+    # Most notes are plain ASCII with single spaces, and take the faster branch both times.
+    is_ascii = F.octet_length(note) == F.length(note)
+    lowered = F.when(is_ascii, F.lower(note)).otherwise(ascii_lower(note))
     respaced = F.regexp_replace(lowered, r"[ \t\r\n]++", " ")
     is_irregular = contains_any(note, ("  ", "\t", "\r", "\n"))
     return F.trim(F.when(is_irregular, respaced).otherwise(lowered))

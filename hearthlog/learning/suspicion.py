@@ -49,7 +49,7 @@ def suspicion_scores(logs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     kinds = (
         described.groupBy(*traits)
         .count()
-        .coalesce(1)
+        .repartition(1)
         .withColumns(surprises)
         .withColumn("score", F.round(F.expr(" + ".join(surprises)), 6))
         .select(

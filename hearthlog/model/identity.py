@@ -29,12 +29,17 @@ def with_person(rows: DataFrame, linked: DataFrame) -> DataFrame:
 
 def identity_groups(caregivers: DataFrame) -> DataFrame:
     """Every staged account with its person, and that person's numbers of accounts and agencies."""
-    accounts = with_person(caregivers, linked_accounts(caregivers))
-    persons = accounts.groupBy("person_id").agg(
-        F.count("*").alias("n_accounts"), F.count_distinct("agency_id").alias("n_agencies")
+    components = connected_components(_links(caregivers)).toDF("caregiver_id", "component")
+    accounts = caregivers.join(components, "caregiver_id", "left").selectExpr(
+        "caregiver_id", "agency_id", "coalesce(component, caregiver_id) AS component"
     )
-    members = accounts.select("caregiver_id", "person_id")
-    return attach(members, materialize(persons), ["person_id"], "caregiver_id")
+    persons = accounts.groupBy("component").agg(
+        F.min("caregiver_id").alias("person_id"),
+        F.count("*").alias("n_accounts"),
+        F.count_distinct("agency_id").alias("n_agencies"),
+    )
+    grouped = attach(accounts, materialize(persons), ["component"], "caregiver_id")
+    return grouped.select("caregiver_id", "person_id", "n_accounts", "n_agencies")
 
 
 def _links(caregivers: DataFrame) -> DataFrame:

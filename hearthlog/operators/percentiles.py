@@ -10,9 +10,10 @@ from decimal import Decimal
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hearthlog.functions.exact import share
 from hearthlog.operators.frames import join_groups
 
 # Positions between two ranks are whole numbers of these steps.
@@ -32,10 +33,9 @@ def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     One task walks a group's distinct values, so use this where they are few, such as text
     lengths. ``percentiles`` serves any number of them.
     """
-    ordered = Window.partitionBy(*keys).orderBy("value")
     frequency = F.when(F.isnotnull("value"), F.col("frequency")).otherwise(0)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _whole_group(keys)
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.withColumns(
         {
             "n_below": F.sum(frequency).over(so_far) - frequency,
@@ -58,7 +58,7 @@ def percentile_of_ranked(fraction: float) -> Column:
 def percentiles(
     counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Named percentiles per group of ``value_counts``; without keys, always exactly one row.
+    """The ``mean`` and named percentiles per group of ``value_counts``; one row without keys.
 
     A histogram of bounded size tells which bins hold the wanted positions, and only the values in
     those bins are sorted. No task sees all distinct values of a group.
@@ -75,22 +75,33 @@ def percentiles(
         "n_below", F.col("n_below") + F.sum("frequency").over(in_bin) - F.col("frequency")
     )
     return ranked.groupBy(*keys).agg(
-        *[percentile_of_ranked(fraction).alias(name) for name, fraction in fractions.items()]
+        F.max("mean").alias("mean"),
+        *[percentile_of_ranked(fraction).alias(name) for name, fraction in fractions.items()],
     )
 
 
 def _bins_holding(binned: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    histogram = binned.groupBy(*keys, "bin").agg(F.sum("frequency").alias("frequency"))
+    histogram = binned.groupBy(*keys, "bin").agg(
+        F.sum(F.col("value").cast("decimal(19,0)") * F.col("frequency")).alias("total"),
+        F.sum("frequency").alias("frequency"),
+    )
+    mean = share(F.sum("total").over(_whole_group(keys)), "n_values")
     rank_before = (F.col("n_below") - 1) * _STEPS
     rank_after = F.expr("n_below + frequency") * _STEPS
     holds = [(rank_before < at) & (at < rank_after) for at in map(_position, fractions)]
     return (
         with_ranks(histogram.withColumnRenamed("bin", "value"), keys)
+        .withColumn("mean", mean)
         .where(reduce(or_, holds))
-        .selectExpr(*keys, "value AS bin", "n_below", "n_values")
+        .selectExpr(*keys, "value AS bin", "n_below", "n_values", "mean")
     )
 
 
+def _whole_group(keys: Sequence[str]) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy("value")
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _position(fraction: float) -> Column:
     steps = Decimal(str(fraction)) * _STEPS
     if steps % 1 or not 0 <= steps <= _STEPS:

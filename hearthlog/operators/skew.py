@@ -7,6 +7,7 @@ which groups are that large. It affects only how the work is spread, never a res
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ MIN_SLICE_ROWS_SETTING = "spark.hearthlog.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SALT = "_salt"
 
 
@@ -47,7 +50,7 @@ class LargeGroups:
         """The number that stands for a row's group."""
         return F.xxhash64(*self.keys)
 
-    @property
+    @cached_property
     def is_member(self) -> Column:
         """Whether a row belongs to one of the large groups."""
         return self.group_hash.isin(list(self.hashes)) if self else F.lit(False)
@@ -68,19 +71,22 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
     if is_small(rows):
         return no_groups
     conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(conf.get(_INITIAL_PARTITIONS, None) or conf.get(_SHUFFLE_PARTITIONS))
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
     fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
     sample = rows.select(no_groups.group_hash.alias("group")).sample(fraction, seed=1)
-    # The rollup's row without a group is the total.
-    largest = sample.rollup("group").count().orderBy(F.desc("count")).take(partitions + 1)
-    sizes = {group: sampled / fraction for group, sampled in largest}
-    average = sizes.pop(None, 0) / partitions
-    large = {group: size for group, size in sizes.items() if size > max(average, min_rows)}
-    rows_per_slice = max(average / _SLICES_PER_PARTITION, min_rows)
-    n_slices = math.ceil(sum(large.values()) / rows_per_slice)
-    return LargeGroups(keys, list(large), n_slices, rows_per_slice)
+    sizes = sample.groupBy("group").agg((F.count("*") / fraction).alias("size"))
+    large = (
+        sizes.withColumn("average", sizes.agg(F.sum("size") / partitions).scalar())
+        .where(F.col("size") > F.greatest("average", F.lit(min_rows)))
+        .collect()
+    )
+    if not large:
+        return no_groups
+    rows_per_slice = max(large[0].average / _SLICES_PER_PARTITION, min_rows)
+    n_slices = math.ceil(sum(row.size for row in large) / rows_per_slice)
+    return LargeGroups(keys, [row.group for row in large], n_slices, rows_per_slice)
 
 
 def attach(

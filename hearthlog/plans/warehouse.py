@@ -13,6 +13,7 @@ from hearthlog.plans import model_build, publishing, stage_load
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.schemas import FEEDS, ISO_UTC, MODEL_SCHEMAS, Feed, Notation
 from hearthlog.sources.export_files import landed_files
+from hearthlog.sources.filesystem import Folder
 from hearthlog.sources.table_set import TableSet
 from hearthlog.streaming.stage import ExportLoader
 
@@ -48,6 +49,10 @@ class Warehouse:
         """The folder of the saved reports."""
         return f"{self.root}/reports"
 
+    def exists(self) -> bool:
+        """Whether anything has been staged under ``root``."""
+        return Folder(self.spark, self.stage_root).exists()
+
     def stage(self, feed: Feed) -> DataFrame:
         """A feed's stage table; empty before the first load."""
         return stage_load.open_stage(self.spark, self.stage_root, feed).read()

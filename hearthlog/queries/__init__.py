@@ -1,8 +1,10 @@
 """Every job and report, ready to run on a ``DataFolder``: ``query(spark, data_dir) -> DataFrame``.
 
+Queries that need nothing but the stage tables also accept the folder of a ``Warehouse``.
+
 The input folder is only read. Jobs that store tables do so in scratch space, which lasts until the
 application ends; call ``plans`` or ``streaming`` directly to keep them.
 
-Where SQL can state a query's result, a constant ``<QUERY>_SQL`` beside it does so for DuckDB, in
-the plainest way rather than a scalable one. The tests compare the two.
+Where SQL can state a query's result, a constant ``<QUERY>_SQL`` beside it does so for DuckDB and
+the standard policy, in the plainest way rather than a scalable one. The tests compare the two.
 """

@@ -1,10 +1,14 @@
 """Finding the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from typing import Any
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from hearthlog.policy import Policy
 from hearthlog.queries import (
     estimates,
     ingest,
@@ -19,7 +23,7 @@ from hearthlog.queries import (
     workforce,
 )
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _AREAS = (
     ingest,
@@ -49,3 +53,23 @@ def all_queries() -> dict[str, Query]:
 def sql_statement(query: Query) -> str | None:
     """The DuckDB statement that gives the same rows as a query, if there is one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def query_arguments(query: Query, policy: Policy, options: Mapping[str, str]) -> dict[str, Any]:
+    """A query's keyword arguments: the policy if it takes one, and options that are given as text.
+
+    A time that states no zone lies in the policy's.
+    """
+    parameters = inspect.signature(query).parameters
+    kinds = {name: p.annotation for name, p in parameters.items() if p.default is not p.empty}
+    arguments: dict[str, Any] = {"policy": policy} if kinds.pop("policy", None) else {}
+    for name, text in options.items():
+        if name not in kinds:
+            raise ValueError(f"{query.__name__} has the options {list(kinds)}, not {name}")
+        arguments[name] = _instant(text, policy.time_zone) if kinds[name] is datetime else text
+    return arguments
+
+
+def _instant(text: str, zone: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=ZoneInfo(zone))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlog.analytics import estimates
 from hearthlog.ingest.feed_reports import field_profile
 from hearthlog.operators.frames import stack
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries.inputs import logs, visits
 from hearthlog.schemas import FEEDS
 from hearthlog.sources.data_folder import DataFolder
@@ -12,22 +13,28 @@ from hearthlog.sources.scratch import scratch_path
 from hearthlog.sources.table_set import TableSet
 
 
-def approx_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_stats(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Median and 90th percentile of visit length per agency and overall, within 1% in rank."""
-    return estimates.duration_stats(visits(spark, data_dir))
+    return estimates.duration_stats(visits(spark, data_dir), policy)
 
 
-def approx_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_outliers(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The outlier report with percentiles that are estimated within 0.1% in rank."""
-    return estimates.duration_outliers(visits(spark, data_dir))
+    return estimates.duration_outliers(visits(spark, data_dir), policy)
 
 
-def approx_active_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_caregivers(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Distinct working caregivers per agency and period, merged from stored daily sketches."""
     summaries = TableSet(spark, scratch_path(spark, "activity"))
-    daily = summaries.replace("daily_activity", estimates.daily_activity(visits(spark, data_dir)))
+    summaries.replace("daily_activity", estimates.daily_activity(visits(spark, data_dir), policy))
     summaries.commit()
-    return estimates.active_caregivers(daily)
+    return estimates.active_caregivers(summaries.read("daily_activity"))
 
 
 def approx_frequent_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,27 @@ from hearthlog.ingest.cleaning import loadable_records
 from hearthlog.model.entities import visit_table, with_model_names
 from hearthlog.operators.upsert import BY_ARRIVAL, apply_versions, latest_versions
 from hearthlog.plans.support import side_by_side
+from hearthlog.plans.warehouse import Warehouse
+from hearthlog.policy import Policy
 from hearthlog.schemas import CAREGIVERS, CARELOGS, Feed
 from hearthlog.sources.data_folder import DataFolder
 from hearthlog.sources.export_files import write_export_files
 from hearthlog.sources.scratch import materialize, scratch_path
 
 
+def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    return (warehouse if warehouse.exists() else DataFolder(spark, data_dir)).stage(feed)
+
+
 def staged_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caregiver stage table."""
-    return DataFolder(spark, data_dir).stage(CAREGIVERS)
+    return _staged(spark, data_dir, CAREGIVERS)
 
 
 def staged_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit-log stage table."""
-    return DataFolder(spark, data_dir).stage(CARELOGS)
+    return _staged(spark, data_dir, CARELOGS)
 
 
 def logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +42,9 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visit_table(staged_carelogs(spark, data_dir))
 
 
-def weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     """The clocked time of every caregiver and week."""
-    return caregiver_weeks(visits(spark, data_dir))
+    return caregiver_weeks(visits(spark, data_dir), policy)
 
 
 def stage_after_load(folder: DataFolder, feed: Feed, *attributes: str) -> DataFrame:

@@ -1,47 +1,51 @@
 """Forecasts, segments and audit scores. A forecast logs its quality beside that of a baseline."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.learning import overtime_forecast, segments, suspicion, visit_forecasts
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries.inputs import logs, visits, weeks
 
-VISIT_CUTOFF = datetime(2025, 2, 3, tzinfo=timezone.utc)
-WEEK_CUTOFF = datetime(2025, 1, 27, tzinfo=timezone.utc)
-LAST_KNOWN_WEEK = datetime(2025, 2, 24, tzinfo=timezone.utc)
+VISIT_CUTOFF = datetime(2025, 2, 3, tzinfo=UTC)
+WEEK_CUTOFF = datetime(2025, 1, 27, tzinfo=UTC)
+LAST_KNOWN_WEEK = datetime(2025, 2, 24, tzinfo=UTC)
 
 
 def predict_missed_visits(
-    spark: SparkSession, data_dir: str, cutoff: datetime = VISIT_CUTOFF
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD, cutoff: datetime = VISIT_CUTOFF
 ) -> DataFrame:
     """How likely each visit from the cutoff on is to be missed, learned from earlier visits."""
-    return visit_forecasts.missed_visits(visits(spark, data_dir), cutoff).predictions
+    return visit_forecasts.missed_visits(visits(spark, data_dir), cutoff, policy).predictions
 
 
 def predict_visit_minutes(
-    spark: SparkSession, data_dir: str, cutoff: datetime = VISIT_CUTOFF
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD, cutoff: datetime = VISIT_CUTOFF
 ) -> DataFrame:
     """How long each visit from the cutoff on really takes, learned from earlier visits."""
-    return visit_forecasts.visit_minutes(visits(spark, data_dir), cutoff).predictions
+    return visit_forecasts.visit_minutes(visits(spark, data_dir), cutoff, policy).predictions
 
 
 def predict_next_week_overtime(
     spark: SparkSession,
     data_dir: str,
+    policy: Policy = STANDARD,
     cutoff: datetime = WEEK_CUTOFF,
     judged_until: datetime = LAST_KNOWN_WEEK,
 ) -> DataFrame:
     """Per caregiver and week from the cutoff on, how likely the next week is to be overtime."""
-    forecast = overtime_forecast.next_week_overtime(weeks(spark, data_dir), cutoff, judged_until)
-    return forecast.predictions
+    worked = weeks(spark, data_dir, policy)
+    return overtime_forecast.next_week_overtime(worked, cutoff, judged_until, policy).predictions
 
 
-def caregiver_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_segments(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Caregivers in six working styles by reliability, documentation and workload."""
-    return segments.segment_caregivers(visits(spark, data_dir))
+    return segments.segment_caregivers(visits(spark, data_dir), policy)
 
 
-def suspicious_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_visit_scores(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """All visits ranked for an audit by how unusual their times, methods and documentation are."""
-    return suspicion.suspicion_scores(logs(spark, data_dir))
+    return suspicion.suspicion_scores(logs(spark, data_dir), policy)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.analytics import marts, reports
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import visits
 from hearthlog.schemas import MODEL_SCHEMAS
@@ -20,17 +21,21 @@ MART_VISIT_BASE_SQL = f"""
     FROM {sql.VISITS}"""
 
 
-def mart_completed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_completed_visits(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The visits that were clocked in and out for at least five minutes."""
-    return marts.completed_visits(visits(spark, data_dir))
+    return marts.completed_visits(visits(spark, data_dir), policy)
 
 
 MART_COMPLETED_VISITS_SQL = f"{MART_VISIT_BASE_SQL} WHERE is_completed"
 
 
-def mart_reliability_by_caregiver(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_reliability_by_caregiver(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Per caregiver, the missed, late and short visits and their weighted issue rate."""
-    return marts.reliability_by_caregiver(visits(spark, data_dir))
+    return marts.reliability_by_caregiver(visits(spark, data_dir), policy)
 
 
 MART_RELIABILITY_BY_CAREGIVER_SQL = (
@@ -38,9 +43,9 @@ MART_RELIABILITY_BY_CAREGIVER_SQL = (
 )
 
 
-def mart_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_duration_stats(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """The exact mean, median and 90th percentile of plausible visit lengths."""
-    return marts.duration_stats(visits(spark, data_dir))
+    return marts.duration_stats(visits(spark, data_dir), policy)
 
 
 MART_DURATION_STATS_SQL = f"""
@@ -49,9 +54,11 @@ MART_DURATION_STATS_SQL = f"""
     FROM {sql.VISITS} WHERE worked BETWEEN 6 * {sql.MINUTE} AND 960 * {sql.MINUTE}"""
 
 
-def mart_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_duration_outliers(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The visits far outside the range from the 10th to the 90th percentile, shortest first."""
-    return reports.duration_outliers(visits(spark, data_dir))
+    return reports.duration_outliers(visits(spark, data_dir), policy)
 
 
 MART_DURATION_OUTLIERS_SQL = f"""
@@ -59,9 +66,11 @@ MART_DURATION_OUTLIERS_SQL = f"""
     FROM {sql.outliers(within="1")} ORDER BY actual_mins, carelog_id"""
 
 
-def mart_documentation_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_documentation_consistency(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Per caregiver, how often clocked visits have a detailed comment, and the median length."""
-    return marts.documentation_consistency(visits(spark, data_dir))
+    return marts.documentation_consistency(visits(spark, data_dir), policy)
 
 
 MART_DOCUMENTATION_CONSISTENCY_SQL = f"""
@@ -72,9 +81,11 @@ MART_DOCUMENTATION_CONSISTENCY_SQL = f"""
     FROM {sql.VISITS} GROUP BY caregiver_id"""
 
 
-def mart_overtime_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_overtime_by_week(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The weeks in which a caregiver clocked more than 40 hours."""
-    return marts.overtime_by_week(visits(spark, data_dir))
+    return marts.overtime_by_week(visits(spark, data_dir), policy)
 
 
 MART_OVERTIME_BY_WEEK_SQL = f"""

@@ -8,6 +8,7 @@ from hearthlog.operators.frames import row_counts, stack
 from hearthlog.plans import model_build
 from hearthlog.plans.stage_load import load_raw_records, open_stage
 from hearthlog.plans.support import side_by_side
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import stage_after_load, staged_caregivers, staged_carelogs, visits
 from hearthlog.schemas import CAREGIVERS, CARELOGS, FEEDS, MODEL_SCHEMAS, Feed
@@ -280,9 +281,11 @@ VISIT_STATUS_AS_OF_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY carelog_id ORDER BY version_no DESC) = 1"""
 
 
-def staff_moves_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_moves_by_agency(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Per agency and week, the caregivers who were activated, deactivated or transferred."""
-    return history.staff_moves(materialize(caregiver_status_history(spark, data_dir)))
+    return history.staff_moves(materialize(caregiver_status_history(spark, data_dir)), policy)
 
 
 STAFF_MOVES_BY_AGENCY_SQL = f"""

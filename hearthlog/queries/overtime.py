@@ -1,13 +1,14 @@
 """Overtime beyond the standard reports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.analytics import overtime, timeline
-from hearthlog.analytics.marts import caregiver_weeks
 from hearthlog.ingest.cleaning import loadable_records
 from hearthlog.model.identity import linked_accounts
 from hearthlog.plans.visit_totals import refresh_overtime
-from hearthlog.policy import Policy
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import staged_caregivers, visits, weeks
 from hearthlog.queries.model import CAREGIVER_IDENTITY_GROUPS_SQL
@@ -21,9 +22,11 @@ _WEEK_COUNTS = f"""count(*) AS weeks_observed,
     sum(greatest(total - {sql.OVERTIME}, 0)) / {sql.HOUR} AS excess_hours"""
 
 
-def overtime_rate_by_caregiver(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtime_rate_by_caregiver(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Per caregiver, the share of all weeks worked that were overtime, and the hours beyond 40."""
-    return overtime.rate_by_caregiver(weeks(spark, data_dir))
+    return overtime.rate_by_caregiver(weeks(spark, data_dir, policy), policy)
 
 
 OVERTIME_RATE_BY_CAREGIVER_SQL = (
@@ -31,9 +34,12 @@ OVERTIME_RATE_BY_CAREGIVER_SQL = (
 )
 
 
-def overtime_share_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtime_share_by_agency(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Which home agencies cause more than their share of overtime."""
-    return overtime.share_by_agency(weeks(spark, data_dir), staged_caregivers(spark, data_dir))
+    caregivers = staged_caregivers(spark, data_dir)
+    return overtime.share_by_agency(weeks(spark, data_dir, policy), caregivers, policy)
 
 
 OVERTIME_SHARE_BY_AGENCY_SQL = f"""
@@ -45,9 +51,11 @@ OVERTIME_SHARE_BY_AGENCY_SQL = f"""
     )"""
 
 
-def overtime_shifts_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtime_shifts_by_bucket(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The day, evening and night shifts that are worked after a week has passed 40 hours."""
-    return overtime.shifts_by_bucket(visits(spark, data_dir))
+    return overtime.shifts_by_bucket(visits(spark, data_dir), policy)
 
 
 OVERTIME_SHIFTS_BY_BUCKET_SQL = f"""
@@ -64,9 +72,9 @@ OVERTIME_SHIFTS_BY_BUCKET_SQL = f"""
     GROUP BY shift_bucket"""
 
 
-def overtime_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtime_streaks(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Runs of four or more consecutive overtime weeks."""
-    return overtime.streaks(weeks(spark, data_dir))
+    return overtime.streaks(weeks(spark, data_dir, policy), policy)
 
 
 OVERTIME_STREAKS_SQL = f"""
@@ -85,9 +93,9 @@ OVERTIME_STREAKS_SQL = f"""
         AND n_weeks = max(n_weeks) OVER (PARTITION BY caregiver_id, last_week)"""
 
 
-def overtime_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtime_causes(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Whether each overtime week comes from faulty logs, from the schedule or from overrunning."""
-    return overtime.causes(visits(spark, data_dir))
+    return overtime.causes(visits(spark, data_dir), policy)
 
 
 OVERTIME_CAUSES_SQL = f"""
@@ -105,9 +113,9 @@ OVERTIME_CAUSES_SQL = f"""
     GROUP BY 1, 2 HAVING mins > 2400"""
 
 
-def net_worked_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_worked_by_week(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Weekly time on the clock, with overlaps counted once and visits cut at week boundaries."""
-    return timeline.net_worked_by_week(visits(spark, data_dir))
+    return timeline.net_worked_by_week(visits(spark, data_dir), policy)
 
 
 NET_WORKED_BY_WEEK_SQL = f"""
@@ -131,11 +139,14 @@ NET_WORKED_BY_WEEK_SQL = f"""
 
 
 def overtime_by_local_week(
-    spark: SparkSession, data_dir: str, time_zone: str = "America/New_York"
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD,
+    time_zone: str = 'America/New_York',
 ) -> DataFrame:
     """Overtime weeks of a business whose time zone has daylight saving."""
-    policy = Policy(time_zone=time_zone)
-    return overtime.listed_weeks(caregiver_weeks(visits(spark, data_dir), policy), policy)
+    local = replace(policy, time_zone=time_zone)
+    return overtime.listed_weeks(weeks(spark, data_dir, local), local)
 
 
 OVERTIME_BY_LOCAL_WEEK_SQL = f"""
@@ -146,11 +157,13 @@ OVERTIME_BY_LOCAL_WEEK_SQL = f"""
     FROM {sql.CLOCKED} GROUP BY 1, 2 HAVING sum(worked) > {sql.OVERTIME}"""
 
 
-def incremental_overtime_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_overtime_refresh(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Apply a load to stored weekly totals; the overtime weeks that appear, vanish or change."""
-    folder = DataFolder(spark, data_dir)
+    folder, root = DataFolder(spark, data_dir), scratch_path(spark, "totals")
     records = loadable_records(folder.raw(CARELOGS), CARELOGS)
-    return refresh_overtime(records, scratch_path(spark, "totals"), folder.stage_path(CARELOGS))
+    return refresh_overtime(records, root, folder.stage_path(CARELOGS), policy)
 
 
 INCREMENTAL_OVERTIME_REFRESH_SQL = f"""
@@ -163,9 +176,10 @@ INCREMENTAL_OVERTIME_REFRESH_SQL = f"""
     WHERE earlier.total IS DISTINCT FROM later.total AND greatest(old_mins, new_mins) > 2400"""
 
 
-def cross_agency_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_agency_hours(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """The hours that caregivers work for other agencies than their own."""
-    return overtime.cross_agency_hours(visits(spark, data_dir), staged_caregivers(spark, data_dir))
+    caregivers = staged_caregivers(spark, data_dir)
+    return overtime.cross_agency_hours(visits(spark, data_dir), caregivers, policy)
 
 
 CROSS_AGENCY_HOURS_SQL = f"""
@@ -177,10 +191,12 @@ CROSS_AGENCY_HOURS_SQL = f"""
     GROUP BY 1, 2 QUALIFY c.agency_id != v.agency_id"""
 
 
-def person_overtime_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_overtime_by_week(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Overtime across all of a person's accounts, including weeks that no single account shows."""
     linked = linked_accounts(staged_caregivers(spark, data_dir))
-    return overtime.by_person(weeks(spark, data_dir), linked)
+    return overtime.by_person(weeks(spark, data_dir, policy), linked, policy)
 
 
 PERSON_OVERTIME_BY_WEEK_SQL = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.plans import publishing
 from hearthlog.plans.warehouse import Warehouse
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import marts, reports
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import delivered_files, staged_caregivers, visits
@@ -22,12 +23,12 @@ def _figures_sql(label: str, outputs: dict[str, tuple[str, str]]) -> str:
     )
 
 
-def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_marts(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Write the visit table and define the seven marts as views; their sizes and control totals."""
     model = TableSet(spark, scratch_path(spark, "model"))
     model.replace("model_carevisit", visits(spark, data_dir))
     model.commit()
-    return publishing.publish_marts(spark, model.root)
+    return publishing.publish_marts(spark, model.root, policy)
 
 
 PUBLISH_MARTS_SQL = _figures_sql(
@@ -50,10 +51,10 @@ PUBLISH_MARTS_SQL = _figures_sql(
 )
 
 
-def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Save the ten standard reports as CSV; each one's size and control total as written."""
     caregivers, root = staged_caregivers(spark, data_dir), scratch_path(spark, "reports")
-    return publishing.export_reports(visits(spark, data_dir), caregivers, root)
+    return publishing.export_reports(visits(spark, data_dir), caregivers, root, policy)
 
 
 EXPORT_REPORTS_SQL = _figures_sql(
@@ -76,10 +77,10 @@ EXPORT_REPORTS_SQL = _figures_sql(
 )
 
 
-def exports_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def exports_to_reports(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """The whole run from CSV files to saved reports; the figures of every table that it leaves."""
     folder = DataFolder(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), policy)
     staged = {feed.name: folder.stage_path(feed) for feed in FEEDS}
     return warehouse.run(*delivered_files(folder, FEEDS), start_from=staged)
 

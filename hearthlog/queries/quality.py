@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlog.analytics import quality, split_shifts, timeline
 from hearthlog.ingest.cleaning import loadable_records
 from hearthlog.model.entities import with_model_names
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import logs, staged_caregivers, visits
 from hearthlog.schemas import CARELOGS
@@ -66,9 +67,12 @@ COPIED_NOTES_SQL = f"""
     GROUP BY caregiver_id HAVING n_notes >= 10"""
 
 
-def visit_quality_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_quality_by_agency(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Per agency, the visit logs with each kind of missing or suspicious data."""
-    return quality.faults_by_agency(logs(spark, data_dir), staged_caregivers(spark, data_dir))
+    caregivers = staged_caregivers(spark, data_dir)
+    return quality.faults_by_agency(logs(spark, data_dir), caregivers, policy)
 
 
 _FAULTS = {
@@ -89,9 +93,11 @@ VISIT_QUALITY_BY_AGENCY_SQL = f"""
     GROUP BY ALL"""
 
 
-def duration_outliers_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_outliers_by_agency(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The visits that are far shorter or longer than is typical of their own agency."""
-    return quality.duration_outliers_by_agency(visits(spark, data_dir))
+    return quality.duration_outliers_by_agency(visits(spark, data_dir), policy)
 
 
 DURATION_OUTLIERS_BY_AGENCY_SQL = f"""
@@ -100,9 +106,11 @@ DURATION_OUTLIERS_BY_AGENCY_SQL = f"""
     FROM {sql.outliers(within="agency_id")}"""
 
 
-def clock_method_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_method_profile(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Which ways of clocking go with late, impossible or suspiciously perfect times."""
-    return quality.clock_method_profile(visits(spark, data_dir))
+    return quality.clock_method_profile(visits(spark, data_dir), policy)
 
 
 CLOCK_METHOD_PROFILE_SQL = f"""

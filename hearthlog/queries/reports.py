@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.analytics import reports
 from hearthlog.analytics.marts import reliability_by_caregiver
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import staged_caregivers, visits, weeks
 from hearthlog.queries.marts import MART_DOCUMENTATION_CONSISTENCY_SQL
 
 
-def top_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_caregivers(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """The twenty caregivers with the most completed visits."""
-    return reports.top_caregivers(reliability_by_caregiver(visits(spark, data_dir)))
+    return reports.top_caregivers(reliability_by_caregiver(visits(spark, data_dir), policy))
 
 
 TOP_CAREGIVERS_SQL = f"""
@@ -19,9 +20,10 @@ TOP_CAREGIVERS_SQL = f"""
     GROUP BY ALL ORDER BY 2 DESC, 1 LIMIT 20"""
 
 
-def reliability_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def reliability_issues(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """The twenty least reliable caregivers among those with at least ten visits."""
-    return reports.reliability_issues(reliability_by_caregiver(visits(spark, data_dir)))
+    reliability = reliability_by_caregiver(visits(spark, data_dir), policy)
+    return reports.reliability_issues(reliability, policy)
 
 
 RELIABILITY_ISSUES_SQL = f"""
@@ -34,9 +36,11 @@ RELIABILITY_ISSUES_SQL = f"""
     ORDER BY -reliability_issue_rate, caregiver_id LIMIT 20"""
 
 
-def detailed_documenters(spark: SparkSession, data_dir: str) -> DataFrame:
+def detailed_documenters(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The caregivers who leave a detailed comment on at least 70% of their clocked visits."""
-    return reports.detailed_documenters(visits(spark, data_dir))
+    return reports.detailed_documenters(visits(spark, data_dir), policy)
 
 
 DETAILED_DOCUMENTERS_SQL = f"""
@@ -56,9 +60,11 @@ INVALID_CLOCK_TIMES_SQL = (
 )
 
 
-def extreme_overtime_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_overtime_weeks(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The weeks in which a caregiver clocked more than 60 hours."""
-    return reports.extreme_overtime_weeks(weeks(spark, data_dir))
+    return reports.extreme_overtime_weeks(weeks(spark, data_dir, policy), policy)
 
 
 EXTREME_OVERTIME_WEEKS_SQL = f"""
@@ -66,9 +72,11 @@ EXTREME_OVERTIME_WEEKS_SQL = f"""
     FROM {sql.WEEKS} WHERE total > 60 * {sql.HOUR} ORDER BY 2 DESC, 3 DESC, 1"""
 
 
-def overtime_by_caregiver(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtime_by_caregiver(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The twenty caregivers with the most overtime weeks, among those with at least four."""
-    return reports.overtime_by_caregiver(weeks(spark, data_dir))
+    return reports.overtime_by_caregiver(weeks(spark, data_dir, policy), policy)
 
 
 OVERTIME_BY_CAREGIVER_SQL = f"""
@@ -77,9 +85,10 @@ OVERTIME_BY_CAREGIVER_SQL = f"""
     FROM {sql.OVERTIME_WEEKS} GROUP BY ALL HAVING weeks_overtime >= 4 ORDER BY 3 DESC, 1 LIMIT 20"""
 
 
-def overtime_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtime_by_agency(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Overtime weeks and hours by the caregiver's home agency."""
-    return reports.overtime_by_agency(weeks(spark, data_dir), staged_caregivers(spark, data_dir))
+    caregivers = staged_caregivers(spark, data_dir)
+    return reports.overtime_by_agency(weeks(spark, data_dir, policy), caregivers, policy)
 
 
 OVERTIME_BY_AGENCY_SQL = f"""
@@ -91,9 +100,11 @@ OVERTIME_BY_AGENCY_SQL = f"""
     GROUP BY ALL ORDER BY 4 DESC, 1 NULLS LAST"""
 
 
-def shift_overtime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_overtime_profile(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Visits by shift, weekend and overnight, inside and outside overtime weeks."""
-    return reports.shift_overtime_profile(visits(spark, data_dir))
+    return reports.shift_overtime_profile(visits(spark, data_dir), policy)
 
 
 SHIFT_OVERTIME_PROFILE_SQL = f"""

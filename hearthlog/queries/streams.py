@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import delivered_files
 from hearthlog.schemas import CAREGIVERS, CARELOGS
@@ -41,10 +42,12 @@ def stream_upsert_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_UPSERT_CARELOGS_SQL = f"FROM {_STREAMED_STAGE}"
 
 
-def stream_weekly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_overtime(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The overtime weeks, kept current as visits and their corrections stream in."""
     folder, root = DataFolder(spark, data_dir), scratch_path(spark, "stream")
-    job = totals.WeeklyOvertime(spark, root, start_from=folder.stage_path(CARELOGS))
+    job = totals.WeeklyOvertime(spark, root, folder.stage_path(CARELOGS), policy)
     return job.catch_up(folder.raw_stream(CARELOGS))
 
 
@@ -53,9 +56,11 @@ STREAM_WEEKLY_OVERTIME_SQL = f"""
     FROM {sql.weeks_of(_STREAMED_STAGE)} WHERE total > {sql.OVERTIME}"""
 
 
-def stream_reliability_by_caregiver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reliability_by_caregiver(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Live missed, late and short counts per caregiver, revised with every version of a visit."""
-    job = totals.CaregiverReliability(spark, scratch_path(spark, "stream"))
+    job = totals.CaregiverReliability(spark, scratch_path(spark, "stream"), policy)
     return job.catch_up(DataFolder(spark, data_dir).raw_stream(CARELOGS))
 
 
@@ -68,9 +73,9 @@ STREAM_RELIABILITY_BY_CAREGIVER_SQL = f"""
     WHERE caregiver_id IS NOT NULL GROUP BY ALL"""
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Accepted, skipped, bad and late visit records per day and agency, as they arrive."""
-    job = totals.LoadMonitor(spark, scratch_path(spark, "stream"))
+    job = totals.LoadMonitor(spark, scratch_path(spark, "stream"), policy)
     return job.catch_up(DataFolder(spark, data_dir).raw_stream(CARELOGS))
 
 

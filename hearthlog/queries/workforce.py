@@ -1,10 +1,11 @@
 """Rosters, rankings, trends and staffing load."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.analytics import timeline, workforce
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import staged_caregivers, visits
 from hearthlog.queries.marts import (
@@ -13,15 +14,15 @@ from hearthlog.queries.marts import (
 )
 from hearthlog.queries.model import MODEL_LOCATIONS_SQL
 
-ROSTER_AS_OF = datetime(2025, 3, 3, tzinfo=timezone.utc)
+ROSTER_AS_OF = datetime(2025, 3, 3, tzinfo=UTC)
 
 
 def roster_activity_mismatches(
-    spark: SparkSession, data_dir: str, as_of: datetime = ROSTER_AS_OF
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD, as_of: datetime = ROSTER_AS_OF
 ) -> DataFrame:
     """Active caregivers who have not worked for 28 days, and inactive ones who have."""
     caregivers = staged_caregivers(spark, data_dir)
-    return workforce.roster_mismatches(visits(spark, data_dir), caregivers, as_of)
+    return workforce.roster_mismatches(visits(spark, data_dir), caregivers, as_of, policy)
 
 
 ROSTER_ACTIVITY_MISMATCHES_SQL = f"""
@@ -34,9 +35,9 @@ ROSTER_ACTIVITY_MISMATCHES_SQL = f"""
     GROUP BY ALL HAVING (finding = 'active_idle') = (recent_visits = 0)"""
 
 
-def caregiver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_scorecard(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """One line per caregiver on reliability, documentation and overtime, ranked in the agency."""
-    return workforce.scorecard(visits(spark, data_dir), staged_caregivers(spark, data_dir))
+    return workforce.scorecard(visits(spark, data_dir), staged_caregivers(spark, data_dir), policy)
 
 
 CAREGIVER_SCORECARD_SQL = f"""
@@ -54,9 +55,9 @@ CAREGIVER_SCORECARD_SQL = f"""
     LEFT JOIN ({MART_DOCUMENTATION_CONSISTENCY_SQL}) USING (caregiver_id)"""
 
 
-def org_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_monthly_rollup(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Monthly volume, hours and reliability of each agency, each franchisor and the network."""
-    return workforce.monthly_rollup(visits(spark, data_dir))
+    return workforce.monthly_rollup(visits(spark, data_dir), policy)
 
 
 ORG_MONTHLY_ROLLUP_SQL = sql.union_all(
@@ -73,9 +74,11 @@ ORG_MONTHLY_ROLLUP_SQL = sql.union_all(
 )
 
 
-def top_caregivers_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_caregivers_by_agency(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """Each agency's twenty caregivers with the most completed visits."""
-    return workforce.top_caregivers_by_agency(visits(spark, data_dir))
+    return workforce.top_caregivers_by_agency(visits(spark, data_dir), policy)
 
 
 TOP_CAREGIVERS_BY_AGENCY_SQL = f"""
@@ -86,9 +89,9 @@ TOP_CAREGIVERS_BY_AGENCY_SQL = f"""
     FROM {sql.COMPLETED} GROUP BY 1, 2 QUALIFY place <= 20"""
 
 
-def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def reliability_trend(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Each caregiver's issue rate over a moving four weeks, against the four weeks before."""
-    return workforce.reliability_trend(visits(spark, data_dir))
+    return workforce.reliability_trend(visits(spark, data_dir), policy)
 
 
 RELIABILITY_TREND_SQL = f"""
@@ -107,10 +110,12 @@ RELIABILITY_TREND_SQL = f"""
     FROM pairs GROUP BY ALL"""
 
 
-def onboarding_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def onboarding_retention(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """How many caregivers of each onboarding month are working in each later month."""
     caregivers = staged_caregivers(spark, data_dir)
-    return workforce.onboarding_retention(visits(spark, data_dir), caregivers)
+    return workforce.onboarding_retention(visits(spark, data_dir), caregivers, policy)
 
 
 ONBOARDING_RETENTION_SQL = f"""
@@ -126,9 +131,11 @@ ONBOARDING_RETENTION_SQL = f"""
     JOIN {sql.COMPLETED} USING (caregiver_id) WHERE months_since >= 0 GROUP BY 1, 2, 3"""
 
 
-def agency_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def agency_peak_concurrency(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
     """The most visits under way at once, per agency and day."""
-    return timeline.peak_concurrency(visits(spark, data_dir))
+    return timeline.peak_concurrency(visits(spark, data_dir), policy)
 
 
 AGENCY_PEAK_CONCURRENCY_SQL = f"""
@@ -143,9 +150,9 @@ AGENCY_PEAK_CONCURRENCY_SQL = f"""
     FROM at_clock_in GROUP BY ALL"""
 
 
-def short_rest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_rest_periods(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """The working days that a caregiver began after less than eight hours of rest."""
-    return timeline.short_rests(visits(spark, data_dir))
+    return timeline.short_rests(visits(spark, data_dir), policy)
 
 
 SHORT_REST_PERIODS_SQL = f"""

@@ -23,6 +23,10 @@ class Folder:
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._as_path(self.uri))
+
     def matching(self, pattern: str) -> list[str]:
         """Full paths of the entries that match a glob pattern, sorted."""
         return [entry.getPath().toString() for entry in self._glob(pattern)]

@@ -4,7 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
 
@@ -50,7 +50,7 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 def at(text: str, minutes: float = 0) -> datetime:
     """A UTC instant, optionally some minutes later."""
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc) + timedelta(minutes=minutes)
+    return datetime.fromisoformat(text).replace(tzinfo=UTC) + timedelta(minutes=minutes)
 
 
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: StructType) -> pa.Table:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from random import Random
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,7 +101,10 @@ def test_percentiles_are_exact(spark):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     counts = value_counts(frame(spark, rows, "key STRING, x BIGINT"), ["key"], F.col("x"))
     found = {key: rest for key, *rest in rows_of(percentiles(counts, ["key"], fractions))}
-    assert found == {k: [by_sorting(v, f) for f in fractions.values()] for k, v in groups.items()}
+    assert found == {
+        key: [pytest.approx(mean(values)), *[by_sorting(values, f) for f in fractions.values()]]
+        for key, values in groups.items()
+    }
 
 
 def test_chains_end_at_roots_gaps_and_loops(spark):

@@ -76,6 +76,12 @@ def test_from_files_to_reports_and_sql(spark, tmp_path, capsys):
     assert hearthlog("sql", root, statement, "--output", f"{tmp_path}/answer") == cli.SUCCESS
     assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [(at("2024-12-30 06:00"), 90.0)])
 
+    assert hearthlog("query", "mart_overtime_by_week", root) == cli.SUCCESS
+    assert "|90.0|" in capsys.readouterr().out
+    for as_of, is_idle in [("2025-02-02 22:00", False), ("2025-02-02 22:01", True)]:
+        hearthlog("query", "roster_activity_mismatches", root, "--option", "as_of", as_of)
+        assert ("active_idle" in capsys.readouterr().out) == is_idle
+
     write_files(tmp_path, {"logs/2.csv": LOG_HEADER + "v2,nobody,2025-01-06,2025-01-07\n"})
     assert hearthlog("watch", root, "carelogs", logs) == cli.SUCCESS
     assert_rows(warehouse.stage(CARELOGS).select("carelog_id"), [("v1",), ("v2",)])
