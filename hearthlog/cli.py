@@ -120,11 +120,18 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return read_settings(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthlog", description=__doc__)
     parser.add_argument(
         "--settings",
-        type=read_settings,
+        type=_settings_file,
         default=Settings(),
         help="TOML file with [policy], [notation] and [spark] tables",
     )

@@ -2,7 +2,7 @@
 
 A window gives each group to one task, which stalls on a shared login or a very large agency.
 Here a large group is cut into consecutive slices of its order. Each slice gets a window of its own,
-and the result of the slices before it is then folded in. All rows are still shuffled only once.
+and the result of the slices before it is then folded in. Ordinary groups cost nothing extra.
 
 The input is read more than once, so materialize it first if it is costly. The order must tell
 rows apart, because rows that tie cannot be cut.
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthlog.operators.frames import join_groups
-from hearthlog.operators.skew import SAMPLES_PER_SLICE, LargeGroups, large_groups
+from hearthlog.operators.skew import large_groups
 from hearthlog.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -61,45 +61,21 @@ def _fold_before(
     if not large:
         return within(rows, keys)
 
-    members = rows.where(large.is_member)
-    point = F.struct(large.group_hash.alias("_group"), *order)
-    cuts = _choose_cuts(members.select(point.alias("point")), large)
+    # The slices are stored because their bounds come from a sample, and both uses must agree.
+    ranges = rows.where(large.is_member).repartitionByRange(large.n_slices, *keys, *order)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     slice_keys = [*keys, _SLICE]
     carried = {name: f"_carried_{name}" for name in values}
     earlier_slices = earlier_rows(keys, [_SLICE])
     carry = (
-        _with_slice(members, large, point, cuts)
-        .groupBy(*slice_keys)
+        sliced.groupBy(*slice_keys)
         .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
         .withColumns({name: aggregate(name).over(earlier_slices) for name in carried.values()})
     )
-    in_slice = within(_with_slice(rows, large, point, cuts), slice_keys)
-    # The carry has one row per slice, and there are only a few slices per shuffle partition.
+    all_rows = sliced.unionByName(rows.where(~large.is_member), allowMissingColumns=True)
+    # The carry has a row per slice and large group, which is a few per shuffle partition.
     return (
-        join_groups(in_slice, F.broadcast(carry), slice_keys, "left")
+        join_groups(within(all_rows, slice_keys), F.broadcast(carry), slice_keys, "left")
         .withColumns({name: combine(name, carried[name]) for name in values})
         .drop(_SLICE, *carried.values())
     )
-
-
-def _choose_cuts(points: DataFrame, large: LargeGroups) -> Column:
-    """A sorted array of about ``n_slices`` points. It is stored, so every use sees the same."""
-    sample = points.sample(min(1.0, SAMPLES_PER_SLICE / large.rows_per_slice), seed=2)
-    place = F.row_number().over(Window.partitionBy("point._group").orderBy("point"))
-    chosen = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
-    return materialize(chosen.agg(F.sort_array(F.collect_list("point")).alias("cuts"))).scalar()
-
-
-def _with_slice(rows: DataFrame, large: LargeGroups, point: Column, cuts: Column) -> DataFrame:
-    """Add the number of cuts at or before each row of a large group; null for all other rows.
-
-    This is a binary search with one projection per bit, so that it runs in generated code. Do not
-    filter on its result: Spark would inline the projections into an exponentially long condition.
-    """
-    searched = rows.withColumn(_SLICE, F.when(large.is_member, 0))
-    passed = F.col(_SLICE)
-    for bit in reversed(range((2 * large.n_slices).bit_length())):
-        further = passed + 2**bit
-        is_past = F.get(cuts, further - 1) <= point
-        searched = searched.withColumn(_SLICE, F.when(is_past, further).otherwise(passed))
-    return searched

@@ -17,7 +17,7 @@ from hearthlog.operators.frames import join_groups
 # Session setting: a group of up to about this many rows is never split.
 MIN_SLICE_ROWS_SETTING = "spark.hearthlog.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
-SAMPLES_PER_SLICE = 20
+_SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -34,13 +34,11 @@ class LargeGroups:
         keys: The columns that form the groups.
         hashes: The large groups, each as its ``group_hash``.
         n_slices: Into how many slices their rows should be cut in all.
-        rows_per_slice: About how many rows each of those slices gets.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
     n_slices: int = 0
-    rows_per_slice: float = math.inf
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -74,7 +72,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
     partitions = int(conf.get(_INITIAL_PARTITIONS, None) or conf.get(_SHUFFLE_PARTITIONS))
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
-    fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    fraction = min(1.0, _SAMPLES_PER_SLICE / min_rows)
     sample = rows.select(no_groups.group_hash.alias("group")).sample(fraction, seed=1)
     sizes = sample.groupBy("group").agg((F.count("*") / fraction).alias("size"))
     large = (
@@ -86,7 +84,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
         return no_groups
     rows_per_slice = max(large[0].average / _SLICES_PER_PARTITION, min_rows)
     n_slices = math.ceil(sum(row.size for row in large) / rows_per_slice)
-    return LargeGroups(keys, [row.group for row in large], n_slices, rows_per_slice)
+    return LargeGroups(keys, [row.group for row in large], n_slices)
 
 
 def attach(

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -35,16 +35,23 @@ def side_by_side(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged_step), item)
             for item in items
         ]
-        ended, others = wait(steps, return_when=FIRST_EXCEPTION)
-        running = [other for other in others if not other.cancel()]
-        while running:
-            spark.sparkContext.cancelJobsWithTag(tag)
-            running = wait(running, timeout=0.2).not_done
+        try:
+            ended = wait(steps, return_when=FIRST_EXCEPTION).done
+        finally:
+            _cancel_unfinished(spark, steps, tag)
     for outcome in ended:
         outcome.result()
     return [outcome.result() for outcome in steps]
 
 
+def _cancel_unfinished(spark: SparkSession, steps: Iterable[Future], tag: str) -> None:
+    running = [step for step in steps if not step.done() and not step.cancel()]
+    # A step that is between two Spark jobs is caught in its next one.
+    while running:
+        spark.sparkContext.cancelJobsWithTag(tag)
+        running = wait(running, timeout=0.2).not_done
+
+
 def log_findings(log: logging.Logger, what: str, findings: DataFrame, stored_in: str) -> None:
     """Warn of the first few rows of a stored table of findings, and say where the others are."""
     rows = findings.take(_LOGGED_FINDINGS + 1)

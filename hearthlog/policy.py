@@ -33,5 +33,12 @@ class Policy:
     overtime_mins: int = 2400
     min_visits: int = 10
 
+    def __post_init__(self) -> None:
+        low, high = self.typical_range
+        if not 0 <= low <= high <= 1:
+            raise ValueError("typical_range must be two ascending fractions from 0 to 1")
+        if not 0 < self.min_plausible_mins <= self.max_plausible_mins:
+            raise ValueError("min_plausible_mins must lie above 0 and not above max_plausible_mins")
+
 
 STANDARD = Policy()

@@ -1,4 +1,7 @@
-"""Splitting CSV records, against a reader that goes character by character."""
+"""Splitting CSV records, against a reader that goes character by character.
+
+The records, most of them deliberately corrupted, are made up for the tests.
+"""
 
 from itertools import product
 

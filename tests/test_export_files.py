@@ -1,4 +1,7 @@
-"""Reading CSV files as records, however they are cut into blocks and pieces."""
+"""Reading CSV files as records, however they are cut into blocks and pieces.
+
+The files, including the deliberately corrupted ones, are made up for the tests.
+"""
 
 import gzip
 from itertools import accumulate

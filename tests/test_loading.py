@@ -1,4 +1,7 @@
-"""Loading exports into the stage: all or nothing, repeatable, and resumable."""
+"""Loading exports into the stage: all or nothing, repeatable, and resumable.
+
+The records, including the deliberately corrupted ones, are made up for the tests.
+"""
 
 import pytest
 

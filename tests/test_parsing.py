@@ -1,4 +1,4 @@
-"""Reading the text values of an export."""
+"""Reading the text values of an export. The faulty values are made up for the tests."""
 
 from datetime import date
 

@@ -9,7 +9,6 @@ import pytest
 from hearthlog import CARELOGS, Warehouse, cli
 from hearthlog.analytics import reports
 from hearthlog.plans import publishing
-from hearthlog.settings import read_settings
 from tests.support import (
     assert_rows,
     at,
@@ -107,7 +106,15 @@ def test_ready_made_queries_are_listed_and_run(capsys):
     assert "model_carevisit" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("text", ["[policy]\novertime_minutes = 1", "[polcy]\nlate_mins = 1"])
-def test_misspelled_settings_are_refused(tmp_path, text):
-    with pytest.raises(TypeError, match="overtime_minutes|polcy"):
-        read_settings(write_files(tmp_path, {"s.toml": text}) + "/s.toml")
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("[policy]\novertime_minutes = 1", "overtime_minutes"),
+        ("[polcy]\nlate_mins = 1", "polcy"),
+        ("[policy]\ntypical_range = [0.9, 0.1]", "ascending"),
+    ],
+)
+def test_faulty_settings_are_refused(tmp_path, capsys, text, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(["--settings", write_files(tmp_path, {"s.toml": text}) + "/s.toml", "list"])
+    assert complaint in capsys.readouterr().err

@@ -13,6 +13,7 @@ from hearthlog.plans.stage_load import VERDICTS
 from hearthlog.queries import streams as stated
 from hearthlog.sources.data_folder import DataFolder
 from hearthlog.sources.export_files import landed_files, receipts_of
+from hearthlog.sources.scratch import CHECKPOINT_SETTING
 from hearthlog.sources.table_set import TableSet
 from hearthlog.streaming import alerts, stage, totals
 from hearthlog.streaming.job import StreamJob
@@ -23,6 +24,7 @@ from tests.support import (
     assert_rows,
     assert_same_table,
     at,
+    frame,
     raw_log,
     run_sql,
     write_files,
@@ -39,8 +41,9 @@ class Inbox:
 
     def deliver(self, *records, table="carelog_feed"):
         self._n_files += 1
-        path = self._folder / f"{table}.parquet" / f"{self._n_files}.parquet"
-        pq.write_table(arrow_table(records, TABLE_SCHEMAS[table]), path)
+        draft = self._folder / f"{self._n_files}.parquet"
+        pq.write_table(arrow_table(records, TABLE_SCHEMAS[table]), draft)
+        draft.rename(self._folder / f"{table}.parquet" / draft.name)
 
     def visits(self):
         return self._reader.raw_stream(CARELOGS, files_per_batch=1)
@@ -59,6 +62,12 @@ def root(tmp_path):
     return str(tmp_path / "job")
 
 
+def wait_until_idle(running):
+    # The first wait can end with a look at the folder that began before the last delivery.
+    running.processAllAvailable()
+    running.processAllAvailable()
+
+
 def shuffled_thirds(table):
     records = awkward_tables()[table]
     Random(6).shuffle(records)
@@ -144,6 +153,25 @@ def test_a_batch_that_crashes_is_counted_once(spark, inbox, root, monkeypatch, o
     assert_rows(job.catch_up(inbox.visits()).select("accepted", "skipped"), [(1, 1)])
 
 
+def test_a_running_job_is_readable_and_keeps_no_scratch_space(spark, inbox, root):
+    def scratch_files():
+        return set(Path(spark.conf.get(CHECKPOINT_SETTING)).rglob("*.parquet"))
+
+    job = alerts.UnknownCaregivers(spark, root, frame(spark, [("c1",)], "caregiver_id STRING"))
+    before, running = scratch_files(), job.start(inbox.mentions(), every="100 milliseconds")
+    try:
+        inbox.deliver(raw_log(1, "a"), raw_log(2, "b", caregiver_id="new"))
+        wait_until_idle(running)
+        assert_rows(job.read().select("carelog_id"), [("b",)])
+        just_in_time = {"arrival_no": 1, "received_at": at("2025-03-06"), "caregiver_id": "new"}
+        inbox.deliver(just_in_time, table="caregiver_feed")
+        wait_until_idle(running)
+        assert job.read().isEmpty()
+    finally:
+        running.stop()
+    assert scratch_files() == before
+
+
 def test_a_correction_moves_overtime_to_another_caregiver(spark, inbox, root):
     job, long_week = totals.WeeklyOvertime(spark, root), {"begins": "2025-01-06", "minutes": 2500}
     inbox.deliver(raw_log(1, "a", **long_week))
