@@ -19,8 +19,9 @@ from hearthlog.functions.exact import (
     to_minutes,
 )
 from hearthlog.model.identity import with_person
-from hearthlog.operators.frames import join_groups, sums
+from hearthlog.operators.frames import sums
 from hearthlog.operators.running import sum_before
+from hearthlog.operators.skew import attach
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.sources.scratch import materialize
 
@@ -193,7 +194,7 @@ def cross_agency_hours(
     )
     totals = pairs.groupBy("home_agency_id").agg(F.sum("micros").alias("home_micros"))
     away = pairs.where("home_agency_id != visit_agency_id")
-    return join_groups(away, totals, ["home_agency_id"]).select(
+    return attach(away, totals, ["home_agency_id"], "visit_agency_id").select(
         "home_agency_id",
         "visit_agency_id",
         "caregivers",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from hearthlog.operators.upsert import (
     apply_versions,
     fold_versions,
+    is_costly_to_join,
     latest_versions,
     staged_versions,
 )
@@ -56,7 +57,9 @@ class StageTable:
         if self._changes in self.tables:
             earlier = staged_versions(self._merged_versions())
             versions = fold_versions(earlier.unionByName(versions), self.feed)
-        self._rewrite(materialize(versions))
+        if is_costly_to_join(self.tables.read(self._rows), self._is_bucketed):
+            versions = materialize(versions)
+        self._rewrite(versions)
 
     def merge(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store each key's last record, at a cost that depends on the records alone.
@@ -77,14 +80,17 @@ class StageTable:
         if self._changes in self.tables:
             self._rewrite(self._merged_versions())
 
+    @property
+    def _is_bucketed(self) -> bool:
+        return self.tables.buckets(self._rows) is not None
+
     def _merged_versions(self) -> DataFrame:
         changes = self.tables.read(self._changes)
         is_folded = len(self.tables.paths(self._changes)) == 1
         return changes if is_folded else fold_versions(changes, self.feed)
 
     def _rows_with(self, versions: DataFrame) -> DataFrame:
-        is_bucketed = self.tables.buckets(self._rows) is not None
-        return apply_versions(self.tables.read(self._rows), versions, self.feed, is_bucketed)
+        return apply_versions(self.tables.read(self._rows), versions, self.feed, self._is_bucketed)
 
     def _rewrite(self, versions: DataFrame) -> None:
         present = self.tables.buckets(self._rows)

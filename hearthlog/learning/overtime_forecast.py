@@ -35,15 +35,18 @@ def next_week_overtime(
     # Overtime is decided near the limit. How far a week lies outside that band says little.
     load = clamp(to_minutes("week_micros") / policy.overtime_mins, 0.5, 1.5)
     features: dict[str, Column] = {}
-    for length in _LOOKBACKS:
-        recent = by_week.rangeBetween(1 - length, 0)
-        features[f"load_{length}"] = F.avg(load).over(recent)
-        features[f"overtime_{length}"] = F.avg(over).over(recent)
+    for name, measure in {"load": load, "overtime": over}.items():
+        means = [F.avg(measure).over(by_week.rangeBetween(1 - n, 0)) for n in _LOOKBACKS]
+        # Each mean is given as its departure from the next longer one. That says the same, but the
+        # features are less alike, so the regression needs fewer passes.
+        for length, mean, longer_mean in zip(_LOOKBACKS, means, [*means[1:], 0]):
+            features[f"{name}_{length}"] = mean - longer_mean
     examples = materialize(
-        weeks.withColumns(features).withColumns(
+        weeks.withColumns(
             {
+                **features,
                 "week_start": week_start("week_no", policy.time_zone),
-                "label": F.zeroifnull(F.max("overtime_1").over(by_week.rangeBetween(1, 1))),
+                "label": F.zeroifnull(F.max(over).over(by_week.rangeBetween(1, 1))),
             }
         )
     )

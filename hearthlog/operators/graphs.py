@@ -1,19 +1,16 @@
 """Following links between rows to any depth, in a logarithmic number of passes.
 
 Every pass is written to shared storage, so a lost executor costs one task. A pass works only on
-what is still undecided. Its joins read those written tables, which lets Spark broadcast them once
-they are small and split the partition of a node that many others point to.
+what is still undecided. Its joins are salted where many nodes point to the same one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.operators.frames import union_all
+from hearthlog.operators.skew import attach, is_small
 from hearthlog.sources.scratch import materialize, materialize_counting
 
-# Joins per written pass. Each pass multiplies the distance covered by one more than this.
-_HOPS_PER_PASS = 3
-
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
     """For each ``node``, where following ``parent`` again and again leads.
@@ -37,7 +34,7 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
         known = union_all([walks, *finished])
         finished.append(walks.where(~is_open))
         walks = walks.where(is_open)
-        for _ in range(_HOPS_PER_PASS):
+        for _ in range(_hops_per_pass(known)):
             walks = _extend(walks, known)
         walks, n_open = materialize_counting(walks, is_open)
     return union_all([walks, *finished]).selectExpr(
@@ -45,13 +42,18 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _hops_per_pass(links: DataFrame) -> int:
+    """Further joins save passes, and are nearly free as long as the links can be broadcast."""
+    return 3 if is_small(links) else 1
+
+
 def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
     """Continue each open walk with the known walk that starts at its next node."""
     # Finished walks look themselves up, so that they do not pile up on a common root.
     seeking = walks.withColumn("start", F.expr("if(outcome IS NULL, next_node, node)"))
     offered = known.select(F.col("node").alias("start"), F.struct("*").alias("onward"))
     joined = (
-        seeking.join(offered, "start", "left")
+        attach(seeking, offered, ["start"], "node", "left")
         .withColumn("onward", F.expr("if(outcome IS NULL, onward, NULL)"))
         # If both stretches have the same least node, the walk has gone once around a loop.
         .withColumn("has_looped", F.expr("onward.least_node <=> least_node"))
@@ -96,24 +98,24 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lowest = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
     step = materialize(neighbours.groupBy("node").agg(lowest.alias("reached")))
     walks = step
-    for _ in range(_HOPS_PER_PASS):
+    for _ in range(_hops_per_pass(step)):
         walks = walks.selectExpr("node", "reached AS previous")
-        walks = walks.join(step.toDF("previous", "reached"), "previous")
+        walks = attach(walks, step.toDF("previous", "reached"), ["previous"], "node")
     # Walks end up going back and forth between two nodes that are each other's choice.
     return materialize(walks.select("node", F.least("previous", "reached").alias("component")))
 
 
 def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
     """Move each node on to wherever ``later`` puts its present component."""
-    moved = labels.join(later.toDF("component", "merged_into"), "component", "left")
+    moved = attach(labels, later.toDF("component", "merged_into"), ["component"], "node", "left")
     return moved.selectExpr("node", "coalesce(merged_into, component) AS component")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges that remain between different merged nodes."""
+    half_moved = attach(edges, merge.toDF("a", "new_a"), ["a"], "b")
     return (
-        edges.join(merge.toDF("a", "new_a"), "a")
-        .join(merge.toDF("b", "new_b"), "b")
+        attach(half_moved, merge.toDF("b", "new_b"), ["b"], "a")
         .where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()

@@ -90,10 +90,11 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
 def attach(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """``join_groups`` for groups of any size, with one row of stored ``facts`` per group.
+    """``join_groups`` for groups of any size, with one row of ``facts`` per group.
 
-    Small facts are broadcast by Spark. Otherwise the rows of each large group are salted by their
-    ``row_id``, and only the facts of those groups are repeated for every salt.
+    Facts that are known to be small, as stored ones can be, are broadcast by Spark. Otherwise the
+    rows of each large group are salted by their ``row_id``, and only the facts of those groups are
+    repeated for every salt.
     """
     large = None if is_small(facts) else large_groups(rows, keys)
     if not large:

@@ -52,15 +52,20 @@ def fold_versions(versions: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def is_costly_to_join(stage: DataFrame, is_bucketed: bool) -> bool:
+    """Whether a join by key would shuffle many staged rows."""
+    return not is_bucketed and not is_small(stage)
+
+
 def apply_versions(
     stage: DataFrame, versions: DataFrame, feed: Feed, is_bucketed: bool = False
 ) -> DataFrame:
     """The stage table once each version has replaced or added its row. Ingest times are kept.
 
-    The staged rows are not shuffled if they are bucketed by key, in which case the result is too,
-    or if the keys of the versions are few enough to broadcast.
+    A large stage is not shuffled if it is bucketed by key, in which case the result is too, or if
+    the keys of the versions are few enough to broadcast.
     """
-    if not is_bucketed and is_small(versions.select(feed.key)):
+    if is_costly_to_join(stage, is_bucketed) and is_small(versions.select(feed.key)):
         return _apply_few(stage, versions, feed)
     sent = versions.select(feed.key, F.struct(*feed.attributes, INGESTED_AT).alias("sent"))
     last_fields = {n: F.expr(f"if(is_sent, sent.{n}, {n})") for n in feed.attributes}

@@ -17,6 +17,7 @@ from hearthlog.functions.csv_text import has_odd_quotes
 from hearthlog.functions.exact import whole_quotient
 from hearthlog.functions.text import non_empty, occurrences
 from hearthlog.operators.running import earlier_rows, sum_before
+from hearthlog.operators.skew import is_small
 from hearthlog.schemas import CSV_RECORDS, NUMBER, TEXT, TIME, schema
 from hearthlog.sources.filesystem import Folder, literal_pattern
 from hearthlog.sources.scratch import materialize
@@ -51,14 +52,16 @@ def read_export_files(
     a time for the record.
     """
     lines = materialize(_read_lines(spark, paths))
-    placed = lines.join(materialize(_block_offsets(lines)), _BLOCK)
-    records = _join_lines(_number_records(placed, max_record_lines))
+    blocks = materialize(_block_offsets(lines))
+    records = _join_lines(_number_records(lines.join(blocks, _BLOCK), max_record_lines))
     if receipts is not None:
         logged = receipts.select(*_RECORD, F.col("received_at").alias("logged_at"))
         records = records.join(logged, _RECORD, "left").withColumn(
             "received_at", F.coalesce("logged_at", "received_at")
         )
-    return records.select(CSV_RECORDS.fieldNames())
+    records = records.select(CSV_RECORDS.fieldNames())
+    # A load reads its records several times, which must not repeat a shuffle of all of them.
+    return records if receipts is None and is_small(blocks) else materialize(records)
 
 
 def present_files(spark: SparkSession, folder: str) -> DataFrame:

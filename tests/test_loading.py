@@ -10,22 +10,26 @@ from hearthlog.analytics.marts import caregiver_weeks
 from hearthlog.ingest.cleaning import loadable_records, sound_records
 from hearthlog.ingest.stage_table import BUCKETS_SETTING
 from hearthlog.model.entities import visit_table
-from hearthlog.operators.upsert import BY_ARRIVAL, BY_EXPORT
+from hearthlog.operators.upsert import BY_ARRIVAL, BY_EXPORT, apply_versions, latest_versions
 from hearthlog.plans import stage_load
 from hearthlog.plans.resumable_load import LEDGER, load_with_ledger
 from hearthlog.plans.visit_totals import VisitTotals, refresh_overtime, weekly_time
-from hearthlog.queries.ingest import upsert_carelogs
+from hearthlog.queries.ingest import UPSERT_CARELOGS_SQL, upsert_carelogs
 from hearthlog.schemas import CSV_RECORDS
 from hearthlog.sources.data_folder import DataFolder
+from hearthlog.sources.scratch import materialize
 from hearthlog.sources.table_set import TableSet
 from tests.support import (
     assert_rows,
+    assert_same_table,
     at,
     failing,
     frame,
     physical_plan,
     raw_log,
     rows_of,
+    run_sql,
+    sample_folder,
     settings,
 )
 
@@ -116,6 +120,16 @@ def test_a_load_by_another_order_comes_after_all_merged_changes(spark, reopen):
     assert_rows(stage.read().select("status", "_ingested_at"), [("upserted", DAY[9])])
 
 
+def test_a_small_load_does_not_shuffle_a_large_stage(spark):
+    folder = DataFolder(spark, sample_folder("sf0.01"))
+    records = loadable_records(folder.raw(CARELOGS), CARELOGS)
+    versions = materialize(latest_versions(records, CARELOGS, BY_ARRIVAL))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        loaded = apply_versions(folder.stage(CARELOGS), versions, CARELOGS)
+        assert "BroadcastHashJoin LeftAnti" in physical_plan(loaded)
+        assert_same_table(loaded, run_sql(folder.path, UPSERT_CARELOGS_SQL))
+
+
 def test_a_bucketed_stage_stays_bucketed_and_is_never_shuffled(spark, tmp_path):
     def reopen():
         return stage_load.open_stage(spark, f"{tmp_path}/the agency's stage", CARELOGS)

@@ -30,6 +30,12 @@ def lopsided_rows():
     return [(n, key(), random.randrange(3), random.choice(amounts)) for n in range(4000)]
 
 
+@pytest.fixture(params=["small", "huge"])
+def small_and_huge(request):
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+
+
 def largest_partition_share(result):
     sizes = Counter(row[0] for row in rows_of(result.select(F.spark_partition_id(), "*")))
     return max(sizes.values()) / sizes.total()
@@ -107,6 +113,7 @@ def test_percentiles_are_exact(spark):
     }
 
 
+@pytest.mark.usefixtures("small_and_huge")
 def test_chains_end_at_roots_gaps_and_loops(spark):
     random = Random(3)
     parents = {n: random.choice([None, -1, *random.sample(range(300), 30)]) for n in range(300)}
@@ -125,6 +132,7 @@ def test_chains_end_at_roots_gaps_and_loops(spark):
     assert_rows(follow_chains(nodes), map(walk, parents))
 
 
+@pytest.mark.usefixtures("small_and_huge")
 def test_components_of_chains_stars_and_tangles(spark):
     random = Random(4)
     edges = [(random.randrange(400), random.randrange(400)) for _ in range(250)]

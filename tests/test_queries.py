@@ -20,6 +20,7 @@ ORDERED = {
 # The queries that take another path once a group is too large for one task.
 SPLITTING_LARGE_GROUPS = [
     "load_carelog_exports",
+    "initial_stage_load",
     "upsert_carelogs",
     "visit_status_as_of",
     "caregiver_identity_groups",

@@ -133,6 +133,24 @@ def test_an_older_file_that_lands_late_overwrites_nothing(spark, awkward_folder,
     assert TableSet(spark, root).read(VERDICTS).count() == len(files)
 
 
+def test_renaming_a_file_gets_the_job_past_a_clash_of_numbers(spark, tmp_path, root):
+    landing, job = tmp_path / "landing", stage.ExportLoader(spark, root, CARELOGS)
+    write_files(landing, {"east_7.csv": "carelog_id\na", "west_7.csv": "carelog_id\nb"})
+    with pytest.raises(StreamingQueryException, match="same export number"):
+        job.catch_up(landed_files(spark, str(landing)))
+    (landing / "west_7.csv").rename(landing / "west_8.csv")
+    staged = job.catch_up(landed_files(spark, str(landing)))
+    assert_rows(staged.select("carelog_id"), [("a",), ("b",)])
+
+
+def test_an_export_in_pieces_is_loaded_once_and_whole(spark, tmp_path, root):
+    pieces = {"export_id=5/a": 'carelog_id,documentation\nv1,"two', "export_id=5/b": 'lines"\nv2,x'}
+    stream = landed_files(spark, write_files(tmp_path / "landing", pieces), files_per_batch=1)
+    staged = stage.ExportLoader(spark, root, CARELOGS).catch_up(stream)
+    assert_rows(staged.select("carelog_id", "documentation"), [("v1", "two\nlines"), ("v2", "x")])
+    assert TableSet(spark, root).read(VERDICTS).count() == 1
+
+
 @pytest.mark.parametrize(
     ("owner", "last_step"),
     [(totals.LoadMonitor, "apply"), (StreamJob, "process")],
