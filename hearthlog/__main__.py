@@ -1,4 +1,4 @@
-"""Lets ``python -m hearthlog`` run the command line."""
+"""Lets ``python -m hearthlog`` and ``spark-submit`` run the command line."""
 
 import sys
 

@@ -8,15 +8,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.plans.publishing import REPORT_CONTROLS
+from hearthlog.plans.stage_load import check_exports
 from hearthlog.plans.warehouse import Warehouse
 from hearthlog.queries.catalog import all_queries, query_arguments
 from hearthlog.schemas import FEEDS
 from hearthlog.session import build_session
 from hearthlog.settings import Settings, read_settings
+from hearthlog.sources.export_files import read_export_files
+from hearthlog.sources.scratch import materialize_counting
 from hearthlog.sources.table_set import HEADED_CSV, PARQUET
 
 SUCCESS = 0
 MODEL_WITHHELD = 3
+EXPORTS_FAULTY = 4
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _FORMATS = {file_format.name: file_format for file_format in (PARQUET, HEADED_CSV)}
@@ -30,6 +34,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(args)
 
 
+def _check(args: argparse.Namespace) -> int:
+    """List the CSV exports that would be rejected or lack a column, without loading any."""
+    feed = _FEEDS[args.feed].written_in(args.settings.notation)
+    checked = check_exports(read_export_files(_session(args), args.folder), feed)
+    faulty, n_faulty = materialize_counting(checked.where("NOT loaded OR missing_columns != ''"))
+    _deliver(faulty.orderBy("export_id"), args)
+    return EXPORTS_FAULTY if n_faulty else SUCCESS
+
+
 def _load(args: argparse.Namespace) -> int:
     """Load two folders of CSV exports into the stage tables."""
     _warehouse(args).load(args.caregivers, args.carelogs).show()
@@ -154,6 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="new folder to write all rows to, instead of printing")
     output.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
 
+    check = add("check", _check, output)
+    check.add_argument("feed", choices=_FEEDS)
+    check.add_argument("folder", help="CSV file or folder")
     add("load", _load, warehouse, exports)
     add("model", _model, warehouse)
     add("reports", _reports, warehouse)

@@ -5,7 +5,7 @@ text that is no real date or time, or a number that is not a whole 32-bit one. U
 and counts that are not numbers at all are merely null.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 from hearthlog.functions import parsing
 from hearthlog.operators.frames import filter_parsed
 from hearthlog.operators.skew import attach
-from hearthlog.schemas import COUNT, DATE, FLAG, TIME, Feed, Notation
+from hearthlog.schemas import COUNT, DATE, FLAG, TIME, Feed
 from hearthlog.sources.scratch import materialize
 
 
@@ -31,32 +31,16 @@ def type_fields(records: DataFrame, feed: Feed) -> DataFrame:
     Bad values become null. ``is_bad`` tells whether a row had any, and if so, ``bad_values`` lists
     them as ``(column_name, raw_value)``.
     """
-    parsers = _parsers(feed.notation, records.sparkSession.conf.get("spark.sql.session.timeZone"))
-    # The fields of one type share a parser. With a copy per field, the generated method would be
-    # too long for the JVM to compile, and run at half the speed.
-    batches, values = {}, {}
+    parsers = _parsers(feed, records.sparkSession.conf.get("spark.sql.session.timeZone"))
+    # The fields of one type are parsed as one array. With a copy of the parser per field, the
+    # generated method would be too long for the JVM to compile.
+    arrays, values = {}, {}
     for kind, parser in parsers.items():
-        if names := feed.fields_of_type(kind):
-            batch = f"_{kind.typeName()}s"
-            batches[batch] = F.transform(F.array(*names), parser)
-            values |= {name: f"{batch}[{place}]" for place, name in enumerate(names)}
-    failures = {
-        name: F.expr(f"{values[name]} IS NULL") & _must_parse(name, kind)
-        for name, kind in feed.fields.items()
-        if kind in (COUNT, DATE, TIME)
-    }
-    entries = [
-        F.when(failure, F.expr(f"struct('{name}' AS column_name, {name} AS raw_value)"))
-        for name, failure in failures.items()
-    ]
-    is_bad = reduce(or_, failures.values())
-    findings = {"is_bad": is_bad, "bad_values": F.when(is_bad, F.array_compact(F.array(*entries)))}
-    return (
-        blank_missing(records, feed)
-        .withColumns(batches)
-        .withColumns({name: F.expr(value) for name, value in values.items()} | findings)
-        .drop(*batches)
-    )
+        array, names = f"_{kind.typeName()}s", feed.fields_of_type(kind)
+        arrays[array] = F.transform(F.array(*names), parser)
+        values |= {name: F.col(array)[place] for place, name in enumerate(names)}
+    parsed = blank_missing(records, feed).withColumns(arrays)
+    return parsed.withColumns(values | _findings(feed, values)).drop(*arrays)
 
 
 def bad_records(records: DataFrame, feed: Feed) -> DataFrame:
@@ -90,16 +74,28 @@ def loadable_records(records: DataFrame, feed: Feed) -> DataFrame:
     return attach(cleaned.drop("is_bad"), rejected, ["export_id"], "arrival_no", "left_anti")
 
 
-def _parsers(notation: Notation, session_zone: str) -> dict[DataType, Callable[[Column], Column]]:
-    zone, formats = notation.time_zone, notation.time_formats
-    return {
+def _parsers(feed: Feed, session_zone: str) -> dict[DataType, Callable[[Column], Column]]:
+    """The parser of each type that occurs among a feed's fields. Text needs none."""
+    zone, formats = feed.notation.time_zone, feed.notation.time_formats
+    parsers = {
         FLAG: parsing.parse_flag,
         COUNT: parsing.parse_count,
-        DATE: lambda text: parsing.parse_date(text, notation.date_formats),
+        DATE: lambda text: parsing.parse_date(text, feed.notation.date_formats),
         TIME: lambda text: parsing.parse_time(text, zone, formats, session_zone),
     }
-
-
-def _must_parse(name: str, kind: DataType) -> Column:
-    is_present = F.isnotnull(name)
-    return is_present & parsing.is_number(F.col(name)) if kind == COUNT else is_present
+    return {kind: parser for kind, parser in parsers.items() if feed.fields_of_type(kind)}
+
+
+def _findings(feed: Feed, values: Mapping[str, Column]) -> dict[str, Column]:
+    """``is_bad`` and ``bad_values``, from the fields' text and their parsed ``values``."""
+    failures, entries = [], []
+    for name, kind in feed.fields.items():
+        if kind in (COUNT, DATE, TIME):
+            failure = F.isnull(values[name]) & F.isnotnull(name)
+            if kind == COUNT:
+                failure &= parsing.is_number(F.col(name))
+            entry = F.expr(f"struct('{name}' AS column_name, {name} AS raw_value)")
+            failures.append(failure)
+            entries.append(F.when(failure, entry))
+    is_bad = reduce(or_, failures)
+    return {"is_bad": is_bad, "bad_values": F.when(is_bad, F.array_compact(F.array(*entries)))}

@@ -71,24 +71,7 @@ def layout_audit(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _split(records: DataFrame, feed: Feed) -> DataFrame:
-    found = F.array_size("cells")
-    defect = (
-        F.when(F.isnull("n_columns"), "broken quoting in the header")
-        .when(F.isnull("cells"), "broken quoting")
-        .when(
-            found != F.col("n_columns"),
-            F.format_string("%d fields where the header has %d", found, "n_columns"),
-        )
-    )
-    return (
-        attach(records, _layouts(records, feed), ["export_id"], "record_no")
-        .withColumn("cells", split_cells(F.col("csv_text")))
-        .withColumns({"is_header": F.expr("record_no = header_no"), "defect": defect})
-    )
-
-
-def _layouts(records: DataFrame, feed: Feed) -> DataFrame:
+def layouts(records: DataFrame, feed: Feed) -> DataFrame:
     """One row per export that says where its header puts each field.
 
     It is stored, so that Spark sees how small it is and leaves the records where they are.
@@ -120,3 +103,20 @@ def _layouts(records: DataFrame, feed: Feed) -> DataFrame:
             listed(names, but_not=expected).alias("extra_columns"),
         )
     )
+
+
+def _split(records: DataFrame, feed: Feed) -> DataFrame:
+    found = F.array_size("cells")
+    defect = (
+        F.when(F.isnull("n_columns"), "broken quoting in the header")
+        .when(F.isnull("cells"), "broken quoting")
+        .when(
+            found != F.col("n_columns"),
+            F.format_string("%d fields where the header has %d", found, "n_columns"),
+        )
+    )
+    return (
+        attach(records, layouts(records, feed), ["export_id"], "record_no")
+        .withColumn("cells", split_cells(F.col("csv_text")))
+        .withColumns({"is_header": F.expr("record_no = header_no"), "defect": defect})
+    )

@@ -61,7 +61,7 @@ def percentiles(
     """The ``mean`` and named percentiles per group of ``value_counts``; one row without keys.
 
     A histogram of bounded size tells which bins hold the wanted positions, and only the values in
-    those bins are sorted. No task sees all distinct values of a group.
+    those bins are sorted: the distinct ones within a thousandth of the result.
     """
     magnitude = F.floor(F.log1p(F.abs(F.col("value").cast("double"))) * _BINS_PER_LOG_UNIT)
     binned = counts.where("value IS NOT NULL").withColumn(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.ingest.cleaning import loadable_records, type_fields
-from hearthlog.ingest.csv_records import IS_READABLE, malformed, parse_records, well_formed
+from hearthlog.ingest.csv_records import IS_READABLE, layouts, malformed, parse_records, well_formed
 from hearthlog.ingest.stage_table import StageTable
 from hearthlog.operators.frames import stack
 from hearthlog.operators.skew import attach
@@ -97,6 +97,13 @@ def export_verdicts(typed: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def check_exports(records: DataFrame, feed: Feed) -> DataFrame:
+    """A dry run of a load of CSV records: the ``export_verdicts``, and how each header differs."""
+    verdicts = export_verdicts(type_fields(parse_records(records, feed), feed), feed)
+    headers = layouts(records, feed).select("export_id", "missing_columns", "extra_columns")
+    return verdicts.join(headers, "export_id")
+
+
 def past_verdicts(stage: StageTable) -> DataFrame:
     """The ``export_verdicts`` of every load of CSV exports into a stage table."""
     stage.tables.declare(VERDICTS, _VERDICT_SCHEMA)

@@ -16,14 +16,14 @@ from hearthlog.sources.table_set import TableSet
 def approx_duration_stats(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Median and 90th percentile of visit length per agency and overall, within 1% in rank."""
+    """Typical visit lengths per agency and overall from sketches, within 1% in rank."""
     return estimates.duration_stats(visits(spark, data_dir), policy)
 
 
 def approx_duration_outliers(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The outlier report with percentiles that are estimated within 0.1% in rank."""
+    """A cheaper outlier report, whose percentiles are estimated within 0.1% in rank."""
     return estimates.duration_outliers(visits(spark, data_dir), policy)
 
 
@@ -38,7 +38,7 @@ def approx_active_caregivers(
 
 
 def approx_frequent_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock phrases that make up at least 0.5% of all notes."""
+    """Boilerplate: the texts that each make up at least 0.5% of all notes."""
     return estimates.frequent_notes(logs(spark, data_dir))
 
 

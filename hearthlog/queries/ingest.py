@@ -27,7 +27,10 @@ def _read_csv(folder: DataFolder, feed: Feed) -> DataFrame:
 
 
 def read_caregiver_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Caregiver CSV exports of any layout as one table of text fields; logs malformed records."""
+    """The raw text of every readable caregiver record, whatever its file's column order.
+
+    Nothing is typed or cleaned, so this shows what was really sent. Unreadable records are logged.
+    """
     return _read_csv(DataFolder(spark, data_dir), CAREGIVERS)
 
 
@@ -37,7 +40,10 @@ READ_CAREGIVER_CSV_SQL = (
 
 
 def read_carelog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visit-log CSV exports of any layout as one table of text fields; logs malformed records."""
+    """The raw text of every readable visit record, whatever its file's column order.
+
+    Nothing is typed or cleaned, so this shows what was really sent. Unreadable records are logged.
+    """
     return _read_csv(DataFolder(spark, data_dir), CARELOGS)
 
 
@@ -47,7 +53,10 @@ READ_CARELOG_CSV_SQL = (
 
 
 def audit_export_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per CSV export, the missing and extra columns and the malformed records."""
+    """Per CSV export, how its header departs from the expected one, and its unreadable records.
+
+    Run it before a load: a column that a sender dropped or renamed would silently become null.
+    """
     folder = DataFolder(spark, data_dir)
     audits = {feed.name: csv_records.layout_audit(folder.csv_records(feed), feed) for feed in FEEDS}
     return stack(audits, "feed")
@@ -124,7 +133,7 @@ EXPORT_VERDICTS_SQL = sql.union_all(
 
 
 def clean_caregiver_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw caregiver records as typed rows, without the keyless ones."""
+    """Each keyed caregiver record as a load would read it, flagged if a date is impossible."""
     return cleaning.clean(DataFolder(spark, data_dir).raw(CAREGIVERS), CAREGIVERS)
 
 
@@ -134,7 +143,7 @@ CLEAN_CAREGIVER_FEED_SQL = (
 
 
 def clean_carelog_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw visit records as typed rows, without the keyless ones."""
+    """Each keyed visit record as a load would read it, flagged if a value is impossible."""
     return cleaning.clean(DataFolder(spark, data_dir).raw(CARELOGS), CARELOGS)
 
 
@@ -142,7 +151,10 @@ CLEAN_CARELOG_FEED_SQL = f"FROM {sql.typed('carelog_feed', CARELOGS)} WHERE care
 
 
 def feed_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value in the raw records that would get its export rejected."""
+    """The impossible dates, times and counts in a delivery, exactly as they were written.
+
+    A single one keeps its whole export out of the stage, so this is the list to send back.
+    """
     folder = DataFolder(spark, data_dir)
     return stack({f.name: feed_reports.type_violations(folder.raw(f), f) for f in FEEDS}, "feed")
 
@@ -158,7 +170,7 @@ FEED_TYPE_VIOLATIONS_SQL = sql.union_all(
 
 
 def feed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per export of raw records, the accepted and skipped records, and whether it would load."""
+    """A dry run of a load: per export, the records with and without a key, and the verdict."""
     folder = DataFolder(spark, data_dir)
     return stack({f.name: feed_reports.load_report(folder.raw(f), f) for f in FEEDS}, "feed")
 
@@ -174,7 +186,10 @@ FEED_LOAD_REPORT_SQL = sql.union_all(
 
 
 def upsert_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The caregiver stage as written after loading the raw records: the last record wins."""
+    """Load the raw caregiver records of all sound exports, and return the stage as written.
+
+    Each account takes all fields from its last record and keeps its first ingest time.
+    """
     folder = DataFolder(spark, data_dir)
     return stage_load.load_raw_records(folder.raw(CAREGIVERS), _working_stage(folder, CAREGIVERS))
 
@@ -183,7 +198,10 @@ UPSERT_CAREGIVERS_SQL = f"FROM {sql.UPSERTED_CAREGIVERS}"
 
 
 def upsert_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit-log stage as written after loading the raw records: the last record wins."""
+    """Load the raw visit records of all sound exports, and return the stage as written.
+
+    Each log takes all fields from its last record and keeps its first ingest time.
+    """
     folder = DataFolder(spark, data_dir)
     return stage_load.load_raw_records(folder.raw(CARELOGS), _working_stage(folder, CARELOGS))
 
@@ -192,7 +210,10 @@ UPSERT_CARELOGS_SQL = f"FROM {sql.UPSERTED_CARELOGS}"
 
 
 def carelog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loading the raw records does to each visit log: insert, correct or leave it."""
+    """Per delivered visit log, whether it is new, a correction (of which fields) or a mere resend.
+
+    The stage keeps only the outcome, so this is the record of why a report's figures moved.
+    """
     folder = DataFolder(spark, data_dir)
     records = cleaning.loadable_records(folder.raw(CARELOGS), CARELOGS)
     return feed_reports.change_log(folder.stage(CARELOGS), records, CARELOGS, BY_ARRIVAL)
@@ -261,7 +282,10 @@ INITIAL_STAGE_LOAD_SQL = sql.union_all(
 
 
 def resume_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of a visit-log load that stops after half of its exports and is then resumed."""
+    """Load half of the visit exports, stop, and finish in a second run; return the load's ledger.
+
+    The second run knows only what the first one stored, as it would after a crash.
+    """
     folder, root = DataFolder(spark, data_dir), scratch_path(spark, "stage")
     raw = folder.raw(CARELOGS)
     half = max(raw.select("export_id").distinct().count() // 2, 1)

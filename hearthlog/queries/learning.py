@@ -16,14 +16,14 @@ LAST_KNOWN_WEEK = datetime(2025, 2, 24, tzinfo=UTC)
 def predict_missed_visits(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD, cutoff: datetime = VISIT_CUTOFF
 ) -> DataFrame:
-    """How likely each visit from the cutoff on is to be missed, learned from earlier visits."""
+    """The risk of a no-show for each visit from the cutoff on, so that cover can be arranged."""
     return visit_forecasts.missed_visits(visits(spark, data_dir), cutoff, policy).predictions
 
 
 def predict_visit_minutes(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD, cutoff: datetime = VISIT_CUTOFF
 ) -> DataFrame:
-    """How long each visit from the cutoff on really takes, learned from earlier visits."""
+    """The expected real length of each visit from the cutoff on, for budgeting hours."""
     return visit_forecasts.visit_minutes(visits(spark, data_dir), cutoff, policy).predictions
 
 
@@ -34,13 +34,13 @@ def predict_next_week_overtime(
     cutoff: datetime = WEEK_CUTOFF,
     judged_until: datetime = LAST_KNOWN_WEEK,
 ) -> DataFrame:
-    """Per caregiver and week from the cutoff on, how likely the next week is to be overtime."""
+    """At the end of each week from the cutoff on, the risk that the next one runs into overtime."""
     worked = weeks(spark, data_dir, policy)
     return overtime_forecast.next_week_overtime(worked, cutoff, judged_until, policy).predictions
 
 
 def caregiver_segments(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """Caregivers in six working styles by reliability, documentation and workload."""
+    """Six clusters of caregivers with similar issue rates, comment habits and weekly hours."""
     return segments.segment_caregivers(visits(spark, data_dir), policy)
 
 

@@ -10,7 +10,7 @@ from hearthlog.schemas import MODEL_SCHEMAS
 
 
 def mart_visit_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit with its worked, scheduled and late minutes."""
+    """The visit table with three durations added: time worked, time scheduled and delay."""
     return marts.visit_base(visits(spark, data_dir))
 
 
@@ -24,7 +24,7 @@ MART_VISIT_BASE_SQL = f"""
 def mart_completed_visits(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The visits that were clocked in and out for at least five minutes."""
+    """The rows of the base mart that were clocked for five minutes or more."""
     return marts.completed_visits(visits(spark, data_dir), policy)
 
 
@@ -34,7 +34,7 @@ MART_COMPLETED_VISITS_SQL = f"{MART_VISIT_BASE_SQL} WHERE is_completed"
 def mart_reliability_by_caregiver(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Per caregiver, the missed, late and short visits and their weighted issue rate."""
+    """How often each caregiver stayed away, came late or left early; an absence counts double."""
     return marts.reliability_by_caregiver(visits(spark, data_dir), policy)
 
 
@@ -69,7 +69,7 @@ MART_DURATION_OUTLIERS_SQL = f"""
 def mart_documentation_consistency(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Per caregiver, how often clocked visits have a detailed comment, and the median length."""
+    """Each caregiver's share of comments with 200 characters or more, and their median length."""
     return marts.documentation_consistency(visits(spark, data_dir), policy)
 
 
@@ -84,7 +84,7 @@ MART_DOCUMENTATION_CONSISTENCY_SQL = f"""
 def mart_overtime_by_week(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The weeks in which a caregiver clocked more than 40 hours."""
+    """The clocked minutes of every caregiver-week that runs past the overtime limit."""
     return marts.overtime_by_week(visits(spark, data_dir), policy)
 
 

@@ -54,7 +54,7 @@ MODEL_STATUS_LOOKUPS_SQL = """
 
 
 def model_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per location, with a name if any caregiver's row gives one."""
+    """The offices that caregivers belong to. Of conflicting names the greatest is kept."""
     return lookups.locations(staged_caregivers(spark, data_dir))
 
 
@@ -171,7 +171,10 @@ MERGE_MODEL_LOOKUPS_SQL = f"""
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that would be repeated or null if records were inserted without merging."""
+    """Repeated and missing keys in the deliveries, and offices that go by several names.
+
+    These are the collisions that a load and the model build settle without a word.
+    """
     folder = DataFolder(spark, data_dir)
     return integrity.incoming_key_conflicts(
         folder.raw(CAREGIVERS), folder.raw(CARELOGS), folder.stage(CAREGIVERS)
@@ -190,7 +193,11 @@ AUDIT_UNIQUE_KEYS_SQL = f"""
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and labels in the raw records that the current model does not hold yet."""
+    """The ids and labels in the raw records that the current model does not hold yet.
+
+    Most will simply join their lookup. A visit's unknown caregiver, though, blocks the next model
+    unless it is delivered too.
+    """
     folder = DataFolder(spark, data_dir)
     current = model_build.model_tables(*_stage(spark, data_dir))
     return integrity.incoming_orphans(folder.raw(CAREGIVERS), folder.raw(CARELOGS), current)
@@ -239,7 +246,10 @@ AGENCY_FRANCHISOR_CONFLICTS_SQL = """
 
 
 def caregiver_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each caregiver's successive agencies and statuses, with their periods of validity."""
+    """When each caregiver changed agency, employment status or hiring status, as dated versions.
+
+    The stage knows only the present, so the past is pieced together from the deliveries.
+    """
     folder = DataFolder(spark, data_dir)
     records = loadable_records(folder.raw(CAREGIVERS), CAREGIVERS)
     return history.status_history(folder.stage(CAREGIVERS), records)
@@ -264,7 +274,10 @@ CAREGIVER_STATUS_HISTORY_SQL = f"""
 
 
 def visit_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each begun visit with the agency and status on record for its caregiver at clock-in."""
+    """For every visit that was begun, whether the caregiver counted as active then, and where.
+
+    Today's roster would misjudge the earlier visits of anyone who has since left or moved.
+    """
     folder = DataFolder(spark, data_dir)
     carelogs = stage_after_load(folder, CARELOGS, "caregiver_id", "clock_in_actual_datetime")
     assigned = entities.with_model_names(carelogs).where("caregiver_id IS NOT NULL")
@@ -310,7 +323,11 @@ STAFF_MOVES_BY_AGENCY_SQL = f"""
 
 
 def caregiver_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts of each person, found through shared profiles, external ids and e-mails."""
+    """The person behind each account, and how many accounts and agencies that person has.
+
+    People who work for several agencies get an account at each. A shared profile id, external id or
+    e-mail address gives them away.
+    """
     return identity.identity_groups(staged_caregivers(spark, data_dir))
 
 

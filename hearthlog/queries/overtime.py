@@ -37,7 +37,10 @@ OVERTIME_RATE_BY_CAREGIVER_SQL = (
 def overtime_share_by_agency(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Which home agencies cause more than their share of overtime."""
+    """Each home agency's overtime rate and excess hours, relative to the whole network.
+
+    A large agency leads the plain overtime report by size alone; ``rate_ratio`` corrects for that.
+    """
     caregivers = staged_caregivers(spark, data_dir)
     return overtime.share_by_agency(weeks(spark, data_dir, policy), caregivers, policy)
 
@@ -54,7 +57,7 @@ OVERTIME_SHARE_BY_AGENCY_SQL = f"""
 def overtime_shifts_by_bucket(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The day, evening and night shifts that are worked after a week has passed 40 hours."""
+    """At what time of day the hours beyond a week's limit are worked."""
     return overtime.shifts_by_bucket(visits(spark, data_dir), policy)
 
 
@@ -73,7 +76,7 @@ OVERTIME_SHIFTS_BY_BUCKET_SQL = f"""
 
 
 def overtime_streaks(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """Runs of four or more consecutive overtime weeks."""
+    """Stretches of a month or more in which a caregiver was over the limit every single week."""
     return overtime.streaks(weeks(spark, data_dir, policy), policy)
 
 
@@ -114,7 +117,10 @@ OVERTIME_CAUSES_SQL = f"""
 
 
 def net_worked_by_week(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """Weekly time on the clock, with overlaps counted once and visits cut at week boundaries."""
+    """Weekly hours as a stopwatch would count them, beside the plain sum of the visits.
+
+    The overtime mart adds up overlapping logs and does not cut a visit at the turn of the week.
+    """
     return timeline.net_worked_by_week(visits(spark, data_dir), policy)
 
 
@@ -144,7 +150,7 @@ def overtime_by_local_week(
     policy: Policy = STANDARD,
     time_zone: str = 'America/New_York',
 ) -> DataFrame:
-    """Overtime weeks of a business whose time zone has daylight saving."""
+    """Overtime weeks that run from Monday to Sunday on the clocks of ``time_zone``."""
     local = replace(policy, time_zone=time_zone)
     return overtime.listed_weeks(weeks(spark, data_dir, local), local)
 
@@ -160,7 +166,10 @@ OVERTIME_BY_LOCAL_WEEK_SQL = f"""
 def incremental_overtime_refresh(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Apply a load to stored weekly totals; the overtime weeks that appear, vanish or change."""
+    """What a load changes about overtime: the weeks that cross the limit or move above it.
+
+    The weekly totals are stored once, and only the differences that the load makes are added.
+    """
     folder, root = DataFolder(spark, data_dir), scratch_path(spark, "totals")
     records = loadable_records(folder.raw(CARELOGS), CARELOGS)
     return refresh_overtime(records, root, folder.stage_path(CARELOGS), policy)
@@ -177,7 +186,7 @@ INCREMENTAL_OVERTIME_REFRESH_SQL = f"""
 
 
 def cross_agency_hours(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """The hours that caregivers work for other agencies than their own."""
+    """Staff lending: per pair of agencies, the hours that one's caregivers work for the other."""
     caregivers = staged_caregivers(spark, data_dir)
     return overtime.cross_agency_hours(visits(spark, data_dir), caregivers, policy)
 
@@ -194,7 +203,10 @@ CROSS_AGENCY_HOURS_SQL = f"""
 def person_overtime_by_week(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Overtime across all of a person's accounts, including weeks that no single account shows."""
+    """Weeks over the limit per person rather than per account.
+
+    Thirty hours each at two agencies are overtime, although neither agency can see it.
+    """
     linked = linked_accounts(staged_caregivers(spark, data_dir))
     return overtime.by_person(weeks(spark, data_dir, policy), linked, policy)
 

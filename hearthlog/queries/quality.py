@@ -13,7 +13,7 @@ from hearthlog.sources.data_folder import DataFolder
 
 
 def overlapping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits whose clock times overlap another visit of the same caregiver."""
+    """The visits during which their caregiver was also clocked in somewhere else."""
     return timeline.overlapping_visits(visits(spark, data_dir))
 
 
@@ -42,7 +42,7 @@ SCHEDULE_CONFLICTS_SQL = f"""
 
 
 def double_logged_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surplus logs of visits that were logged under more than one id."""
+    """Logs that repeat another log's visit under a new id, and so inflate hours and counts."""
     return quality.double_logged_visits(logs(spark, data_dir))
 
 
@@ -55,7 +55,7 @@ DOUBLE_LOGGED_VISITS_SQL = f"""
 
 
 def copied_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each caregiver's note writing repeats the same text."""
+    """Per caregiver, the share of notes that are pasted from an earlier one, and the favourite."""
     return quality.copied_notes(logs(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ COPIED_NOTES_SQL = f"""
 def visit_quality_by_agency(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Per agency, the visit logs with each kind of missing or suspicious data."""
+    """A data-quality league table: how many of each agency's logs have each of seven faults."""
     caregivers = staged_caregivers(spark, data_dir)
     return quality.faults_by_agency(logs(spark, data_dir), caregivers, policy)
 
@@ -96,7 +96,7 @@ VISIT_QUALITY_BY_AGENCY_SQL = f"""
 def duration_outliers_by_agency(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The visits that are far shorter or longer than is typical of their own agency."""
+    """Outliers by each agency's own yardstick, as one does live-in care and another short calls."""
     return quality.duration_outliers_by_agency(visits(spark, data_dir), policy)
 
 
@@ -109,7 +109,7 @@ DURATION_OUTLIERS_BY_AGENCY_SQL = f"""
 def clock_method_profile(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Which ways of clocking go with late, impossible or suspiciously perfect times."""
+    """How trustworthy the times are under each pair of clock-in and clock-out methods."""
     return quality.clock_method_profile(visits(spark, data_dir), policy)
 
 
@@ -158,7 +158,7 @@ REPORTING_LAG_BY_AGENCY_SQL = f"""
 
 
 def split_visit_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each piece of a split shift with its original log, or where its chain breaks or loops."""
+    """Where each log's chain of parents leads: to the shift's first log, a gap or a loop."""
     return split_shifts.chain_roots(logs(spark, data_dir))
 
 
@@ -178,7 +178,7 @@ SPLIT_VISIT_ROOTS_SQL = f"""
 
 
 def split_shift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split shifts put back together, with their pieces totalled."""
+    """Shifts that were logged in pieces, each as one row with its span and its time worked."""
     return split_shifts.shift_totals(logs(spark, data_dir))
 
 

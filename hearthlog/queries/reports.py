@@ -11,7 +11,7 @@ from hearthlog.queries.marts import MART_DOCUMENTATION_CONSISTENCY_SQL
 
 
 def top_caregivers(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """The twenty caregivers with the most completed visits."""
+    """The busiest caregivers: a top twenty by visits that were really worked."""
     return reports.top_caregivers(reliability_by_caregiver(visits(spark, data_dir), policy))
 
 
@@ -21,7 +21,7 @@ TOP_CAREGIVERS_SQL = f"""
 
 
 def reliability_issues(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """The twenty least reliable caregivers among those with at least ten visits."""
+    """Who needs a talk: the twenty highest issue rates, leaving out those with few visits."""
     reliability = reliability_by_caregiver(visits(spark, data_dir), policy)
     return reports.reliability_issues(reliability, policy)
 
@@ -39,7 +39,7 @@ RELIABILITY_ISSUES_SQL = f"""
 def detailed_documenters(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The caregivers who leave a detailed comment on at least 70% of their clocked visits."""
+    """The thorough writers: seven in ten of their clocked visits have a detailed comment."""
     return reports.detailed_documenters(visits(spark, data_dir), policy)
 
 
@@ -51,7 +51,7 @@ DETAILED_DOCUMENTERS_SQL = f"""
 
 
 def invalid_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits whose clock-out is not after their clock-in."""
+    """Logs to correct before payroll: they end when, or before, they begin."""
     return reports.invalid_clock_times(visits(spark, data_dir))
 
 
@@ -63,7 +63,7 @@ INVALID_CLOCK_TIMES_SQL = (
 def extreme_overtime_weeks(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The weeks in which a caregiver clocked more than 60 hours."""
+    """Caregiver-weeks beyond 60 hours, latest first: a risk to safety, or a fault in the logs."""
     return reports.extreme_overtime_weeks(weeks(spark, data_dir, policy), policy)
 
 
@@ -75,7 +75,7 @@ EXTREME_OVERTIME_WEEKS_SQL = f"""
 def overtime_by_caregiver(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The twenty caregivers with the most overtime weeks, among those with at least four."""
+    """Habitual overtime: a top twenty by number of overtime weeks, from four on."""
     return reports.overtime_by_caregiver(weeks(spark, data_dir, policy), policy)
 
 
@@ -86,7 +86,7 @@ OVERTIME_BY_CAREGIVER_SQL = f"""
 
 
 def overtime_by_agency(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """Overtime weeks and hours by the caregiver's home agency."""
+    """How much overtime each agency's own staff works, wherever they work it."""
     caregivers = staged_caregivers(spark, data_dir)
     return reports.overtime_by_agency(weeks(spark, data_dir, policy), caregivers, policy)
 
@@ -103,7 +103,7 @@ OVERTIME_BY_AGENCY_SQL = f"""
 def shift_overtime_profile(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Visits by shift, weekend and overnight, inside and outside overtime weeks."""
+    """Which kinds of shift fill overtime weeks, compared with ordinary weeks."""
     return reports.shift_overtime_profile(visits(spark, data_dir), policy)
 
 

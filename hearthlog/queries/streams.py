@@ -45,7 +45,7 @@ STREAM_UPSERT_CARELOGS_SQL = f"FROM {_STREAMED_STAGE}"
 def stream_weekly_overtime(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The overtime weeks, kept current as visits and their corrections stream in."""
+    """Overtime weeks as a live table, which a late correction can also take a week out of."""
     folder, root = DataFolder(spark, data_dir), scratch_path(spark, "stream")
     job = totals.WeeklyOvertime(spark, root, folder.stage_path(CARELOGS), policy)
     return job.catch_up(folder.raw_stream(CARELOGS))
@@ -59,7 +59,7 @@ STREAM_WEEKLY_OVERTIME_SQL = f"""
 def stream_reliability_by_caregiver(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Live missed, late and short counts per caregiver, revised with every version of a visit."""
+    """The reliability mart as a live table, always over the newest version of each visit."""
     job = totals.CaregiverReliability(spark, scratch_path(spark, "stream"), policy)
     return job.catch_up(DataFolder(spark, data_dir).raw_stream(CARELOGS))
 
@@ -74,7 +74,7 @@ STREAM_RELIABILITY_BY_CAREGIVER_SQL = f"""
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """Accepted, skipped, bad and late visit records per day and agency, as they arrive."""
+    """The health of the visit feed: daily counts per agency of good, keyless, bad and late rows."""
     job = totals.LoadMonitor(spark, scratch_path(spark, "stream"), policy)
     return job.catch_up(DataFolder(spark, data_dir).raw_stream(CARELOGS))
 
@@ -90,7 +90,7 @@ STREAM_LOAD_MONITOR_SQL = f"""
 
 
 def stream_unknown_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed visit records whose caregiver is not known within 48 hours."""
+    """An early warning of visits that would block the model, as their caregiver is overdue."""
     folder = DataFolder(spark, data_dir)
     mentions = alerts.caregiver_mentions(folder.raw_stream(CARELOGS), folder.raw_stream(CAREGIVERS))
     job = alerts.UnknownCaregivers(spark, scratch_path(spark, "stream"), folder.stage(CAREGIVERS))
@@ -108,7 +108,7 @@ STREAM_UNKNOWN_CAREGIVERS_SQL = f"""
 
 
 def stream_unclosed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed visits that were reported as begun but got no clock-out within 48 hours."""
+    """Forgotten clock-outs: visits that were still open two days after their clock-in came in."""
     job = alerts.UnclosedVisits(spark, scratch_path(spark, "stream"))
     return job.catch_up(DataFolder(spark, data_dir).raw_stream(CARELOGS))
 

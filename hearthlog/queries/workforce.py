@@ -20,7 +20,7 @@ ROSTER_AS_OF = datetime(2025, 3, 3, tzinfo=UTC)
 def roster_activity_mismatches(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD, as_of: datetime = ROSTER_AS_OF
 ) -> DataFrame:
-    """Active caregivers who have not worked for 28 days, and inactive ones who have."""
+    """Where the roster is out of date: status and work in the 28 days before ``as_of`` disagree."""
     caregivers = staged_caregivers(spark, data_dir)
     return workforce.roster_mismatches(visits(spark, data_dir), caregivers, as_of, policy)
 
@@ -36,7 +36,7 @@ ROSTER_ACTIVITY_MISMATCHES_SQL = f"""
 
 
 def caregiver_scorecard(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """One line per caregiver on reliability, documentation and overtime, ranked in the agency."""
+    """A supervisor's overview: every caregiver's figures from the marts, and a rank among peers."""
     return workforce.scorecard(visits(spark, data_dir), staged_caregivers(spark, data_dir), policy)
 
 
@@ -56,7 +56,7 @@ CAREGIVER_SCORECARD_SQL = f"""
 
 
 def org_monthly_rollup(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """Monthly volume, hours and reliability of each agency, each franchisor and the network."""
+    """The monthly management figures, with subtotals per franchisor and a grand total."""
     return workforce.monthly_rollup(visits(spark, data_dir), policy)
 
 
@@ -77,7 +77,7 @@ ORG_MONTHLY_ROLLUP_SQL = sql.union_all(
 def top_caregivers_by_agency(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Each agency's twenty caregivers with the most completed visits."""
+    """The busiest twenty at every agency, and how much of its work rests on each of them."""
     return workforce.top_caregivers_by_agency(visits(spark, data_dir), policy)
 
 
@@ -90,7 +90,7 @@ TOP_CAREGIVERS_BY_AGENCY_SQL = f"""
 
 
 def reliability_trend(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """Each caregiver's issue rate over a moving four weeks, against the four weeks before."""
+    """Whether a caregiver is getting better or worse: four weeks beside the previous four."""
     return workforce.reliability_trend(visits(spark, data_dir), policy)
 
 
@@ -113,7 +113,7 @@ RELIABILITY_TREND_SQL = f"""
 def onboarding_retention(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """How many caregivers of each onboarding month are working in each later month."""
+    """How long new hires stay: the share of each month's intake that works in the months since."""
     caregivers = staged_caregivers(spark, data_dir)
     return workforce.onboarding_retention(visits(spark, data_dir), caregivers, policy)
 
@@ -134,7 +134,7 @@ ONBOARDING_RETENTION_SQL = f"""
 def agency_peak_concurrency(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """The most visits under way at once, per agency and day."""
+    """Each agency's busiest moment of the day, which is what its headcount has to cover."""
     return timeline.peak_concurrency(visits(spark, data_dir), policy)
 
 
