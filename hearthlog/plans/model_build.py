@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthlog.model.entities import caregiver_table, visit_table
 from hearthlog.model.integrity import model_violations, violating_rows
 from hearthlog.model.lookups import all_lookups, lookup_changes, merge_lookup
-from hearthlog.operators.frames import row_counts, summary_table
+from hearthlog.operators.frames import summary_table, union_all
 from hearthlog.plans.support import log_findings, side_by_side
 from hearthlog.schemas import CAREGIVERS, CARELOGS, FLAG, MODEL_SCHEMAS, NUMBER, TEXT, schema
 from hearthlog.sources.scratch import materialize, materialize_counting
@@ -118,9 +119,10 @@ def published_sizes(spark: SparkSession, root: str) -> dict[str, int]:
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows of each table."""
-    counted = dict(row_counts(tables).collect()) if tables else {}
-    return {name: counted[name] for name in tables}
+    """The number of rows of each table, counted in one job."""
+    tags = [rows.select(F.lit(n).alias("table_no")) for n, rows in enumerate(tables.values())]
+    counted = dict(union_all(tags).groupBy("table_no").count().collect()) if tags else {}
+    return {name: counted.get(n, 0) for n, name in enumerate(tables)}
 
 
 def _write_all(tables: TableSet, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -1,5 +1,9 @@
 """One Spark session for all tests, and settings that a test can switch on."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
+from threading import Event
+
 import pytest
 
 from hearthlog.operators.skew import MIN_SLICE_ROWS_SETTING
@@ -18,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
@@ -42,6 +47,24 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """All shuffle output vanishes again and again, at intervals that grow until any job gets by."""
+    environment = spark.sparkContext._jsc.env()
+    finished = Event()
+
+    def lose_output():
+        pauses = (0.3 * 1.2**n for n in count())
+        while not finished.wait(next(pauses)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_output)
+        yield
+        finished.set()
+        losses.result()
+
+
 @pytest.fixture
 def far_from_utc(spark):
     """The session is in a zone with daylight saving and a half-hour offset."""

@@ -59,6 +59,12 @@ def test_splitting_large_groups_changes_no_result(spark, awkward_folder, name):
     assert_matches_sql(spark, name, awkward_folder)
 
 
+@pytest.mark.usefixtures("as_if_huge", "many_partitions", "losing_executors")
+@pytest.mark.parametrize("name", ["initial_stage_load", "overlapping_visits", "split_visit_roots"])
+def test_recomputing_lost_work_changes_no_result(spark, awkward_folder, name):
+    assert_matches_sql(spark, name, awkward_folder)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_empty_tables(spark, empty_folder, name):
     assert_matches_sql(spark, name, empty_folder)
