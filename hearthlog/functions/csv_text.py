@@ -2,7 +2,7 @@
 
 Spark's CSV reader repairs broken quoting without saying so and binds columns by position. A load
 must refuse such records, and every file brings its own header, so records are split by pattern.
-All repetitions are possessive: matching is linear and needs no stack, however long a note is.
+Repeated groups are possessive: matching is linear and needs no stack, however long a note is.
 """
 
 from pyspark.sql import Column
@@ -14,27 +14,23 @@ _PADDING = r"[ \t]*+"
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'{_PADDING}(?:"{_INSIDE_QUOTES}"{_PADDING}|[^,"\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_BARE_WORDS = rf"(?:{_PADDING}[^, \t]++)*+"
+_BARE_WORDS = r"[^,]*[^, \t]"
 # Group 1 is a field's content, without padding and enclosing quotes.
-_CELL = rf'\G{_PADDING}"?+((?<="){_INSIDE_QUOTES}|{_BARE_WORDS})"?+{_PADDING},'
+_CELL = rf'\G{_PADDING}"?+((?<="){_INSIDE_QUOTES}|{_BARE_WORDS}|)"?+{_PADDING},'
 # A record without outer spaces and without any of these is simply cut at its commas.
 _NOT_PLAIN = ('"', ", ", " ,", "\t", "\n", "\r")
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of a record, with inner quotes still doubled; null if its quoting is broken.
+    """The text of each of a record's cells; null if its quoting is broken.
 
     Quoting is broken by an unclosed quote, by text after a closing quote, and by a quote or line
     break in an unquoted field. Spaces and tabs outside quotes are dropped at both ends of a cell.
     """
     needs_care = contains_any(record, _NOT_PLAIN) | (F.trim(record) != record)
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(~needs_care, F.split(record, ",")).when(record.rlike(_RECORD), cells)
-
-
-def cell_text(cell: Column) -> Column:
-    """The text that a cell stands for."""
-    return F.replace(cell, F.lit('""'), F.lit('"'))
+    unescaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
+    return F.when(~needs_care, F.split(record, ",")).when(record.rlike(_RECORD), unescaped)
 
 
 def has_odd_quotes(line: Column) -> Column:

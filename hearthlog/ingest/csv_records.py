@@ -7,7 +7,7 @@ the name is repeated. Extra columns are ignored and missing ones read as null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.functions.csv_text import cell_text, split_cells
+from hearthlog.functions.csv_text import split_cells
 from hearthlog.operators.frames import filter_parsed
 from hearthlog.operators.skew import attach
 from hearthlog.schemas import Feed
@@ -23,14 +23,10 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     ``defect`` says why a record is malformed and is null if it is not. The fields of headers and
     malformed records are null.
     """
-    fields = {
-        name: cell_text(F.expr(f"get(cells, get(positions, {index}))"))
-        for index, name in enumerate(feed.fields)
-    }
+    fields = [f"element_at(cells, positions[{n}]) AS {name}" for n, name in enumerate(feed.fields)]
     return (
         _split(records, feed)
         .withColumn("cells", F.expr(f"if({IS_READABLE}, cells, NULL)"))
-        .withColumns(fields)
         .selectExpr("export_id", "record_no", "received_at", "is_header", "defect", *fields)
     )
 
@@ -82,13 +78,13 @@ def layouts(records: DataFrame, feed: Feed) -> DataFrame:
     first = F.min(F.struct("record_no", "csv_text"))
     headers = candidates.groupBy("export_id").agg(
         first["record_no"].alias("header_no"),
-        F.transform(split_cells(first["csv_text"]), cell_text).alias("names"),
+        split_cells(first["csv_text"]).alias("names"),
     )
     names, expected = F.col("names"), F.lit(list(feed.fields))
 
     def last_position(name: Column) -> Column:
         from_end = F.nullifzero(F.array_position(F.reverse(names), name))
-        return (F.array_size(names) - from_end).cast("int")
+        return (F.array_size(names) - from_end + 1).cast("int")
 
     def listed(these: Column, but_not: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, but_not)), ",")

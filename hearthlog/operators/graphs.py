@@ -85,7 +85,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while n_edges:
         merge = _merge_into_neighbours(edges, seed=len(merges))
         merges.append(merge)
-        edges, n_edges = materialize_counting(_contract(edges, merge))
+        edges, n_edges = materialize_counting(_remaining_edges(edges, merge))
     labels = merges.pop()
     for merge in reversed(merges):
         labels = _relabel(merge, labels)
@@ -111,7 +111,7 @@ def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
     return moved.selectExpr("node", "coalesce(merged_into, component) AS component")
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges that remain between different merged nodes."""
     half_moved = attach(edges, merge.toDF("a", "new_a"), ["a"], "b")
     return (

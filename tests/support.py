@@ -108,10 +108,10 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where("assert_true(rand() < 0, 'made to fail') IS NULL")
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "formatted") -> str:
     """The text of ``explain``."""
     with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 

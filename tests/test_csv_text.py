@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from hearthlog.functions.csv_text import cell_text, split_cells
+from hearthlog.functions.csv_text import split_cells
 from tests.support import evaluate
 
 
@@ -31,7 +31,7 @@ def split_by_hand(record):
 
 
 def split(spark, records):
-    return evaluate(spark, F.transform(split_cells(F.col("x")), cell_text), records)
+    return evaluate(spark, split_cells(F.col("x")), records)
 
 
 def test_every_short_record(spark):
@@ -48,4 +48,6 @@ def test_padding_goes_outside_quotes_and_stays_inside(spark):
 def test_very_long_fields_are_read_whole(spark):
     note, words = 'said "hi",\n' * 30_000, " ".join(["word"] * 30_000)
     quoted = '"' + note.replace('"', '""') + '"'
-    assert split(spark, [f"{words},{quoted}", quoted[:-1]]) == [[words, note], None]
+    padding = " " * 200_000
+    records = [f"{words},{quoted}", quoted[:-1], f"{padding}𝒳{words}{padding},{padding}"]
+    assert split(spark, records) == [[words, note], None, [f"𝒳{words}", ""]]

@@ -4,9 +4,15 @@ import re
 
 import pytest
 
+from hearthlog.ingest.cleaning import type_fields
+from hearthlog.ingest.csv_records import parse_records
 from hearthlog.queries.catalog import all_queries
-from tests.support import physical_plan, sample_folder
+from hearthlog.schemas import FEEDS
+from hearthlog.sources.data_folder import DataFolder
+from tests.support import physical_plan, sample_folder, settings
 
+# In bytes. The JVM only interprets longer methods.
+LONGEST_COMPILED_METHOD = 8000
 # The shuffles of each query if no table is small enough to broadcast.
 SHUFFLES = {
     "clean_carelog_feed": 0,
@@ -47,3 +53,11 @@ def test_weekly_hours_read_three_columns_and_push_their_filters_down(spark):
 def test_rankings_are_cut_before_they_are_gathered(spark):
     assert "TakeOrderedAndProject" in plan_of(spark, "top_caregivers")
     assert re.search(r"row_number\(\), 20, Partial", plan_of(spark, "top_caregivers_by_agency"))
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_the_code_that_parses_exports_is_short_enough_to_be_compiled(spark, feed):
+    records = DataFolder(spark, sample_folder("sf0.001")).csv_records(feed)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = physical_plan(type_fields(parse_records(records, feed), feed), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= LONGEST_COMPILED_METHOD
