@@ -90,6 +90,9 @@ class StageTable:
         return changes if is_folded else fold_versions(changes, self.feed)
 
     def _rows_with(self, versions: DataFrame) -> DataFrame:
+        if buckets := self.tables.buckets(self._rows):
+            # Left as they are, the versions might set the partitioning that the rows must follow.
+            versions = buckets.gather(versions)
         return apply_versions(self.tables.read(self._rows), versions, self.feed, self._is_bucketed)
 
     def _rewrite(self, versions: DataFrame) -> None:

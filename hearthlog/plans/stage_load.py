@@ -134,15 +134,17 @@ def load_exports(records: DataFrame, stage: StageTable) -> DataFrame:
     """
     with scratch_scope(records.sparkSession):
         screening = screen_exports(records, stage)
-        stage.upsert(screening.records, BY_FILE)
+        counts = screening.verdicts.selectExpr(
+            "count_if(loaded) AS files_loaded",
+            "count_if(NOT loaded) AS files_rejected",
+            "zeroifnull(sum(accepted) FILTER (WHERE loaded)) AS accepted",
+            "zeroifnull(sum(skipped) FILTER (WHERE loaded)) AS skipped",
+        )
+        totals = counts.first()
+        if totals.accepted:
+            stage.upsert(screening.records, BY_FILE)
     stage.tables.commit()
-    counts = screening.verdicts.selectExpr(
-        "count_if(loaded) AS files_loaded",
-        "count_if(NOT loaded) AS files_rejected",
-        "zeroifnull(sum(accepted) FILTER (WHERE loaded)) AS accepted",
-        "zeroifnull(sum(skipped) FILTER (WHERE loaded)) AS skipped",
-    )
-    log.info("loaded %s: %s", stage.feed.name, counts.first().asDict())
+    log.info("loaded %s: %s", stage.feed.name, totals.asDict())
     return counts.withColumn("stage_rows", stage.read().selectExpr("count(*)").scalar())
 
 
@@ -172,7 +174,8 @@ def load_folders(
     def load(feed: Feed) -> DataFrame:
         earlier_rows = (start_from or {}).get(feed.name)
         stage = open_stage(spark, root, feed.written_in(notation), earlier_rows)
-        stage.tables.append(_BULK_LOADED, present_files(spark, folders[feed.name]))
+        files = present_files(spark, folders[feed.name])
+        stage.tables.append(_BULK_LOADED, files, fold=DataFrame.distinct)
         with scratch_scope(spark):
             return load_exports(read_export_files(spark, folders[feed.name]), stage)
 

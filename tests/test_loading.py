@@ -76,6 +76,13 @@ def test_each_export_loads_wholly_or_not_at_all(spark, reopen, caplog):
     assert all(reason in caplog.text for _, reason in reasons)
 
 
+def test_a_delivery_without_a_usable_record_does_not_rewrite_the_stage(spark, reopen):
+    files = stage_load.load_raw_records(raw_logs(spark, raw_log(1, "a")), reopen()).inputFiles()
+    useless = csv_records(spark, {1: ["carelog_id", "None"], 2: ["carelog_id", "b,too many"]})
+    assert_rows(stage_load.load_exports(useless, reopen()), [(1, 1, 0, 1, 1)])
+    assert reopen().read().inputFiles() == files
+
+
 def test_reading_fields_reports_the_malformed_records(spark, tmp_path):
     records = csv_records(spark, {1: ["carelog_id,split", "None,1", 'a"b,', '"",']})
     fields = stage_load.extract_fields(records, CARELOGS, TableSet(spark, str(tmp_path)))
@@ -141,9 +148,12 @@ def test_a_bucketed_stage_stays_bucketed_and_is_never_shuffled(spark, tmp_path):
         stage_load.load_raw_records(delivery(range(60), "first"), reopen())
     stage_load.load_raw_records(delivery(range(20, 80), "second"), reopen())
     stage = reopen()
-    stage.merge(sound_records(delivery(range(40, 100), "third"), CARELOGS), BY_ARRIVAL)
+    assert len(stage.read().inputFiles()) == 3
+    stage.merge(sound_records(delivery(range(40, 70), "third"), CARELOGS), BY_ARRIVAL)
     plan = physical_plan(stage.read())
     assert "Bucketed: true" in plan and plan.count(") Exchange") == 1
+    stage.merge(sound_records(delivery(range(70, 100), "third"), CARELOGS), BY_ARRIVAL)
+    assert "Bucketed: true" in physical_plan(stage.read())
 
     stage.settle()
     statuses = ["first"] * 20 + ["second"] * 20 + ["third"] * 60
