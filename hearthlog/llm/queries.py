@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from hearthlog.llm.batches import offsets_of, over_slices
 from hearthlog.llm.bpe import Tokenizer, decoded_text, encode_documents, read_tokenizer
 from hearthlog.llm.cross_entropy import cross_entropy_difference
+from hearthlog.llm.decontamination import find_contamination
+from hearthlog.llm.html_extraction import extract_main_text
+from hearthlog.llm.licenses import licenses_by_document, scan_licenses, train_license_model
+from hearthlog.llm.near_duplicates import near_duplicate_groups
 from hearthlog.llm.quality_rules import judge_quality
 from hearthlog.llm.secret_scan import KNOWN_FORMS, scan_secrets
+from hearthlog.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# A fifth of the documents is never learned from, so that accuracy can be measured on it.
+IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +38,53 @@ def standard_tokenizer(folder: str | None = None) -> Tokenizer:
     return read_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def standard_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the folder's toxicity labels, learned from the ``docs`` that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity(docs, labels.where(f"NOT ({IS_HELD_OUT})"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licence families whose notices it holds."""
+    docs = read_table(spark, data_dir, "documents")
+    return licenses_by_document(docs, scan_licenses(docs, train_license_model(spark)))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds passages of benchmark items, and of which."""
+    docs = read_table(spark, data_dir, "documents")
+    found = (
+        find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.expr("array_join(sort_array(collect_list(item_id)), ',') AS item_ids"),
+            F.min("min_edits").alias("min_edits"),
+        )
+    )
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            "n_items IS NOT NULL AS contaminated",
+            "zeroifnull(n_items) AS n_items",
+            "coalesce(item_ids, '') AS item_ids",
+            "min_edits",
+        )
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where its secrets are, as ``kind:start:end`` joined by commas.
 
@@ -59,6 +113,13 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, standard_toxicity_model(docs, data_dir))
+    return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether the rules certified for its language keep it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

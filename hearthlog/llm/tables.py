@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hearthlog.sources.scratch import materialize_counting
 
-# Session setting: a table of ids is broadcast up to this many rows, about 50 MB by default.
+# Session setting: a table of ids is broadcast up to this many rows, under 100 MB by default.
 MAX_BROADCAST_IDS_SETTING = "spark.hearthlog.maxBroadcastIds"
-_DEFAULT_MAX_BROADCAST_IDS = 2_000_000
+_DEFAULT_MAX_BROADCAST_IDS = 1_000_000
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -32,9 +32,9 @@ def id_table(ids: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among ``ids``, with their columns in order."""
+    """The documents whose ``doc_id`` is not among ``ids``, where null is an id like any other."""
     unwanted = id_table(ids.select("doc_id"))
-    return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
+    return docs.join(unwanted, docs["doc_id"].eqNullSafe(unwanted["doc_id"]), "left_anti")
 
 
 def _quoted(name: str) -> str:

@@ -52,13 +52,19 @@ class Words(NamedTuple):
             yield grams
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of texts that are not null."""
+def spell_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct spellings in some texts, each word's number among them, and words per text."""
     parts = pc.ascii_split_whitespace(texts)
     flat = parts.flatten()
     is_word = pc.binary_length(flat).to_numpy() > 0
     coded = flat.dictionary_encode()
-    spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     counts = np.diff(bounds_of(is_word)[offsets_of(parts)])
-    return Words(hashes[coded.indices.to_numpy()[is_word]], counts)
+    return coded.dictionary, coded.indices.to_numpy()[is_word], counts
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words of texts that are not null."""
+    spellings, numbers, counts = spell_words(texts)
+    encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    return Words(hashes[numbers], counts)
