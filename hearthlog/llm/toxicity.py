@@ -41,7 +41,7 @@ from hearthlog.sources.scratch import materialize
 
 WINDOW_WORDS = 16
 # A window counts towards a threshold if its gain in bytes lies that far from 0 or further.
-GAIN_THRESHOLDS = (-4, 2, 4, 6)
+GAIN_THRESHOLDS = (-5, 3, 5, 7)
 
 # A dictionary holds up to this many everyday words and as many markers, and so stays small.
 _WORDS_PER_USE = 6000
@@ -55,6 +55,8 @@ _RIDGE = 0.01
 _NEWTON_STEPS = 60
 # zstandard stores a window raw unless it shrinks by some bytes, which this tail makes sure of.
 _WINDOW_TAIL = bytes(24) + b" "
+# The shortest content that zstandard accepts as a dictionary.
+_BLANK_CONTENT = b" " * 8
 _BLANKING = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "“”„‘’«»…–—¿¡"
 
@@ -171,7 +173,7 @@ def _train_dictionaries(word_counts: DataFrame) -> Dictionaries:
         .where(f"rank <= {_WORDS_PER_USE}")
     )
     # The commonest words go last, where they are cheapest to refer to.
-    content = dict.fromkeys(("toxic", "ordinary", "everyday"), _WINDOW_TAIL)
+    content = dict.fromkeys(("toxic", "ordinary", "everyday"), _BLANK_CONTENT)
     for row in sorted(chosen.collect(), reverse=True):
         content[row.use] += _sealed(row.word.encode())
     return Dictionaries(*(content[name] + content["everyday"] for name in ("toxic", "ordinary")))
