@@ -29,7 +29,9 @@ _TEMPLATE_PAGES = 3
 # How much the writing in a box counts for the element around it, and what counts inside chrome.
 _NESTED_WEIGHT = 0.5
 _CHROME_WEIGHT = 0.02
-_LANDMARK_BONUS = 3
+# What a region gains by being an article, or else by having a headline.
+_ARTICLE_BONUS = 3
+_HEADLINE_BONUS = 1.5
 _LISTS = frozenset(("ul", "ol", "dl"))
 
 
@@ -80,7 +82,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def main_text(source: str, wrapper: Node | None = None) -> str:
     """The main text of one page, read with its host's wrapper if there is one."""
     page = parse_page(source)
-    tree = align(wrapper, page.tree, max) if wrapper else page.tree
+    tree = align(wrapper, page_wrapper(page, is_marked=True), max) if wrapper else page.tree
     _, _, region = _best_region(tree)
     blocks = set(_article_blocks(region))
     if blocks and not any(blocks & set(headline) for headline in _headlines(region)):
@@ -89,15 +91,18 @@ def main_text(source: str, wrapper: Node | None = None) -> str:
     return " ".join(page.texts[block] for block in sorted(blocks))
 
 
-def page_wrapper(page: Page) -> Node:
-    """The wrapper that a single page gives."""
+def page_wrapper(page: Page, is_marked: bool = False) -> Node:
+    """The wrapper that a single page gives. A marked one still points to the page's texts."""
     digest = xxhash.xxh3_64_intdigest("\n".join(page.texts).encode())
 
-    def unmarked(node: Node) -> Node:
-        children = tuple(map(unmarked, node.children))
-        return node._replace(children=children, only_page=digest if node.chars else None, blocks=None)
+    def signed(node: Node) -> Node:
+        return node._replace(
+            children=tuple(map(signed, node.children)),
+            only_page=digest if node.chars else None,
+            blocks=node.blocks if is_marked else None,
+        )
 
-    return unmarked(page.tree)
+    return signed(page.tree)
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -150,8 +155,8 @@ def _best_region(node: Node) -> tuple[float, float, Node]:
     if node.repeated or tag in PROSE or tag == "h1":
         score = 0
     else:
-        is_landmark = tag == "article" or any(child.label == "h1" for child in node.children)
-        own_score = weight / node.pages * (_LANDMARK_BONUS if is_landmark else 1)
+        bonus = _HEADLINE_BONUS if any(child.label == "h1" for child in node.children) else 1
+        own_score = weight / node.pages * (_ARTICLE_BONUS if tag == "article" else bonus)
         if own_score >= score or tag == "article":
             score, region = max(score, own_score), node
     if node.label.startswith(CHROME):

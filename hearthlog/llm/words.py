@@ -45,9 +45,9 @@ class Words(NamedTuple):
         firsts = bounds_of(self.counts)[:-1][self.counts > 0]
         grams = self.hashes
         yield grams
-        for _ in range(order - 1):
+        for padding in range(1, order):
             contexts = np.roll(grams, 1)
-            contexts[firsts] = _TEXT_START
+            contexts[firsts] = _TEXT_START + padding
             grams = contexts * _MULTIPLIER + self.hashes
             yield grams
 
