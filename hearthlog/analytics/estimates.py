@@ -33,8 +33,9 @@ def duration_stats(
         "total": sketches.Summary(sum_micros("micros"), F.sum),
         "lengths": sketches.ranks("micros", rank_error),
     }
-    agencies = sketches.summarise(plausible, ["agency_id"], **summaries)
-    network = sketches.summarise(plausible, [], **summaries).where("visits > 0")
+    agencies = materialize(sketches.summarise(plausible, ["agency_id"], **summaries))
+    merges = {name: own._replace(of_rows=own.merge(name)) for name, own in summaries.items()}
+    network = sketches.summarise(agencies, [], **merges).where("visits > 0")
     levels = {"agency": agencies, "network": network.withColumn("agency_id", F.lit(None))}
     return stack(levels, "org_level").select(
         "org_level",

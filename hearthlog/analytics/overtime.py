@@ -12,7 +12,6 @@ from hearthlog.functions.calendar import monday_of, shift_bucket, week_start
 from hearthlog.functions.exact import (
     MINUTE,
     as_column,
-    clamp,
     share,
     sum_micros,
     to_hours,
@@ -118,12 +117,13 @@ def causes(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Why each overtime week is one: faulty ``logging``, the ``schedule`` or an ``overrun`` of it.
 
     ``corrected_mins`` counts a visit that was logged twice only once, and one with a forgotten
-    clock-out as scheduled. Logging is the cause if that brings the week back under the limit.
+    clock-out as scheduled. Logging is the cause if that brings the week back under the limit. A
+    long shift that was worked as booked is no fault.
     """
-    longest = policy.max_plausible_mins * MINUTE
-    planned = F.max(clamp(V.scheduled_micros(), 0, longest))
+    planned = F.max(F.greatest(V.scheduled_micros(), F.lit(0)))
     worked = F.col("worked_micros")
-    corrected = F.when(worked > longest, F.col("planned")).otherwise(worked)
+    is_forgotten = V.is_left_running(worked, F.col("planned"), policy)
+    corrected = F.when(is_forgotten, F.col("planned")).otherwise(worked)
     cause = (
         F.when(~is_overtime("corrected", policy), "logging")
         .when(is_overtime("planned", policy), "schedule")

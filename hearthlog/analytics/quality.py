@@ -13,7 +13,7 @@ from hearthlog.analytics.marts import outlier_fences, positive_lengths
 from hearthlog.functions import visits as V
 from hearthlog.functions.exact import HOUR, MINUTE, to_hours, to_minutes
 from hearthlog.functions.text import canonical_note
-from hearthlog.operators.frames import join_groups, sums
+from hearthlog.operators.frames import join_groups, named, sums
 from hearthlog.operators.percentiles import percentiles, value_counts
 from hearthlog.operators.skew import attach
 from hearthlog.policy import STANDARD, Policy
@@ -124,14 +124,16 @@ def duration_outliers_by_agency(visits: DataFrame, policy: Policy = STANDARD) ->
 def clock_method_profile(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per pair of clock methods, the late, impossible and suspiciously perfect clock times."""
     methods = ["clock_in_method", "clock_out_method"]
-    clocked = visits.where(V.is_clocked())
-    counts = clocked.groupBy(*methods).agg(
-        F.count("*").alias("visits"),
-        F.count_if(V.is_late(policy)).alias("late_arrivals"),
-        F.count_if(V.has_invalid_clock()).alias("invalid_clock"),
-        F.count_if(V.mirrors_schedule()).alias("same_as_schedule"),
-    )
-    lengths = value_counts(clocked, methods, V.worked_micros())
+    counted = {
+        "visits": F.count("*"),
+        "late_arrivals": F.count_if(V.is_late(policy)),
+        "invalid_clock": F.count_if(V.has_invalid_clock()),
+        "same_as_schedule": F.count_if(V.mirrors_schedule()),
+    }
+    by_length = visits.where(V.is_clocked()).groupBy(*methods, V.worked_micros().alias("value"))
+    subtotals = materialize(by_length.agg(*named(counted)))
+    counts = subtotals.groupBy(*methods).agg(*sums(counted))
+    lengths = subtotals.selectExpr(*methods, "value", "visits AS frequency")
     medians = percentiles(lengths, methods, {"median": 0.5})
     profile = join_groups(counts, medians, methods)
     return profile.withColumn("median_mins", to_minutes("median")).drop("mean", "median")
@@ -170,12 +172,12 @@ def reporting_lag_by_agency(logs: DataFrame, late_hours: int = 48) -> DataFrame:
     """
     lag = F.expr(f"unix_micros({INGESTED_AT}) - unix_micros(end_at)")
     scheduled = logs.where("caregiver_id IS NOT NULL AND end_at IS NOT NULL")
-    counts = scheduled.groupBy("agency_id").agg(
-        F.count("*").alias("visits"),
-        F.count_if(lag < 0).alias("sent_ahead"),
-        F.count_if(lag > late_hours * HOUR).alias("sent_late"),
+    lags = materialize(value_counts(scheduled, ["agency_id"], lag))
+    counts = lags.groupBy("agency_id").agg(
+        F.sum("frequency").alias("visits"),
+        F.expr("sum(if(value < 0, frequency, 0)) AS sent_ahead"),
+        F.expr(f"sum(if(value > {late_hours * HOUR}, frequency, 0)) AS sent_late"),
     )
-    lags = value_counts(scheduled, ["agency_id"], lag)
     typical = percentiles(lags, ["agency_id"], {"p50": 0.5, "p90": 0.9}).select(
         "agency_id", to_hours("p50").alias("p50_lag_hours"), to_hours("p90").alias("p90_lag_hours")
     )

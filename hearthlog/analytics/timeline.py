@@ -134,23 +134,28 @@ def peak_concurrency(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
-def short_rests(visits: DataFrame, policy: Policy = STANDARD, min_hours: int = 8) -> DataFrame:
-    """The days on which a caregiver began less than ``min_hours`` after their earlier days' work.
-
-    Only visits of plausible length count, so a forgotten clock-out does not pass for work.
+def short_rests(
+    visits: DataFrame, policy: Policy = STANDARD, min_hours: int = 8, break_hours: int = 4
+) -> DataFrame:
+    """The duty periods that a caregiver began less than ``min_hours`` after the one before ended.
+
+    Visits belong to one duty period while no pause between them is longer than ``break_hours``,
+    whatever the calendar says. ``carelog_id`` is the period's first visit. Only completed visits
+    count, and one whose clock-out was forgotten does not pass for work.
     """
-    days = (
-        visits.where(V.is_plausible(policy))
-        .groupBy("caregiver_id", local_date("in_at", policy.time_zone).alias("work_date"))
-        .agg(F.min("in_at").alias("began_at"), F.max("out_at").alias("ended_at"))
-    )
-    # A caregiver has one row per day at most, so the window stays small.
-    rested_since = F.max("ended_at").over(earlier_rows(["caregiver_id"], ["work_date"]))
-    rest = F.expr("unix_micros(began_at) - unix_micros(rested_since)")
-    return (
-        days.select("caregiver_id", "work_date", rested_since.alias("rested_since"), "began_at")
-        .where(rest < min_hours * HOUR)
-        .withColumn("rest_mins", to_minutes(F.greatest(rest, F.lit(0))))
+    is_forgotten = V.is_left_running(V.worked_micros(), V.scheduled_micros(), policy)
+    work = visits.where(V.is_completed(policy) & ~is_forgotten)
+    times = work.select("caregiver_id", "carelog_id", "in_at", "out_at")
+    order = ["in_at", "carelog_id"]
+    paused = max_before(times, ["caregiver_id"], order, rested_since=F.col("out_at"))
+    rest = F.expr("unix_micros(in_at) - unix_micros(rested_since)")
+    return paused.where((rest > break_hours * HOUR) & (rest < min_hours * HOUR)).select(
+        "caregiver_id",
+        "carelog_id",
+        local_date("in_at", policy.time_zone).alias("work_date"),
+        "rested_since",
+        F.col("in_at").alias("began_at"),
+        to_minutes(rest).alias("rest_mins"),
     )
 
 

@@ -43,14 +43,11 @@ def is_number(text: Column) -> Column:
 
 
 def parse_count(text: Column) -> Column:
-    """A whole number of 32 bits, however it is spelled: ``12``, ``12.0`` or ``1.2e1``."""
+    """A whole number of 32 bits, read in double precision: ``12``, ``12.0`` or ``1.2e1``."""
     number = text.cast("double")
     whole = number.cast("int")
-    # Comparing significant digits also catches fractions too small for a double to hold.
-    written_digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
-    is_whole = written_digits == F.btrim(whole.cast("string"), F.lit("-0"))
     return F.when(text.rlike(r"\A\d{1,9}(?:\.0)?\z"), whole).when(
-        is_number(text), F.when(number.between(*_INT_RANGE), F.when(is_whole, whole))
+        is_number(text), F.when(number.between(*_INT_RANGE), F.when(number == whole, whole))
     )
 
 

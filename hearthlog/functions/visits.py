@@ -6,7 +6,7 @@ A test that needs a missing time is null, which filters and counts treat as fals
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthlog.functions.exact import MINUTE
+from hearthlog.functions.exact import HOUR, MINUTE
 from hearthlog.policy import Policy
 
 
@@ -66,6 +66,11 @@ def is_plausible(policy: Policy) -> Column:
     return worked_micros().between(shortest, longest)
 
 
+def is_left_running(worked: Column, scheduled: Column, policy: Policy) -> Column:
+    """A forgotten clock-out: the visit is implausibly long, and over an hour past its plan."""
+    return worked > F.greatest(scheduled + HOUR, F.lit(policy.max_plausible_mins * MINUTE))
+
+
 def reliability_counts(policy: Policy) -> dict[str, Column]:
     """Aggregates, by name, behind the issue rate. A visit can be completed, late and short."""
     return {

@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Scores are compared in this many steps, which bounds the rows that have to be ranked.
-_SCORE_STEPS = 100_000
+from hearthlog.operators.running import sum_before
+from hearthlog.sources.scratch import materialize
 
 
 class Forecast(NamedTuple):
@@ -21,19 +21,21 @@ class Forecast(NamedTuple):
 
 
 def areas_under_roc(rows: DataFrame, label: Column, **scores: Column) -> dict[str, float | None]:
-    """Per named score from 0 to 1, the chance that a true row outscores a false one; ties halve."""
-    steps = F.create_map(
-        *[part for name, s in scores.items() for part in (F.lit(name), F.floor(s * _SCORE_STEPS))]
+    """Per named score, the exact chance that a true row outscores a false one; ties count half."""
+    by_name = F.create_map(
+        *[part for name, s in scores.items() for part in (F.lit(name), s.cast("double"))]
     )
-    negatives_so_far = F.sum("negatives").over(Window.partitionBy("name").orderBy("step"))
-    areas = (
-        rows.select(label.alias("label"), F.explode(steps).alias("name", "step"))
-        .groupBy("name", "step")
+    tallies = materialize(
+        rows.select(label.alias("label"), F.explode(by_name).alias("name", "score"))
+        .groupBy("name", "score")
         .agg(
             F.expr("double(count_if(label))").alias("positives"),
             F.expr("double(count_if(NOT label))").alias("negatives"),
         )
-        .withColumn("outscored", negatives_so_far - F.col("negatives") / 2)
+    )
+    areas = (
+        sum_before(tallies, ["name"], ["score"], negatives_below=F.col("negatives"))
+        .withColumn("outscored", F.expr("negatives_below + negatives / 2"))
         .groupBy("name")
         .agg(F.expr("try_divide(sum(positives * outscored), sum(positives) * sum(negatives))"))
     )

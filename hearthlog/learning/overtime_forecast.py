@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.analytics.marts import is_overtime
 from hearthlog.functions.calendar import week_start
-from hearthlog.functions.exact import WEEK, clamp, share, to_minutes
+from hearthlog.functions.exact import clamp, to_minutes
 from hearthlog.learning.evaluation import Forecast, areas_under_roc, mean_squared_errors
 from hearthlog.learning.regression import fit_probability
 from hearthlog.policy import STANDARD, Policy
@@ -62,9 +62,8 @@ def next_week_overtime(
 
     judged = scored.where(F.col("week_start") < judged_until)
     outcome, guess = F.col("next_overtime"), F.col("p_overtime")
-    busyness = clamp(share("week_micros", F.lit(WEEK)), 0.0, 1.0)
     overall = past.agg(F.avg("label")).scalar()
-    quality = areas_under_roc(judged, outcome, auc=guess, baseline_auc=busyness)
+    quality = areas_under_roc(judged, outcome, auc=guess, baseline_auc=F.col("mins"))
     quality |= mean_squared_errors(judged, outcome, mse=guess, baseline_mse=overall)
     log.info("forecast of next week's overtime: %s", quality)
     columns = ("caregiver_id", "week_start", "mins", "next_overtime", "p_overtime")

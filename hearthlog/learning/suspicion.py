@@ -1,16 +1,21 @@
 """Ranking visits for an audit by how unusual their times, methods and documentation are together.
 
-Each visit is described by a few coarse traits. The data itself shows how common each trait is
-among visits that agree in related traits. A clock-in on the very second of the schedule is routine
-for times that are typed in later, for example, but rare for times that a device records.
+Each visit is described by a few traits. The data itself shows how common each trait is among visits
+that agree in related traits. A clock-in on the very second of the schedule is routine for times
+that are typed in later, for example, but rare for times that a device records. Departures from the
+schedule fall into classes that double in width without end, and each doubling also counts in
+itself.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.functions import visits as V
 from hearthlog.functions.exact import HOUR, MINUTE
+from hearthlog.operators.running import sum_before
+from hearthlog.operators.skew import attach
 from hearthlog.policy import STANDARD, Policy
+from hearthlog.sources.scratch import materialize
 
 # Each trait, and the traits in the light of which it is judged.
 _JUDGED_GIVEN = {
@@ -21,9 +26,9 @@ _JUDGED_GIVEN = {
     "comment": ("length",),
     "note": ("comment",),
 }
-# Clock methods beyond this many are lumped together as rare. With the handful of values of the
-# other traits, that limits the kinds of visit to about 100,000, however many visits there are.
-_COMMON_METHODS = 10
+# What a visit's score gains each time a departure from the schedule doubles, from an hour on.
+# Time on the clock is what gets paid, so it weighs more than when the visit began.
+_BITS_PER_DOUBLING = {"arrival": 1, "length": 2}
 _VERY_LONG_COMMENT_FACTOR = 20
 
 
@@ -33,68 +38,84 @@ def suspicion_scores(logs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     The score is the visit's surprise in bits: each further bit makes it half as likely. Rank 1 is
     the most unusual, and ties share a rank. ``main_reason`` names the most surprising trait.
     """
-    visits = logs.where("caregiver_id IS NOT NULL")
-    described = visits.withColumns(_traits(_common_methods(visits), policy))
-    traits = list(_JUDGED_GIVEN)
-
-    def visits_alike(*shared: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*shared))
-
-    surprises = {
-        f"{trait}_bits": F.log2(visits_alike(*given) / visits_alike(*given, trait))
-        for trait, given in _JUDGED_GIVEN.items()
-    }
-    reasons = [F.expr(f"struct({t}_bits AS bits, '{t}: ' || `{t}` AS reason)") for t in traits]
-    higher = Window.orderBy(F.desc("score"))
-    kinds = (
+    traits = _traits(policy)
+    described = logs.where("caregiver_id IS NOT NULL").withColumns(traits)
+    # Visits with the same traits are of one kind, and only the kinds are scored and ranked.
+    kinds = materialize(
         described.groupBy(*traits)
-        .count()
-        .repartition(1)
-        .withColumns(surprises)
-        .withColumn("score", F.round(F.expr(" + ".join(surprises)), 6))
-        .select(
-            *traits,
-            "score",
-            (F.sum("count").over(higher) - visits_alike("score") + 1).alias("audit_rank"),
-            F.greatest(*reasons)["reason"].alias("main_reason"),
-        )
+        .agg(F.count("*").alias("visits"))
+        .withColumns({"kind": F.xxhash64(*traits), "network": F.lit(True)})
     )
-    return described.join(F.broadcast(kinds), traits).select(
+    scored = materialize(_scored(kinds))
+    per_score = scored.groupBy("network", "score").agg(F.sum("visits").alias("visits"))
+    per_score = per_score.withColumn("descending", -F.col("score"))
+    above = sum_before(per_score, ["network"], ["descending"], n_above=F.col("visits"))
+    ranks = materialize(above.selectExpr("score", "n_above + 1 AS audit_rank"))
+    ranked = materialize(attach(scored, ranks, ["score"], "kind"))
+    return attach(described, ranked, list(traits), "carelog_id").select(
         "carelog_id", "caregiver_id", "agency_id", "score", "audit_rank", "main_reason"
     )
 
 
-def _common_methods(visits: DataFrame) -> list[str]:
-    methods = visits.selectExpr("explode(array(clock_in_method, clock_out_method)) AS method")
-    by_use = methods.dropna().groupBy("method").count().orderBy(F.desc("count"), "method")
-    return [row.method for row in by_use.take(_COMMON_METHODS)]
+def _scored(kinds: DataFrame) -> DataFrame:
+    """Add each kind's ``score`` and ``main_reason``."""
+    # A kind belongs to two groups per trait: all that share what is given, and those that share the
+    # trait too. The trait's surprise is the logarithm of the one's size over the other's.
+    groups = [
+        f"('{trait}' AS trait, {sign} AS sign, array({', '.join(shared)}) AS shared)"
+        for trait, given in _JUDGED_GIVEN.items()
+        for sign, shared in ((1, given), (-1, (*given, trait)))
+    ]
+    memberships = kinds.selectExpr("*", f"inline(array({', '.join(groups)}))")
+    sizes = materialize(memberships.groupBy("trait", "shared").agg(F.sum("visits").alias("size")))
+    surprises = {t: f"sum(if(trait = '{t}', sign * log2(size), 0))" for t in _JUDGED_GIVEN}
+    for trait, bits in _BITS_PER_DOUBLING.items():
+        surprises[trait] += f" + {bits} * {trait}_doublings"
+    reasons = [f"({bits} AS bits, '{t}: ' || {t} AS reason)" for t, bits in surprises.items()]
+    return (
+        attach(memberships, sizes, ["trait", "shared"], "kind")
+        .groupBy(kinds.columns)
+        .agg(
+            F.expr(f"round({' + '.join(surprises.values())}, 6) AS score"),
+            F.expr(f"greatest({', '.join(reasons)}).reason AS main_reason"),
+        )
+    )
 
 
-def _traits(common_methods: list[str], policy: Policy) -> dict[str, Column]:
+def _traits(policy: Policy) -> dict[str, Column]:
     def method(name: str) -> Column:
-        code = F.concat(F.lit("code "), name)
-        is_common = F.col(name).isin(common_methods)
-        return F.when(F.isnull(name), "none").when(is_common, code).otherwise("rare")
+        return F.coalesce(F.concat(F.lit("code "), name), F.lit("none"))
+
+    def doublings(departure: Column) -> Column:
+        hours = F.abs(departure) / HOUR
+        return F.when(hours >= 1, F.floor(F.log2(hours)) + 1).otherwise(0)
+
+    def hours_off(departure: Column, under: str, over: str) -> Column:
+        least = F.pow(2, doublings(departure) - 1).cast("long")
+        side = F.when(departure < 0, under).otherwise(over)
+        return F.format_string("%d to %d hours %s", least, 2 * least, side)
 
     delay, worked, scheduled = V.delay_micros(), V.worked_micros(), V.scheduled_micros()
+    excess = worked - F.greatest(scheduled, F.lit(0))
     chars = F.zeroifnull("comment_chars")
     return {
         "in_method": method("clock_in_method"),
         "out_method": method("clock_out_method"),
         "arrival": F.when(F.isnull(delay), "unknown")
         .when(delay == 0, "exactly as scheduled")
+        .when(F.abs(delay) >= HOUR, hours_off(delay, "early", "late"))
         .when(F.abs(delay) <= policy.late_mins * MINUTE, "on time")
-        .when(F.abs(delay) > 2 * HOUR, "hours off")
         .when(delay < 0, "early")
         .otherwise("late"),
+        "arrival_doublings": doublings(delay),
         "length": F.when(F.isnull(worked), "unknown")
+        .when(F.abs(excess) >= HOUR, hours_off(excess, "short", "over"))
         .when(worked <= 0, "not positive")
         .when(worked == scheduled, "exactly as scheduled")
         .when(~V.is_completed(policy), "a few minutes")
         .when(V.is_short(policy), "cut short")
-        .when(worked - scheduled > 8 * HOUR, "many hours over")
-        .when(F.abs(worked - scheduled) > HOUR, "over an hour off")
         .otherwise("near the schedule"),
+        "length_doublings": doublings(excess),
         "comment": F.when(chars <= 0, "none")
         .when(chars < policy.detailed_chars, "brief")
         .when(chars < policy.detailed_chars * _VERY_LONG_COMMENT_FACTOR, "detailed")

@@ -70,7 +70,9 @@ def status_as_of_clock_in(visits: DataFrame, history: DataFrame) -> DataFrame:
 def staff_moves(history: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per agency and week, how the versions of ``status_history`` changed its active staff.
 
-    Known caregivers are ``activated`` or ``deactivated``, or stay active and are transferred.
+    A caregiver who is active from their first record on is ``hired`` in that week. Known ones are
+    ``activated`` or ``deactivated``, or stay active and are transferred. Over all weeks, an
+    agency's gains less its losses are therefore its active staff today.
     """
     states = history.select(
         "caregiver_id",
@@ -88,6 +90,7 @@ def staff_moves(history: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     is_transfer = "was_active AND is_active AND NOT agency_id <=> old_agency_id"
     # Each move: the agency that it is counted for, and when it happens.
     moves = {
+        "hired": ("agency_id", "is_active AND was_active IS NULL"),
         "activated": ("agency_id", "is_active AND NOT was_active"),
         "deactivated": ("old_agency_id", "was_active AND NOT is_active"),
         "transferred_in": ("agency_id", is_transfer),
@@ -95,7 +98,7 @@ def staff_moves(history: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     }
     cases = ", ".join(f"'{move}', {agency}, {test}" for move, (agency, test) in moves.items())
     return (
-        states.join(before, ["caregiver_id", "version_no"])
+        states.join(before, ["caregiver_id", "version_no"], "left")
         .selectExpr("week_no", f"stack({len(moves)}, {cases}) AS (move, agency_id, happened)")
         .where("happened")
         .groupBy("agency_id", week_start("week_no", policy.time_zone).alias("week_start"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.ingest.cleaning import loadable_records
-from hearthlog.model import entities, history, identity, integrity, lookups
+from hearthlog.model import dependencies, entities, history, identity, integrity, lookups
 from hearthlog.operators.frames import row_counts, stack
 from hearthlog.plans import model_build
 from hearthlog.plans.stage_load import load_raw_records, open_stage
@@ -245,6 +245,46 @@ AGENCY_FRANCHISOR_CONFLICTS_SQL = """
     QUALIFY franchisor_id != usual_franchisor_id"""
 
 
+_AUDITED_COLUMNS = {
+    CAREGIVERS.stage_name: CAREGIVERS.attributes,
+    CARELOGS.stage_name: dependencies.CARELOG_CODES,
+}
+
+
+def audit_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which staged columns determine which others, and how many rows stand in the way.
+
+    A dependency that holds calls for a lookup table, and one that nearly holds points to bad rows.
+    """
+    audits = {
+        name: dependencies.column_dependencies(rows, columns)
+        for (name, columns), rows in zip(_AUDITED_COLUMNS.items(), _stage(spark, data_dir))
+    }
+    return stack(audits, "table_name")
+
+
+AUDIT_COLUMN_DEPENDENCIES_SQL = sql.union_all(
+    f"""
+    WITH names AS (SELECT unnest({list(columns)}) AS name), cells AS (
+        SELECT {feed.key} AS row_key, unnest({list(columns)}) AS name,
+            unnest([{", ".join(f"{name}::VARCHAR" for name in columns)}]) AS value
+        FROM {feed.stage_name}
+    ), per_value AS (
+        SELECT a.name AS determinant, b.name AS dependent, count(*) AS n,
+            count(DISTINCT b.value) AS kinds, list_max(map_values(histogram(b.value))) AS commonest
+        FROM cells AS a JOIN cells AS b USING (row_key)
+        WHERE a.value IS NOT NULL AND b.value IS NOT NULL GROUP BY a.name, b.name, a.value
+    )
+    SELECT '{feed.stage_name}' AS table_name, determinant, dependent,
+        coalesce(sum(n), 0)::BIGINT AS n_rows, count(n) AS n_values,
+        count(*) FILTER (kinds > 1) AS conflicting_values,
+        coalesce(sum(n - commonest), 0)::BIGINT AS rows_to_fix, max(kinds) = 1 AS holds
+    FROM names AS a(determinant) JOIN names AS b(dependent) ON determinant != dependent
+    LEFT JOIN per_value USING (determinant, dependent) GROUP BY ALL"""
+    for feed, columns in zip(FEEDS, _AUDITED_COLUMNS.values())
+)
+
+
 def caregiver_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each caregiver changed agency, employment status or hiring status, as dated versions.
 
@@ -297,7 +337,7 @@ VISIT_STATUS_AS_OF_SQL = f"""
 def staff_moves_by_agency(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Per agency and week, the caregivers who were activated, deactivated or transferred."""
+    """Per agency and week, the caregivers who were hired, activated, deactivated or transferred."""
     return history.staff_moves(materialize(caregiver_status_history(spark, data_dir)), policy)
 
 
@@ -308,9 +348,10 @@ STAFF_MOVES_BY_AGENCY_SQL = f"""
             lag(is_on) OVER own AS was_on
         FROM ({CAREGIVER_STATUS_HISTORY_SQL})
         WINDOW own AS (PARTITION BY caregiver_id ORDER BY version_no)
-        QUALIFY was_on != is_on OR (was_on AND old_agency IS DISTINCT FROM new_agency)
+        QUALIFY was_on IS DISTINCT FROM is_on OR old_agency IS DISTINCT FROM new_agency
     )
     SELECT agency_id, week_start,
+        count(*) FILTER (gains AND was_on IS NULL) AS hired,
         count(*) FILTER (gains AND NOT was_on) AS activated,
         count(*) FILTER (NOT gains AND NOT is_on) AS deactivated,
         count(*) FILTER (gains AND was_on) AS transferred_in,

@@ -103,14 +103,14 @@ def overtime_causes(spark: SparkSession, data_dir: str, policy: Policy = STANDAR
 
 OVERTIME_CAUSES_SQL = f"""
     SELECT caregiver_id, {sql.week_of("in_at")} AS week_start, sum(worked) / {sql.MINUTE} AS mins,
-        sum(if(worked > 16 * {sql.HOUR}, booked, worked)) FILTER (is_first) / {sql.MINUTE}
-            AS corrected_mins,
+        sum(if(worked > 16 * {sql.HOUR} AND worked - booked > {sql.HOUR}, booked, worked))
+            FILTER (is_first) / {sql.MINUTE} AS corrected_mins,
         sum(booked) FILTER (is_first) / {sql.MINUTE} AS scheduled_mins,
         CASE WHEN corrected_mins <= 2400 THEN 'logging' WHEN scheduled_mins > 2400 THEN 'schedule'
             ELSE 'overrun' END AS cause
     FROM (
         SELECT *, row_number() OVER copies = 1 AS is_first,
-            least(max(greatest(planned, 0)) OVER copies, 16 * {sql.HOUR}) AS booked
+            max(greatest(planned, 0)) OVER copies AS booked
         FROM {sql.CLOCKED} WINDOW copies AS (PARTITION BY caregiver_id, agency_id, in_at, out_at)
     )
     GROUP BY 1, 2 HAVING mins > 2400"""

@@ -70,7 +70,8 @@ def typed_value(name: str, feed: Feed) -> str:
 def bad_values(feed: Feed) -> dict[str, str]:
     """Per field that can hold a bad value, the condition under which its text is one."""
     must_parse = {
-        name: f"coalesce(regexp_full_match({name}, ' *{_NUMBER} *'), false)"
+        name: f"""coalesce(regexp_full_match({name}, ' *{_NUMBER} *')
+            AND isfinite(try_cast({name} AS DOUBLE)), false)"""
         if kind == COUNT
         else f"{present(name)} IS NOT NULL"
         for name, kind in feed.fields.items()

@@ -151,16 +151,20 @@ AGENCY_PEAK_CONCURRENCY_SQL = f"""
 
 
 def short_rest_periods(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:
-    """The working days that a caregiver began after less than eight hours of rest."""
+    """The duty periods that a caregiver began after less than eight hours of rest.
+
+    A pause of up to four hours is a break within one period, not a rest between two.
+    """
     return timeline.short_rests(visits(spark, data_dir), policy)
 
 
 SHORT_REST_PERIODS_SQL = f"""
     WITH work AS (
-        SELECT caregiver_id, in_at, out_at, {sql.utc("in_at")}::DATE AS work_date
-        FROM {sql.VISITS} WHERE worked BETWEEN 6 * {sql.MINUTE} AND 960 * {sql.MINUTE}
-    ), mornings AS (SELECT caregiver_id, work_date, min(in_at) AS began_at FROM work GROUP BY ALL)
-    SELECT caregiver_id, m.work_date, max(out_at) AS rested_since, began_at,
-        greatest(epoch_us(began_at) - epoch_us(rested_since), 0) / {sql.MINUTE} AS rest_mins
-    FROM mornings AS m JOIN work USING (caregiver_id) WHERE work.work_date < m.work_date
-    GROUP BY 1, 2, 4 HAVING rest_mins < 480"""
+        FROM {sql.COMPLETED} WHERE worked <= 16 * {sql.HOUR} OR worked - planned <= {sql.HOUR}
+    )
+    SELECT v.caregiver_id, min(v.carelog_id) AS carelog_id, {sql.utc("v.in_at")}::DATE AS work_date,
+        max(earlier.out_at) AS rested_since, v.in_at AS began_at,
+        (epoch_us(began_at) - epoch_us(rested_since)) / {sql.MINUTE} AS rest_mins
+    FROM work AS v JOIN work AS earlier
+        ON earlier.caregiver_id = v.caregiver_id AND earlier.in_at < v.in_at
+    GROUP BY v.caregiver_id, v.in_at HAVING rest_mins > 240 AND rest_mins < 480"""

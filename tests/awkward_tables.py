@@ -119,7 +119,7 @@ def _as_text(random: Random, feed: Feed, row: dict, spoil: bool) -> dict:
 
     def spell(value, kind):
         if value is None:
-            unreadable = {FLAG: ["yes", " true"], COUNT: ["NaN", "12d", "1,024"]}.get(kind, [])
+            unreadable = {FLAG: ["yes", " true"], COUNT: ["NaN", "1e999", "1,024"]}.get(kind, [])
             return random.choice([None, "", "None", *unreadable])
         if kind == TIME:
             return random.choice(_spellings(value))

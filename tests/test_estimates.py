@@ -10,8 +10,9 @@ import pytest
 from hearthlog import CARELOGS
 from hearthlog.analytics import estimates
 from hearthlog.ingest.feed_reports import field_profile
+from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.catalog import all_queries
-from tests.support import at, frame, rows_of, visit, visit_frame
+from tests.support import at, frame, rows_of, run_sql, sample_folder, visit, visit_frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -105,6 +106,42 @@ def test_field_profile(spark):
     assert found["split"] == [60_000, 60_000, None, 0]
 
 
+# Per ready-made estimate: its key and estimated column, and SQL for the exact values.
+EXACT_VALUES = {
+    "approx_duration_stats": (
+        ("org_level", "p90_mins"),
+        f"""SELECT 'network', quantile_cont(worked, 0.9) / {sql.MINUTE} FROM {sql.VISITS}
+        WHERE worked BETWEEN 6 * {sql.MINUTE} AND 960 * {sql.MINUTE}""",
+    ),
+    "approx_duration_outliers": (
+        ("carelog_id", "actual_mins"),
+        f"SELECT carelog_id, actual_mins FROM {sql.outliers('true')} WHERE actual_mins > 3 * q3",
+    ),
+    "approx_active_caregivers": (
+        ("grain || agency_id", "caregivers"),
+        f"""SELECT 'all' || agency_id, count(DISTINCT caregiver_id) FROM {sql.COMPLETED}
+        WHERE agency_id IS NOT NULL GROUP BY ALL""",
+    ),
+    "approx_frequent_notes": (
+        ("note", "est_count"),
+        f"""SELECT note, count(*) AS n FROM {sql.NOTES} GROUP BY note
+        QUALIFY n >= 0.005 * sum(n) OVER ()""",
+    ),
+    "approx_feed_profile": (
+        ("column_name", "est_distinct"),
+        f"SELECT 'carelog_id', count(DISTINCT {sql.present('carelog_id')}) FROM carelog_feed",
+    ),
+}
+
+
+@pytest.mark.parametrize("name", EXACT_VALUES)
+def test_ready_made_estimates_on_the_sample_tables(spark, name):
+    (columns, statement), folder = EXACT_VALUES[name], sample_folder("sf0.01")
+    found = dict(rows_of(all_queries()[name](spark, folder).selectExpr(*columns)))
+    exact = dict(rows_of(run_sql(folder, statement)))
+    assert exact and {key: found[key] for key in exact} == pytest.approx(exact, rel=0.05)
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("approx_")])
 def test_empty_tables(spark, empty_folder, name):
     found = rows_of(all_queries()[name](spark, empty_folder))

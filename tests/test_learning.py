@@ -1,6 +1,7 @@
 """Forecasts on held-out weeks, and the quality of segments and audit scores."""
 
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -56,7 +57,7 @@ def test_missed_visits_are_forecast_better_than_by_plain_shares(visits):
         "mse": squared_error(missed, guess),
         "baseline_mse": squared_error(missed, past_missed.mean()),
     }
-    assert forecast.quality == pytest.approx(quality, abs=1e-3)
+    assert forecast.quality == pytest.approx(quality, rel=1e-9)
     assert quality["auc"] >= quality["baseline_auc"] - 0.02
     assert quality["mse"] < quality["baseline_mse"]
 
@@ -148,6 +149,27 @@ def test_a_rare_combination_of_common_traits_ranks_first(spark):
     assert_rows(first, [("odd", "arrival: exactly as scheduled")])
 
 
+def test_unique_codes_stand_out_among_many_routine_ones(spark):
+    codes = [str(n % 12) for n in range(600)] + ["unique"]
+    logs = [{"caregiver_id": "c1", "clock_in_method": c, "clock_out_method": c} for c in codes]
+    scores = suspicion.suspicion_scores(with_model_names(frame(spark, logs, CARELOGS.stage_schema)))
+    assert_rows(scores.groupBy("audit_rank").count(), [(1, 1), (2, 600)])
+    assert_rows(scores.where("audit_rank = 1").select("main_reason"), [("in_method: code unique",)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_visits_that_run_for_weeks_reach_the_top_in_order_of_length(spark):
+    logs = inputs.logs(spark, sample_folder("sf0.01"))
+    usual = logs.where("caregiver_id IS NOT NULL AND in_at > start_at AND out_at > end_at").first()
+    stretched = [
+        {**usual.asDict(), "carelog_id": f"{days} days", "out_at": usual.in_at + timedelta(days)}
+        for days in (21, 7)
+    ]
+    scores = suspicion.suspicion_scores(logs.union(spark.createDataFrame(stretched, logs.schema)))
+    ranks = dict(rows_of(scores.where("carelog_id LIKE '% days'")["carelog_id", "audit_rank"]))
+    assert ranks["21 days"] < ranks["7 days"] <= 20
+
+
 @pytest.mark.parametrize(("query", "column", "lowest", "highest"), OUTPUTS)
 def test_awkward_and_empty_tables(
     spark, awkward_folder, empty_folder, query, column, lowest, highest
