@@ -2,9 +2,9 @@
 
 Items are cut into overlapping windows. By the q-gram lemma, a window of n characters that occurs
 with at most k edits shares at least n + 1 - q(k + 1) of its q-grams with that place, all on k + 1
-neighbouring diagonals. As in SWIFT (Rasmussen, Stoye and Myers, 2006), shared q-grams are counted in
-overlapping bands of diagonals, which loses no occurrence. Bands that reach the bound are verified by
-an alignment that stays within them.
+neighbouring diagonals. As in SWIFT (Rasmussen, Stoye and Myers, 2006), shared q-grams are counted
+in overlapping bands of diagonals, which loses no occurrence. Bands that reach the bound are
+verified by an alignment that stays within them.
 
 The windows go to the documents in blocks of bounded size, so the documents are never shuffled.
 """
@@ -105,8 +105,8 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each ``doc_id`` and each ``item_id`` of which its text holds a passage.
 
-    ``n_windows`` counts the item's windows that occur, and ``min_edits`` is the distance of the best.
-    ``start`` and ``end`` enclose them in code points, to within the edit budget.
+    ``n_windows`` counts the item's windows that occur, and ``min_edits`` is the distance of the
+    best. ``start`` and ``end`` enclose them in code points, to within the edit budget.
 
     Null and empty texts match nothing, on either side. Rows that share an id, be it null, are
     reported together. The documents are read once for every ``block_windows`` windows; a block of
@@ -238,7 +238,8 @@ class _Search:
             final_costs[lengths == at + 1] = costs[lengths == at + 1]
         edits = final_costs.min(axis=1)
         ends = np.minimum(origins + final_costs.argmin(axis=1) + lengths, text_ends)
-        return np.array([text_nos, windows, edits, ends])[:, edits <= self.overlap.max_edits(lengths)]
+        is_close = edits <= self.overlap.max_edits(lengths)
+        return np.array([text_nos, windows, edits, ends])[:, is_close]
 
 
 class _GramIndex:

@@ -12,10 +12,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from hearthlog.llm.license_notices import LEAD_INS, NEAR_MISSES, TEMPLATES
 from hearthlog.operators.frames import summary_table
+from hearthlog.schemas import COUNT, TEXT, schema
 from hearthlog.sources.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -32,6 +33,8 @@ _LABEL_NOISE = 0.01
 _TEMPERATURES = [2 ** (step / 4) for step in range(-4, 7)]
 _UNKNOWN_OFFSETS = [step / 2 for step in range(-6, 7)]
 _PARAGRAPH = ["doc_id", "paragraph_no", "wording"]
+_SENTENCES = schema(template=COUNT, label=COUNT, family=TEXT, text=TEXT)
+_WEIGHTS = schema(gram=TEXT, weights=ArrayType(DoubleType()))
 
 
 @dataclass(frozen=True)
@@ -65,9 +68,8 @@ def train_license_model(
     """
     families = [UNKNOWN, *sorted(templates)]
     wording = {UNKNOWN: near_misses, **templates}
-    rows = [(label, family, text) for label, family in enumerate(families) for text in wording[family]]
-    schema = StructType.fromDDL("template INT, label INT, family STRING, text STRING")
-    sentences = summary_table(spark, [(n, *row) for n, row in enumerate(rows)], schema)
+    rows = [(label, name, text) for label, name in enumerate(families) for text in wording[name]]
+    sentences = summary_table(spark, [(n, *row) for n, row in enumerate(rows)], _SENTENCES)
 
     examples = materialize(_variants(sentences))
     training = examples.where("NOT calibrates")
@@ -79,11 +81,12 @@ def train_license_model(
     fitted = regression.fit(counter.transform(training))
 
     columns = zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(4).tolist())
-    weights = summary_table(spark, columns, StructType.fromDDL("gram STRING, weights ARRAY<DOUBLE>"))
+    weights = summary_table(spark, columns, _WEIGHTS)
     shares = (
         sentences.where("label > 0")
         .withColumn("grams", _feature_grams(_words("text")))
-        .selectExpr("explode(grams) AS gram", "(family, template, 1 / size(grams) AS share) AS part")
+        .withColumn("part", F.expr("(family, template, 1 / size(grams) AS share)"))
+        .withColumn("gram", F.explode("grams"))
         .groupBy("gram")
         .agg(F.collect_list("part").alias("shares"))
     )
@@ -118,7 +121,8 @@ def scan_licenses(
     odds = F.transform("logits", lambda x: F.exp((x - F.array_max("logits")) / model.temperature))
     likeliest = F.array_position("logits", F.array_max("logits")).cast("int")
     by_template = """transform(array_distinct(shares.template), template ->
-        aggregate(shares, 0D, (total, part) -> total + if(part.template = template, part.share, 0)))"""
+        aggregate(shares, 0D, (total, part) -> total + if(part.template = template, part.share, 0))
+    )"""
     return (
         _evidence(grams, _PARAGRAPH, model)
         .withColumn("family", F.element_at(F.lit(list(model.families)), likeliest))
@@ -138,8 +142,9 @@ def scan_licenses(
 def licenses_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """For every row of ``docs``, a summary of what ``scan_licenses`` found under its ``doc_id``.
 
-    ``license`` is the confirmed family with the highest ``probability``, the last in the alphabet on
-    a tie, and ``UNKNOWN`` without any. ``licenses`` lists all confirmed families, joined by commas.
+    ``license`` is the confirmed family with the highest ``probability``, the last in the alphabet
+    on a tie, and ``UNKNOWN`` without any. ``licenses`` lists all confirmed families, joined by
+    commas.
     """
     confirmed = F.when(F.col("confirmed"), F.struct("probability", "family"))
     summaries = findings.groupBy(F.col("doc_id").alias("found_in")).agg(
@@ -178,7 +183,7 @@ def _total(numbers: Column) -> Column:
 
 
 def _variants(sentences: DataFrame) -> DataFrame:
-    """Labelled sets of ``grams``. Variant 0 is the sentence itself, and every eighth is scattered."""
+    """Labelled sets of ``grams``. Variant 0 is the sentence itself; each eighth is scattered."""
 
     def chance(*what: Column | str) -> Column:
         return F.pmod(F.xxhash64("template", "variant", *what), 100)
@@ -203,7 +208,7 @@ def _variants(sentences: DataFrame) -> DataFrame:
 
 
 def _evidence(grams: DataFrame, keys: Sequence[str], model: LicenseModel) -> DataFrame:
-    """Per key with a known ``gram``, the ``logits`` and template ``shares`` of its distinct ones."""
+    """Per key with a known ``gram``, the ``logits`` and ``shares`` of its distinct ones."""
     features = F.broadcast(model.features)
     sums = [F.sum(F.col("weights")[n]) + start for n, start in enumerate(model.intercepts)]
     # A set holds at most the vocabulary, and the second aggregation needs no further shuffle.

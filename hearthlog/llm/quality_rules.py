@@ -32,7 +32,8 @@ _COUNTED_CHARACTERS = {
     "n_capitals": bytes(range(ord("A"), ord("Z") + 1)),
     "n_digits": b"0123456789",
 }
-_MEASURES = ("n_words", "word_chars", *_COUNTED_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words")
+_MEASURES = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_capitals BIGINT,
+    n_digits BIGINT, n_lines BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT"""
 
 # A rung puts every cutoff this many standard deviations above the good documents' mean.
 _LADDER = tuple(2 ** (step / 4) for step in range(24, -1, -1))
@@ -65,7 +66,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class RiskLimit:
-    """With chance ``confidence``, no stratum loses over ``max_false_rejection`` of its good text."""
+    """With this ``confidence``, no stratum loses over ``max_false_rejection`` of its good text."""
 
     max_false_rejection: float = 0.05
     confidence: float = 0.95
@@ -104,9 +105,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     eight that occur more than once. The fixed base rule fails a text with under 20 words, or with
     over 30% of them repeated.
     """
-    schema = ", ".join(f"{name} BIGINT" for name in _MEASURES)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    measured = with_fields(docs, over_slices(_measure, schema, or_empty("text")))
+    measured = with_fields(docs, over_slices(_measure, _MEASURES, or_empty("text")))
     return measured.withColumn("base_failed", F.expr(failed))
 
 

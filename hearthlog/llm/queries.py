@@ -1,7 +1,7 @@
-"""Each corpus operator, ready to run on a folder of tables: ``query(spark, data_dir) -> DataFrame``.
+"""Each corpus operator on a folder of tables: ``query(spark, data_dir) -> DataFrame``.
 
-The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``, each as a
-Parquet file or directory named ``<table>.parquet``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``, each as
+a Parquet file or directory named ``<table>.parquet``.
 """
 
 import hashlib

@@ -134,7 +134,11 @@ def scan_secrets(docs: DataFrame, rules: SecretRules = STANDARD_RULES) -> DataFr
     Spans of different kinds may overlap. A null or empty text has none, and repeated rows are all
     scanned.
     """
-    spans = over_slices(lambda t: pa.array(rules.find(t), _ARROW_SECRETS), _SECRETS, or_empty("text"))
+
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array(rules.find(texts), _ARROW_SECRETS)
+
+    spans = over_slices(scan, _SECRETS, or_empty("text"))
     return with_fields(docs, F.struct(spans.alias("secrets")))
 
 

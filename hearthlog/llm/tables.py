@@ -3,12 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.operators.skew import broadcast_if_few
 from hearthlog.sources.scratch import materialize_counting
 
-# Session setting: a table of ids is broadcast up to this many rows, under 100 MB by default.
-MAX_BROADCAST_IDS_SETTING = "spark.hearthlog.maxBroadcastIds"
-_DEFAULT_MAX_BROADCAST_IDS = 1_000_000
-
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have the same names.
@@ -26,9 +23,7 @@ def id_table(ids: DataFrame) -> DataFrame:
 
     They are broadcast if their count allows it, which spares the texts a shuffle.
     """
-    limit = ids.sparkSession.conf.get(MAX_BROADCAST_IDS_SETTING, str(_DEFAULT_MAX_BROADCAST_IDS))
-    stored, n_rows = materialize_counting(ids)
-    return F.broadcast(stored) if n_rows <= int(limit) else stored
+    return broadcast_if_few(*materialize_counting(ids))
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 This follows RoadRunner (Crescenzi, Mecca and Merialdo, 2001). A page is a stream of tags and texts,
 and is its own first wrapper. Aligning a wrapper with another page generalises it. Where the texts
-differ, a constant becomes a slot. Where the tags differ, the odd part becomes a repeated group if it
-repeats its neighbours, and an optional one otherwise. Wrappers align with each other in the same
+differ, a constant becomes a slot. Where the tags differ, the odd part becomes a repeated group if
+it repeats its neighbours, and an optional one otherwise. Wrappers align with each other in the same
 way, so a site's pages can be folded in parts.
 """
 

@@ -13,9 +13,10 @@ from hearthlog.llm.bpe import Tokenizer, decoded_text, encode_documents, read_to
 from tests.llm.corpus import DOCUMENTS, documents, sample_rows, sha256, with_clashes
 from tests.support import assert_rows, evaluate, frame, physical_plan, sample_folder
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "\0"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0"]
 FRAGMENTS += ["a", "the", "é", "7", "'", "'s", "'ll", ".", "—", "語", "🙂", "<|endoftext|>", "<|end"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(st.characters(max_codepoint=0x7FF))
+LETTERS = st.characters(max_codepoint=0x7FF)
+TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(LETTERS)
 
 
 @settings(max_examples=500, deadline=None, derandomize=True)
@@ -37,7 +38,7 @@ def test_the_lowest_rank_merges_first_and_stale_pairs_are_skipped():
     a, b, c = b"abc"
     vocabulary = [bytes([byte]) for byte in range(256)] + [b"bc", b"ab", b"aa"]
     merge = Tokenizer(vocabulary, [(b, c), (a, b), (a, a)], {}).merge
-    assert [merge(word) for word in (b"abc", b"aaa", b"aab", b"")] == [[a, 256], [258, a], [a, 257], []]
+    assert list(map(merge, [b"abc", b"aaa", b"aab", b""])) == [[a, 256], [258, a], [a, 257], []]
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -52,7 +52,8 @@ def expected_scores(rows, targets, shape):
 def test_scores_equal_those_of_plainly_counted_models(spark, order, block_bytes):
     random = Random(5)
     rows = [(n, prose(random, random.randrange(80), longest=1 + n % 2)) for n in range(24)]
-    rows += [(30, None), (31, " "), (32, "BA ba É"), (32, "BA ba É"), (None, "ba"), (33, "ba " * 17_000)]
+    rows += [(30, None), (31, " "), (32, "BA ba É"), (32, "BA ba É"), (None, "ba")]
+    rows += [(33, "ba " * 17_000)]
     targets, shape = [0, 2, 4, 4, 6, 8, 32, 99, None], ModelShape(order, prior_weight=5)
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "block", "score", "target_id")
     scored = cross_entropy_difference(docs, ids(spark, targets), shape, block_bytes)
@@ -69,7 +70,8 @@ def test_tables_with_nothing_to_compare(spark):
 
 @pytest.mark.usefixtures("many_partitions", "losing_executors")
 def test_junk_in_the_sample_is_unlike_the_good_documents(spark):
-    scores = dict(rows_of(queries.target_likeness(spark, sample_folder("sf0.01"))["doc_id", "score"]))
+    scored = queries.target_likeness(spark, sample_folder("sf0.01"))
+    scores = dict(rows_of(scored["doc_id", "score"]))
     labels = sample_rows("labels", "sf0.01")
     good, bad = ([scores[r["doc_id"]] for r in labels if r["quality"] == mark] for mark in (1, 0))
     assert len(scores) == 1000

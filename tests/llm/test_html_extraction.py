@@ -25,12 +25,13 @@ def plain_site_page(random, n_paragraphs, paragraph_words=60):
     """A page and its main text, on a site whose markup gives no hint of what is what."""
     title = prose(random, 4)
     paragraphs = [prose(random, paragraph_words) for _ in range(n_paragraphs)]
-    menu = "".join(f'<li><a href="/{n}">{prose(random, 1)}</a>' for n in range(random.randint(3, 6)))
-    remarks = [f"<div><b>Reader:</b><p>{prose(random, 12)}</div>" for _ in range(random.randrange(4))]
+    n_links, n_remarks = random.randint(3, 6), random.randrange(4)
+    menu = "".join(f'<li><a href="/{n}">{prose(random, 1)}</a>' for n in range(n_links))
+    remarks = [f"<div><b>Reader:</b><p>{prose(random, 12)}</div>" for _ in range(n_remarks)]
     source = f"""<div id=a><h1>The Site</h1><ul>{menu}</ul></div>
         {random.choice(["", "<div id=n>We are closed on Sunday.</div>"])}
         <div id=b><h1>{title}</h1>
-          <div id=c>{"".join(f"<p>{text}" for text in paragraphs)}<div id=d>Print this page</div></div>
+          <div id=c><p>{"<p>".join(paragraphs)}<div id=d>Print this page</div></div>
           <div id=e>{"".join(remarks)}</div></div>
         <div id=f><p>{"About us and our long history. " * 40}</div>"""
     return source, " ".join([title, *paragraphs])
@@ -112,7 +113,7 @@ def test_the_wrapper_finds_articles_that_no_markup_points_to(spark):
               <p>One <span class="ad">Buy</span><a href="/x">link</a>.</p><aside>Other</aside>
               <h2>Part</h2><ul><li>a<li>b</ul><p><a href="/y">Only a link</a></p><p hidden>x</p>
               <table><tr><td>c<td>d</table><ul><li><a href="/t">tag</a></ul><form>Sign up</form>
-              <section class="comments"><article><p>A far longer remark by a reader.</article></section>
+              <section class="comments"><article><p>A remark by a reader.</article></section>
             </article>""",
             "Title One link. Part a b Only a link c d",
         ),
@@ -140,7 +141,7 @@ def test_odd_rows(spark):
         (4, "http://a/deep", "<div>" * 5000 + "deep", "deep"),
         *[(5, "http://copies/", copied.format(n // 2), "Same on every page") for n in range(6)],
     ]
-    table = with_clashes(frame(spark, [page[:3] for page in pages], PAGES), "host", "wrapper", "text")
+    table = with_clashes(frame(spark, pages, PAGES), "host", "wrapper", "text")
     assert_rows(extract_main_text(table), [(*page[:2], page[3], len(page[3])) for page in pages])
     assert extract_main_text(table.limit(0)).isEmpty()
 

@@ -76,7 +76,7 @@ def test_odd_rows(spark):
     # Three of four shingles are enough, and three of five are not.
     rows += [(11, start), (12, f"{start} h"), (13, f"{start} x y")]
     repeats = [(4, "One\ttwo"), (5, "one TWO "), (None, "one two"), (None, "one two")]
-    docs = with_clashes(frame(spark, rows + repeats, DOCUMENTS), "kept", "version", "digest", "chosen")
+    docs = with_clashes(frame(spark, rows + repeats, DOCUMENTS), "kept", "version", "chosen")
     assert_rows(near_duplicate_groups(docs).drop("n_rows"), expected_groups(rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -39,7 +39,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, libr
     rows = [*(texts | clean | planted).items(), (3, texts[3])]
     write_tables(spark, tmp_path, rows, [(n, int(n % 4 == 0)) for n in texts], [item])
 
-    result = rows_of(corpus_pipeline.run(spark, str(tmp_path))["doc_id", "token_ids", "round_trips"])
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    result = rows_of(encoded["doc_id", "token_ids", "round_trips"])
     expected = clean | {400: "", 503: "log in with password=[REDACTED] today"}
     assert {doc_id: library_tokenizer.decode(ids) for doc_id, ids, _ in result} == expected
     assert [round_trips for *_, round_trips in result] == [True] * len(expected)

@@ -105,7 +105,8 @@ def test_odd_rows(spark):
 
 
 def test_spans_of_the_sample_documents(spark):
-    found = {row[0]: row[1:] for row in rows_of(queries.secret_spans(spark, sample_folder("sf0.01")))}
+    scanned = queries.secret_spans(spark, sample_folder("sf0.01"))
+    found = {row[0]: row[1:] for row in rows_of(scanned)}
     for row in sample_rows("documents", "sf0.01"):
         spans = known_spans(row["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)

@@ -68,7 +68,8 @@ def test_without_labels_nothing_is_toxic(examples):
 
 
 def test_held_out_accuracy_on_the_sample_documents(spark):
-    scores = {row[0]: row[1:] for row in rows_of(queries.toxicity_scores(spark, sample_folder("sf0.1")))}
+    scored = queries.toxicity_scores(spark, sample_folder("sf0.1"))
+    scores = {row[0]: row[1:] for row in rows_of(scored)}
     assert all(own[0] == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, own in scores.items())
     held_out = [row for row in sample_rows("labels", "sf0.1") if scores[row["doc_id"]][0]]
     outcomes = Counter((row["toxic"], scores[row["doc_id"]][2]) for row in held_out)
