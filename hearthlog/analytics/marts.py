@@ -145,18 +145,18 @@ def is_overtime(week_micros: Column | str, policy: Policy) -> Column:
     return as_column(week_micros) > policy.overtime_mins * MINUTE
 
 
+def overtime_weeks(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The ``caregiver_weeks`` that are overtime."""
+    return caregiver_weeks(visits, policy).where(is_overtime("week_micros", policy))
+
+
 def overtime_by_week(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The overtime weeks of each caregiver. Ordinary weeks do not appear."""
-    flag = is_overtime("week_micros", policy)
-    return (
-        caregiver_weeks(visits, policy)
-        .where(flag)
-        .select(
-            "caregiver_id",
-            week_start("week_no", policy.time_zone).alias("week_start"),
-            to_minutes("week_micros").alias("mins"),
-            flag.alias("is_overtime"),
-        )
+    return overtime_weeks(visits, policy).select(
+        "caregiver_id",
+        week_start("week_no", policy.time_zone).alias("week_start"),
+        to_minutes("week_micros").alias("mins"),
+        is_overtime("week_micros", policy).alias("is_overtime"),
     )
 
 

@@ -40,19 +40,19 @@ def reliability_issues(
     )
 
 
-def duration_outliers(visits: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def duration_outliers(outliers: DataFrame) -> DataFrame:
     """The outlier mart from the shortest visit to the longest."""
     # A sort reads its input twice, which here would be two more scans of all visits.
-    return materialize(marts.duration_outliers(visits, policy)).orderBy("actual_mins", "carelog_id")
+    return materialize(outliers).orderBy("actual_mins", "carelog_id")
 
 
 def detailed_documenters(
-    visits: DataFrame, policy: Policy = STANDARD, min_rate: float = 0.7
+    documentation: DataFrame, policy: Policy = STANDARD, min_rate: float = 0.7
 ) -> DataFrame:
-    """The caregivers with enough clocked visits who comment on most of them in detail."""
+    """Those in the documentation mart who have enough visits and comment on most in detail."""
     return (
-        marts.documentation_consistency(visits, policy)
-        .where((F.col("completed") >= policy.min_visits) & (F.col("detailed_rate") >= min_rate))
+        documentation.where(F.col("completed") >= policy.min_visits)
+        .where(F.col("detailed_rate") >= min_rate)
         .withColumn("detailed_pct", rounded_ratio(F.col("detailed") * 100, "completed", 1))
         .select("caregiver_id", "completed", "detailed", "detailed_pct", "median_chars")
         .orderBy(F.desc("detailed_pct"), F.desc("median_chars"), "caregiver_id")

@@ -19,8 +19,8 @@ from hearthlog.sources.scratch import materialize_counting
 from hearthlog.sources.table_set import HEADED_CSV, PARQUET
 
 SUCCESS = 0
+EXPORTS_FAULTY = 1
 MODEL_WITHHELD = 3
-EXPORTS_FAULTY = 4
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _FORMATS = {file_format.name: file_format for file_format in (PARQUET, HEADED_CSV)}
@@ -37,16 +37,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _check(args: argparse.Namespace) -> int:
     """List the CSV exports that would be rejected or lack a column, without loading any."""
     feed = _FEEDS[args.feed].written_in(args.settings.notation)
-    checked = check_exports(read_export_files(_session(args), args.folder), feed)
+    records, exports = read_export_files(_session(args), args.paths)
+    checked = exports.drop("list_no").join(check_exports(records, feed), "export_id")
     faulty, n_faulty = materialize_counting(checked.where("NOT loaded OR missing_columns != ''"))
     _deliver(faulty.orderBy("export_id"), args)
     return EXPORTS_FAULTY if n_faulty else SUCCESS
 
 
 def _load(args: argparse.Namespace) -> int:
-    """Load two folders of CSV exports into the stage tables."""
-    _warehouse(args).load(args.caregivers, args.carelogs).show()
-    return SUCCESS
+    """Load CSV exports into the stage tables, in the order in which they are listed."""
+    outcomes = _warehouse(args).load_listed(args.caregivers, args.carelogs)
+    outcomes.drop("exit_status").orderBy("loaded", "list_no", "path").show(truncate=False)
+    return outcomes.selectExpr("max(exit_status)").first()[0] or SUCCESS
 
 
 def _model(args: argparse.Namespace) -> int:
@@ -73,8 +75,15 @@ def _show(args: argparse.Namespace) -> int:
 
 
 def _run(args: argparse.Namespace) -> int:
-    """Load, rebuild the model and save the reports."""
-    return _load(args) or _model(args) or _reports(args)
+    """Load, rebuild the model and save the reports. A rejected export fails the run at its end."""
+    load_status = _load(args)
+    return _model(args) or _reports(args) or load_status
+
+
+def _register(args: argparse.Namespace) -> int:
+    """Define the model's tables and the marts in the catalog namespace that the settings name."""
+    _warehouse(args).register()
+    return SUCCESS
 
 
 def _watch(args: argparse.Namespace) -> int:
@@ -122,7 +131,8 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(args), args.warehouse, args.settings.policy, args.settings.notation)
+    spark, chosen = _session(args), args.settings
+    return Warehouse(spark, args.warehouse, chosen.policy, chosen.notation, chosen.namespace)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
@@ -159,8 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="folder of the stage, model and reports")
     exports = argparse.ArgumentParser(add_help=False)
-    exports.add_argument("--caregivers", required=True, help="CSV file or folder of caregivers")
-    exports.add_argument("--carelogs", required=True, help="CSV file or folder of visit logs")
+    for feed in _FEEDS:
+        exports.add_argument(f"--{feed}", required=True, nargs="+", help="CSV files or folders")
     screen = argparse.ArgumentParser(add_help=False)
     screen.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
     output = argparse.ArgumentParser(add_help=False, parents=[screen])
@@ -169,9 +179,10 @@ def _parser() -> argparse.ArgumentParser:
 
     check = add("check", _check, output)
     check.add_argument("feed", choices=_FEEDS)
-    check.add_argument("folder", help="CSV file or folder")
+    check.add_argument("paths", nargs="+", help="CSV files or folders")
     add("load", _load, warehouse, exports)
     add("model", _model, warehouse)
+    add("register", _register, warehouse)
     add("reports", _reports, warehouse)
     add("show", _show, warehouse, screen)
     add("run", _run, warehouse, exports)

@@ -33,6 +33,11 @@ def split_cells(record: Column) -> Column:
     return F.when(~needs_care, F.split(record, ",")).when(record.rlike(_RECORD), unescaped)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether ``split_cells`` can split a record."""
+    return ~contains_any(record, ('"', "\n", "\r")) | record.rlike(_RECORD)
+
+
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line opens a quoted field without closing it, or closes one opened earlier."""
     return occurrences(line, '"') % 2 == 1

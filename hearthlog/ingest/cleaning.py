@@ -5,7 +5,7 @@ text that is no real date or time, or a number that is not a whole 32-bit one. U
 and counts that are not numbers at all are merely null.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -63,14 +63,17 @@ def sound_records(records: DataFrame, feed: Feed) -> DataFrame:
     return filter_parsed(clean(records, feed), ~F.col("is_bad")).drop("is_bad")
 
 
-def loadable_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The cleaned records of the exports that hold no bad value.
+def loadable_records(
+    records: DataFrame, feed: Feed, attributes: Sequence[str] | None = None
+) -> DataFrame:
+    """The cleaned records of the exports that hold no bad value, with some or all ``attributes``.
 
     An export loads wholly or not at all, so a bad value counts even if a later record for the same
-    key would have replaced it.
+    key would have replaced it. The records are parsed once and stored.
     """
-    cleaned = clean(records, feed)
-    rejected = materialize(filter_parsed(cleaned, F.col("is_bad")).select("export_id").distinct())
+    unwanted = [] if attributes is None else set(feed.attributes) - set(attributes)
+    cleaned = materialize(clean(records, feed).drop(*unwanted))
+    rejected = materialize(cleaned.where("is_bad").select("export_id").distinct())
     return attach(cleaned.drop("is_bad"), rejected, ["export_id"], "arrival_no", "left_anti")
 
 

@@ -1,10 +1,11 @@
 """A feed's stored stage table, and the two ways in which records get into it."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from hearthlog.operators.keyed import in_key_order
+from hearthlog.operators.skew import is_small, stored_bytes
 from hearthlog.operators.upsert import (
     apply_versions,
     fold_versions,
@@ -13,12 +14,15 @@ from hearthlog.operators.upsert import (
     staged_versions,
 )
 from hearthlog.schemas import Feed
-from hearthlog.sources.buckets import Buckets
+from hearthlog.sources.buckets import MAX_BUCKETS, Buckets
 from hearthlog.sources.scratch import materialize
 from hearthlog.sources.table_set import TableSet
 
 # Session setting: from its next rewrite on, a stage table is kept in this many buckets by key.
 BUCKETS_SETTING = "spark.hearthlog.{table}.buckets"
+# Without it, a table gets buckets of about this size once it fills a few, and more as it grows.
+BUCKET_BYTES = 128 << 20
+_GROWTH_PER_REBUCKETING = 4
 
 
 class StageTable:
@@ -28,7 +32,7 @@ class StageTable:
     changed keys beside it, which suits frequent small batches; ``read`` lays them over the rows.
 
     A table that does not exist yet starts empty, or as the Parquet files at ``start_from``.
-    Give a large table buckets (``BUCKETS_SETTING``), and no later load or read will shuffle it.
+    A large table is kept in buckets, so that no later load or read shuffles it.
     """
 
     def __init__(self, tables: TableSet, feed: Feed, start_from: str | None = None):
@@ -59,7 +63,7 @@ class StageTable:
             versions = fold_versions(earlier.unionByName(versions), self.feed)
         if is_costly_to_join(self.tables.read(self._rows), self._is_bucketed):
             versions = materialize(versions)
-        self._rewrite(versions)
+        self._rewrite(versions, stored_bytes(records))
 
     def merge(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store each key's last record, at a cost that depends on the records alone.
@@ -72,13 +76,21 @@ class StageTable:
         if self.tables.properties.get(order_of_changes) != list(order):
             self.settle()
             self.tables.properties[order_of_changes] = list(order)
-        versions = latest_versions(records, self.feed, order)
-        return self.tables.append(self._changes, versions, partial(fold_versions, feed=self.feed))
+        feed, key = self.feed, self.feed.key
+        versions = latest_versions(records, feed, order).sortWithinPartitions(key)
+        return self.tables.append(
+            self._changes, versions, lambda parts: in_key_order(fold_versions(parts, feed), key)
+        )
+
+    def sort(self) -> None:
+        """Rewrite a large table in key order, for jobs that keep looking up a few of its keys."""
+        if not is_small(rows := self.tables.read(self._rows)):
+            self.tables.replace(self._rows, in_key_order(rows, self.feed.key))
 
     def settle(self) -> None:
         """Rewrite the table with all merged changes in it, once no earlier record is still due."""
         if self._changes in self.tables:
-            self._rewrite(self._merged_versions())
+            self._rewrite(self._merged_versions(), stored_bytes(self.tables.read(self._changes)))
 
     @property
     def _is_bucketed(self) -> bool:
@@ -95,10 +107,16 @@ class StageTable:
             versions = buckets.gather(versions)
         return apply_versions(self.tables.read(self._rows), versions, self.feed, self._is_bucketed)
 
-    def _rewrite(self, versions: DataFrame) -> None:
+    def _rewrite(self, versions: DataFrame, added_bytes: int) -> None:
         present = self.tables.buckets(self._rows)
-        setting = self.tables.spark.conf.get(BUCKETS_SETTING.format(table=self._rows), None)
-        wanted = Buckets(self.feed.key, int(setting)) if setting else present
+        wanted = self._wanted_buckets(present, added_bytes)
         rows = self._rows_with(versions)
         self.tables.replace(self._rows, rows if wanted == present else wanted.gather(rows), wanted)
         self.tables.forget(self._changes)
+
+    def _wanted_buckets(self, present: Buckets | None, added_bytes: int) -> Buckets | None:
+        if setting := self.tables.spark.conf.get(BUCKETS_SETTING.format(table=self._rows), None):
+            return Buckets(self.feed.key, int(setting))
+        needed = (stored_bytes(self.tables.read(self._rows)) + added_bytes) // BUCKET_BYTES
+        has_outgrown = needed >= _GROWTH_PER_REBUCKETING * (present.n_buckets if present else 1)
+        return Buckets(self.feed.key, min(needed, MAX_BUCKETS)) if has_outgrown else present

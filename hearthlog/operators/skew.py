@@ -22,6 +22,9 @@ _SLICES_PER_PARTITION = 4
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SALT = "_salt"
+# Session setting: a table of ids is broadcast up to this many rows, some 100 MB by default.
+MAX_BROADCAST_IDS_SETTING = "spark.hearthlog.maxBroadcastIds"
+_DEFAULT_MAX_BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,14 @@ class LargeGroups:
         return self.group_hash.isin(list(self.hashes)) if self else F.lit(False)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that rows are computed from; 0 if there is none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(n) for n in range(leaves.size()))
+    stored = [table for table in tables if table.nodeName() == "LogicalRelation"]
+    return max((table.stats().sizeInBytes() for table in stored), default=0)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether rows are under the session's broadcast threshold, by Spark's own measure.
 
@@ -63,6 +74,12 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def broadcast_if_few(ids: DataFrame, n_rows: int) -> DataFrame:
+    """Narrow rows, such as a key or a few numbers, to be broadcast if their count allows it."""
+    limit = ids.sparkSession.conf.get(MAX_BROADCAST_IDS_SETTING, str(_DEFAULT_MAX_BROADCAST_IDS))
+    return F.broadcast(ids) if n_rows <= int(limit) else ids
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
     """Find the large groups, in one scan of the key columns."""
     no_groups = LargeGroups(keys)

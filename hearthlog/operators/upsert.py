@@ -20,11 +20,13 @@ LAST_PLACE = "_last_place"
 BY_ARRIVAL = ("arrival_no",)
 BY_EXPORT = ("export_id", "arrival_no")
 BY_FILE = ("export_id", "record_no")
+BY_FILE_NAME = ("name_place", "record_no")
 
 
 def latest_versions(records: DataFrame, feed: Feed, order: Sequence[str]) -> DataFrame:
-    """One version per key of typed records, which the whole-number columns ``order`` rank."""
-    place = F.array(*order)
+    """One version per key of typed records, ranked by columns of whole numbers or their arrays."""
+    is_array = {name: kind.startswith("array") for name, kind in records.dtypes}
+    place = F.concat(*[name if is_array[name] else F.array(name) for name in order])
     versions = records.select(
         *feed.fields,
         F.col("received_at").alias(INGESTED_AT),

@@ -1,16 +1,20 @@
 """Making marts and reports available, with figures by which a reader can check what they got."""
 
+import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthlog.analytics import marts, reports
 from hearthlog.operators.frames import stack
 from hearthlog.plans.support import side_by_side
 from hearthlog.policy import STANDARD, Policy
+from hearthlog.sources.filesystem import Folder
 from hearthlog.sources.scratch import materialize, scratch_scope
 from hearthlog.sources.table_set import HEADED_CSV, TableSet
 
@@ -41,69 +45,123 @@ REPORT_CONTROLS = {
     "shift_overtime_profile": "visits",
 }
 
+# Spark and Hadoop pass over names that begin with an underscore.
+REPLACED_EDITIONS = "_replaced"
+_SCHEMA_FILE = "_schema.json"
 
-def publish_marts(spark: SparkSession, model_root: str, policy: Policy = STANDARD) -> DataFrame:
+Summaries = Mapping[str, DataFrame]
+
+_SUMMARIES = {
+    "mart_reliability_by_caregiver": marts.reliability_by_caregiver,
+    "mart_duration_stats": marts.duration_stats,
+    "mart_duration_outliers": marts.duration_outliers,
+    "mart_documentation_consistency": marts.documentation_consistency,
+    "overtime_weeks": marts.overtime_weeks,
+}
+_SHARED_BY_REPORTS = ("mart_reliability_by_caregiver", "overtime_weeks")
+
+
+def publish_marts(
+    spark: SparkSession,
+    model_root: str,
+    policy: Policy = STANDARD,
+    summaries: Summaries | None = None,
+) -> DataFrame:
     """Define the seven marts as views of this session, over the published ``model_carevisit``.
 
-    Earlier views of the same names are replaced. Returns each view's size and control total.
+    Earlier views of the same names are replaced. Returns each view's size and control total. For
+    the marts among ``summaries``, these figures are read off their stored rows.
     """
     visits = TableSet(spark, model_root).read("model_carevisit")
     for name, mart in marts.MARTS.items():
         mart(visits, policy).createOrReplaceTempView(name)
-    views = {name: spark.table(name) for name in marts.MARTS}
-    return _control_totals(views, MART_CONTROLS, "mart_name")
+    stored = summaries or {}
+    return mart_figures({name: stored.get(name) or spark.table(name) for name in marts.MARTS})
+
+
+def mart_figures(rows_by_mart: Mapping[str, DataFrame]) -> DataFrame:
+    """``mart_name``, ``n_rows`` and ``control_total`` of each mart."""
+    return _control_totals(rows_by_mart, MART_CONTROLS, "mart_name")
+
+
+def stored_summaries(
+    visits: DataFrame, policy: Policy = STANDARD, names: Sequence[str] = tuple(_SUMMARIES)
+) -> Summaries:
+    """Small tables that are costly to compute and serve several outputs, each computed once."""
+
+    def store(name: str) -> DataFrame:
+        return materialize(_SUMMARIES[name](visits, policy))
+
+    return dict(zip(names, side_by_side(visits.sparkSession, store, names)))
 
 
 def export_reports(
-    visits: DataFrame, caregivers: DataFrame, root: str, policy: Policy = STANDARD
+    visits: DataFrame,
+    caregivers: DataFrame,
+    root: str,
+    policy: Policy = STANDARD,
+    summaries: Summaries | None = None,
 ) -> DataFrame:
-    """Save the ten reports as headed CSV, each in a folder of its own with its files in row order.
+    """Save the ten reports as headed CSV in ``<root>/<report>/``, with their files in row order.
 
-    The first report that fails stops the export. The previous edition is replaced only once all ten
-    are written. Returns each report's size and control total, as read back from its files.
+    All ten are written aside first, and the first that fails stops the export with nothing changed.
+    Then they take the place of the previous edition, which is kept under ``REPLACED_EDITIONS``.
+    Returns each report's size and control total, as read back from its files.
     """
     spark = visits.sparkSession
-    edition = open_reports(spark, root)
-    with scratch_scope(spark):
-        builders = _standard_reports(visits, caregivers, policy)
+    folder = Folder(spark, root)
+    with scratch_scope(spark), folder.temporary_subfolder("_draft") as draft:
+        shared = summaries or stored_summaries(visits, policy, _SHARED_BY_REPORTS)
+        builders = _standard_reports(visits, caregivers, policy, shared)
 
         def save(name: str) -> None:
-            edition.replace(name, builders[name]())
-            log.info("saved %s to %s", name, *edition.paths(name))
+            rows = builders[name]()
+            rows.write.save(f"{draft}/{name}", format=HEADED_CSV.name, **HEADED_CSV.options)
+            folder.create_text(f"{draft}/{name}/{_SCHEMA_FILE}", rows.schema.json())
 
         side_by_side(spark, save, builders)
-    edition.commit()
-    saved = {name: edition.read(name) for name in REPORT_CONTROLS}
+        shelf = f"{REPLACED_EDITIONS}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        for name in builders:
+            if folder.exists(name):
+                folder.move(name, f"{shelf}/{name}")
+            folder.move(f"{draft}/{name}", name)
+            log.info("saved %s/%s", folder.uri, name)
+    saved = {name: _saved_report(spark, folder, name) for name in REPORT_CONTROLS}
     return _control_totals(saved, REPORT_CONTROLS, "report_name")
 
 
-def open_reports(spark: SparkSession, root: str) -> TableSet:
-    """The last complete edition of the reports under ``root``."""
-    return TableSet(spark, root, HEADED_CSV)
-
-
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A report of the last complete edition, in the order in which its rows were saved."""
-    rows = open_reports(spark, root).read(name)
+    """A saved report with its column types, in the order of its rows."""
+    rows = _saved_report(spark, Folder(spark, root), name)
     place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
     return rows.withColumn("_place", place).orderBy("_place").drop("_place")
 
 
+def _saved_report(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
+    if not folder.exists(f"{name}/{_SCHEMA_FILE}"):
+        raise LookupError(f"{folder.uri} holds no report {name}")
+    columns = StructType.fromJson(json.loads(folder.read_text(f"{name}/{_SCHEMA_FILE}")))
+    reader = spark.read.options(**HEADED_CSV.options, **HEADED_CSV.read_options)
+    return reader.load(f"{folder.uri}/{name}", HEADED_CSV.name, columns)
+
+
 def _standard_reports(
-    visits: DataFrame, caregivers: DataFrame, policy: Policy
+    visits: DataFrame, caregivers: DataFrame, policy: Policy, stored: Summaries
 ) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each report. Two summaries that serve five of them are computed once."""
-    summaries = (
-        marts.reliability_by_caregiver(visits, policy),
-        marts.caregiver_weeks(visits, policy).where(marts.is_overtime("week_micros", policy)),
-    )
-    reliability, weeks = side_by_side(visits.sparkSession, materialize, summaries)
+    """How to build each report, from a stored summary where there is one."""
+
+    def summary(name: str) -> DataFrame:
+        return stored.get(name) or _SUMMARIES[name](visits, policy)
+
+    reliability, weeks = map(summary, _SHARED_BY_REPORTS)
     return {
         "top_caregivers": partial(reports.top_caregivers, reliability),
         "reliability_issues": partial(reports.reliability_issues, reliability, policy),
-        "duration_summary": partial(marts.duration_stats, visits, policy),
-        "duration_outliers": partial(reports.duration_outliers, visits, policy),
-        "detailed_documenters": partial(reports.detailed_documenters, visits, policy),
+        "duration_summary": partial(summary, "mart_duration_stats"),
+        "duration_outliers": lambda: reports.duration_outliers(summary("mart_duration_outliers")),
+        "detailed_documenters": lambda: reports.detailed_documenters(
+            summary("mart_documentation_consistency"), policy
+        ),
         "invalid_clock_times": partial(reports.invalid_clock_times, visits),
         "extreme_overtime_weeks": partial(reports.extreme_overtime_weeks, weeks, policy),
         "overtime_by_caregiver": partial(reports.overtime_by_caregiver, weeks, policy),

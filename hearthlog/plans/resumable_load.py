@@ -1,15 +1,17 @@
 """A long load that can stop at any point and go on later, with every export applied once."""
 
 import logging
-import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthlog.ingest.cleaning import clean
-from hearthlog.ingest.feed_reports import load_report
 from hearthlog.ingest.stage_table import StageTable
-from hearthlog.operators.upsert import BY_EXPORT, FIRST_PLACE
+from hearthlog.operators.frames import summary_table
+from hearthlog.operators.keyed import with_keys_of
+from hearthlog.operators.running import sum_before
+from hearthlog.operators.skew import attach
+from hearthlog.operators.upsert import BY_EXPORT
 from hearthlog.schemas import FLAG, NUMBER, schema
 from hearthlog.sources.scratch import materialize, scratch_scope
 
@@ -19,6 +21,7 @@ LEDGER = "load_ledger"
 LEDGER_SCHEMA = schema(
     export_id=NUMBER, loaded=FLAG, inserted=NUMBER, updated=NUMBER, stage_rows=NUMBER
 )
+_LAST_COUNT = f"{LEDGER}.last_count"
 
 
 def load_with_ledger(
@@ -36,45 +39,64 @@ def load_with_ledger(
     Per export, the ledger says whether it ``loaded``, how many distinct keys it ``inserted`` and
     ``updated``, and the ``stage_rows`` after it.
     """
-    tables = stage.tables
+    feed, tables = stage.feed, stage.tables
     tables.declare(LEDGER, LEDGER_SCHEMA)
-    exports = raw.select("export_id").distinct()
-    pending = materialize(exports.join(tables.read(LEDGER), "export_id", "left_anti"))
-    allowance = math.inf if max_exports is None else max_exports
-    while allowance > 0:
-        next_rows = pending.orderBy("export_id").take(min(exports_per_commit, allowance))
-        group = [row.export_id for row in next_rows]
-        if not group:
+    with scratch_scope(raw.sparkSession):
+        exports = raw.select("export_id").distinct()
+        pending = materialize(exports.join(tables.read(LEDGER), "export_id", "left_anti"))
+        due = pending if max_exports is None else pending.orderBy("export_id").limit(max_exports)
+        sent = attach(raw, due, ["export_id"], "arrival_no", "left_semi")
+        records = materialize(clean(sent, feed).sortWithinPartitions("export_id"))
+        entries = _ledger_entries(due, records, stage)
+        while group := entries.orderBy("export_id").take(exports_per_commit):
+            _commit_group(group, records, stage)
+            entries = entries.where(F.col("export_id") > group[-1].export_id)
+        if max_exports is None or pending.count() < max_exports:
             stage.settle()
             tables.commit()
-            break
-        with scratch_scope(raw.sparkSession):
-            _apply_group(raw.where(f"export_id IN ({', '.join(map(str, group))})"), stage)
-        tables.commit()
-        log.info("finished %s exports %d to %d", stage.feed.name, group[0], group[-1])
-        pending = pending.where(F.col("export_id") > group[-1])
-        allowance -= len(group)
     return tables.read(LEDGER)
 
 
-def _apply_group(raw: DataFrame, stage: StageTable) -> None:
-    """Apply several exports in one go, with the ledger rows that applying each in turn gives."""
-    feed, stored = stage.feed, stage.stored_versions()
-    rows_before = stage.read().selectExpr("count(*)").scalar()
-    report = materialize(load_report(raw, feed))
-    # The report, and so the broadcast and the window below, has one row per export of the group.
-    loaded = F.broadcast(report.where("loaded"))
-    versions = stage.merge(clean(raw, feed).join(loaded, "export_id", "left_semi"), BY_EXPORT)
-
-    # A key that was not staged is inserted by the first export that holds it.
-    inserted = (
-        versions.join(stored.join(versions, feed.key, "left_semi"), feed.key, "left_anti")
-        .groupBy(F.col(FIRST_PLACE)[BY_EXPORT.index("export_id")].alias("export_id"))
-        .agg(F.count("*").alias("inserted"))
+def _ledger_entries(exports: DataFrame, records: DataFrame, stage: StageTable) -> DataFrame:
+    """The ledger rows that applying each export in turn gives, from one look at the staged keys."""
+    key = stage.feed.key
+    spoiled = records.where("is_bad").selectExpr("export_id", "false AS loaded")
+    rejected = materialize(spoiled.distinct())
+    applied = attach(records, rejected, ["export_id"], "arrival_no", "left_anti")
+    first_exports = materialize(applied.groupBy(key).agg(F.min("export_id").alias("export_id")))
+    staged = with_keys_of(stage.stored_versions().select(key), first_exports, key)
+    inserted = first_exports.join(staged, key, "left_anti").groupBy("export_id")
+    sent = applied.groupBy("export_id").agg(F.count_distinct(key).alias("keys"))
+    counts = materialize(
+        exports.join(rejected, "export_id", "left")
+        .join(inserted.agg(F.count("*").alias("inserted")), "export_id", "left")
+        .join(sent, "export_id", "left")
+        .fillna({"loaded": True, "inserted": 0, "keys": 0})
+        .withColumn("run", F.lit(True))
+    )
+    return materialize(
+        sum_before(counts, ["run"], ["export_id"], inserted_before=F.col("inserted")).selectExpr(
+            "export_id",
+            "loaded",
+            "inserted",
+            "keys - inserted AS updated",
+            f"{_stage_size(stage)} + inserted_before + inserted AS stage_rows",
+        )
     )
-    counts = {
-        "updated": F.expr("if(loaded, distinct_keys - inserted, 0)"),
-        "stage_rows": rows_before + F.sum("inserted").over(Window.orderBy("export_id")),
-    }
-    entries = report.join(inserted, "export_id", "left").fillna(0).withColumns(counts)
-    stage.tables.append(LEDGER, entries.select(LEDGER_SCHEMA.fieldNames()))
+
+
+def _stage_size(stage: StageTable) -> int:
+    """The ledger's last count, unless another job has changed the stage since."""
+    version, n_rows = stage.tables.properties.get(_LAST_COUNT, (None, None))
+    return n_rows if version == stage.tables.version else stage.read().count()
+
+
+def _commit_group(entries: list[Row], records: DataFrame, stage: StageTable) -> None:
+    tables, first, last = stage.tables, entries[0], entries[-1]
+    rejected = [entry.export_id for entry in entries if not entry.loaded]
+    in_group = records.where(F.col("export_id").between(first.export_id, last.export_id))
+    stage.merge(in_group.where(~F.col("export_id").isin(rejected)), BY_EXPORT)
+    tables.append(LEDGER, summary_table(tables.spark, entries, LEDGER_SCHEMA))
+    tables.properties[_LAST_COUNT] = (tables.version + 1, last.stage_rows)
+    tables.commit()
+    log.info("finished %s exports %d to %d", stage.feed.name, first.export_id, last.export_id)

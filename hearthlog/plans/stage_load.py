@@ -1,7 +1,7 @@
 """Loading exports into the stage tables, each export wholly or not at all."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,13 @@ from hearthlog.schemas import (
     Notation,
     schema,
 )
-from hearthlog.sources.export_files import FILE_LISTING, present_files, read_export_files
+from hearthlog.sources.export_files import (
+    FILE_LISTING,
+    Paths,
+    as_list,
+    present_files,
+    read_export_files,
+)
 from hearthlog.sources.scratch import materialize, scratch_scope
 from hearthlog.sources.table_set import TableSet
 
@@ -35,7 +41,8 @@ log = logging.getLogger(__name__)
 # Tables that are kept beside a stage table.
 VERDICTS = "export_verdicts"
 MALFORMED = "malformed_records"
-_BULK_LOADED = "bulk_loaded_files"
+LAST_LISTED = "last_listed_files"
+_READ_FILES = "bulk_loaded_files"
 
 _VERDICT_SCHEMA = schema(
     export_id=NUMBER,
@@ -45,6 +52,8 @@ _VERDICT_SCHEMA = schema(
     malformed=NUMBER,
     bad_rows=NUMBER,
     reason=TEXT,
+    path=TEXT,
+    list_no=NUMBER,
 )
 
 
@@ -110,21 +119,37 @@ def past_verdicts(stage: StageTable) -> DataFrame:
     return stage.tables.read(VERDICTS)
 
 
-def bulk_loaded_files(stage: StageTable) -> DataFrame:
-    """The ``FILE_LISTING`` of everything that ``load_folders`` has read into a stage table."""
-    stage.tables.declare(_BULK_LOADED, FILE_LISTING)
-    return stage.tables.read(_BULK_LOADED)
+def files_read(stage: StageTable) -> DataFrame:
+    """The ``FILE_LISTING`` of everything that has been read for a stage table."""
+    stage.tables.declare(_READ_FILES, FILE_LISTING)
+    return stage.tables.read(_READ_FILES)
+
 
+def screen_exports(
+    records: DataFrame, stage: StageTable, exports: DataFrame | None = None
+) -> Screening:
+    """Parse and judge CSV records. The verdicts join the stage's next commit, and are logged.
 
-def screen_exports(records: DataFrame, stage: StageTable) -> Screening:
-    """Parse and judge CSV records. The verdicts join the stage's next commit, and are logged."""
+    Given the ``exports`` of a ``Delivery``, each verdict also says which file it is about.
+    """
     feed, tables = stage.feed, stage.tables
     typed = materialize(type_fields(parse_records(records, feed), feed))
-    verdicts = tables.append(VERDICTS, export_verdicts(typed, feed))
-    rejected = verdicts.where("NOT loaded").select("export_id", "reason")
-    log_findings(log, f"rejected {feed.name} export", rejected, f"{VERDICTS} in {tables.root}")
-    keyed = typed.where(F.isnotnull(feed.key))
-    return Screening(attach(keyed, rejected, ["export_id"], "record_no", "left_anti"), verdicts)
+    verdicts = export_verdicts(typed, feed)
+    tables.declare(VERDICTS, _VERDICT_SCHEMA)
+    verdicts = tables.append(VERDICTS, verdicts.join(exports, "export_id") if exports else verdicts)
+    rejected = verdicts.where("NOT loaded")
+    reasons = rejected.select("path" if exports else "export_id", "reason")
+    log_findings(log, f"rejected {feed.name} export", reasons, f"{VERDICTS} in {tables.root}")
+    keyed, rejected_ids = typed.where(F.isnotnull(feed.key)), rejected.select("export_id")
+    return Screening(attach(keyed, rejected_ids, ["export_id"], "record_no", "left_anti"), verdicts)
+
+
+def screen_files(paths: Paths, stage: StageTable) -> Screening:
+    """``screen_exports`` for files or folders, which are also noted among the ``files_read``."""
+    spark = stage.tables.spark
+    stage.tables.append(_READ_FILES, present_files(spark, paths), fold=DataFrame.distinct)
+    delivery = read_export_files(spark, paths)
+    return screen_exports(delivery.records, stage, delivery.exports)
 
 
 def load_exports(records: DataFrame, stage: StageTable) -> DataFrame:
@@ -133,19 +158,7 @@ def load_exports(records: DataFrame, stage: StageTable) -> DataFrame:
     Returns one row that counts the files, the records of the loaded ones, and the stage as written.
     """
     with scratch_scope(records.sparkSession):
-        screening = screen_exports(records, stage)
-        counts = screening.verdicts.selectExpr(
-            "count_if(loaded) AS files_loaded",
-            "count_if(NOT loaded) AS files_rejected",
-            "zeroifnull(sum(accepted) FILTER (WHERE loaded)) AS accepted",
-            "zeroifnull(sum(skipped) FILTER (WHERE loaded)) AS skipped",
-        )
-        totals = counts.first()
-        if totals.accepted:
-            stage.upsert(screening.records, BY_FILE)
-    stage.tables.commit()
-    log.info("loaded %s: %s", stage.feed.name, totals.asDict())
-    return counts.withColumn("stage_rows", stage.read().selectExpr("count(*)").scalar())
+        return _load_screened(screen_exports(records, stage), stage)
 
 
 def load_raw_records(raw: DataFrame, stage: StageTable) -> DataFrame:
@@ -158,25 +171,86 @@ def load_raw_records(raw: DataFrame, stage: StageTable) -> DataFrame:
 
 def load_folders(
     spark: SparkSession,
-    caregiver_folder: str,
-    carelog_folder: str,
+    caregiver_paths: Paths,
+    carelog_paths: Paths,
     root: str,
     start_from: Mapping[str, str] | None = None,
     notation: Notation = ISO_UTC,
 ) -> DataFrame:
-    """Load both folders of CSV files into the stage under ``root``; one row of counts per feed.
+    """Load both feeds' CSV files into the stage under ``root``; one row of counts per feed.
 
-    A stage table that does not exist yet is created, either empty or from the Parquet files that
+    Each feed takes a file or folder, or a list of them in the order in which they apply. A stage
+    table that does not exist yet is created, either empty or from the Parquet files that
     ``start_from`` gives for its feed's name.
     """
-    folders = {CAREGIVERS.name: caregiver_folder, CARELOGS.name: carelog_folder}
+    paths = {CAREGIVERS.name: caregiver_paths, CARELOGS.name: carelog_paths}
+    return _load_both_feeds(spark, paths, root, start_from or {}, notation, _load_screened)
+
+
+def load_listed_files(
+    spark: SparkSession,
+    caregiver_paths: Paths,
+    carelog_paths: Paths,
+    root: str,
+    start_from: Mapping[str, str] | None = None,
+    notation: Notation = ISO_UTC,
+) -> DataFrame:
+    """``load_folders``, with one row per export instead of one per feed.
 
-    def load(feed: Feed) -> DataFrame:
-        earlier_rows = (start_from or {}).get(feed.name)
-        stage = open_stage(spark, root, feed.written_in(notation), earlier_rows)
-        files = present_files(spark, folders[feed.name])
-        stage.tables.append(_BULK_LOADED, files, fold=DataFrame.distinct)
+    ``list_no`` is the export's place in the two lists end to end. ``loaded`` and ``reason`` are its
+    verdict, and ``winning_rows`` counts the staged rows whose last record it holds. ``exit_status``
+    is 1 on all rows if any export was rejected, and 0 otherwise.
+    """
+
+    def load(screening: Screening, stage: StageTable) -> DataFrame:
+        last_exports = screening.records.groupBy(stage.feed.key).agg(F.max("export_id"))
+        winners = last_exports.toDF("key", "export_id").groupBy("export_id").count()
+        outcomes = stage.tables.replace(
+            LAST_LISTED, screening.verdicts.join(winners, "export_id", "left")
+        )
+        _load_screened(screening, stage)
+        return outcomes
+
+    paths = {CAREGIVERS.name: caregiver_paths, CARELOGS.name: carelog_paths}
+    outcomes = _load_both_feeds(spark, paths, root, start_from or {}, notation, load)
+    listed_before = F.when(F.col("feed") == CARELOGS.name, len(as_list(caregiver_paths)))
+    return outcomes.select(
+        "feed",
+        "path",
+        (F.col("list_no") + listed_before.otherwise(0)).alias("list_no"),
+        "loaded",
+        "reason",
+        F.zeroifnull("count").alias("winning_rows"),
+        outcomes.selectExpr("int(bool_or(NOT loaded))").scalar().alias("exit_status"),
+    )
+
+
+def _load_both_feeds(
+    spark: SparkSession,
+    paths: Mapping[str, Paths],
+    root: str,
+    start_from: Mapping[str, str],
+    notation: Notation,
+    load: Callable[[Screening, StageTable], DataFrame],
+) -> DataFrame:
+    def load_feed(feed: Feed) -> DataFrame:
+        stage = open_stage(spark, root, feed.written_in(notation), start_from.get(feed.name))
         with scratch_scope(spark):
-            return load_exports(read_export_files(spark, folders[feed.name]), stage)
+            return load(screen_files(paths[feed.name], stage), stage)
+
+    return stack(dict(zip(paths, side_by_side(spark, load_feed, FEEDS))), "feed")
 
-    return stack(dict(zip(folders, side_by_side(spark, load, FEEDS))), "feed")
+
+def _load_screened(screening: Screening, stage: StageTable) -> DataFrame:
+    counts = screening.verdicts.selectExpr(
+        "count_if(loaded) AS files_loaded",
+        "count_if(NOT loaded) AS files_rejected",
+        "zeroifnull(sum(accepted) FILTER (WHERE loaded)) AS accepted",
+        "zeroifnull(sum(skipped) FILTER (WHERE loaded)) AS skipped",
+    )
+    totals = counts.first()
+    if totals.accepted:
+        stage.upsert(screening.records, BY_FILE)
+    stage.tables.commit()
+    log.info("loaded %s: %s", stage.feed.name, totals.asDict())
+    return counts.withColumn("stage_rows", stage.read().selectExpr("count(*)").scalar())

@@ -13,6 +13,7 @@ from hearthlog.functions.exact import sum_micros, to_minutes
 from hearthlog.ingest.stage_table import StageTable
 from hearthlog.model.entities import with_model_names
 from hearthlog.operators.frames import add_up, named
+from hearthlog.operators.keyed import in_key_order, with_keys_of
 from hearthlog.operators.upsert import BY_ARRIVAL, LAST_PLACE
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.schemas import CARELOGS
@@ -61,7 +62,8 @@ class VisitTotals:
     """A tally that is stored as differences, which add up to what a full rebuild would give.
 
     New totals start empty, or from the Parquet stage table at ``start_from``. Changes show once
-    the table set is committed.
+    the table set is committed. Logs and totals are kept in key order, so that a batch reads only
+    the stretches that hold its own keys.
     """
 
     def __init__(self, tables: TableSet, tally: Tally, start_from: str | None = None):
@@ -69,13 +71,14 @@ class VisitTotals:
         self._tally = tally
         self._logs = StageTable(tables, _TIMED_LOGS, start_from)
         if tally.table not in tables:
+            self._logs.sort()
             self._add(self._logs.read().withColumn("sign", F.lit(1)))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The totals of all keys that have a visit, or ``only`` of the keys in another frame."""
+        """The totals of all keys that have a visit, or ``only`` of another frame's caregivers."""
         differences = self.tables.read(self._tally.table)
         if only is not None:
-            differences = differences.join(only, list(self._tally.keys), "left_semi")
+            differences = with_keys_of(differences, only, "caregiver_id")
         return self._net(differences)
 
     def apply(self, records: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ class VisitTotals:
         """
         stored = self._logs.stored_versions()
         sent = self._logs.merge(records, BY_ARRIVAL)
-        earlier = stored.join(sent, "carelog_id", "left_semi").withColumn("counted", F.lit(True))
+        earlier = with_keys_of(stored, sent, "carelog_id").withColumn("counted", F.lit(True))
         log = F.struct(*_TIMED_LOGS.attributes)
         swaps = (
             earlier.unionByName(sent.withColumn("counted", F.lit(False)))
@@ -107,7 +110,10 @@ class VisitTotals:
             .groupBy(*named(tally.keys), "sign")
             .agg(*named({name: total * F.col("sign") for name, total in tally.aggregates.items()}))
         )
-        return self.tables.append(tally.table, self._net(subtotals.drop("sign")), fold=self._net)
+        differences = self._net(subtotals.drop("sign")).sortWithinPartitions("caregiver_id")
+        return self.tables.append(
+            tally.table, differences, lambda parts: in_key_order(self._net(parts), "caregiver_id")
+        )
 
     def _net(self, differences: DataFrame) -> DataFrame:
         is_left = " OR ".join(f"{name} != 0" for name in self._tally.aggregates)

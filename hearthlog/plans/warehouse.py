@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthlog.operators.frames import row_counts, stack
 from hearthlog.plans import model_build, publishing, stage_load
+from hearthlog.plans.catalog_model import CatalogModel
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.schemas import FEEDS, ISO_UTC, MODEL_SCHEMAS, Feed, Notation
-from hearthlog.sources.export_files import landed_files
+from hearthlog.sources.export_files import Paths, landed_files
 from hearthlog.sources.filesystem import Folder
 from hearthlog.sources.table_set import TableSet
 from hearthlog.streaming.stage import ExportLoader
@@ -27,12 +28,14 @@ class Warehouse:
     Attributes:
         policy: The definitions behind the marts and reports.
         notation: How dates and times are written in the exports.
+        namespace: Where in the catalog the model and its marts are kept, if anywhere.
     """
 
     spark: SparkSession
     root: str
     policy: Policy = STANDARD
     notation: Notation = ISO_UTC
+    namespace: str | None = None
 
     @property
     def stage_root(self) -> str:
@@ -73,13 +76,24 @@ class Warehouse:
 
     def load(
         self,
-        caregiver_folder: str,
-        carelog_folder: str,
+        caregiver_paths: Paths,
+        carelog_paths: Paths,
         start_from: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Load two folders of CSV exports into the stage; see ``stage_load.load_folders``."""
+        """Load the CSV exports of both feeds into the stage; see ``stage_load.load_folders``."""
         return stage_load.load_folders(
-            self.spark, caregiver_folder, carelog_folder, self.stage_root, start_from, self.notation
+            self.spark, caregiver_paths, carelog_paths, self.stage_root, start_from, self.notation
+        )
+
+    def load_listed(
+        self,
+        caregiver_paths: Paths,
+        carelog_paths: Paths,
+        start_from: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """``load``, with the outcome of each export; see ``stage_load.load_listed_files``."""
+        return stage_load.load_listed_files(
+            self.spark, caregiver_paths, carelog_paths, self.stage_root, start_from, self.notation
         )
 
     def watch(self, feed: Feed, folder: str, every: str | None = None) -> StreamingQuery:
@@ -98,22 +112,38 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed jobs, to be expired while no job runs."""
         roots = [stage_load.stage_folder(self.stage_root, feed) for feed in FEEDS]
-        roots += [self.model_root, model_build.blocked_root(self.model_root), self.reports_root]
-        return [path for root in roots for path in TableSet(self.spark, root).unused_folders()]
+        roots += [self.model_root, model_build.blocked_root(self.model_root)]
+        tables = [path for root in roots for path in TableSet(self.spark, root).unused_folders()]
+        editions = f"{publishing.REPLACED_EDITIONS}/*"
+        return tables + Folder(self.spark, self.reports_root).matching(editions)
+
+    def register(self) -> None:
+        """Enter the model and marts into the ``namespace``, and again after a change of policy."""
+        if not self.namespace:
+            raise ValueError("the warehouse has no namespace")
+        CatalogModel(self.spark, self.namespace, self.model_root).define(self.policy)
 
     def rebuild_model(self) -> model_build.ModelBuild:
         """Replace the model with one built from the stage, provided that its keys are sound."""
-        build = model_build.rebuild_model(*map(self.stage, FEEDS), self.model_root)
+        stage = map(self.stage, FEEDS)
+        if self.namespace:
+            if not self.spark.catalog.tableExists(f"{self.namespace}.mart_overtime_by_week"):
+                self.register()
+            build = CatalogModel(self.spark, self.namespace, self.model_root).rebuild(*stage)
+        else:
+            build = model_build.rebuild_model(*stage, self.model_root)
         if not build.published:
             details = model_build.blocked_root(self.model_root)
             log.error("the model failed its key checks, see %s", details)
         return build
 
-    def export_reports(self) -> DataFrame:
+    def export_reports(self, summaries: publishing.Summaries | None = None) -> DataFrame:
         """Save the ten reports over the published model; see ``publishing.export_reports``."""
         model = TableSet(self.spark, self.model_root)
         visits, caregivers = model.read("model_carevisit"), model.read("model_caregiver")
-        return publishing.export_reports(visits, caregivers, self.reports_root, self.policy)
+        return publishing.export_reports(
+            visits, caregivers, self.reports_root, self.policy, summaries
+        )
 
     def create_views(self) -> None:
         """Give SQL the stage and its verdicts, and once they are published the model and marts."""
@@ -127,8 +157,8 @@ class Warehouse:
 
     def run(
         self,
-        caregiver_folder: str,
-        carelog_folder: str,
+        caregiver_paths: Paths,
+        carelog_paths: Paths,
         start_from: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """All steps from two folders of exports to saved reports; one row of figures per output.
@@ -137,14 +167,18 @@ class Warehouse:
         rows are then returned, and the previous model and reports stay. A run that was stopped is
         simply started again.
         """
-        self.load(caregiver_folder, carelog_folder, start_from)
+        self.load(caregiver_paths, carelog_paths, start_from)
         no_total = F.lit(None).cast("double")
         staged = row_counts({feed.stage_name: self.stage(feed) for feed in FEEDS})
         layers = {"stage": staged.select("*", no_total)}
         build = self.rebuild_model()
         if build.published:
             layers["model"] = build.summary(self.spark).select("table_name", "n_rows", no_total)
-            layers["mart"] = publishing.publish_marts(self.spark, self.model_root, self.policy)
-            layers["report"] = self.export_reports()
+            visits = TableSet(self.spark, self.model_root).read("model_carevisit")
+            shared = publishing.stored_summaries(visits, self.policy)
+            layers["mart"] = publishing.publish_marts(
+                self.spark, self.model_root, self.policy, shared
+            )
+            layers["report"] = self.export_reports(shared)
         columns = ("output_name", "n_rows", "control_total")
         return stack({layer: figures.toDF(*columns) for layer, figures in layers.items()}, "layer")

@@ -7,11 +7,15 @@ from hearthlog.ingest.stage_table import StageTable
 from hearthlog.operators.frames import stack
 from hearthlog.operators.upsert import BY_ARRIVAL
 from hearthlog.plans import stage_load
+from hearthlog.plans.reconciliation import reconcile_load
 from hearthlog.plans.resumable_load import load_with_ledger
+from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
-from hearthlog.queries.inputs import delivered_files
+from hearthlog.queries.inputs import delivered_files, stage_after_load
 from hearthlog.schemas import CAREGIVERS, CARELOGS, FEEDS, Feed
 from hearthlog.sources.data_folder import DataFolder
+from hearthlog.sources.export_names import by_folder_number, folder_number
+from hearthlog.sources.filesystem import Folder
 from hearthlog.sources.scratch import scratch_path
 from hearthlog.sources.table_set import TableSet
 
@@ -281,6 +285,74 @@ INITIAL_STAGE_LOAD_SQL = sql.union_all(
 )
 
 
+def load_listed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports from the newest to the oldest, as a caller's list may say; one row each.
+
+    It shows whether each export applied, for how many staged rows it has the last word, and the
+    status with which the ``load`` command would exit.
+    """
+    folder = DataFolder(spark, data_dir)
+    newest_first = [
+        sorted(Folder(spark, landing).matching("export_id=*"), key=by_folder_number, reverse=True)
+        for landing in delivered_files(folder, FEEDS)
+    ]
+    staged = {feed.name: folder.stage_path(feed) for feed in FEEDS}
+    root = scratch_path(spark, "stage")
+    outcomes = stage_load.load_listed_files(spark, *newest_first, root, staged)
+    export_id = folder_number("path").alias("export_id")
+    return outcomes.select("feed", export_id, "list_no", "loaded", "winning_rows", "exit_status")
+
+
+_OLDEST_LOADED_EXPORT_PER_KEY = sql.union_all(
+    f"""
+    SELECT feed, min(export_id) AS export_id, {sql.present(feed.key)} AS row_key
+    FROM {sql.csv_fields(table, feed)} JOIN verdicts USING (export_id)
+    WHERE feed = '{feed.name}' AND loaded GROUP BY ALL"""
+    for table, feed in sql.CSV_TABLES.items()
+)
+LOAD_LISTED_EXPORTS_SQL = f"""
+    WITH verdicts AS ({EXPORT_VERDICTS_SQL})
+    SELECT feed, export_id, row_number() OVER (ORDER BY feed, export_id DESC) AS list_no, loaded,
+        count(row_key) AS winning_rows, (bool_or(NOT loaded) OVER ())::INT AS exit_status
+    FROM verdicts LEFT JOIN ({_OLDEST_LOADED_EXPORT_PER_KEY}) USING (feed, export_id)
+    GROUP BY feed, export_id, loaded"""
+
+
+def reconcile_visit_records(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
+    """What becomes of every delivered visit record: where it ends up, or why it drops out.
+
+    The job fails if the records that survive do not add up to the size of the loaded stage.
+    """
+    folder = DataFolder(spark, data_dir)
+    caregivers, carelogs = (stage_after_load(folder, feed) for feed in FEEDS)
+    raw, root = folder.raw(CARELOGS), scratch_path(spark, "fates")
+    return reconcile_load(raw, caregivers, folder.stage(CARELOGS), carelogs, root, policy)
+
+
+RECONCILE_VISIT_RECORDS_SQL = f"""
+    WITH records AS (
+        SELECT *,
+            bool_or(is_bad AND carelog_id IS NOT NULL) OVER (PARTITION BY export_id) AS is_rejected,
+            epoch_us(clock_out_actual_datetime) - epoch_us(clock_in_actual_datetime) AS worked
+        FROM {sql.typed("carelog_feed", CARELOGS)}
+    ), placed AS (
+        SELECT *,
+            max(arrival_no) FILTER (NOT is_rejected) OVER (PARTITION BY carelog_id) AS last_no,
+            caregiver_id IN (SELECT caregiver_id FROM {sql.UPSERTED_CAREGIVERS}) AS is_known
+        FROM records
+    )
+    SELECT arrival_no, export_id, carelog_id,
+        CASE WHEN is_rejected THEN 'rejected' WHEN carelog_id IS NULL THEN 'keyless'
+            WHEN last_no > arrival_no THEN 'superseded'
+            WHEN caregiver_id IS NULL THEN 'no_caregiver'
+            WHEN NOT is_known THEN 'unknown_caregiver'
+            WHEN worked >= 5 * {sql.MINUTE} THEN 'completed' ELSE 'not_completed' END AS fate,
+        CASE fate WHEN 'superseded' THEN last_no END AS superseded_by
+    FROM placed"""
+
+
 def resume_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load half of the visit exports, stop, and finish in a second run; return the load's ledger.
 

@@ -50,7 +50,8 @@ def weeks(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
 def stage_after_load(folder: DataFolder, feed: Feed, *attributes: str) -> DataFrame:
     """Some fields of a stage table as loading the raw records would leave it, without a rewrite."""
     wanted = feed.narrowed(*attributes)
-    versions = latest_versions(loadable_records(folder.raw(feed), feed), wanted, BY_ARRIVAL)
+    records = loadable_records(folder.raw(feed), feed, attributes)
+    versions = latest_versions(records, wanted, BY_ARRIVAL)
     return apply_versions(folder.stage(wanted), materialize(versions), wanted)
 
 

@@ -58,7 +58,7 @@ def mart_duration_outliers(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
     """The visits far outside the range from the 10th to the 90th percentile, shortest first."""
-    return reports.duration_outliers(visits(spark, data_dir), policy)
+    return reports.duration_outliers(marts.duration_outliers(visits(spark, data_dir), policy))
 
 
 MART_DURATION_OUTLIERS_SQL = f"""

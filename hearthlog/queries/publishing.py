@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlog.operators.frames import summary_table
 from hearthlog.plans import publishing
+from hearthlog.plans.catalog_model import CatalogModel, catalog_figures
+from hearthlog.plans.support import side_by_side
 from hearthlog.plans.warehouse import Warehouse
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import marts, reports
 from hearthlog.queries import sql_parts as sql
+from hearthlog.queries.ingest import load_caregiver_exports, load_carelog_exports
 from hearthlog.queries.inputs import delivered_files, staged_caregivers, visits
 from hearthlog.queries.model import REBUILD_MODEL_SQL, TABLE_ROW_COUNTS_SQL
 from hearthlog.schemas import CAREGIVERS, CARELOGS, FEEDS
@@ -98,3 +102,52 @@ EXPORTS_TO_REPORTS_SQL = "FROM " + sql.over_stage(
     sql.loaded_from_csv("caregiver_csv", CAREGIVERS),
     sql.loaded_from_csv("carelog_csv", CARELOGS),
 )
+
+
+def catalog_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD,
+    namespace: str = "hearthlog_trial",
+) -> DataFrame:
+    """Keep the model and marts in the catalog; what other sessions see before and after a load.
+
+    The namespace's tables start empty, and their files last as long as the application.
+    """
+    folder = DataFolder(spark, data_dir)
+    catalog = CatalogModel(spark, namespace, scratch_path(spark, "model"))
+    catalog.define(policy)
+
+    def seen_after_rebuild(stage: list[DataFrame], moment: str) -> DataFrame:
+        catalog.rebuild(*stage)
+        figures = catalog_figures(spark.newSession(), namespace)
+        seen = summary_table(spark, figures.collect(), figures.schema)
+        return seen.toDF("layer", "object_name", f"rows_{moment}", f"total_{moment}")
+
+    before = seen_after_rebuild([folder.stage(feed) for feed in FEEDS], "before")
+    loads = (load_caregiver_exports, load_carelog_exports)
+    loaded = side_by_side(spark, lambda load: load(spark, data_dir), loads)
+    after = seen_after_rebuild(loaded, "after")
+    return before.join(after, ["object_name", "layer"]).select(
+        "object_name", "layer", "rows_before", "rows_after", "total_before", "total_after"
+    )
+
+
+_CATALOG_FIGURES = f"""
+    WITH built AS ({REBUILD_MODEL_SQL})
+    SELECT *, (SELECT bool_and(published) FROM built) AS published FROM (
+        SELECT table_name AS object_name, 'model' AS layer, n_rows, NULL::DOUBLE AS total FROM built
+        UNION ALL SELECT mart_name, 'mart', n_rows, control_total FROM ({PUBLISH_MARTS_SQL})
+    )"""
+_NO_ROWS = [f"(FROM {feed.stage_name} LIMIT 0)" for feed in FEEDS]
+_LOADED = [sql.loaded_from_csv(table, feed) for table, feed in sql.CSV_TABLES.items()]
+CATALOG_WAREHOUSE_SQL = f"""
+    SELECT object_name, layer,
+        arg_max(n_rows, step) FILTER (step < 2) AS rows_before, arg_max(n_rows, step) AS rows_after,
+        arg_max(total, step) FILTER (step < 2) AS total_before, arg_max(total, step) AS total_after
+    FROM (
+        SELECT 0 AS step, * FROM {sql.over_stage(_CATALOG_FIGURES, *_NO_ROWS)}
+        UNION ALL SELECT 1, * FROM ({_CATALOG_FIGURES})
+        UNION ALL SELECT 2, * FROM {sql.over_stage(_CATALOG_FIGURES, *_LOADED)}
+    )
+    WHERE published GROUP BY ALL"""

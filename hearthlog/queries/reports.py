@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.analytics import reports
-from hearthlog.analytics.marts import reliability_by_caregiver
+from hearthlog.analytics.marts import documentation_consistency, reliability_by_caregiver
 from hearthlog.policy import STANDARD, Policy
 from hearthlog.queries import sql_parts as sql
 from hearthlog.queries.inputs import staged_caregivers, visits, weeks
@@ -40,7 +40,8 @@ def detailed_documenters(
     spark: SparkSession, data_dir: str, policy: Policy = STANDARD
 ) -> DataFrame:
     """The thorough writers: seven in ten of their clocked visits have a detailed comment."""
-    return reports.detailed_documenters(visits(spark, data_dir), policy)
+    documentation = documentation_consistency(visits(spark, data_dir), policy)
+    return reports.detailed_documenters(documentation, policy)
 
 
 DETAILED_DOCUMENTERS_SQL = f"""

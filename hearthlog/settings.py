@@ -11,15 +11,17 @@ from hearthlog.schemas import ISO_UTC, Notation
 
 @dataclass(frozen=True)
 class Settings:
-    """The business ``policy``, the senders' ``notation`` and further ``spark`` settings."""
+    """The business ``policy``, the senders' ``notation``, further ``spark`` settings, and the
+    catalog ``namespace`` of the model and marts."""
 
     policy: Policy = STANDARD
     notation: Notation = ISO_UTC
     spark: Mapping[str, str] = field(default_factory=dict)
+    namespace: str | None = None
 
 
 def read_settings(path: str) -> Settings:
-    """Read a TOML file with any of the tables ``[policy]``, ``[notation]`` and ``[spark]``.
+    """Read a TOML file with any of ``namespace``, ``[policy]``, ``[notation]`` and ``[spark]``.
 
     Unknown tables and fields are errors, so that a misspelling cannot go unnoticed.
     """

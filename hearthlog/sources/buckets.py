@@ -12,6 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
+
 
 class Buckets(NamedTuple):
     """A layout that spreads rows over ``n_buckets`` by the hash of their ``key``."""

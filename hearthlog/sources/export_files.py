@@ -1,199 +1,232 @@
-"""CSV export files as a table of records, and back.
+"""CSV export files as a table of records, and back. See ``export_names`` for what an export is."""
 
-A file's ``export_id``, and with it its place in the load order, is the number that the digits in
-its name form: ``carelogs_2025-04-15.csv`` is export 20250415, and a name without digits is 0.
-
-An export may also come as a folder ``export_id=<n>``. If that holds several files, they are the
-consecutive pieces of a very large export, in the order of their names, and share one header.
-"""
-
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlog.functions.csv_text import has_odd_quotes
+from hearthlog.functions.csv_text import has_odd_quotes, is_well_quoted
 from hearthlog.functions.exact import whole_quotient
-from hearthlog.functions.text import non_empty, occurrences
+from hearthlog.functions.text import occurrences
+from hearthlog.operators.frames import summary_table
 from hearthlog.operators.running import earlier_rows, sum_before
-from hearthlog.operators.skew import is_small
+from hearthlog.operators.skew import attach, broadcast_if_few
 from hearthlog.schemas import CSV_RECORDS, NUMBER, TEXT, TIME, schema
+from hearthlog.sources.export_names import export_of, is_marker, place_by_name, plain_path
 from hearthlog.sources.filesystem import Folder, literal_pattern
-from hearthlog.sources.scratch import materialize
+from hearthlog.sources.scratch import materialize, materialize_counting
 
-# A record of more lines is a stray quote that swallowed the rest of its file. It is delivered in
-# stretches of this many lines, the first of which is malformed and gets the file rejected.
-MAX_RECORD_LINES = 1_000_000
 # A restored export is cut into pieces only at multiples of this record number.
 RECORDS_PER_PIECE = 250_000
+# A quote in an unquoted field, which makes a record malformed whatever follows it.
+BROKEN_RECORD_MARK = 'malformed""'
 
 FILE_LISTING = schema(path=TEXT, modificationTime=TIME, length=NUMBER)
 
+Paths = str | Sequence[str]
+
 _BINARY_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_EXPORT_FOLDER = r"/export_id=(-?\d+)$"
-_BLOCK = ["path", "block_start"]
 _RECORD = ["export_id", "record_no"]
 
 
-def read_export_files(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    receipts: DataFrame | None = None,
-    max_record_lines: int = MAX_RECORD_LINES,
-) -> DataFrame:
-    """The ``CSV_RECORDS`` of files or folders. A record's number is that of its first line.
+class Delivery(NamedTuple):
+    """Exports that have been read.
+
+    Attributes:
+        records: Their ``CSV_RECORDS``. A record's number is that of its first line, and
+            ``received_at`` is the file's modification time.
+        exports: Each one's ``export_id``, which numbers them in load order from 1, its ``path``,
+            and the ``list_no`` of the listed path that it is or lies under.
+    """
+
+    records: DataFrame
+    exports: DataFrame
+
+
+def read_export_files(spark: SparkSession, paths: Paths) -> Delivery:
+    """Read files or folders of any name, in the order listed and then by ``place_by_name``.
+
+    An export that is listed twice counts once, at its last place.
 
     Notes hold line breaks, which would confine Spark's CSV reader to one task per file. Instead
     the files are read in parallel blocks of lines. A line begins a record if an even number of
-    quotes precedes it, and that is worked out from one small summary per block.
-
-    ``received_at`` is the file's modification time, unless ``receipts`` (see ``receipts_of``) has
-    a time for the record.
+    quotes precedes it, and that is worked out from one small summary per block. No text is sorted
+    or shuffled, except that of records with several lines.
     """
     lines = materialize(_read_lines(spark, paths))
-    blocks = materialize(_block_offsets(lines))
-    records = _join_lines(_number_records(lines.join(blocks, _BLOCK), max_record_lines))
-    if receipts is not None:
-        logged = receipts.select(*_RECORD, F.col("received_at").alias("logged_at"))
-        records = records.join(logged, _RECORD, "left").withColumn(
-            "received_at", F.coalesce("logged_at", "received_at")
-        )
-    records = records.select(CSV_RECORDS.fieldNames())
-    # A load reads its records several times, which must not repeat a shuffle of all of them.
-    return records if receipts is None and is_small(blocks) else materialize(records)
+    blocks, n_blocks = materialize_counting(_block_offsets(lines, paths))
+    offsets = broadcast_if_few(blocks.drop("export_path", "list_no"), n_blocks)
+    return Delivery(
+        _records(lines.drop("path", "modified_at").join(offsets, "block")),
+        blocks.where("is_first").selectExpr("export_id", "export_path AS path", "list_no"),
+    )
 
 
-def present_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``FILE_LISTING`` of a folder. No file is opened."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+def present_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``FILE_LISTING`` of files or folders. No file is opened."""
+    reader = spark.read.schema(_BINARY_FILE_COLUMNS)
+    files = reader.load(_patterns(paths), "binaryFile", recursiveFileLookup=True)
     return files.select(FILE_LISTING.fieldNames())
 
 
 def landed_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The same as a stream that lists each file once, when it has been moved into the folder."""
+    """A stream that lists each file once it is moved into a folder, with its ``name`` in there."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     files = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, recursiveFileLookup=True)
-    return files.select(FILE_LISTING.fieldNames())
-
-
-def exports_begun_by(spark: SparkSession, files: Iterable[str]) -> list[str]:
-    """Paths for ``read_export_files`` of the exports whose first or only file is among these."""
-    first_pieces: dict[str, str | None] = {}
-    exports = []
-    for path in files:
-        folder, _, name = path.rpartition("/")
-        if not re.search(_EXPORT_FOLDER, folder):
-            exports.append(path)
-            continue
-        if folder not in first_pieces:
-            first_pieces[folder] = Folder(spark, folder).first_name("[!._]*")
-        if name == first_pieces[folder]:
-            exports.append(folder)
-    return [literal_pattern(path) for path in exports]
+    name = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
+    return files.select(*FILE_LISTING.fieldNames(), name.alias("name"))
 
 
 def write_export_files(
     records: DataFrame, folder: str, records_per_piece: int = RECORDS_PER_PIECE
 ) -> None:
-    """Restore archived ``CSV_RECORDS`` to export files in a new folder, to deliver them again."""
-    piece = whole_quotient(F.col("record_no"), records_per_piece)
+    """Restore archived ``CSV_RECORDS`` to export folders in a new folder, to deliver them again.
+
+    A file does not show where its records end, so one with a stray quote or line break could merge
+    or split into sound ones. It gets ``BROKEN_RECORD_MARK`` in front, and so stays malformed.
+    """
+    text, piece = F.col("csv_text"), whole_quotient(F.col("record_no"), records_per_piece)
+    line = F.when(is_well_quoted(text), text).otherwise(F.concat(F.lit(BROKEN_RECORD_MARK), text))
     in_file_order = records.repartitionByRange("export_id", piece).sortWithinPartitions(*_RECORD)
-    in_file_order.select("export_id", "csv_text").write.partitionBy("export_id").text(folder)
+    in_file_order.select("export_id", line).write.partitionBy("export_id").text(folder)
+    markers = records.selectExpr("export_id", "true AS complete", "'' AS line").distinct()
+    markers.write.partitionBy("export_id", "complete").mode("append").text(folder)
 
 
 def receipts_of(records: DataFrame) -> DataFrame:
-    """When each archived record was received, under the number that it has in its restored file."""
+    """When each archived record was received, by the ``name`` and line of its restored export."""
     n_lines = occurrences(F.col("csv_text"), "\n") + 1
     times = materialize(records.select(*_RECORD, "received_at", n_lines.alias("n_lines")))
     placed = sum_before(times, ["export_id"], ["record_no"], lines_before=F.col("n_lines"))
-    return placed.selectExpr("export_id", "lines_before + 1 AS record_no", "received_at")
+    name = "concat('export_id=', export_id) AS name"
+    return materialize(placed.selectExpr(name, "lines_before + 1 AS record_no", "received_at"))
+
 
+def as_list(paths: Paths) -> list[str]:
+    """One path or several as a list."""
+    return [paths] if isinstance(paths, str) else list(paths)
 
-def _read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """All lines, with what precedes them in their block. A line with odd quotes is a *flip*."""
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+
+def _patterns(paths: Paths) -> list[str]:
+    return [literal_pattern(path) for path in as_list(paths)]
+
+
+def _read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """All lines, and how many *flips*, or lines with odd quotes, their task has read before them.
+
+    Each ``monotonically_increasing_id`` advances only for the rows that reach it. One per branch
+    therefore counts the flips and the other lines, which a window could only do after a shuffle.
+    """
+    counter = F.monotonically_increasing_id
+    text = spark.read.text(_patterns(paths), lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("line_id"),
+        counter().alias("line_id"),
         has_odd_quotes(F.col("value")).alias("is_flip"),
         F.col("value").endswith("\r").alias("ends_in_cr"),
         F.col("value").alias("line"),
     )
-    earlier = earlier_rows(_BLOCK, ["line_id"])
-    return lines.withColumns(
-        {
-            "earlier_flips": F.count_if("is_flip").over(earlier),
-            "last_flip_id": F.max(F.expr("if(is_flip, line_id, NULL)")).over(earlier),
-        }
+    task_start = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    flips = F.when(F.col("is_flip"), counter() - task_start).otherwise(F.col("line_id") - counter())
+    return lines.withColumn("earlier_flips", flips)
+
+
+def _block_offsets(lines: DataFrame, paths: Paths) -> DataFrame:
+    """Per block, its export, and what turns its task's counts into those of the export."""
+    blocks = (
+        lines.groupBy("block", "path", "block_start", "modified_at")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if("is_flip").alias("n_flips"),
+            F.min("line_id").alias("first_id"),
+            F.min("earlier_flips").alias("first_flips"),
+            F.min_by("ends_in_cr", "line_id").alias("first_ends_in_cr"),
+        )
+        # From here on there is one row per block, as in the listing that Spark plans its scan from.
+        .repartition(1)
+        .withColumn("path", F.explode(F.array(plain_path("path"))))
+        .where(~is_marker("path"))
+        .withColumns({"export_path": export_of("path"), "piece": place_by_name("path")})
     )
+    load_order = Window.orderBy("list_no", place_by_name("export_path"))
+    so_far = Window.partitionBy("export_id").orderBy("piece", "block_start")
 
+    def before(name: str) -> Column:
+        return F.zeroifnull(F.sum(name).over(earlier_rows(["export_id"], ["piece", "block_start"])))
 
-def _block_offsets(lines: DataFrame) -> DataFrame:
-    """Per block, its export and what the export's earlier blocks hold."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("n_lines"),
-        F.count_if("is_flip").alias("n_flips"),
-        F.min("line_id").alias("first_id"),
-        F.max(F.expr("if(is_flip, line_id, NULL)")).alias("last_flip_id"),
-        F.min_by("ends_in_cr", "line_id").alias("first_ends_in_cr"),
-        F.min("modified_at").alias("modified_at"),
-    )
-    so_far = Window.partitionBy("export_id").orderBy(*_BLOCK)
-    earlier = earlier_rows(["export_id"], _BLOCK)
-    first_line_no = F.zeroifnull(F.sum("n_lines").over(earlier)) + 1
-    first_source = F.first("source").over(so_far)
-    clash = F.format_string("%s and %s have the same export number", first_source, "source")
-    export_id = F.when(F.col("source") == first_source, F.col("export_id"))
     return (
-        blocks.withColumns(_export_of(F.col("path")))
-        .withColumn("id_to_line_no", first_line_no - F.col("first_id"))
+        _with_list_numbers(blocks, paths)
+        .withColumn("export_id", F.dense_rank().over(load_order).cast("long"))
         .select(
-            *_BLOCK,
-            export_id.otherwise(F.raise_error(clash)).alias("export_id"),
-            "id_to_line_no",
-            F.zeroifnull(F.sum("n_flips").over(earlier)).alias("flips_before_block"),
-            F.max(F.expr("last_flip_id + id_to_line_no")).over(earlier).alias("flip_before_block"),
+            "block",
+            "export_id",
+            "export_path",
+            "list_no",
+            (before("n_lines") == 0).alias("is_first"),
+            (before("n_lines") + 1 - F.col("first_id")).alias("line_shift"),
+            (before("n_flips") - F.col("first_flips")).alias("flip_shift"),
             F.first("first_ends_in_cr").over(so_far).alias("is_crlf_file"),
             F.first("modified_at").over(so_far).alias("received_at"),
         )
     )
 
 
-def _export_of(path: Column) -> dict[str, Column]:
-    """A file's ``export_id``, and the file or folder that is the ``source`` of that number."""
-    folder = F.regexp_replace(path, r"/[^/]*\z", "")
-    from_folder = non_empty(F.regexp_extract(folder, _EXPORT_FOLDER, 1))
-    digits = F.regexp_replace(F.substring_index(path, "/", -1), r"%..|\.bz2\z|\.lz4\z|\D", "")
-    return {
-        "export_id": F.coalesce(from_folder, non_empty(digits), F.lit("0")).cast("long"),
-        "source": F.when(F.isnull(from_folder), path).otherwise(folder),
-    }
+def _with_list_numbers(blocks: DataFrame, paths: Paths) -> DataFrame:
+    spark = blocks.sparkSession
+    places = {Folder(spark, path).uri: list_no for list_no, path in enumerate(as_list(paths), 1)}
+    if len(places) <= 1:
+        return blocks.withColumn("list_no", F.lit(len(as_list(paths))).cast("long"))
+    listed = summary_table(spark, places.items(), schema(within=TEXT, list_no=NUMBER))
+    itself_and_folders = "transform(split(path, '/'), (_, n) -> substring_index(path, '/', n + 1))"
+    return (
+        blocks.withColumn("within", F.explode(F.expr(itself_and_folders)))
+        .join(listed, "within")
+        .groupBy(blocks.columns)
+        .agg(F.max("list_no").alias("list_no"))
+    )
 
 
-def _number_records(lines: DataFrame, max_record_lines: int) -> DataFrame:
-    """Add each line's ``record_no``. Inside quotes, that is the line of the last flip before it."""
-    line_no = F.expr("line_id + id_to_line_no")
-    last_flip = F.expr("coalesce(last_flip_id + id_to_line_no, flip_before_block)")
-    begins_record = F.expr("(flips_before_block + earlier_flips) % 2 = 0")
-    lines_in = F.when(begins_record, 0).otherwise((line_no - last_flip) % max_record_lines)
-    return lines.withColumns({"begins_record": begins_record, "record_no": line_no - lines_in})
+def _records(lines: DataFrame) -> DataFrame:
+    flips, is_flip = F.expr("earlier_flips + flip_shift"), F.col("is_flip")
+    ends_record = (flips % 2 == 0) != is_flip
+    has_line_end = ends_record & F.col("is_crlf_file") & F.col("ends_in_cr")
+    text = F.when(has_line_end, F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
+    placed = lines.select(
+        "export_id",
+        F.expr("line_id + line_shift AS record_no"),
+        "received_at",
+        text.alias("csv_text"),
+        (flips % 2 == 0).alias("begins_record"),
+        ends_record.alias("ends_record"),
+        whole_quotient(flips, 2).alias("span_no"),
+    )
+    is_whole = F.expr("begins_record AND ends_record")
+    whole = placed.where(is_whole).select(CSV_RECORDS.fieldNames())
+    return whole.unionByName(_join_lines(placed.where(~is_whole)))
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """One row per record. Only the few records of several lines are shuffled again."""
-    ends_record = F.col("begins_record") != F.col("is_flip")
-    has_line_end = ends_record & F.col("is_crlf_file") & F.col("ends_in_cr")
-    text = F.when(has_line_end, F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
-    lines = lines.withColumn("csv_text", text)
-
-    is_whole = F.expr("begins_record AND NOT is_flip")
-    in_order = F.sort_array(F.collect_list(F.expr("struct(line_id + id_to_line_no, csv_text)")))
-    joined = (
-        lines.where(~is_whole)
-        .groupBy(*_RECORD, "received_at")
-        .agg(F.array_join(in_order["csv_text"], "\n").alias("csv_text"))
+    """The records that span several lines, however many.
+
+    A stray quote swallows the rest of its file, so the quoting is checked line by line first. Of a
+    broken record only the first line is kept, which is malformed on its own.
+    """
+    span = ["export_id", "span_no"]
+    closed = F.expr("""concat(if(begins_record, '', '"'), csv_text, if(ends_record, '', '"'))""")
+    broken = materialize(
+        lines.groupBy(span)
+        .agg((~F.bool_and(is_well_quoted(closed)) | ~F.bool_or("ends_record")).alias("is_broken"))
+        .where("is_broken")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "csv_text")))["csv_text"]
+    return materialize(
+        attach(lines, broken, span, "record_no", "left")
+        .where("begins_record OR is_broken IS NULL")
+        .groupBy(*span, "received_at")
+        .agg(F.min("record_no").alias("record_no"), F.array_join(in_order, "\n").alias("csv_text"))
+        .drop("span_no")
     )
-    return lines.where(is_whole).select(joined.columns).unionByName(joined)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -23,23 +23,14 @@ class Folder:
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString()
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._fs.exists(self._as_path(self.uri))
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder is there, or the entry of that name in it."""
+        return self._fs.exists(self._as_path(self.uri, name))
 
     def matching(self, pattern: str) -> list[str]:
         """Full paths of the entries that match a glob pattern, sorted."""
-        return [entry.getPath().toString() for entry in self._glob(pattern)]
-
-    def first_name(self, pattern: str) -> str | None:
-        """The smallest name that matches a glob pattern, if any."""
-        entries = self._glob(pattern)
-        return entries[0].getPath().getName() if entries else None
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
+        entries = self._fs.globStatus(self._as_path(f"{literal_pattern(self.uri)}/{pattern}"))
+        return [entry.getPath().toString() for entry in entries or []]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -62,6 +53,19 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name} exists already")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another path within the folder, where nothing may be yet."""
+        source, target = self._as_path(self.uri, name), self._as_path(self.uri, new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.uri}")
+
+    def subfolder(self, name: str) -> str:
+        """The path of a subfolder, which is created unless it is there."""
+        path = self._as_path(self.uri, name)
+        self._fs.mkdirs(path)
+        return path.toString()
+
     def subfolder_until_exit(self, prefix: str) -> str:
         """Create a subfolder under a new name, to be removed when the application ends."""
         created = self._create_subfolder(prefix)
@@ -78,9 +82,4 @@ class Folder:
             self._fs.delete(created, True)
 
     def _create_subfolder(self, prefix: str):
-        created = self._as_path(self.uri, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(created)
-        return created
-
-    def _glob(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._as_path(f"{literal_pattern(self.uri)}/{pattern}")) or []
+        return self._as_path(self.subfolder(f"{prefix}-{uuid.uuid4().hex}"))

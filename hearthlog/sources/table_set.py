@@ -8,8 +8,10 @@ No file is ever overwritten or removed. One job at a time may write to a root.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 from urllib.parse import urlparse
 
@@ -73,9 +75,9 @@ class TableSet:
         self._format = file_format
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        last = self._folder.last_name("_commits/*.json")
-        state = json.loads(self._folder.read_text(f"_commits/{last}")) if last else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._last_version()
+        last = self._folder.read_text(_commit_file(self.version)) if self.version else "{}"
+        state = json.loads(last)
         self.properties: dict[str, Any] = state.get("properties", {})
         self._tables = {name: _Table(**entry) for name, entry in state.get("tables", {}).items()}
 
@@ -140,7 +142,7 @@ class TableSet:
         version = self.version + 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
         state = {"version": version, "properties": self.properties, "tables": tables}
-        self._folder.create_text(f"_commits/{version:012d}.json", json.dumps(state))
+        self._folder.create_text(_commit_file(version), json.dumps(state))
         self.version = version
 
     def unused_folders(self) -> list[str]:
@@ -149,6 +151,15 @@ class TableSet:
         written = self._folder.matching(f"*/{'[0-9]' * 8}-{'[0-9a-f]' * 12}")
         return [path for path in written if path not in used]
 
+    def _last_version(self) -> int:
+        """Versions are consecutive, so a few looks find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.exists(_commit_file(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise LookupError(f"{self.root} holds no table {name}")
@@ -172,3 +183,7 @@ class TableSet:
         paths = [self._resolve(part) for part in parts]
         reader = self.spark.read.options(**self._format.options, **self._format.read_options)
         return reader.load(paths, self._format.name, schema)
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"

@@ -1,32 +1,39 @@
 """Alerts on what should have followed a record and did not.
 
-An alert can be withdrawn: if the awaited record was only delivered late, its row disappears.
+An alert can be withdrawn: if the awaited record was only delivered late, its row disappears. A
+batch writes only the alerts that it raises, with a ``sign`` of 1, and those that it withdraws, with
+-1. It reads only the stored state of its own keys.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.functions.exact import HOUR
 from hearthlog.ingest.cleaning import sound_records
 from hearthlog.model.entities import with_model_names
+from hearthlog.operators.frames import add_up
+from hearthlog.operators.keyed import in_key_order, with_keys_of
 from hearthlog.operators.skew import attach
-from hearthlog.schemas import CAREGIVERS, CARELOGS, FLAG, NUMBER, TEXT, TIME, schema
+from hearthlog.schemas import CAREGIVERS, CARELOGS, NUMBER, TEXT, TIME, schema
 from hearthlog.sources.scratch import materialize
 from hearthlog.sources.table_set import TableSet
 from hearthlog.streaming.job import StreamJob
 
 _PROGRESS = "visit_progress"
-_WATCHED = "watched_visits"
+_WATCHED = "watched_visit_changes"
 _WATCHED_SCHEMA = schema(
-    carelog_id=TEXT, caregiver_id=TEXT, in_at=TIME, opened_at=TIME, closed_at=TIME, is_overdue=FLAG
+    carelog_id=TEXT, caregiver_id=TEXT, in_at=TIME, opened_at=TIME, closed_at=TIME, sign=NUMBER
 )
 _FEED_TIME = "latest_receipt_micros"
 
 _ANNOUNCED = "announced_caregivers"
-_UNMATCHED = "unmatched_visits"
-_UNMATCHED_SCHEMA = schema(arrival_no=NUMBER, carelog_id=TEXT, caregiver_id=TEXT, received_at=TIME)
+_UNMATCHED = "unmatched_visit_changes"
+_UNMATCHED_SCHEMA = schema(
+    arrival_no=NUMBER, carelog_id=TEXT, caregiver_id=TEXT, received_at=TIME, sign=NUMBER
+)
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,8 @@ class UnclosedVisits(StreamJob):
     """Visits that raw records report as begun, but that got no clock-out within ``grace_hours``.
 
     Time is measured between receipts. The present is the latest receipt so far, not the wall
-    clock, so a pause of the feed raises no alerts and a replay raises the same ones.
+    clock, so a pause of the feed raises no alerts and a replay raises the same ones. It is
+    committed with each batch, and a watched visit becomes an alert without being written again.
     """
 
     grace_hours: int = 48
@@ -50,31 +58,36 @@ class UnclosedVisits(StreamJob):
             "if(out_at IS NOT NULL, received_at, NULL) AS closed_at",
             "received_at",
         )
-        touched = tables.append(_PROGRESS, _fold_progress(events), fold=_fold_progress)
+        tables.declare(_PROGRESS, events.schema)
+        stored = tables.read(_PROGRESS)
+        touched = _append(tables, _PROGRESS, events, _fold_progress, "carelog_id")
         latest = touched.agg(F.max(F.unix_micros("received_at"))).first()[0]
         if latest is None:
             return
-        now = tables.properties[_FEED_TIME] = max(latest, tables.properties.get(_FEED_TIME, latest))
-
-        deadline = F.unix_micros("opened_at") + self.grace_hours * HOUR
-        closed_in_time = (F.unix_micros("closed_at") <= deadline).eqNullSafe(True)
-        revised = (
-            _fold_progress(tables.read(_PROGRESS).join(touched, "carelog_id", "left_semi"))
-            .select("carelog_id", "opening.*", "closed_at")
+        tables.properties[_FEED_TIME] = max(latest, tables.properties.get(_FEED_TIME, latest))
+
+        # What is stored counts before and after the batch, and what it brings only afterwards.
+        earlier = with_keys_of(stored, touched, "carelog_id")
+        states = _signed(earlier, -1, 1).unionByName(_signed(touched, 1))
+        closed_in_time = (F.unix_micros("closed_at") <= self._deadline()).eqNullSafe(True)
+        watched = (
+            _fold_progress(states, "sign")
+            .select("*", "opening.*")
             .where(F.isnotnull("opened_at") & ~closed_in_time)
-            .drop("arrival_no")
         )
-        others = tables.read(_WATCHED).join(touched, "carelog_id", "left_anti").drop("is_overdue")
-        watched = others.unionByName(revised)
-        tables.replace(_WATCHED, watched.withColumn("is_overdue", deadline < now))
+        _append(tables, _WATCHED, watched.select(_WATCHED_SCHEMA.fieldNames()), _net, "carelog_id")
 
     def result(self, tables: TableSet) -> DataFrame:
-        return tables.read(_WATCHED).where("is_overdue").drop("is_overdue")
+        is_overdue = self._deadline() < F.lit(tables.properties.get(_FEED_TIME))
+        return _net(tables.read(_WATCHED).where(is_overdue)).drop("sign")
 
+    def _deadline(self) -> Column:
+        return F.unix_micros("opened_at") + self.grace_hours * HOUR
 
-def _fold_progress(events: DataFrame) -> DataFrame:
+
+def _fold_progress(events: DataFrame, *further_keys: str) -> DataFrame:
     """Per visit, the first record that opens it, its first closing, and its latest receipt."""
-    return events.groupBy("carelog_id").agg(
+    return events.groupBy("carelog_id", *further_keys).agg(
         F.min("opening").alias("opening"),
         F.min("closed_at").alias("closed_at"),
         F.max("received_at").alias("received_at"),
@@ -83,8 +96,9 @@ def _fold_progress(events: DataFrame) -> DataFrame:
 
 def caregiver_mentions(raw_carelogs: DataFrame, raw_caregivers: DataFrame) -> DataFrame:
     """Two streams of raw records as one, for ``UnknownCaregivers``. Only visits have a log id."""
-    visits = sound_records(raw_carelogs, CARELOGS).select(_UNMATCHED_SCHEMA.fieldNames())
-    caregivers = sound_records(raw_caregivers, CAREGIVERS).select("caregiver_id", "received_at")
+    mention = ("caregiver_id", "received_at")
+    visits = sound_records(raw_carelogs, CARELOGS).select("arrival_no", "carelog_id", *mention)
+    caregivers = sound_records(raw_caregivers, CAREGIVERS).select(*mention)
     return visits.unionByName(caregivers, allowMissingColumns=True).dropna(subset="caregiver_id")
 
 
@@ -103,26 +117,43 @@ class UnknownCaregivers(StreamJob):
         tables.declare(_UNMATCHED, _UNMATCHED_SCHEMA)
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
-        mentions = materialize(batch)
+        key, mentions = "caregiver_id", materialize(batch)
+        visits = mentions.where("carelog_id IS NOT NULL")
         sent = mentions.where("carelog_id IS NULL").withColumnRenamed("received_at", "known_since")
-        tables.append(_ANNOUNCED, _first_announcements(sent), fold=_first_announcements)
-
-        waiting = tables.read(_UNMATCHED).unionByName(mentions.where("carelog_id IS NOT NULL"))
-        strangers = materialize(
-            waiting.select("caregiver_id")
-            .distinct()
-            .join(self.roster, "caregiver_id", "left_anti")
-            .join(_first_announcements(tables.read(_ANNOUNCED)), "caregiver_id", "left")
-        )
+        announced = _append(tables, _ANNOUNCED, sent, _first_announcements, key)
         wait = F.expr("unix_micros(known_since) - unix_micros(received_at)")
-        unmatched = attach(waiting, strangers, ["caregiver_id"], "arrival_no").where(
-            F.isnull(wait) | (wait > self.grace_hours * HOUR)
-        )
-        tables.replace(_UNMATCHED, unmatched.drop("known_since"))
+        is_in_time = (wait <= self.grace_hours * HOUR).eqNullSafe(True)
+
+        named = materialize(visits.select(key).distinct())
+        ever_announced = _first_announcements(with_keys_of(tables.read(_ANNOUNCED), named, key))
+        strangers = named.join(with_keys_of(self.roster.select(key), named, key), key, "left_anti")
+        strangers = materialize(strangers.join(ever_announced, key, "left"))
+        raised = attach(visits, strangers, [key], "arrival_no").where(~is_in_time)
+
+        waiting = _net(with_keys_of(tables.read(_UNMATCHED), announced, key))
+        withdrawn = attach(waiting, announced, [key], "arrival_no").where(is_in_time)
+        changes = _signed(raised, 1).unionByName(_signed(withdrawn, -1))
+        _append(tables, _UNMATCHED, changes.select(_UNMATCHED_SCHEMA.fieldNames()), _net, key)
 
     def result(self, tables: TableSet) -> DataFrame:
-        return tables.read(_UNMATCHED)
+        return _net(tables.read(_UNMATCHED)).drop("sign")
 
 
 def _first_announcements(announcements: DataFrame) -> DataFrame:
     return announcements.groupBy("caregiver_id").agg(F.min("known_since").alias("known_since"))
+
+
+def _signed(rows: DataFrame, *signs: int) -> DataFrame:
+    return rows.withColumn("sign", F.explode(F.lit(list(signs))))
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    return add_up(changes, changes.drop("sign").columns).where("sign != 0")
+
+
+def _append(
+    tables: TableSet, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], key: str
+) -> DataFrame:
+    """Store folded rows in the order of ``key``, also when parts are folded together."""
+    own = fold(rows).sortWithinPartitions(key)
+    return tables.append(name, own, lambda parts: in_key_order(fold(parts), key))

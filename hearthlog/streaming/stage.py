@@ -4,21 +4,28 @@ A batch writes only the keys that it brings. Every key remembers the place of it
 the order in which batches arrive does not matter.
 """
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthlog.ingest.cleaning import bad_records, sound_records
 from hearthlog.ingest.stage_table import StageTable
-from hearthlog.operators.upsert import BY_ARRIVAL, BY_FILE
-from hearthlog.plans.stage_load import bulk_loaded_files, screen_exports
-from hearthlog.schemas import Feed
-from hearthlog.sources.export_files import exports_begun_by, read_export_files
+from hearthlog.operators.frames import summary_table
+from hearthlog.operators.upsert import BY_ARRIVAL, BY_FILE_NAME
+from hearthlog.plans.stage_load import files_read, past_verdicts, screen_files
+from hearthlog.plans.support import log_findings
+from hearthlog.schemas import NUMBER, TEXT, Feed, schema
+from hearthlog.sources.export_files import FILE_LISTING
+from hearthlog.sources.export_names import export_of, is_marker, place_by_name
 from hearthlog.sources.table_set import TableSet
 from hearthlog.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
+LATE_PIECES = "late_pieces"
 
 
 @dataclass(frozen=True)
@@ -35,10 +42,14 @@ class _StageJob(StreamJob):
 
 @dataclass(frozen=True)
 class ExportLoader(_StageJob):
-    """Loads each CSV file of ``landed_files`` wholly or not at all, and records the verdict.
+    """Loads each export among ``landed_files`` wholly or not at all, and records the verdict.
+
+    Exports rank by their names, whenever they land. One that comes in pieces is loaded when its
+    marker lands. A piece that lands even later is logged and listed in ``LATE_PIECES``; another
+    marker then loads the export anew. Files that a bulk load has read are passed over, so the job
+    can take over from one.
 
-    Files that ``load_folders`` has read are passed over, so the job can take over from a bulk load.
-    ``receipts`` may say when records were received; see ``read_export_files``.
+    ``receipts`` may say when records were received, as ``export_files.receipts_of`` does.
     """
 
     receipts: DataFrame | None = None
@@ -46,10 +57,41 @@ class ExportLoader(_StageJob):
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         stage = StageTable(tables, self.feed)
         # A batch lists at most ``files_per_batch`` names.
-        new_files = batch.join(bulk_loaded_files(stage), batch.columns, "left_anti").collect()
-        if paths := exports_begun_by(self.spark, [file.path for file in new_files]):
-            records = read_export_files(self.spark, paths, self.receipts)
-            stage.merge(screen_exports(records, stage).records, BY_FILE)
+        new_files = (
+            batch.join(files_read(stage), FILE_LISTING.fieldNames(), "left_anti")
+            .withColumns({"export": export_of("path"), "name": export_of("name")})
+            .withColumn("completes", is_marker("path") | F.expr("export = path"))
+            .collect()
+        )
+        names = {file.export: file.name for file in new_files if file.completes}
+        if pieces := [file for file in new_files if file.export not in names]:
+            self._report_late(stage, pieces)
+        if names:
+            self._load(stage, names)
+
+    def _load(self, stage: StageTable, names: dict[str, str]) -> None:
+        records, verdicts = screen_files(list(names), stage)
+        listed = enumerate(names.values(), 1)
+        named = summary_table(self.spark, listed, schema(list_no=NUMBER, name=TEXT))
+        places = verdicts.join(named, "list_no").select(
+            "export_id", "name", place_by_name("name").alias("name_place")
+        )
+        records = records.join(F.broadcast(places), "export_id")
+        if self.receipts is not None:
+            own = self.receipts.where(F.col("name").isin(*names.values()))
+            logged = own.withColumnRenamed("received_at", "logged_at")
+            records = records.join(logged, ["name", "record_no"], "left").withColumn(
+                "received_at", F.coalesce("logged_at", "received_at")
+            )
+        stage.merge(records, BY_FILE_NAME)
+
+    def _report_late(self, stage: StageTable, pieces: list[Row]) -> None:
+        rows = [(piece.export, piece.path) for piece in pieces]
+        landed = summary_table(self.spark, rows, schema(path=TEXT, piece=TEXT))
+        late = landed.join(past_verdicts(stage), "path", "left_semi")
+        stored_in = f"{LATE_PIECES} in {stage.tables.root}"
+        what = "piece landed after its export was read"
+        log_findings(log, what, stage.tables.append(LATE_PIECES, late), stored_in)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -29,7 +30,9 @@ TABLE_SCHEMAS = {
 
 def sample_folder(scale: str) -> str:
     """One of the folders of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (parent := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{parent}/{scale}"
 
 
 @contextmanager
@@ -48,6 +51,24 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """What the jobs of a block read, wrote and shuffled. The figures appear when it ends."""
+    figures, group = {}, uuid.uuid4().hex
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield figures
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    store = context._jsc.sc().statusStore()
+    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    for name in ("inputRecords", "outputRecords", "shuffleWriteRecords", "shuffleWriteBytes"):
+        figures[name] = sum(getattr(stage, name)() for stage in stages)
+
+
 def at(text: str, minutes: float = 0) -> datetime:
     """A UTC instant, optionally some minutes later."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC) + timedelta(minutes=minutes)

@@ -52,8 +52,8 @@ def test_from_files_to_reports_and_sql(spark, tmp_path, capsys):
     assert hearthlog("model", root) == cli.MODEL_WITHHELD
     assert_rows(warehouse.model()["model_carevisit"].select("carelog_id"), [("v1",)])
     assert_rows(warehouse.report("top_caregivers"), [("ann", 1)])
-    offered = warehouse.verdicts().select("feed", "export_id", "loaded")
-    assert_rows(offered, [("caregivers", 0, True), ("carelogs", 1, True), ("carelogs", 2, True)])
+    offered = warehouse.verdicts().selectExpr("substring_index(path, '/', -1)", "loaded")
+    assert_rows(offered, [("caregivers.csv", True), ("1.csv", True), ("2.csv", True)])
 
     assert hearthlog("show", root) == hearthlog("settle", root) == cli.SUCCESS
     assert "|ann " in capsys.readouterr().out
@@ -63,6 +63,28 @@ def test_from_files_to_reports_and_sql(spark, tmp_path, capsys):
     assert not any(file.startswith(unused) for file in in_use)
 
 
+def test_files_apply_as_listed_and_a_rejected_one_fails_the_command(spark, tmp_path, caplog):
+    files = {
+        "people.csv": "caregiver_id\nann",
+        "logs/logs_2025-04-15_v2.csv": "carelog_id,status\nv1,older",
+        "logs/logs_2025-04-15T10-30-00.123456.csv": "carelog_id,status\nv1,older",
+        "logs/logs_2025-04-16.csv": "carelog_id,status\nv1,newer",
+        "ragged.csv": "carelog_id\nv1,too many",
+    }
+    people, older, _, newer, ragged = (f"{write_files(tmp_path, files)}/{name}" for name in files)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+
+    def status_after(command, *logs):
+        status = cli.main([command, warehouse.root, "--caregivers", people, "--carelogs", *logs])
+        return status, warehouse.stage(CARELOGS).first().status
+
+    assert status_after("load", f"{tmp_path}/logs") == (cli.SUCCESS, "newer")
+    assert status_after("load", newer, ragged, older) == (1, "older")
+    assert "ragged.csv" in caplog.text
+    assert status_after("run", ragged, newer) == (cli.EXPORTS_FAULTY, "newer")
+    assert warehouse.report("top_caregivers").isEmpty()
+
+
 def test_checking_a_delivery_lists_its_faulty_exports(spark, tmp_path):
     complete = ",".join(CARELOGS.fields)
     renamed, ragged = complete.replace("split", "Split"), complete + "\nx"

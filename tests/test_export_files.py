@@ -1,21 +1,34 @@
-"""Reading CSV files as records, however they are cut into blocks and pieces.
+"""Reading CSV files as records, however they are named and cut into blocks and pieces.
 
 The files, including the deliberately corrupted ones, are made up for the tests.
 """
 
 import gzip
+import re
 from itertools import accumulate
 from random import Random
 
 import pytest
 
+from hearthlog.queries import ingest, publishing, streams
 from hearthlog.schemas import CSV_RECORDS
 from hearthlog.sources import export_files
-from tests.support import assert_rows, at, frame, settings, write_files
+from hearthlog.sources.export_names import place_by_name
+from tests.support import (
+    assert_rows,
+    at,
+    evaluate,
+    frame,
+    physical_plan,
+    settings,
+    work_done,
+    write_data_folder,
+    write_files,
+)
 
 
-def records_in(spark, folder, **options):
-    return export_files.read_export_files(spark, folder, **options).drop("received_at")
+def records_in(spark, paths):
+    return export_files.read_export_files(spark, paths).records.drop("received_at")
 
 
 def tricky_records(n):
@@ -28,13 +41,22 @@ def first_lines(records):
     return accumulate([record.count("\n") + 1 for record in records], initial=1)
 
 
-@pytest.mark.parametrize("block_bytes", ["23", "1m"])
-def test_records_may_span_lines_and_blocks(spark, tmp_path, block_bytes):
-    records = tricky_records(40)
-    folder = write_files(tmp_path, {"logs_2025-04-15.csv": "\n".join(records)})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+@pytest.mark.parametrize(
+    ("block_bytes", "code"), [("23", "FALLBACK"), ("1m", "FALLBACK"), ("300", "NO_CODEGEN")]
+)
+def test_records_may_span_lines_and_blocks(spark, tmp_path, block_bytes, code):
+    files = {1: tricky_records(40), 2: tricky_records(4)}
+    folder = write_files(tmp_path, {f"{n}.csv": "\n".join(own) for n, own in files.items()})
+    changes = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.codegen.factoryMode": code,
+    }
+    with settings(spark, changes):
         found = records_in(spark, folder)
-    assert_rows(found, [(20250415, n, text) for n, text in zip(first_lines(records), records)])
+    expected = [(n, *record) for n, own in files.items() for record in zip(first_lines(own), own)]
+    assert_rows(found, expected)
 
 
 def test_windows_line_ends_byte_order_marks_and_compression(spark, tmp_path):
@@ -44,16 +66,46 @@ def test_windows_line_ends_byte_order_marks_and_compression(spark, tmp_path):
     assert_rows(found, [(1, 2, '"a\r\nb"'), (1, 4, "c"), (2, 2, "stray\r"), (3, 2, "z")])
 
 
-def test_an_unclosed_quote_stays_within_its_file_and_is_not_gathered_whole(spark, tmp_path):
-    folder = write_files(tmp_path, {"1.csv": 'h\n"a\nb\nc\nd\ne', "2.csv": "h\nx"})
-    found = records_in(spark, folder, max_record_lines=3).where("record_no > 1")
-    assert_rows(found, [(1, 2, '"a\nb\nc'), (1, 5, "d\ne"), (2, 2, "x")])
+def test_broken_quoting_stays_within_its_file_and_is_never_gathered(spark, tmp_path):
+    files = {"1.csv": 'h\n"a\nb\nc\nd\ne', "2.csv": "h\nx", "3.csv": 'h\nstr"ay\nb\nc"\nsound'}
+    found = records_in(spark, write_files(tmp_path, files)).where("record_no > 1")
+    assert_rows(found, [(1, 2, '"a'), (2, 2, "x"), (3, 2, 'str"ay'), (3, 5, "sound")])
 
 
-def test_two_files_cannot_share_a_number(spark, tmp_path):
-    folder = write_files(tmp_path, {"east_7.csv": "h", "west_07.csv": "h"})
-    with pytest.raises(Exception, match="have the same export number"):
-        records_in(spark, folder)
+def test_a_sound_record_may_have_any_number_of_lines(spark, tmp_path):
+    record = '"' + "\n" * 1_000_001 + '"'
+    found = records_in(spark, write_files(tmp_path, {"long.csv": f"h\n{record}\nnext"}))
+    assert_rows(found, [(1, 1, "h"), (1, 2, record), (1, 1_000_004, "next")])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_records_of_one_line_are_not_shuffled(spark, tmp_path):
+    random = Random(6)
+    text = "\n".join(["h", '"two\nlines"', *(random.randbytes(100).hex() for _ in range(10_000))])
+    folder = write_files(tmp_path, {"logs.csv": text})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400k"}), work_done(spark) as work:
+        records = records_in(spark, folder)
+        assert not re.search(r"\) (Exchange|Sort|Window)", physical_plan(records))
+        assert len(records.collect()) == 10_002
+    assert work["shuffleWriteBytes"] < len(text) / 100
+
+
+def test_names_are_ordered_part_by_part(spark):
+    names = ["7.csv", "10.csv", "a/logs_2.csv", "east_2025-04-16.csv", "export_id=-3"]
+    names += ["export_id=2", "export_id=10", "logs.csv", "logs_2025-04-15.csv.gz"]
+    names += ["logs_2025-04-15T10-30-00.123456.csv", "logs_2025-04-15_v2.csv"]
+    names += ["logs_2025-04-16.csv", f"logs_{10**30}.csv", "west_2025-04-16.csv", "é.csv"]
+    places = evaluate(spark, place_by_name("x"), [*names, "07.csv"])
+    assert sorted(places[:-1]) == places[:-1] and len(set(map(tuple, places))) == len(places)
+
+
+def test_the_callers_list_comes_before_the_names(spark, tmp_path):
+    names = ["z [1]+ 100%.csv", "in/east_7.csv", "in/west_7.csv", "a.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "h"))
+    listed = [f"{folder}/{name}" for name in ("a.csv", names[0], "in", "a.csv")]
+    expected = [(n, f"file:{folder}/{name}") for n, name in enumerate(names, 1)]
+    exports = export_files.read_export_files(spark, listed).exports
+    assert_rows(exports, [(*export, list_no) for export, list_no in zip(expected, (2, 3, 3, 4))])
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -66,11 +118,25 @@ def test_a_large_export_is_restored_in_pieces_and_read_back_as_one(spark, tmp_pa
     ]
     archived, landing = frame(spark, reversed(archive), CSV_RECORDS), tmp_path / "landing"
     export_files.write_export_files(archived, str(landing), records_per_piece=50)
-    pieces = sorted(map(str, landing.glob("export_id=1/part*")))
-    assert len(pieces) > 3 and len(list(landing.glob("export_id=2/part*"))) == 1
-    assert export_files.exports_begun_by(spark, pieces) == [f"{landing}/export_id=1"]
-    assert export_files.exports_begun_by(spark, pieces[1:]) == []
+    assert len(list(landing.glob("export_id=1/part*"))) > 3
+    assert len(list(landing.glob("export_id=2/part*"))) == 1
 
-    found = export_files.read_export_files(spark, str(landing), export_files.receipts_of(archived))
-    in_order = found.orderBy("export_id", "record_no").drop("record_no")
+    found = records_in(spark, str(landing)).selectExpr("*", "'export_id=' || export_id AS name")
+    received = found.join(export_files.receipts_of(archived), ["name", "record_no"])
+    in_order = received.orderBy("export_id", "record_no")["export_id", "received_at", "csv_text"]
     assert_rows(in_order, [(export, time, text) for export, _, time, text in archive], ordered=True)
+
+
+def test_records_that_a_file_would_join_or_split_stay_malformed(spark, tmp_path):
+    exports = {1: ["a,x\nb,y"], 2: ['c,"open', 'd,shut"'], 3: ["e,fine"]}
+    archive = [
+        (export_id, n, at("2025-03-04"), text)
+        for export_id, records in exports.items()
+        for n, text in enumerate(["carelog_id,documentation", *records])
+    ]
+    folder = write_data_folder(tmp_path, carelog_csv=archive)
+    counts = ingest.initial_stage_load(spark, folder).where("feed = 'carelogs'")
+    assert_rows(counts["files_loaded", "files_rejected", "stage_rows"], [(1, 2, 1)])
+    assert_rows(streams.stream_carelog_exports(spark, folder).select("carelog_id"), [("e",)])
+    figures = publishing.exports_to_reports(spark, folder).where("output_name = 'stage_carelogs'")
+    assert_rows(figures.select("n_rows"), [(1,)])

@@ -162,6 +162,16 @@ def test_a_bucketed_stage_stays_bucketed_and_is_never_shuffled(spark, tmp_path):
     assert len(stage.read().inputFiles()) == 3
 
 
+def test_a_stage_gets_buckets_once_it_is_large(spark, reopen, monkeypatch):
+    raw = DataFolder(spark, sample_folder("sf0.001")).raw(CARELOGS)
+    stage_load.load_raw_records(raw, reopen())
+    assert reopen().tables.buckets(CARELOGS.stage_name) is None
+    monkeypatch.setattr("hearthlog.ingest.stage_table.BUCKET_BYTES", 8000)
+    before = rows_of(reopen().read())
+    assert_rows(stage_load.load_raw_records(raw, reopen()), before)
+    assert reopen().tables.buckets(CARELOGS.stage_name).n_buckets >= 4
+
+
 def test_refreshed_weekly_totals_equal_a_full_rebuild(spark, awkward_folder, tmp_path):
     folder = DataFolder(spark, awkward_folder)
     records = loadable_records(folder.raw(CARELOGS), CARELOGS)

@@ -75,7 +75,8 @@ def test_equal_clock_times_are_invalid(boundary):
 def test_a_length_on_the_fence_is_no_outlier(spark):
     lengths = [300, 150, 70, 10, 0, -5] + [100] * 9 + [120] * 8
     visits = visit_frame(spark, [visit("2024-01-01", minutes) for minutes in lengths])
-    found = reports.duration_outliers(visits).select("actual_mins", "q1", "q3", "iqr")
+    outliers = marts.duration_outliers(visits)
+    found = reports.duration_outliers(outliers).select("actual_mins", "q1", "q3", "iqr")
     assert_rows(found, [(10.0, 100.0, 120.0, 20.0), (300.0, 100.0, 120.0, 20.0)], ordered=True)
 
 
@@ -93,7 +94,8 @@ def test_documenters_need_ten_visits_and_seventy_percent(spark):
         for caregiver, lengths in comments.items()
         for chars in lengths
     ]
-    found = reports.detailed_documenters(visit_frame(spark, visits))
+    documentation = marts.documentation_consistency(visit_frame(spark, visits))
+    found = reports.detailed_documenters(documentation)
     assert_rows(found, [("a", 10, 7, 70.0, 200.0)])
 
 
@@ -158,14 +160,16 @@ def test_each_cause_of_overtime(spark):
     logged_twice = shifts(MONDAYS[0], [480] * 3, 480) * 2
     left_running = shifts(MONDAYS[1], [480, 3000], 480)
     booked, stayed_on = shifts(MONDAYS[2], [540] * 5, 540), shifts(MONDAYS[3], [490] * 5, 480)
-    found = overtime.causes(visit_frame(spark, logged_twice + left_running + booked + stayed_on))
+    live_in = shifts(MONDAYS[4], [1440, 1440], 1440)
+    visits = visit_frame(spark, logged_twice + left_running + booked + stayed_on + live_in)
     assert_rows(
-        found.select("mins", "corrected_mins", "cause"),
+        overtime.causes(visits).drop("caregiver_id", "week_start"),
         [
-            (2880.0, 1440.0, "logging"),
-            (3480.0, 960.0, "logging"),
-            (2700.0, 2700.0, "schedule"),
-            (2450.0, 2450.0, "overrun"),
+            (2880.0, 1440.0, 1440.0, "logging"),
+            (3480.0, 960.0, 960.0, "logging"),
+            (2700.0, 2700.0, 2700.0, "schedule"),
+            (2450.0, 2450.0, 2400.0, "overrun"),
+            (2880.0, 2880.0, 2880.0, "schedule"),
         ],
     )
 
@@ -174,3 +178,15 @@ def test_eight_hours_of_rest_are_enough(spark):
     begins = ["2024-01-01 20:00", "2024-01-02 06:00", "2024-01-02 20:00", "2024-01-03 05:59"]
     found = timeline.short_rests(visit_frame(spark, [visit(time, 120) for time in begins]))
     assert_rows(found.select("began_at", "rest_mins"), [(at(begins[-1]), 479.0)])
+
+
+def test_rest_lies_between_duty_periods_not_between_dates(spark):
+    night_in_two = [visit("2024-01-01 22:00", 120), visit("2024-01-02 00:00", 360)]
+    after_a_break = visit("2024-01-02 10:00", 60)
+    same_day = [visit("2024-01-05 00:05", 475), visit("2024-01-05 14:00", 60)]
+    left_running = visit("2024-01-04 09:00", 3000)
+    live_in = visit("2024-01-10", 1440, start_at=at("2024-01-10"), end_at=at("2024-01-11"))
+    visits = [*night_in_two, after_a_break, *same_day, left_running, live_in]
+    found = timeline.short_rests(visit_frame(spark, [*visits, visit("2024-01-11 05:00", 60)]))
+    expected = [(at("2024-01-05 14:00"), 360.0), (at("2024-01-11 05:00"), 300.0)]
+    assert_rows(found.select("began_at", "rest_mins"), expected)

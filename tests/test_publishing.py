@@ -1,32 +1,36 @@
 """Saved reports and published marts, also after a run that failed."""
 
 import csv
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
-from hearthlog import Warehouse
-from hearthlog.analytics import reports
+from hearthlog import Policy, Warehouse
+from hearthlog.analytics import marts, reports
 from hearthlog.plans import publishing
+from hearthlog.plans.catalog_model import CatalogModel
+from hearthlog.queries import inputs
+from hearthlog.schemas import FEEDS
+from hearthlog.sources.data_folder import DataFolder
 from tests.support import assert_rows, failing, frame, rows_of, visit, visit_frame, write_files
 
 LOG_HEADER = "carelog_id,caregiver_id,clock_in_actual_datetime,clock_out_actual_datetime\n"
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_an_edition_is_in_order_and_survives_a_failed_export(spark, tmp_path, monkeypatch):
+def test_an_edition_replaces_the_last_and_survives_a_failed_export(spark, tmp_path, monkeypatch):
     hours = range(61, 161)
     visits = visit_frame(spark, [visit("2025-01-06", 60 * h, caregiver_id=f"c{h}") for h in hours])
     caregivers = frame(spark, [], "caregiver_id STRING, agency_id STRING")
-    publishing.export_reports(visits, caregivers, str(tmp_path))
+    for edition in (visits.limit(5), visits):
+        publishing.export_reports(edition, caregivers, str(tmp_path))
 
     monkeypatch.setattr(reports, "invalid_clock_times", failing)
     with pytest.raises(Exception, match="made to fail"):
         publishing.export_reports(visits.limit(1), caregivers, str(tmp_path))
 
-    (folder,) = publishing.open_reports(spark, str(tmp_path)).paths("extreme_overtime_weeks")
-    files = sorted(Path(urlparse(folder).path).glob("*.csv"))
+    entries = {path.name for path in tmp_path.iterdir()}
+    assert entries == {*publishing.REPORT_CONTROLS, publishing.REPLACED_EDITIONS}
+    files = sorted((tmp_path / "extreme_overtime_weeks").rglob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert len(files) > 1
     assert [float(row["hours"]) for row in rows] == list(reversed(hours))
@@ -37,15 +41,42 @@ def test_an_edition_is_in_order_and_survives_a_failed_export(spark, tmp_path, mo
 def test_a_stopped_run_is_simply_started_again(spark, tmp_path, monkeypatch):
     two_days = "v1,ann,2025-01-06,2025-01-08"
     files = {"people.csv": "caregiver_id\nann", "logs.csv": LOG_HEADER + two_days}
-    inputs = [f"{write_files(tmp_path, files)}/{name}" for name in files]
+    paths = [f"{write_files(tmp_path, files)}/{name}" for name in files]
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     spark.range(5).createOrReplaceTempView("mart_overtime_by_week")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
         patch.setattr(reports, "invalid_clock_times", failing)
-        warehouse.run(*inputs)
+        warehouse.run(*paths)
 
-    figures = {name: rest for _, name, *rest in rows_of(warehouse.run(*inputs))}
+    figures = {name: rest for _, name, *rest in rows_of(warehouse.run(*paths))}
     assert len(figures) == 28
     assert figures["stage_carelogs"] == figures["model_carevisit"] == [1, None]
     assert figures["mart_overtime_by_week"] == [1, 2880]
     assert figures["extreme_overtime_weeks"] == [0, 0]
+
+
+@pytest.mark.usefixtures("far_from_utc")
+def test_the_catalogs_views_equal_the_marts_under_any_policy(spark, awkward_folder, tmp_path):
+    policy = Policy("America/Chicago", 6, 45, 0.5, 5, 480, (0.25, 0.6125), 0.3, 900, 1000)
+    catalog = CatalogModel(spark, "odd_policy", str(tmp_path))
+    catalog.define(policy)
+    assert catalog.rebuild(*map(DataFolder(spark, awkward_folder).stage, FEEDS)).published
+    visits = inputs.visits(spark, awkward_folder)
+    for name, mart in marts.MARTS.items():
+        view, expected = spark.table(f"odd_policy.{name}"), mart(visits, policy)
+        assert view.dtypes == expected.dtypes
+        assert_rows(view, rows_of(expected))
+
+
+def test_other_sessions_see_each_published_model_by_name(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/the agency's warehouse", namespace="care")
+
+    def seen_after_loading(record):
+        files = {"people.csv": "caregiver_id\nann", "logs.csv": LOG_HEADER + record}
+        warehouse.load(*(f"{write_files(tmp_path, files)}/{name}" for name in files))
+        warehouse.rebuild_model()
+        return spark.newSession().table("care.mart_completed_visits").count()
+
+    assert seen_after_loading("v1,ann,2025-01-06,2025-01-07") == 1
+    assert seen_after_loading("v2,nobody,2025-01-06,2025-01-07") == 1
+    assert seen_after_loading("v2,ann,2025-01-06,2025-01-07") == 2

@@ -22,6 +22,8 @@ SPLITTING_LARGE_GROUPS = [
     "load_carelog_exports",
     "initial_stage_load",
     "upsert_carelogs",
+    "reconcile_visit_records",
+    "resume_stage_load",
     "visit_status_as_of",
     "caregiver_identity_groups",
     "overtime_shifts_by_bucket",
@@ -32,7 +34,10 @@ SPLITTING_LARGE_GROUPS = [
     "split_shift_totals",
     "caregiver_scorecard",
     "agency_peak_concurrency",
+    "short_rest_periods",
     "stream_unknown_caregivers",
+    "stream_unclosed_visits",
+    "incremental_overtime_refresh",
 ]
 
 

@@ -10,6 +10,7 @@ import pytest
 from hearthlog.operators.frames import add_up
 from hearthlog.plans.support import side_by_side
 from hearthlog.sources import scratch
+from hearthlog.sources.filesystem import Folder
 from hearthlog.sources.table_set import HEADED_CSV, PARTS_PER_FOLD, TableSet
 from tests.support import assert_rows, at, failing, frame
 
@@ -36,6 +37,14 @@ def test_changes_show_together_and_only_once_committed(spark, tmp_path):
         before.read("b")
 
 
+def test_the_last_version_is_found_without_listing_the_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "matching")
+    for version in range(18):
+        tables = TableSet(spark, str(tmp_path))
+        assert tables.version == version
+        tables.commit()
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = TableSet(spark, str(tmp_path)), TableSet(spark, str(tmp_path))
     first.commit()

@@ -7,6 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hearthlog import CAREGIVERS, CARELOGS
 from hearthlog.plans.stage_load import VERDICTS
@@ -124,7 +125,8 @@ def test_an_older_file_that_lands_late_overwrites_nothing(spark, awkward_folder,
     for record in awkward_tables()["carelog_csv"]:
         files[f"visits [{record['export_id']}].csv"] += record["csv_text"] + "\n"
     folder, landing = DataFolder(spark, awkward_folder), tmp_path / "landing"
-    receipts = receipts_of(folder.csv_records(CARELOGS))
+    file_name = F.regexp_replace("name", "export_id=(.*)", "visits [$1].csv")
+    receipts = receipts_of(folder.csv_records(CARELOGS)).withColumn("name", file_name)
     job = stage.ExportLoader(spark, root, CARELOGS, folder.stage_path(CARELOGS), receipts)
     oldest, *later = files.items()
     for delivery in (later, [oldest], []):
@@ -133,22 +135,32 @@ def test_an_older_file_that_lands_late_overwrites_nothing(spark, awkward_folder,
     assert TableSet(spark, root).read(VERDICTS).count() == len(files)
 
 
-def test_renaming_a_file_gets_the_job_past_a_clash_of_numbers(spark, tmp_path, root):
-    landing, job = tmp_path / "landing", stage.ExportLoader(spark, root, CARELOGS)
-    write_files(landing, {"east_7.csv": "carelog_id\na", "west_7.csv": "carelog_id\nb"})
-    with pytest.raises(StreamingQueryException, match="same export number"):
-        job.catch_up(landed_files(spark, str(landing)))
-    (landing / "west_7.csv").rename(landing / "west_8.csv")
-    staged = job.catch_up(landed_files(spark, str(landing)))
-    assert_rows(staged.select("carelog_id"), [("a",), ("b",)])
+def test_files_with_equal_numbers_rank_by_their_names(spark, tmp_path, root):
+    landing, job = tmp_path / "the landing", stage.ExportLoader(spark, root, CARELOGS)
+    for name in ("west", "east"):
+        write_files(landing, {f"{name}_7.csv": f"carelog_id,status\n{name},\nboth,{name}"})
+        staged = job.catch_up(landed_files(spark, str(landing)))
+    assert_rows(staged["carelog_id", "status"], [("east", None), ("west", None), ("both", "west")])
 
 
-def test_an_export_in_pieces_is_loaded_once_and_whole(spark, tmp_path, root):
-    pieces = {"export_id=5/a": 'carelog_id,documentation\nv1,"two', "export_id=5/b": 'lines"\nv2,x'}
-    stream = landed_files(spark, write_files(tmp_path / "landing", pieces), files_per_batch=1)
-    staged = stage.ExportLoader(spark, root, CARELOGS).catch_up(stream)
-    assert_rows(staged.select("carelog_id", "documentation"), [("v1", "two\nlines"), ("v2", "x")])
-    assert TableSet(spark, root).read(VERDICTS).count() == 1
+def test_an_export_in_pieces_waits_for_its_marker_and_a_late_piece_is_reported(
+    spark, tmp_path, root, caplog
+):
+    def staged_after(files):
+        write_files(tmp_path / "landing/export_id=5", files)
+        stream = landed_files(spark, f"{tmp_path}/landing", files_per_batch=1)
+        staged = stage.ExportLoader(spark, root, CARELOGS).catch_up(stream)
+        return staged["carelog_id", "documentation"]
+
+    whole = [("v1", "two\nlines"), ("v2", "x")]
+    assert_rows(staged_after({"a": 'carelog_id,documentation\nv1,"two'}), [])
+    assert_rows(staged_after({"complete": "\n", "b": 'lines"\nv2,x'}), whole)
+    assert_rows(staged_after({"c": "v3,late"}), whole)
+    tables = TableSet(spark, root)
+    assert tables.read(VERDICTS).count() == 1
+    assert_rows(tables.read(stage.LATE_PIECES).selectExpr("right(piece, 3)"), [("5/c",)])
+    assert "export_id=5/c" in caplog.text
+    assert_rows(staged_after({"complete again": "\n"}), [*whole, ("v3", "late")])
 
 
 @pytest.mark.parametrize(
