@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from hearthlog.llm.batches import bounds_of, cut_bytes, struct_of
+from hearthlog.llm.batches import bounds_of, cut_bytes, cut_lists, struct_of
 from hearthlog.llm.words import split_words
 
 SKETCH = "n_shingles BIGINT, digest BINARY, signature BINARY"
@@ -70,6 +70,11 @@ class Similarity:
             sets.append(np.delete(shingles, is_repeat) if len(is_repeat) else shingles)
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """The ``shingle_sets`` as a column of arrays."""
+        sets = self.shingle_sets(texts)
+        return cut_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's ``SKETCH``: the size and a digest of its set, and its signature."""
         sets = self.shingle_sets(texts)

@@ -5,7 +5,8 @@
 3. Each bucket's most central member, its pivot, is compared with the others. This joins up a group
    of near copies with one comparison per member, however large the group is.
 4. Whatever members of a bucket still lie in different components are compared too, so that no link
-   is lost. They are cut into tiles of bounded size, and pairs exist only inside a tile's task.
+   is lost. A bucket that a much shared passage has crowded first sheds the members whose own text
+   rules out any link. The rest are cut into tiles, and pairs exist only inside a tile's task.
 
 A comparison first runs the Bayesian test on signatures. Only its survivors get their texts, and are
 confirmed on their full sets.
@@ -69,11 +70,14 @@ def near_duplicate_groups(
     return (
         attach(sketches, by_digest, ["digest"], "doc_id", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "n_rows")
+        .withColumn("kept", F.expr("doc_id = component_id"))
+        .select("doc_id", "n_shingles", "component_id", "kept", "n_rows")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY
+) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates. Rows without an id all stay."""
     groups = materialize(near_duplicate_groups(docs, similarity).where("NOT kept OR n_rows > 1"))
     repeated_ids = id_table(groups.where("kept").select("doc_id"))
@@ -122,6 +126,29 @@ class _Comparer:
             "a BIGINT, b BIGINT",
         )
 
+    def without_loners(self, members: DataFrame) -> DataFrame:
+        """Take out of the buckets that fill several tiles whoever cannot have a link in them.
+
+        A shingle that only one member of these buckets has lies in none of its intersections. This
+        takes time linear in their size, whereas comparing them would take its square.
+        """
+        is_crowded = F.col("bucket_size") > self.tile_documents
+        crowd = id_table(members.where(is_crowded).select("doc_id", "n_shingles").distinct())
+        shingles = over_slices(self.similarity.shingle_lists, "ARRAY<BIGINT>", F.col("text"))
+        loners = id_table(
+            self.candidates.join(crowd, "doc_id")
+            .select("doc_id", F.explode_outer(shingles).alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("n_own"))
+            .join(crowd, "doc_id")
+            .where(f"100 * (n_shingles - n_own) < {self.similarity.min_percent} * n_shingles")
+            .selectExpr("doc_id AS loner_id")
+        )
+        return members.join(loners, is_crowded & F.expr("doc_id = loner_id"), "left_anti")
+
     def _tiles(self, members: DataFrame, signed: DataFrame) -> DataFrame:
         """Deal members into blocks, the probes first, and pair each block of probes with all."""
         load = f"greatest(1 / {self.tile_documents}, n_shingles / {_TILE_SHINGLES})"
@@ -135,7 +162,7 @@ class _Comparer:
             probe_blocks + pmod(hash(doc_id), other_blocks))"""
         met = "sequence(0, probe_blocks + if(is_probe, other_blocks, 0) - 1)"
         return (
-            signed.join(blocks, "bucket")
+            signed.join(blocks.where("probe_blocks > 0"), "bucket")
             .selectExpr("*", f"{block} AS block", f"explode({met}) AS met")
             .selectExpr(
                 "bucket",
@@ -168,11 +195,13 @@ def _components(
     stars = members.selectExpr("pivot AS bucket", "doc_id", "n_shingles").distinct()
     stars = stars.selectExpr("*", "0 AS band", "doc_id AS component", "doc_id = bucket AS is_probe")
     joined_up = connected_components(comparer.links(stars))
-    further_links = comparer.links(_unsettled(members, joined_up.toDF("doc_id", "component")))
+    unsettled = _unsettled(members, joined_up.toDF("doc_id", "component"))
+    further_links = comparer.links(comparer.without_loners(unsettled))
     labels = connected_components(joined_up.toDF("a", "b").union(further_links))
 
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-    return attach(labels, smallest, ["component"], "node").selectExpr("node AS doc_id", "component_id")
+    named = attach(labels, smallest, ["component"], "node")
+    return named.selectExpr("node AS doc_id", "component_id")
 
 
 def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,7 +227,7 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets that span components even without their pivot.
+    """The buckets that span components even without their pivot, with their ``bucket_size``.
 
     The members outside a bucket's largest component are its probes.
     """
@@ -212,11 +241,16 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
         rest.groupBy("bucket", "component")
         .agg(F.count("*").alias("n"))
         .groupBy("bucket")
-        .agg(F.expr("max_by(component, (n, component)) AS largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
+        .agg(
+            F.expr("max_by(component, (n, component)) AS largest"),
+            F.sum("n").alias("bucket_size"),
+            F.count("*").alias("n_components"),
+        )
+        .where("n_components > 1")
     )
     unsettled = attach(rest, divided, ["bucket"], "doc_id")
-    return materialize(unsettled.selectExpr(*rest.columns, "component != largest AS is_probe"))
+    is_probe = "component != largest AS is_probe"
+    return materialize(unsettled.selectExpr(*rest.columns, "bucket_size", is_probe))
 
 
 def _prune_tile(

@@ -11,7 +11,7 @@ from hearthlog.llm import queries
 from hearthlog.llm.minhash import Similarity, surviving_pairs
 from hearthlog.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, with_clashes, words
-from tests.support import assert_rows, frame, sample_folder
+from tests.support import assert_rows, frame, sample_folder, work_done
 
 
 def shingles(text):
@@ -46,7 +46,7 @@ def tangled_corpus():
     chain = words(random, 200)
     texts += [chain[at : at + 60] for at in range(0, 140, 7)]
     passage = words(random, 40)
-    texts += [passage + words(random, random.randint(3, 14)) for _ in range(60)]
+    texts += [passage + words(random, random.randint(3, 18)) for _ in range(60)]
     texts += [texts[0]] * 80
     random.shuffle(texts)
     return [" ".join(text) for text in texts]
@@ -69,6 +69,15 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     assert_rows(found.drop("n_rows"), expected_groups(enumerate(texts)))
 
 
+def test_a_passage_that_all_documents_share_costs_no_work_per_pair(spark):
+    random = Random(18)
+    passage = prose(random, 70)
+    docs = documents(spark, [f"{passage} {prose(random, 30)}" for _ in range(3000)])
+    with work_done(spark) as work:
+        assert near_duplicate_groups(docs, tile_documents=2).where("kept").count() == 3000
+    assert work["shuffleWriteRecords"] < 3000 * 4 * Similarity().n_bands
+
+
 def test_odd_rows(spark):
     long, start = prose(Random(7), 100_000), "a b c d e f g"
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One\ttwo"), (5, "one TWO "), (6, "one two three")]
