@@ -9,6 +9,7 @@ verified by an alignment that stays within them.
 The windows go to the documents in blocks of bounded size, so the documents are never shuffled.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -34,6 +35,8 @@ from hearthlog.llm.tables import without_ids
 from hearthlog.operators.frames import summary_table, union_all
 from hearthlog.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _IS_ALPHANUMERIC = np.char.isalnum(np.arange(0x110000, dtype="<u4").view("<U1"))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLOTS_PER_GRAM = 16
@@ -269,13 +272,18 @@ class _GramIndex:
 def _windows(benchmark: DataFrame, overlap: Overlap) -> Iterator[_Window]:
     """The windows of all items, fetched one partition at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), or_empty("text"))
+    n_short = 0
     for item_id, text in items.toLocalIterator():
         codes = _normalise(pa.array([text])).codes
         codes = codes[:-1] if len(codes) and codes[-1] == ord(" ") else codes
-        if len(codes) >= overlap.min_chars:
-            last = max(len(codes) - overlap.window_chars, 0)
-            for window_no, start in enumerate([*range(0, last, overlap.step_chars), last]):
-                yield _Window(item_id, window_no, codes[start : start + overlap.window_chars])
+        if len(codes) < overlap.min_chars:
+            n_short += 1
+            continue
+        last = max(len(codes) - overlap.window_chars, 0)
+        for window_no, start in enumerate([*range(0, last, overlap.step_chars), last]):
+            yield _Window(item_id, window_no, codes[start : start + overlap.window_chars])
+    if n_short:
+        log.warning("%d items have under %d characters to look for", n_short, overlap.min_chars)
 
 
 def _normalise(texts: pa.Array) -> _Normalised:

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from itertools import groupby
 from typing import NamedTuple
 
@@ -46,8 +47,8 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "option": {"option"},
 } | dict.fromkeys(_HEADINGS, _HEADINGS)
-# As in browsers, elements that nest deeper than this are flattened.
-_MAX_DEPTH = 40
+# As in browsers, elements that nest deeper are flattened: their text joins that of their parent.
+_MAX_DEPTH = 80
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -113,6 +114,7 @@ class _TreeBuilder:
         # How many elements were open when the present link began; 0 outside a link.
         self.link_depth = 0
         self.n_landmarks = 0
+        self.flattened: Counter[str] = Counter()
 
     def add_text(self, source: str) -> None:
         self.pieces.append(text := html.unescape(source))
@@ -136,7 +138,10 @@ class _TreeBuilder:
     def end(self, tag: str) -> None:
         if tag == "a":
             self.link_depth = 0
-        if any(element.tag == tag for element in reversed(self.open)):
+        if self.flattened.get(tag):
+            self.flattened[tag] -= 1
+            self.pieces.append(" ")
+        elif any(element.tag == tag for element in reversed(self.open)):
             while self._close() != tag:
                 pass
         elif tag not in _INLINE:
@@ -149,15 +154,18 @@ class _TreeBuilder:
         return Page(Node(ROOT, _content(self.open[0].children), blocks=()), self.texts)
 
     def _open(self, tag: str, label: str) -> None:
-        self._end_text()
         if len(self.open) > _MAX_DEPTH:
-            self._close()
+            self.flattened[tag] += 1
+            self.pieces.append(" ")
+            return
+        self._end_text()
         self.n_landmarks += tag in _LANDMARKS
         self.open.append(_OpenElement(tag, label, [], self.n_landmarks, len(self.texts)))
 
     def _close(self) -> str:
         self._end_text()
         element = self.open.pop()
+        self.flattened.clear()
         if len(self.open) < self.link_depth:
             self.link_depth = 0
         if element.label.startswith(CHROME) and element.landmarks_before == self.n_landmarks:

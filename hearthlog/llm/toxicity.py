@@ -1,9 +1,9 @@
 """Telling toxic from ordinary text by how well each of two zstandard dictionaries compresses it.
 
-Every window of a text is compressed with both dictionaries. Its gain is the number of bytes that the
-toxic one saves over the ordinary one. The shares of windows whose gain passes a few thresholds are
-turned into a probability by a logistic calibration, fitted on documents that the dictionaries were
-not trained on.
+Every window of a text is compressed with both dictionaries. Its gain is the number of bytes that
+the toxic one saves over the ordinary one. The shares of windows whose gain passes a few thresholds
+are turned into a probability by a logistic calibration, fitted on documents that the dictionaries
+were not trained on.
 
 Most of a toxic document is ordinary language, so zstandard's own trainer would fill both
 dictionaries with different chance samples of it, and that noise would drown a few insults. Here
@@ -15,13 +15,12 @@ import string
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.llm.batches import (
@@ -230,8 +229,8 @@ def _windows(texts: pa.Array) -> tuple[Sequence[bytes], np.ndarray]:
     sealed = map(_sealed, spellings.cast(pa.binary()).to_numpy(zero_copy_only=False))
     strings = pa.array([*sealed, _WINDOW_TAIL], pa.binary())
     n_windows, bounds = -(-counts // WINDOW_WORDS), bounds_of(counts)
-    ends = np.repeat(bounds[:-1], n_windows) + WINDOW_WORDS * ranges(np.ones_like(counts), n_windows)
-    ends = np.minimum(ends, np.repeat(bounds[1:], n_windows))
+    words_so_far = WINDOW_WORDS * ranges(np.ones_like(counts), n_windows)
+    ends = bounds[:-1].repeat(n_windows) + np.minimum(words_so_far, counts.repeat(n_windows))
     data, string_bounds = bytes_of(strings.take(np.insert(numbers, ends, len(spellings))))
     window_bounds = string_bounds[np.append(0, ends) + np.arange(len(ends) + 1)]
     return cut_bytes(data, window_bounds).to_numpy(zero_copy_only=False), n_windows

@@ -139,6 +139,7 @@ def test_odd_rows(spark):
         (None, "not a url", "", ""),
         (3, "http://a/long", "".join(f"<div>{n}</div>" for n in numbers), " ".join(numbers)),
         (4, "http://a/deep", "<div>" * 5000 + "deep", "deep"),
+        *[(6, "http://b/", "<article>" + ("<ul><li>" * 99 + "x" + "</ul>" * 99) * 2, "x x")] * 2,
         *[(5, "http://copies/", copied.format(n // 2), "Same on every page") for n in range(6)],
     ]
     table = with_clashes(frame(spark, pages, PAGES), "host", "wrapper", "text")
