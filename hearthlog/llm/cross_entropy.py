@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.llm.batches import bounds_of, bytes_of, cut_bytes, cut_lists, or_empty
+from hearthlog.llm.batches import bounds_of, bytes_of, cut_bytes, or_empty
 from hearthlog.llm.words import Words, split_words
 
 _END_OF_TEXT = np.uint64(1)
@@ -28,8 +28,7 @@ _ANY_TOKEN = np.uint64(0)
 # Within a shard, an n-gram is known by the low six bytes of its hash; the high ones pick the shard.
 _KEY_BYTES = 6
 
-_COUNTS = "block INT, shard INT, target ARRAY<BIGINT>, other ARRAY<BIGINT>"
-_KEYED_COUNTS = "block INT, shard INT, target ARRAY<INT>, other ARRAY<INT>, keys BINARY"
+_COUNTS = "block INT, shard INT, target BINARY, other BINARY"
 _LOSSES = """doc_id BIGINT, n_tokens BIGINT, n_unknown BIGINT, target_bits DOUBLE,
     background_bits DOUBLE"""
 
@@ -83,7 +82,8 @@ def cross_entropy_difference(
     scores are 0. ``block_bytes`` sets the memory that a task needs, and changes no result.
     """
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
-    n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(math.ceil(size / block_bytes), n_partitions)
 
     def in_blocks(rows: DataFrame, identity: str) -> DataFrame:
         return rows.withColumn("block", F.expr(f"int(pmod({identity}, {n_blocks}))"))
@@ -102,7 +102,7 @@ def cross_entropy_difference(
     # The texts are shuffled once; both passes over them read the same shuffle output.
     counts = texts.groupBy("block").cogroup(targets.groupBy("block"))
     elsewhere = (
-        counts.applyInArrow(count, _KEYED_COUNTS)
+        counts.applyInArrow(count, f"{_COUNTS}, keys BINARY")
         .groupBy("shard")
         .applyInArrow(_counts_elsewhere, _COUNTS)
         .unionByName(targets, allowMissingColumns=True)
@@ -145,8 +145,8 @@ def _count_block(texts: pa.Table, marked: pa.Table, order: int, n_shards: int) -
         {
             "block": pa.repeat(texts["block"][0], len(shards)),
             "shard": shards,
-            "target": cut_lists(_tally(block, is_target).astype(np.int32), bounds),
-            "other": cut_lists(_tally(block, ~is_target).astype(np.int32), bounds),
+            "target": _pack(_tally(block, is_target), bounds),
+            "other": _pack(_tally(block, ~is_target), bounds),
             "keys": cut_bytes(short_keys, bounds * _KEY_BYTES),
         }
     )
@@ -159,9 +159,9 @@ def _counts_elsewhere(shard: pa.Table) -> pa.Table:
     _, grams = np.unique(keys.view("<u8").ravel(), return_inverse=True)
     answers = shard.select(["block", "shard"])
     for kind in ("target", "other"):
-        own = pc.list_flatten(shard[kind]).to_numpy()
+        own = _unpack(shard[kind])
         others = np.bincount(grams, own).astype(np.int64)[grams] - own
-        answers = answers.append_column(kind, cut_lists(others, bounds // _KEY_BYTES))
+        answers = answers.append_column(kind, _pack(others, bounds // _KEY_BYTES))
     return answers
 
 
@@ -170,8 +170,8 @@ def _score_block(texts: pa.Table, answers: pa.Table, shape: ModelShape) -> pa.Ta
         return pa.table({})
     block, is_target = _index_block(texts["text"], shape.order), _is_target(texts, answers)
     answers = answers.sort_by("shard")
-    target = pc.list_flatten(answers["target"]).to_numpy() + _tally(block, is_target)
-    corpus = pc.list_flatten(answers["other"]).to_numpy() + _tally(block, ~is_target) + target
+    target = _unpack(answers["target"]) + _tally(block, is_target)
+    corpus = _unpack(answers["other"]) + _tally(block, ~is_target) + target
 
     doc_of_token = block.tokens.text_numbers()
     own = list(_counts_within_documents(block, doc_of_token))
@@ -221,3 +221,26 @@ def _interpolate(
         # As many texts begin as end.
         contexts[bounds[:-1]] = counts[1][bounds[1:] - 1]
     return chance
+
+
+def _pack(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of counts with seven bits to a byte. The eighth says that the count goes on."""
+    starts = bounds_of(np.searchsorted(1 << 7 * np.arange(1, 9), counts, "right") + 1)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(counts):
+        goes_on = counts > 127
+        data[places] = counts & 127 | goes_on * 128
+        counts, places = counts[goes_on] >> 7, places[goes_on] + 1
+    return cut_bytes(data, starts[bounds])
+
+
+def _unpack(runs: pa.ChunkedArray) -> np.ndarray:
+    """The counts of all runs that ``_pack`` has made, end to end."""
+    data, _ = bytes_of(runs.combine_chunks().drop_null())
+    places = np.flatnonzero(data < 128)
+    counts, unfinished = data[places].astype(np.int64), np.arange(len(places))
+    while len(places):
+        goes_on = data[places - 1] > 127
+        unfinished, places = unfinished[goes_on], places[goes_on] - 1
+        counts[unfinished] = counts[unfinished] << 7 | data[places] & 127
+    return counts
