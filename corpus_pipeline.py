@@ -5,7 +5,6 @@ the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthlog.llm.batches import or_empty
 from hearthlog.llm.bpe import decoded_text, encode_documents
@@ -33,8 +32,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark, and count the characters anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a mark. The documents themselves all stay."""
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Turning conversations into token sequences with a loss mask, for supervised fine-tuning.
 
 A turn is laid out as ``role_start role role_end text turn_end``. Role and text are encoded on their
-own and the three reserved ids are spliced in, so no token straddles the edge of the mask.
+own and the three reserved ids are spliced in, so no token straddles the edge of the mask. Prefix
+sums of the lengths of segments, and then of turns, say at which positions the mask begins and ends.
 """
 
 import hashlib
@@ -88,16 +89,15 @@ def format_conversations(turns: DataFrame, form: ChatFormat, max_tokens: int = 4
     order = ["is_unnumbered", "turn", "role", "text"]
     placed = sum_before(_encoded_turns(turns, form), ["conv_id"], order, start=F.size("ids"))
     sequence_nos = f"sequence(start div {max_tokens}, (start + size(ids) - 1) div {max_tokens})"
+    # A part is what one turn gives to one sequence: the positions from ``first`` up to ``end``.
     parts = (
         placed.selectExpr("*", f"explode({sequence_nos}) AS sequence_no")
-        .withColumn("skipped", F.expr(f"greatest(sequence_no * {max_tokens} - start, 0)"))
-        .withColumn("end", F.expr(f"least((sequence_no + 1) * {max_tokens} - start, size(ids))"))
+        .withColumn("first", F.expr(f"greatest(start, sequence_no * {max_tokens})"))
+        .withColumn("end", F.expr(f"least(start + size(ids), (sequence_no + 1) * {max_tokens})"))
+        .withColumn("ids", F.expr("slice(ids, first - start + 1, end - first)"))
     )
-    part = """struct(
-        start,
-        slice(ids, skipped + 1, end - skipped) AS ids,
-        transform(sequence(skipped, end - 1), at -> at >= loss_start AND at < loss_end) AS mask
-    )"""
+    is_learned = "at >= start + loss_start AND at < start + loss_end"
+    part = f"struct(first, ids, transform(sequence(first, end - 1), at -> {is_learned}) AS mask)"
     return (
         parts.groupBy("conv_id", "sequence_no")
         .agg(F.expr(f"sort_array(collect_list({part})) AS parts"))

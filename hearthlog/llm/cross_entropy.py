@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.llm.batches import bounds_of, bytes_of, cut_bytes, or_empty
 from hearthlog.llm.words import Words, split_words
+from hearthlog.sources.scratch import materialize
 
 _END_OF_TEXT = np.uint64(1)
 _ANY_TOKEN = np.uint64(0)
@@ -91,7 +92,7 @@ def cross_entropy_difference(
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     texts = in_blocks(texts, "xxhash64(doc_id, if(doc_id IS NULL, text, NULL))")
     targets = target_ids.select(F.col("doc_id").cast("long").alias("target_id")).dropna().distinct()
-    targets = in_blocks(targets, "xxhash64(target_id)")
+    targets = materialize(in_blocks(targets, "xxhash64(target_id)"))
 
     def count(block: pa.Table, marked: pa.Table) -> pa.Table:
         return _count_block(block, marked, shape.order, n_shards=n_blocks)

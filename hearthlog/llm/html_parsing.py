@@ -58,6 +58,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Far beyond Unicode, and possibly more digits than Python agrees to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTION = re.compile("(has|no|with|category|tag)[-_]")
@@ -117,7 +119,7 @@ class _TreeBuilder:
         self.flattened: Counter[str] = Counter()
 
     def add_text(self, source: str) -> None:
-        self.pieces.append(text := html.unescape(source))
+        self.pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)))
         if self.link_depth:
             self.linked_chars += len(text.strip())
 

@@ -143,11 +143,15 @@ def scan_secrets(docs: DataFrame, rules: SecretRules = STANDARD_RULES) -> DataFr
 
 
 def redact_secrets(
-    docs: DataFrame, rules: SecretRules = STANDARD_RULES, mark: str = "[REDACTED]"
+    docs: DataFrame,
+    rules: SecretRules = STANDARD_RULES,
+    mark: str = "[REDACTED]",
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace the value of every secret in ``text`` by ``mark``; overlapping ones share a mark.
 
-    All rows stay. A text without secrets is unchanged, and a null one stays null.
+    All rows stay. One without secrets is unchanged, so a null text stays null. In the others, a
+    ``length_column`` is set to the new number of characters.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -155,8 +159,10 @@ def redact_secrets(
         changed = [_redacted(text.as_py(), spans, mark) if spans else None for text, spans in found]
         return pa.array(changed, pa.string())
 
-    changed_text = over_slices(redact, "STRING", or_empty("text"))
-    return docs.withColumn("text", F.coalesce(changed_text, "text"))
+    changes = {"text": over_slices(redact, "STRING", or_empty("text"))}
+    if length_column:
+        changes[length_column] = F.length(changes["text"])
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items()})
 
 
 def window_entropies(string: str, window: int) -> Iterator[float]:

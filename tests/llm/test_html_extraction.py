@@ -135,7 +135,7 @@ def test_odd_rows(spark):
     numbers = list(map(str, range(10_000)))
     pages = [
         (1, "http://a/1", None, ""),
-        (2, None, "<p>no 𝒳 host", "no 𝒳 host"),
+        (2, None, f"<p>no 𝒳 host&#{'9' * 5000};", "no 𝒳 host\ufffd"),
         (None, "not a url", "", ""),
         (3, "http://a/long", "".join(f"<div>{n}</div>" for n in numbers), " ".join(numbers)),
         (4, "http://a/deep", "<div>" * 5000 + "deep", "deep"),

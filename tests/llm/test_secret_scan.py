@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from hearthlog.llm import queries
 from hearthlog.llm.secret_scan import SecretRules, redact_secrets, scan_secrets, window_entropies
 from tests.llm.corpus import DOCUMENTS, documents, sample_rows, sha256, with_clashes
-from tests.support import assert_rows, frame, rows_of, sample_folder
+from tests.support import assert_rows, frame, physical_plan, rows_of, sample_folder
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = ["ToKen", "toKen", "api_key", "=", ":", " ", '"', "abc", "AKIA", "Q7" * 4, "𝒳"]
@@ -104,6 +104,13 @@ def test_odd_rows(spark):
     assert scan_secrets(redact_secrets(documents(spark, []))).isEmpty()
 
 
+def test_only_redacted_texts_are_measured_anew_and_all_are_scanned_once(spark):
+    docs = frame(spark, [("clean", None), ("token=abcdefgh", 14)], "text STRING, n_chars BIGINT")
+    redacted = redact_secrets(docs, mark="*", length_column="n_chars")
+    assert physical_plan(redacted, "simple").count("by_slice(") == 1
+    assert_rows(redacted, [("clean", None), ("token=*", 7)])
+
+
 def test_spans_of_the_sample_documents(spark):
     scanned = queries.secret_spans(spark, sample_folder("sf0.01"))
     found = {row[0]: row[1:] for row in rows_of(scanned)}
