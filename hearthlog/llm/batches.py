@@ -6,7 +6,7 @@ from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 # The arrays made from a slice of this size stay in the processor's cache.
 SLICE_SIZE = 1 << 20
 _ROWS_PER_RESULT_BATCH = 500
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DEFAULT_BATCH_BYTES = "4m"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -33,7 +35,9 @@ def over_slices(
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch, slice_size))
+        pa.default_memory_pool().release_unused()
 
+    _keep_batches_small(SparkSession.active())
     return by_slice(values)
 
 
@@ -102,6 +106,7 @@ def map_rows(
         while chunk := list(islice(results, _ROWS_PER_RESULT_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
+    _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(by_row, schema)
 
 
@@ -125,6 +130,15 @@ def map_groups(
     return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys, *order), by_group, schema)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Limit the batches that go to Python, unless the session sets a limit of its own.
+
+    A batch is held several times outside the heap, and idle workers keep what they once needed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _DEFAULT_BATCH_BYTES)
+
+
 def _values(column: pa.Array) -> Sequence:
     if pa.types.is_list(column.type):
         return column.to_numpy(zero_copy_only=False)
