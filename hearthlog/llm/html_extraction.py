@@ -141,7 +141,7 @@ def _best_region(node: Node) -> tuple[float, float, Node]:
     """The weighted characters in a node's slots, and the score and root of its best region.
 
     A region scores by the characters that it holds on the host's average page. Running text and the
-    rounds of a repetition are no regions of their own, and an ``article`` is never split.
+    parts of a repetition are no regions of their own, and an ``article`` is never split.
     """
     if node.chars:
         return (node.chars if node.label == TEXT and not _is_template(node) else 0), 0, node

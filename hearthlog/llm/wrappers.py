@@ -181,7 +181,7 @@ def _end_of_repeats(parts: list[Node], start: int, period: int) -> int:
 
 
 def _repetition(parts: list[Node], sides: list[int], period: int) -> Node | None:
-    """The repeated group for a run, if each side has a different whole number of rounds in it."""
+    """The repeated group for a run, if the sides repeat its body a different number of times."""
     if len(parts) < 2 * period or set(sides) == {_LEFT + _RIGHT}:
         return None
     body = _labels(parts[:period])
