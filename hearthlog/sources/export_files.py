@@ -1,5 +1,6 @@
 """CSV export files as a table of records, and back. See ``export_names`` for what an export is."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ FILE_LISTING = schema(path=TEXT, modificationTime=TIME, length=NUMBER)
 Paths = str | Sequence[str]
 
 _BINARY_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_HIDDEN_CSV_FILE = r"(?i)(?:^|/)[._][^/]*\.csv[^/]*$"
 _RECORD = ["export_id", "record_no"]
 
 
@@ -109,6 +111,8 @@ def as_list(paths: Paths) -> list[str]:
 
 
 def _patterns(paths: Paths) -> list[str]:
+    if hidden := [path for path in as_list(paths) if re.search(_HIDDEN_CSV_FILE, path)]:
+        raise ValueError(f"Spark passes over files whose names begin with . or _: {hidden}")
     return [literal_pattern(path) for path in as_list(paths)]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearthlog.ingest.cleaning import bad_records, sound_records
 from hearthlog.ingest.stage_table import StageTable
 from hearthlog.operators.frames import summary_table
+from hearthlog.operators.keyed import with_keys_of
 from hearthlog.operators.upsert import BY_ARRIVAL, BY_FILE_NAME
 from hearthlog.plans.stage_load import files_read, past_verdicts, screen_files
 from hearthlog.plans.support import log_findings
@@ -56,9 +57,10 @@ class ExportLoader(_StageJob):
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         stage = StageTable(tables, self.feed)
+        read_before = with_keys_of(files_read(stage), batch, "path")
         # A batch lists at most ``files_per_batch`` names.
         new_files = (
-            batch.join(files_read(stage), FILE_LISTING.fieldNames(), "left_anti")
+            batch.join(read_before, FILE_LISTING.fieldNames(), "left_anti")
             .withColumns({"export": export_of("path"), "name": export_of("name")})
             .withColumn("completes", is_marker("path") | F.expr("export = path"))
             .collect()

@@ -106,6 +106,8 @@ def test_the_callers_list_comes_before_the_names(spark, tmp_path):
     expected = [(n, f"file:{folder}/{name}") for n, name in enumerate(names, 1)]
     exports = export_files.read_export_files(spark, listed).exports
     assert_rows(exports, [(*export, list_no) for export, list_no in zip(expected, (2, 3, 3, 4))])
+    with pytest.raises(ValueError, match="passes over"):
+        records_in(spark, write_files(tmp_path, {"_a.csv": "h"}) + "/_a.csv")
 
 
 @pytest.mark.usefixtures("many_partitions")
