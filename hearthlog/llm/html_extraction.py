@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.llm.batches import map_groups, map_rows, or_empty
 from hearthlog.llm.html_parsing import CHROME, PROSE, Page, parse_page, tag_of
-from hearthlog.llm.wrappers import LINKS, TEXT, Node, align, from_json, to_json, without_rare_parts
+from hearthlog.llm.wrappers import TEXT, Node, align, from_json, to_json, without_rare_parts
 from hearthlog.operators.skew import attach
 from hearthlog.sources.scratch import materialize
 
@@ -166,12 +166,15 @@ def _best_region(node: Node) -> tuple[float, float, Node]:
 
 
 def _article_blocks(node: Node) -> Iterator[int]:
-    """The page's texts in a region, except chrome, template text, and places that only link."""
-    tag = tag_of(node.label)
-    is_writing = tag in ("p", "h1") or any(child.label == TEXT for child in node.children)
+    """The page's texts in a region, except chrome, template text, and places that only link.
+
+    Running text without a class is the author's, even if every page has the same subheading.
+    """
+    is_plain_prose = node.label == "h1" or node.label in PROSE
+    is_writing = node.label in ("p", "h1") or any(child.label == TEXT for child in node.children)
     for child in _on_page(node):
         if child.chars:
-            if (is_writing or child.label != LINKS) and (tag == "h1" or not _is_template(child)):
+            if is_writing and (is_plain_prose or not _is_template(child)):
                 yield from child.blocks
         elif not child.label.startswith(CHROME):
             yield from _article_blocks(child)
@@ -185,5 +188,6 @@ def _headlines(node: Node, in_article: bool = False, in_chrome: bool = False) ->
             if child.constant is None or not (in_chrome or _is_template(child)):
                 yield child.blocks
         else:
-            is_chrome = child.label.startswith(CHROME) and not (in_article and tag == "header")
+            is_own_header = in_article and "header" in child.label
+            is_chrome = child.label.startswith(CHROME) and not is_own_header
             yield from _headlines(child, in_article or tag == "article", in_chrome or is_chrome)

@@ -62,7 +62,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-_DESCRIPTION = re.compile("(has|no|with|category|tag)[-_]")
+_DESCRIPTION = re.compile("(^|[-_])(has|no|with|without|category|tag)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -200,10 +200,11 @@ def _label(tag: str, attributes: str) -> str:
         return CHROME + tag if tag in _CHROME_TAGS else tag
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [name for kind in ("class", "id", "role") for name in values.get(kind, "").split()]
-    words = _NAME_WORD.findall(" ".join(name for name in names if not _DESCRIPTION.match(name)))
+    words = _NAME_WORD.findall(" ".join(name for name in names if not _DESCRIPTION.search(name)))
+    telling = _CHROME_WORDS - {"header"} if tag in _HEADINGS else _CHROME_WORDS
     is_chrome = (
         tag in _CHROME_TAGS
-        or not _CHROME_WORDS.isdisjoint(map(str.lower, words))
+        or not telling.isdisjoint(map(str.lower, words))
         or "hidden" in values
         or _INVISIBLE.search(values.get("style", ""))
     )

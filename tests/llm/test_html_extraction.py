@@ -106,6 +106,8 @@ def test_the_wrapper_finds_articles_that_no_markup_points_to(spark):
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("<form><main><h1>T</h1><p>body</p></main></form>", "T body"),
         ('<div class="has-sidebar"><p>body</p><div class="rightSidebar">x</div></div>', "body"),
+        ('<div class="page-with-ads"><h2 class="section-header">Part</h2><p>body', "Part body"),
+        ('<article><div class="post-header"><h1>T</h1>Today</div><p>body</article>', "T body"),
         ("<table><tr><td><a href=/>Home</a><td><p>one<p>two</table>", "one two"),
         (
             """<header><h1>Site</h1></header><div id="cookie-notice">Accept</div>
@@ -123,6 +125,12 @@ def test_single_pages(source, text):
     assert main_text(source) == text
 
 
+def test_a_constant_subheading_stays_and_a_constant_box_goes():
+    source = "<article><h2>Summary</h2><p>page {}</p><p class=plug>Follow us</p></article>"
+    wrapper = wrapper_of(*map(source.format, range(3)))
+    assert main_text(source.format(1), wrapper) == "Summary page 1"
+
+
 def test_forgetting_rare_parts_loses_no_text():
     sources = [f"<article><p>page {n}</p><x{n}>own {n}</x{n}></article>" for n in range(100)]
     wrapper = without_rare_parts(wrapper_of(*sources), max_nodes=20)
