@@ -1,11 +1,13 @@
 """Grouping documents that are copies or near copies of each other, without listing their pairs.
 
 1. Documents with the same set of shingles collapse into one original.
-2. Originals that agree in a band of their signatures share a bucket.
-3. Each bucket's most central member, its pivot, is compared with the others. This joins up a group
-   of near copies with one comparison per member, however large the group is.
-4. Whatever members of a bucket still lie in different components are compared too, so that no link
-   is lost. A bucket that a much shared passage has crowded first sheds the members whose own text
+2. Originals that agree in a band of their signatures share a bucket. Its most central member is its
+   pivot, and all buckets of one pivot form a star. A family of copies is thus one star, not one
+   bucket per band.
+3. Each pivot is compared with its star. This joins up a family with one comparison per member,
+   however large it is.
+4. Whatever members of a star still lie in different components are compared too, so that no link
+   is lost. A star that a much shared passage has crowded first sheds the members whose own text
    rules out any link. The rest are cut into tiles, and pairs exist only inside a tile's task.
 
 A comparison first runs the Bayesian test on signatures. Only its survivors get their texts, and are
@@ -30,7 +32,7 @@ from hearthlog.sources.scratch import materialize
 # A side of a tile holds about this many documents, or fewer that have this many shingles in all.
 TILE_DOCUMENTS = 250
 _TILE_SHINGLES = 1_000_000
-_TILE = ["bucket", "low_block", "high_block"]
+_TILE = ["pivot", "low_block", "high_block"]
 
 
 def near_duplicate_groups(
@@ -92,7 +94,7 @@ def drop_near_duplicates(
 
 @dataclass(frozen=True)
 class _Comparer:
-    """Finds links within buckets.
+    """Finds links within stars.
 
     Attributes:
         candidates: ``doc_id``, ``signature`` and ``text`` of the originals that share a bucket.
@@ -103,19 +105,18 @@ class _Comparer:
     tile_documents: int
 
     def links(self, members: DataFrame) -> DataFrame:
-        """Compare each bucket's probes with all of its members in other components.
+        """Compare each star's probes with all of its members in other components.
 
-        ``members`` has ``bucket``, ``band``, ``doc_id``, ``n_shingles``, ``component`` and
-        ``is_probe``. The result joins components ``a`` and ``b``, with no more links than it takes.
+        ``members`` are rows of ``_stars`` with their ``component`` and ``is_probe``. The result
+        joins components ``a`` and ``b``, with no more links from a tile than it takes.
         """
         similarity, schedule = self.similarity, self.similarity.pruning_schedule()
-        signed = members.join(self.candidates.select("doc_id", "signature"), "doc_id")
         survivors = map_groups(
-            self._tiles(members, signed),
+            self._tiles(members),
             _TILE,
             [],
             lambda tile, rows: _prune_tile(tile, list(rows), similarity, schedule),
-            "bucket BIGINT, low_block INT, high_block INT, doc_id BIGINT, component BIGINT, "
+            "pivot BIGINT, low_block INT, high_block INT, doc_id BIGINT, component BIGINT, "
             "partners ARRAY<BIGINT>",
         )
         return map_groups(
@@ -127,16 +128,16 @@ class _Comparer:
         )
 
     def without_loners(self, members: DataFrame) -> DataFrame:
-        """Take out of the buckets that fill several tiles whoever cannot have a link in them.
+        """Take out of the stars that fill several tiles whoever cannot have a link in them.
 
-        A shingle that only one member of these buckets has lies in none of its intersections. This
+        A shingle that only one member of these stars has lies in none of its intersections. This
         takes time linear in their size, whereas comparing them would take its square.
         """
-        is_crowded = F.col("bucket_size") > self.tile_documents
+        is_crowded = F.col("star_size") > self.tile_documents
         crowd = id_table(members.where(is_crowded).select("doc_id", "n_shingles").distinct())
         shingles = over_slices(self.similarity.shingle_lists, "ARRAY<BIGINT>", F.col("text"))
         loners = id_table(
-            self.candidates.join(crowd, "doc_id")
+            self.candidates.join(crowd, "doc_id", "left_semi")
             .select("doc_id", F.explode_outer(shingles).alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
@@ -149,12 +150,12 @@ class _Comparer:
         )
         return members.join(loners, is_crowded & F.expr("doc_id = loner_id"), "left_anti")
 
-    def _tiles(self, members: DataFrame, signed: DataFrame) -> DataFrame:
+    def _tiles(self, members: DataFrame) -> DataFrame:
         """Deal members into blocks, the probes first, and pair each block of probes with all."""
         load = f"greatest(1 / {self.tile_documents}, n_shingles / {_TILE_SHINGLES})"
         # Whole numbers add up alike in any order, so a repeated task arrives at the same blocks.
         share = f"bigint(1e6 * {load}) + 1"
-        blocks = members.groupBy("bucket").agg(
+        blocks = members.groupBy("pivot").agg(
             F.expr(f"int(ceil(sum(if(is_probe, {share}, 0)) / 1e6)) AS probe_blocks"),
             F.expr(f"int(ceil(sum(if(is_probe, 0, {share})) / 1e6)) AS other_blocks"),
         )
@@ -162,14 +163,15 @@ class _Comparer:
             probe_blocks + pmod(hash(doc_id), other_blocks))"""
         met = "sequence(0, probe_blocks + if(is_probe, other_blocks, 0) - 1)"
         return (
-            signed.join(blocks.where("probe_blocks > 0"), "bucket")
+            attach(members, materialize(blocks.where("probe_blocks > 0")), ["pivot"], "doc_id")
+            .join(self.candidates.select("doc_id", "signature"), "doc_id")
             .selectExpr("*", f"{block} AS block", f"explode({met}) AS met")
             .selectExpr(
-                "bucket",
+                "pivot",
                 "least(block, met) AS low_block",
                 "greatest(block, met) AS high_block",
                 "block",
-                "band",
+                "bands",
                 "doc_id",
                 "component",
                 "signature",
@@ -185,17 +187,15 @@ def _components(
     originals: DataFrame, texts: DataFrame, similarity: Similarity, tile_documents: int
 ) -> DataFrame:
     """``doc_id`` and ``component_id`` of the originals that have a link."""
-    members = _shared_buckets(originals, similarity)
-    wanted = originals.join(members.select("doc_id").distinct(), "doc_id")
-    ids = id_table(wanted.select("doc_id", "version"))
+    stars = _stars(originals, similarity)
+    ids = id_table(originals.join(stars, "doc_id", "left_semi").select("doc_id", "version"))
     own_texts = texts.join(ids, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id"])
     candidates = materialize(own_texts.join(originals.select("doc_id", "signature"), "doc_id"))
     comparer = _Comparer(candidates, similarity, tile_documents)
 
-    stars = members.selectExpr("pivot AS bucket", "doc_id", "n_shingles").distinct()
-    stars = stars.selectExpr("*", "0 AS band", "doc_id AS component", "doc_id = bucket AS is_probe")
-    joined_up = connected_components(comparer.links(stars))
-    unsettled = _unsettled(members, joined_up.toDF("doc_id", "component"))
+    apart = stars.selectExpr("*", "doc_id AS component", "doc_id = pivot AS is_probe")
+    joined_up = connected_components(comparer.links(apart))
+    unsettled = _unsettled(stars, joined_up.toDF("doc_id", "component"))
     further_links = comparer.links(comparer.without_loners(unsettled))
     labels = connected_components(joined_up.toDF("a", "b").union(further_links))
 
@@ -204,8 +204,8 @@ def _components(
     return named.selectExpr("node AS doc_id", "component_id")
 
 
-def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of buckets that have several, each with its bucket's ``pivot``."""
+def _stars(originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``pivot`` with every ``doc_id`` in its buckets, and the ``bands`` that put it there."""
     size = similarity.band_size
     banded = originals.selectExpr(
         "*", f"explode(sequence(0, {similarity.n_bands - 1})) AS band"
@@ -223,34 +223,37 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
         .drop("others")
     )
     pivots = members.groupBy("bucket").agg(F.expr("min_by(doc_id, (-centrality, doc_id)) AS pivot"))
-    return materialize(attach(members, pivots, ["bucket"], "doc_id").drop("centrality"))
+    return materialize(
+        attach(members, pivots, ["bucket"], "doc_id")
+        .groupBy("pivot", "doc_id", "n_shingles")
+        .agg(F.collect_list("band").alias("bands"))
+    )
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets that span components even without their pivot, with their ``bucket_size``.
+def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """The stars that span components even without their pivot, with their ``star_size``.
 
-    The members outside a bucket's largest component are its probes.
+    The members outside a star's largest component are its probes.
     """
     rest = materialize(
-        members.where("doc_id != pivot")
-        .drop("pivot")
+        stars.where("doc_id != pivot")
         .join(components, "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     divided = (
-        rest.groupBy("bucket", "component")
+        rest.groupBy("pivot", "component")
         .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
+        .groupBy("pivot")
         .agg(
             F.expr("max_by(component, (n, component)) AS largest"),
-            F.sum("n").alias("bucket_size"),
+            F.sum("n").alias("star_size"),
             F.count("*").alias("n_components"),
         )
         .where("n_components > 1")
     )
-    unsettled = attach(rest, divided, ["bucket"], "doc_id")
+    unsettled = attach(rest, divided, ["pivot"], "doc_id")
     is_probe = "component != largest AS is_probe"
-    return materialize(unsettled.selectExpr(*rest.columns, "bucket_size", is_probe))
+    return materialize(unsettled.selectExpr(*rest.columns, "star_size", is_probe))
 
 
 def _prune_tile(
@@ -264,17 +267,25 @@ def _prune_tile(
     signatures = np.frombuffer(b"".join(r.signature for r in rows), np.uint8).reshape(len(rows), -1)
     rank = ids if low_block == high_block else blocks
     pairs = np.argwhere((rank[:, None] < rank) & (components[:, None] != components))
-    pairs = surviving_pairs(signatures, pairs, schedule)
-    if rows[0].band and len(pairs):
-        # A pair that shares several bands is left to the bucket of the first.
-        bands = signatures.view(f"S{similarity.band_size}")[:, : rows[0].band]
-        pairs = pairs[(bands[pairs[:, 0]] != bands[pairs[:, 1]]).all(axis=1)]
+    pairs = _owned_pairs(surviving_pairs(signatures, pairs, schedule), signatures, rows, similarity)
     bounds = np.searchsorted(pairs[:, 0], np.arange(len(rows) + 1))
     for n in np.unique(pairs):
         partners = np.sort(ids[pairs[bounds[n] : bounds[n + 1], 1]])
         yield *tile, rows[n].doc_id, rows[n].component, partners
 
 
+def _owned_pairs(
+    pairs: np.ndarray, signatures: np.ndarray, rows: list[tuple], similarity: Similarity
+) -> np.ndarray:
+    """The pairs whose first shared bucket is part of this star, so that none is confirmed twice."""
+    is_here = np.zeros((len(rows), similarity.n_bands), bool)
+    for own, row in zip(is_here, rows):
+        own[row.bands] = True
+    bands = signatures.view(f"S{similarity.band_size}")
+    is_shared = bands[pairs[:, 0]] == bands[pairs[:, 1]]
+    return pairs[is_shared.any(axis=1) & is_here[pairs[:, 0], is_shared.argmax(axis=1)]]
+
+
 def _confirm_tile(rows: list[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Test survivors on their full sets, unless the tile's earlier links connect them already."""
     sets = similarity.shingle_sets(pa.array([row.text for row in rows]))
