@@ -35,7 +35,7 @@ from hearthlog.llm.batches import (
 from hearthlog.llm.minhash import STANDARD_SIMILARITY
 from hearthlog.llm.tables import id_table, with_fields
 from hearthlog.llm.words import spell_words
-from hearthlog.operators.frames import sums
+from hearthlog.operators.frames import sums, union_all
 from hearthlog.sources.scratch import materialize
 
 WINDOW_WORDS = 16
@@ -165,15 +165,16 @@ def _train_dictionaries(word_counts: DataFrame) -> Dictionaries:
         WHEN toxic / {n_toxic} >= {_MIN_LEANING} * ordinary / {n_ordinary} THEN 'toxic'
         WHEN ordinary / {n_ordinary} >= {_MIN_LEANING} * toxic / {n_toxic} THEN 'ordinary'
         ELSE 'everyday' END"""
-    chosen = (
-        counts.where(f"length(word) <= {_MAX_WORD_CHARS}")
-        .selectExpr("word", f"{use} AS use", "toxic + ordinary AS n")
-        .selectExpr("row_number() OVER (PARTITION BY use ORDER BY n DESC, word) AS rank", "*")
-        .where(f"rank <= {_WORDS_PER_USE}")
+    words = counts.where(f"length(word) <= {_MAX_WORD_CHARS}").selectExpr(
+        "toxic + ordinary AS n", "word", f"{use} AS use"
     )
-    # The commonest words go last, where they are cheapest to refer to.
     content = dict.fromkeys(("toxic", "ordinary", "everyday"), _BLANK_CONTENT)
-    for row in sorted(chosen.collect(), reverse=True):
+    commonest = union_all(
+        words.where(F.col("use") == name).orderBy(F.desc("n"), "word").limit(_WORDS_PER_USE)
+        for name in content
+    )
+    # The commonest words go last, where they are cheapest to refer to.
+    for row in sorted(commonest.collect()):
         content[row.use] += _sealed(row.word.encode())
     return Dictionaries(*(content[name] + content["everyday"] for name in ("toxic", "ordinary")))
 
