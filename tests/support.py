@@ -1,13 +1,15 @@
 """Building small inputs, and comparing results with expected rows or with SQL."""
 
+import json
 import math
 import os
-import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -52,21 +54,33 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """What the jobs of a block read, wrote and shuffled. The figures appear when it ends."""
-    figures, group = {}, uuid.uuid4().hex
-    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield figures
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    store = context._jsc.sc().statusStore()
-    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
-    for name in ("inputRecords", "outputRecords", "shuffleWriteRecords", "shuffleWriteBytes"):
-        figures[name] = sum(getattr(stage, name)() for stage in stages)
+def work_done(spark: SparkSession) -> Iterator[Counter[str]]:
+    """What the tasks of a block read, wrote and shuffled, by an event log that ends with it."""
+    context, figures = spark.sparkContext._jsc.sc(), Counter()
+    with TemporaryDirectory() as folder:
+        logger = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "block",
+            context.applicationAttemptId(),
+            spark._jvm.java.net.URI(Path(folder).as_uri()),
+            context.getConf().set("spark.eventLog.compress", "false"),
+            context.hadoopConfiguration(),
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            yield figures
+            context.listenerBus().waitUntilEmpty(60_000)
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        for log in Path(folder).glob("*/events_*"):
+            for line in log.read_text().split("\n"):
+                if line.startswith('{"Event":"SparkListenerTaskEnd"'):
+                    metrics = json.loads(line).get("Task Metrics", {})
+                    for kind in ("Input Metrics", "Output Metrics", "Shuffle Write Metrics"):
+                        figures.update(metrics.get(kind))
+    assert figures, "no task was logged"
 
 
 def at(text: str, minutes: float = 0) -> datetime:

@@ -87,7 +87,7 @@ def test_records_of_one_line_are_not_shuffled(spark, tmp_path):
         records = records_in(spark, folder)
         assert not re.search(r"\) (Exchange|Sort|Window)", physical_plan(records))
         assert len(records.collect()) == 10_002
-    assert work["shuffleWriteBytes"] < len(text) / 100
+    assert work["Shuffle Bytes Written"] < len(text) / 100
 
 
 def test_names_are_ordered_part_by_part(spark):

@@ -46,8 +46,8 @@ def corrections(spark):
 
 
 def assert_cheap(work):
-    assert work["shuffleWriteRecords"] < 100 and work["outputRecords"] < 100
-    assert work["inputRecords"] < N_STORED / 4
+    assert work["Shuffle Records Written"] < 100 and work["Records Written"] < 100
+    assert work["Records Read"] < N_STORED / 4
 
 
 def result_after(job, history, batch):
@@ -102,5 +102,5 @@ def test_many_recent_keys_and_a_few_stragglers_still_skip_most_rows(spark, histo
     batch = frame(spark, zip([*keys, "unknown", None]), "carelog_id STRING")
     with work_done(spark) as work:
         assert_rows(with_keys_of(stored, batch, "carelog_id"), zip(keys))
-    assert work["inputRecords"] < N_STORED / 4
+    assert work["Records Read"] < N_STORED / 4
     assert with_keys_of(stored, batch.limit(0), "carelog_id").isEmpty()
