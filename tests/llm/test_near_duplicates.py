@@ -75,7 +75,7 @@ def test_a_passage_that_all_documents_share_costs_no_work_per_pair(spark):
     docs = documents(spark, [f"{passage} {prose(random, 30)}" for _ in range(3000)])
     with work_done(spark) as work:
         assert near_duplicate_groups(docs, tile_documents=2).where("kept").count() == 3000
-    assert work["shuffleWriteRecords"] < 3000 * 4 * Similarity().n_bands
+    assert work["Shuffle Records Written"] < 3000 * 4 * Similarity().n_bands
 
 
 def test_odd_rows(spark):
