@@ -18,6 +18,8 @@ from hearthlog.llm.batches import map_groups, or_empty
 from hearthlog.llm.bpe import Tokenizer, token_ids
 from hearthlog.operators.running import sum_before
 
+# Turns with the same number are told apart by this much of their text and then by their ids.
+_OPENING_CHARS = 16
 _SUMMARY = """conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT,
     loss_sha256 STRING, formatted_chars BIGINT, n_tokens BIGINT, loss_tokens BIGINT"""
 
@@ -83,10 +85,10 @@ def format_conversations(turns: DataFrame, form: ChatFormat, max_tokens: int = 4
     cut off, and even a huge one is spread over many tasks.
 
     Every row is a turn, also a repeated one. Turns are ordered by ``turn``, nulls last, and then by
-    role and text. A null role or text is empty, and rows without ``conv_id`` form one conversation.
-    Other columns are ignored.
+    role, the opening of the text, and their ids. A null role or text is empty, and rows without
+    ``conv_id`` form one conversation. Other columns are ignored.
     """
-    order = ["is_unnumbered", "turn", "role", "text"]
+    order = ["is_unnumbered", "turn", "role", "opening", "ids"]
     placed = sum_before(_encoded_turns(turns, form), ["conv_id"], order, start=F.size("ids"))
     sequence_nos = f"sequence(start div {max_tokens}, (start + size(ids) - 1) div {max_tokens})"
     # A part is what one turn gives to one sequence: the positions from ``first`` up to ``end``.
@@ -159,7 +161,8 @@ def _encoded_turns(turns: DataFrame, form: ChatFormat) -> DataFrame:
     n_learned = F.size("text_ids") + int(form.template.learns_turn_end)
     is_learned = F.col("role").isin(*form.template.learned_roles)
     return encoded.select(
-        *contents.columns,
+        *contents.drop("text").columns,
+        F.left("text", F.lit(_OPENING_CHARS)).alias("opening"),
         F.concat(role_start, "role_ids", role_end, "text_ids", turn_end).alias("ids"),
         loss_start.alias("loss_start"),
         (loss_start + F.when(is_learned, n_learned).otherwise(0)).alias("loss_end"),
