@@ -142,11 +142,11 @@ def scan_licenses(
 def licenses_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """For every row of ``docs``, a summary of what ``scan_licenses`` found under its ``doc_id``.
 
-    ``license`` is the confirmed family with the highest ``probability``, the last in the alphabet
-    on a tie, and ``UNKNOWN`` without any. ``licenses`` lists all confirmed families, joined by
-    commas.
+    ``license`` is the confirmed family that is closest to its template, so that a notice outranks
+    the mention of another licence. Ties go to the higher ``probability`` and then the later name,
+    and it is ``UNKNOWN`` without any. ``licenses`` lists all confirmed families, joined by commas.
     """
-    confirmed = F.when(F.col("confirmed"), F.struct("probability", "family"))
+    confirmed = F.when(F.col("confirmed"), F.struct("template_share", "probability", "family"))
     summaries = findings.groupBy(F.col("doc_id").alias("found_in")).agg(
         F.max(confirmed).alias("best"),
         F.array_join(F.sort_array(F.collect_set(confirmed["family"])), ",").alias("licenses"),

@@ -56,6 +56,11 @@ def test_a_prediction_needs_a_template_to_be_confirmed(spark, model):
     assert_rows(found["doc_id", "family", "confirmed"], [(0, "MIT", True), (1, "MIT", False)])
 
 
+def test_a_notice_outranks_the_mention_of_another_licence(spark, model):
+    mention = "Combine it with a work licensed under the GNU Affero General Public License."
+    assert_families(spark, model, {f"{mention}\n{TEMPLATES['GPL'][1]}": "GPL"})
+
+
 def test_wrapped_lines_can_be_read_as_one_paragraph(spark, model):
     wrapped = "Title\n\n" + TEMPLATES["BSD"][0].replace(", ", ",\n")
     found = scan_licenses(documents(spark, [wrapped]), model, paragraph_break=r"\n\s*\n")
