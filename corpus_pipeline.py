@@ -6,8 +6,7 @@ the last return the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlog.llm.batches import or_empty
-from hearthlog.llm.bpe import decoded_text, encode_documents
+from hearthlog.llm.bpe import encode_documents
 from hearthlog.llm.decontamination import drop_contaminated
 from hearthlog.llm.near_duplicates import drop_near_duplicates
 from hearthlog.llm.queries import read_table, standard_tokenizer, standard_toxicity_model
@@ -38,9 +37,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``; ``round_trips`` says that they decode to it."""
-    tokenizer = standard_tokenizer()
-    round_trips = decoded_text("token_ids", tokenizer) == or_empty("text")
-    return encode_documents(docs, tokenizer).withColumn("round_trips", round_trips).drop("text")
+    return encode_documents(docs, standard_tokenizer(), verify=True).drop("text")
 
 
 STAGES = [

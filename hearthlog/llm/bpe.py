@@ -23,6 +23,7 @@ from hearthlog.llm.batches import (
     offsets_of,
     or_empty,
     over_slices,
+    struct_of,
 )
 from hearthlog.llm.tables import with_fields
 
@@ -194,13 +195,24 @@ def decoded_text(ids: Column | str, tokenizer: Tokenizer) -> Column:
     return over_slices(tokenizer.decode, "STRING", known)
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` of every row's ``text``, and their number ``n_tokens``.
 
-    Rows are independent, so repeated ones are all encoded. A null text has no tokens.
+    With ``verify``, the same worker also decodes the ids, and ``round_trips`` says whether that
+    gives the text back. Rows are independent, so repeated ones are all encoded. A null text has no
+    tokens.
     """
-    encoded = with_fields(docs, F.struct(token_ids("text", tokenizer).alias("token_ids")))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return struct_of(token_ids=ids, round_trips=pc.equal(tokenizer.decode(ids), texts))
+
+    if verify:
+        fields = "token_ids ARRAY<INT>, round_trips BOOLEAN"
+        encoding = over_slices(there_and_back, fields, or_empty("text"))
+    else:
+        encoding = F.struct(token_ids("text", tokenizer).alias("token_ids"))
+    return with_fields(docs, encoding).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def _is_plain_byte_level(description: Mapping) -> bool:
