@@ -1,18 +1,17 @@
 """Finding passages of benchmark items in documents, also where they were slightly edited.
 
-Items are cut into overlapping windows. By the q-gram lemma, a window of n characters that occurs
-with at most k edits shares at least n + 1 - q(k + 1) of its q-grams with that place, all on k + 1
-neighbouring diagonals. As in SWIFT (Rasmussen, Stoye and Myers, 2006), shared q-grams are counted
-in overlapping bands of diagonals, which loses no occurrence. Bands that reach the bound are
-verified by an alignment that stays within them.
+A window starts at every character of an item. By the q-gram lemma, a window of n characters that
+occurs with at most k edits shares at least n + 1 - q(k + 1) of its q-grams with that place, all on
+k + 1 neighbouring diagonals. As in SWIFT (Rasmussen, Stoye and Myers, 2006), an item's q-grams are
+indexed once, and hits are counted in a window that slides along overlapping bands of diagonals,
+which loses no occurrence. Windows that reach the bound are verified by an alignment in their band.
 
-The windows go to the documents in blocks of bounded size, so the documents are never shuffled.
+The items go to the documents in blocks of bounded size, so the documents are never shuffled.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +39,8 @@ log = logging.getLogger(__name__)
 _IS_ALPHANUMERIC = np.char.isalnum(np.arange(0x110000, dtype="<u4").view("<U1"))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLOTS_PER_GRAM = 16
-_HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 13
+_HITS_AT_ONCE = 1 << 17
+_WINDOWS_AT_ONCE = 1 << 12
 _OCCURRENCE = "item_id: BIGINT, window_no: INT, edits: INT, start: BIGINT, end: BIGINT"
 
 
@@ -50,16 +49,14 @@ class Overlap:
     """What counts as a passage of an item. Case, punctuation and spacing never matter.
 
     Attributes:
-        window_chars: The length of the stretch that must occur. A shorter item must occur whole.
-        step_chars: How far apart windows start. A passage that is longer than a window by this much
-            holds one wherever it begins.
+        window_chars: The length of the stretch that must occur, wherever in the item it begins. A
+            shorter item must occur whole.
         error_rate: The edits allowed per character of a window, rounded down.
         min_chars: Shorter items are ignored, as ordinary text would match them by chance.
         q: The length of the q-grams. It changes only the speed.
     """
 
     window_chars: int = 80
-    step_chars: int = 20
     error_rate: float = 0.075
     min_chars: int = 30
     q: int = 10
@@ -94,9 +91,11 @@ class _Normalised(NamedTuple):
     old_bounds: np.ndarray
 
 
-class _Window(NamedTuple):
+class _Stretch(NamedTuple):
+    """An item, or a part of a huge one that begins at ``offset``."""
+
     item_id: int | None
-    window_no: int
+    offset: int
     codes: np.ndarray
 
 
@@ -104,7 +103,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     overlap: Overlap = STANDARD_OVERLAP,
-    block_windows: int = 50_000,
+    block_chars: int = 1_000_000,
 ) -> DataFrame:
     """One row for each ``doc_id`` and each ``item_id`` of which its text holds a passage.
 
@@ -112,13 +111,12 @@ def find_contamination(
     best. ``start`` and ``end`` enclose them in code points, to within the edit budget.
 
     Null and empty texts match nothing, on either side. Rows that share an id, be it null, are
-    reported together. The documents are read once for every ``block_windows`` windows; a block of
-    the default size takes about 100 MB in each task.
+    reported together. The documents are read once for every ``block_chars`` characters of items,
+    whose index each task holds.
     """
     schema = StructType.fromDDL(f"STRUCT<{_OCCURRENCE}>").add(docs.schema["doc_id"])
     found = [summary_table(docs.sparkSession, [], schema)]
-    windows = _windows(benchmark, overlap)
-    while block := list(islice(windows, block_windows)):
+    for block in _blocks(_stretches(benchmark, overlap, block_chars), block_chars):
         search = _Search(block, overlap).occurrences
         occurrences = over_slices(search, f"ARRAY<STRUCT<{_OCCURRENCE}>>", or_empty("text"))
         found.append(materialize(docs.select("doc_id", F.inline(occurrences))))
@@ -145,78 +143,122 @@ def drop_contaminated(
 
 
 class _Search:
-    """A block of windows. Its q-gram index is built by the task that uses it."""
+    """A block of items, end to end. Its q-gram index is built by the task that uses it.
+
+    A window is known by the place in the block where it starts.
+    """
 
-    def __init__(self, windows: list[_Window], overlap: Overlap):
+    def __init__(self, items: list[_Stretch], overlap: Overlap):
         self.overlap = overlap
-        self.item_ids = pa.array([window.item_id for window in windows], pa.int64())
-        self.window_nos = np.array([window.window_no for window in windows], np.int32)
-        self.lengths = np.array([len(window.codes) for window in windows])
-        self.codes = np.zeros((len(windows), overlap.window_chars), np.uint32)
-        for row, window in zip(self.codes, windows):
-            row[: len(window.codes)] = window.codes
-        self.max_edits = int(overlap.max_edits(self.lengths).max())
-        # A band is two neighbouring bins, so the diagonals of any occurrence fit into one.
-        self.bin_width = self.max_edits + 1
+        self.item_ids = pa.array([item.item_id for item in items], pa.int64())
+        self.offsets = np.array([item.offset for item in items])
+        self.codes = np.concatenate([item.codes for item in items])
+        self.bounds = bounds_of([len(item.codes) for item in items])
+        self.widths = np.minimum(np.diff(self.bounds), overlap.window_chars)
+        self.max_edits = overlap.max_edits(self.widths)
+        self.min_shared = overlap.min_shared(self.widths)
+        # Bands overlap by half, so the diagonals of any occurrence fit into one.
+        self.band_width = 2 * (int(self.max_edits.max()) + 1)
         self.index: _GramIndex | None = None
 
     def occurrences(self, texts: pa.Array) -> pa.Array:
         """For each text, the windows that occur in it, each with its best place."""
-        self.index = self.index or _GramIndex(self.codes, self.lengths, self.overlap.q)
         text = _normalise(texts)
         verified = [np.zeros((4, 0), np.int64)]
-        for places, grams in self._shared_grams(text):
-            bands = self._promising_bands(text, places, grams)
-            for start in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                verified.append(self._align(text, *bands[:, start : start + _BANDS_AT_ONCE]))
-        found = np.unique(np.hstack(verified), axis=1)
-        _, best = np.unique(found[0] * len(self.codes) + found[1], return_index=True)
-        text_nos, windows, edits, ends = found[:, best]
-        starts = np.maximum(ends - self.lengths[windows], text.bounds[text_nos])
+        for candidates in self._candidates(text):
+            verified.append(self._best(self._align(text, *self._in_texts(text, *candidates))))
+        text_nos, windows, edits, ends = self._best(np.hstack(verified))
+        items = self._items_at(windows)
+        starts = np.maximum(ends - self.widths[items], text.bounds[text_nos])
         rows = struct_of(
-            item_id=self.item_ids.take(windows),
-            window_no=self.window_nos[windows],
+            item_id=self.item_ids.take(items),
+            window_no=(windows - self.bounds[items] + self.offsets[items]).astype(np.int32),
             edits=edits.astype(np.int32),
             start=text.places[starts] - text.old_bounds[text_nos],
             end=text.places[ends - 1] + 1 - text.old_bounds[text_nos],
         )
         return cut_lists(rows, np.searchsorted(text_nos, np.arange(len(texts) + 1)))
 
-    def _shared_grams(self, text: _Normalised) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _items_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, places, "right") - 1
+
+    def _best(self, found: np.ndarray) -> np.ndarray:
+        """Per text and window, the earliest of the occurrences with the fewest edits."""
+        found = found[:, np.lexsort(found[::-1])]
+        return found[:, np.diff(found[0] * len(self.codes) + found[1], prepend=-1) > 0]
+
+    def _candidates(self, text: _Normalised) -> Iterator[np.ndarray]:
+        """All promising windows, gathered into batches that are worth aligning together."""
+        self.index = self.index or _GramIndex(self.codes, self.bounds, self.overlap.q)
+        waiting = np.zeros((2, 0), np.int64)
+        for places, grams in self._shared_grams(text, self.index):
+            waiting = np.hstack([waiting, *self._promising_windows(self.index, places, grams)])
+            while waiting.shape[1] >= _WINDOWS_AT_ONCE:
+                batch, waiting = np.hsplit(waiting, [_WINDOWS_AT_ONCE])
+                yield batch
+        yield waiting
+
+    def _shared_grams(
+        self, text: _Normalised, index: "_GramIndex"
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places whose q-gram is in the index, in runs with a bounded number of hits.
 
         Runs overlap by the length of an occurrence, so that each is counted whole in one of them.
         """
-        places, grams = self.index.look_up(_gram_hashes(text.codes, self.overlap.q))
-        hits_before, start = bounds_of(self.index.sizes[grams]), 0
+        places, grams = index.look_up(_gram_hashes(text.codes, index.q))
+        hits_before, start = bounds_of(index.sizes.take(grams)), 0
         while start < len(places):
             end = min(np.searchsorted(hits_before, hits_before[start] + _HITS_AT_ONCE), len(places))
-            reach = places[end - 1] + self.overlap.window_chars + self.max_edits
+            reach = places[end - 1] + self.overlap.window_chars + self.band_width
             run = slice(start, np.searchsorted(places, reach))
             yield places[run], grams[run]
             start = end
 
-    def _promising_bands(
-        self, text: _Normalised, places: np.ndarray, grams: np.ndarray
+    def _promising_windows(
+        self, index: "_GramIndex", places: np.ndarray, grams: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Each window that meets the lemma's bound in a band, and that band's first diagonal."""
+        lowest = int(places[0]) - len(self.codes)
+        stride = len(self.codes) + self.overlap.window_chars
+        n_bands = (int(places[-1]) - lowest) // self.band_width + 2
+        key_type = np.int32 if n_bands * stride < 1 << 31 else np.int64
+        sizes = index.sizes.take(grams)
+        in_block = index.places.take(ranges(index.starts.take(grams), sizes))
+        diagonals = np.repeat((places - lowest).astype(key_type), sizes) - in_block
+        for shift in (0, self.band_width // 2):
+            keys = (diagonals + shift) // self.band_width * stride + in_block
+            keys.sort()
+            bands, windows = np.divmod(self._full_windows(keys, stride, index.q), stride)
+            yield np.array([windows, bands * self.band_width - shift + lowest])
+
+    def _full_windows(self, keys: np.ndarray, stride: int, q: int) -> np.ndarray:
+        """Given sorted hits as ``band * stride + place``, the windows with enough, in that form."""
+        fewest = int(self.min_shared.min())
+        later = keys[fewest - 1 :]
+        firsts = np.flatnonzero(later - keys[: len(later)] <= self.overlap.window_chars - q)
+        places = keys[firsts] % stride
+        items, band_keys = self._items_at(places), keys[firsts] - places
+        lasts, widths = firsts + self.min_shared[items] - 1, self.widths[items]
+        # A window must lie within its item, and reach from the first of the hits over the last.
+        hit_ends = keys.take(lasts, mode="clip") + q
+        lows = np.maximum(hit_ends - widths, band_keys + self.bounds[items])
+        highs = np.minimum(keys[firsts], band_keys + self.bounds[items + 1] - widths)
+        is_full = (lasts < len(keys)) & (lows <= highs)
+        lows, highs = lows[is_full], highs[is_full]
+        lows[1:] = np.maximum(lows[1:], highs[:-1] + 1)
+        return ranges(lows, highs + 1 - lows)
+
+    def _in_texts(
+        self, text: _Normalised, windows: np.ndarray, diagonals: np.ndarray
     ) -> np.ndarray:
-        """The text, window and first diagonal of each band that meets the lemma's bound."""
-        width, sizes = self.overlap.window_chars, self.index.sizes[grams]
-        # Every text has bins of its own, and an empty one after them.
-        first_bins = bounds_of((np.diff(text.bounds) + width) // self.bin_width + 2)
-        shifts = first_bins * self.bin_width + width - text.bounds
-        shifted = places + np.repeat(shifts[:-1], np.diff(np.searchsorted(places, text.bounds)))
-        postings = ranges(self.index.starts[grams], sizes)
-        bins = (np.repeat(shifted, sizes) - self.index.offsets[postings]) // self.bin_width
-        keys = self.index.windows[postings] * first_bins[-1] + bins
-        keys, counts = np.unique(keys, return_counts=True)
-        counts[:-1] += counts[1:] * (np.diff(keys) == 1)
-
-        bounds = self.overlap.min_shared(self.lengths)
-        is_possible = counts >= bounds.min()
-        windows, bins = np.divmod(keys[is_possible], first_bins[-1])
-        text_nos = np.searchsorted(first_bins, bins, "right") - 1
-        bands = np.array([text_nos, windows, bins * self.bin_width - shifts[text_nos]])
-        return bands[:, counts[is_possible] >= bounds[windows]]
+        """The text, window and diagonal of each candidate, once for every text that it touches."""
+        filled = np.flatnonzero(np.diff(text.bounds))
+        origins = windows + diagonals
+        reach = origins + self.band_width + self.widths[self._items_at(windows)]
+        firsts = np.searchsorted(text.bounds[filled + 1], origins, "right")
+        counts = np.searchsorted(text.bounds[filled], reach) - firsts
+        text_nos = filled[ranges(firsts, counts)]
+        return np.array([text_nos, windows.repeat(counts), diagonals.repeat(counts)])
 
     def _align(
         self, text: _Normalised, text_nos: np.ndarray, windows: np.ndarray, diagonals: np.ndarray
@@ -225,40 +267,42 @@ class _Search:
 
         All bands advance through their windows together, with one cost for each diagonal.
         """
-        steps = np.arange(2 * (self.bin_width + self.max_edits), dtype=np.int16)
-        origins, lengths = diagonals - self.max_edits, self.lengths[windows]
-        reached = origins[:, None] + np.arange(self.overlap.window_chars + len(steps))
-        text_starts, text_ends = text.bounds[text_nos], text.bounds[text_nos + 1]
-        is_inside = (reached >= text_starts[:, None]) & (reached < text_ends[:, None])
-        regions, wanted = text.codes.take(reached, mode="clip") * is_inside, self.codes[windows]
-
-        costs = np.zeros((len(windows), len(steps)), np.int16)
+        items, origins, band = self._items_at(windows), windows + diagonals, self.band_width
+        widths = self.widths[items]
+        offsets = np.arange(widths.max(initial=0) + band)[:, None]
+        reached, text_ends = origins + offsets, text.bounds[text_nos + 1]
+        is_inside = (reached >= text.bounds[text_nos]) & (reached < text_ends)
+        regions = text.codes.take(reached, mode="clip") * is_inside
+
+        costs = np.zeros((band, len(windows)), np.int16)
         final_costs = costs.copy()
-        for at in range(lengths.max()):
-            advanced = costs + (regions[:, at : at + len(steps)] != wanted[:, at, None])
-            np.minimum(advanced[:, :-1], costs[:, 1:] + 1, out=advanced[:, :-1])
-            costs = np.minimum.accumulate(advanced - steps, axis=1) + steps
-            final_costs[lengths == at + 1] = costs[lengths == at + 1]
-        edits = final_costs.min(axis=1)
-        ends = np.minimum(origins + final_costs.argmin(axis=1) + lengths, text_ends)
-        is_close = edits <= self.overlap.max_edits(lengths)
-        return np.array([text_nos, windows, edits, ends])[:, is_close]
+        for at, wanted in enumerate(self.codes.take(windows + offsets[:-band], mode="clip")):
+            above, costs = costs, costs + (regions[at : at + band] != wanted)
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for power in range(band.bit_length()):
+                skipped = 1 << power
+                np.minimum(costs[skipped:], costs[:-skipped] + skipped, out=costs[skipped:])
+            finished = np.flatnonzero(widths == at + 1)
+            final_costs[:, finished] = costs[:, finished]
+        edits = final_costs.min(axis=0)
+        ends = np.minimum(origins + final_costs.argmin(axis=0) + widths, text_ends)
+        return np.array([text_nos, windows, edits, ends])[:, edits <= self.max_edits[items]]
 
 
 class _GramIndex:
-    """For each q-gram of some windows, a run of postings: ``windows`` and ``offsets`` in them.
+    """For each q-gram of some items, a run of the ``places`` where it stands in their block.
 
     Q-grams are known by the high bits of their hash. A clash only adds hits, which is harmless.
     """
 
-    def __init__(self, codes: np.ndarray, lengths: np.ndarray, q: int):
-        places = ranges(np.arange(len(codes)) * codes.shape[1], lengths - q + 1)
-        hashes = _gram_hashes(codes.ravel(), q)[places]
+    def __init__(self, codes: np.ndarray, bounds: np.ndarray, q: int):
+        places = ranges(bounds[:-1], np.diff(bounds) - q + 1)
+        hashes = _gram_hashes(codes, q)[places]
         n_bits = min(32, (len(np.unique(hashes)) * _SLOTS_PER_GRAM).bit_length())
-        self.shift = 32 - n_bits
+        self.q, self.shift = q, 32 - n_bits
         slots, self.sizes = np.unique(hashes >> self.shift, return_counts=True)
         self.starts = bounds_of(self.sizes)
-        self.windows, self.offsets = np.divmod(places[hashes.argsort()], codes.shape[1])
+        self.places = places[hashes.argsort()].astype(np.int32)
         self.gram_in_slot = np.full(1 << n_bits, -1, np.int32)
         self.gram_in_slot[slots] = np.arange(len(slots))
 
@@ -269,23 +313,34 @@ class _GramIndex:
         return places, grams[places]
 
 
-def _windows(benchmark: DataFrame, overlap: Overlap) -> Iterator[_Window]:
-    """The windows of all items, fetched one partition at a time."""
+def _stretches(benchmark: DataFrame, overlap: Overlap, max_windows: int) -> Iterator[_Stretch]:
+    """All items, fetched one partition at a time. Every window lies in exactly one stretch."""
     items = benchmark.select(F.col("item_id").cast("long"), or_empty("text"))
-    n_short = 0
+    n_short, max_chars = 0, max_windows + overlap.window_chars - 1
     for item_id, text in items.toLocalIterator():
         codes = _normalise(pa.array([text])).codes
         codes = codes[:-1] if len(codes) and codes[-1] == ord(" ") else codes
         if len(codes) < overlap.min_chars:
             n_short += 1
             continue
-        last = max(len(codes) - overlap.window_chars, 0)
-        for window_no, start in enumerate([*range(0, last, overlap.step_chars), last]):
-            yield _Window(item_id, window_no, codes[start : start + overlap.window_chars])
+        for start in range(0, max(len(codes) - overlap.window_chars, 0) + 1, max_windows):
+            yield _Stretch(item_id, start, codes[start : start + max_chars])
     if n_short:
         log.warning("%d items have under %d characters to look for", n_short, overlap.min_chars)
 
 
+def _blocks(stretches: Iterator[_Stretch], block_chars: int) -> Iterator[list[_Stretch]]:
+    block, n_chars = [], 0
+    for stretch in stretches:
+        if block and n_chars + len(stretch.codes) > block_chars:
+            yield block
+            block, n_chars = [], 0
+        block.append(stretch)
+        n_chars += len(stretch.codes)
+    if block:
+        yield block
+
+
 def _normalise(texts: pa.Array) -> _Normalised:
     data, _ = bytes_of(pc.utf8_lower(texts))
     codes = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")

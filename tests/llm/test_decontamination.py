@@ -29,12 +29,12 @@ def mistyped(random, text, n_edits):
     return text
 
 
-@pytest.mark.parametrize(("hits_at_once", "block_windows"), [(10**6, 1000), (40, 7)])
+@pytest.mark.parametrize(("hits_at_once", "block_chars"), [(10**6, 1000), (40, 7)])
 def test_the_filter_loses_nothing_that_a_full_search_finds(
-    spark, monkeypatch, hits_at_once, block_windows
+    spark, monkeypatch, hits_at_once, block_chars
 ):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
-    random, overlap = Random(9), Overlap(30, step_chars=10, error_rate=0.14, min_chars=20, q=4)
+    random, overlap = Random(9), Overlap(30, error_rate=0.14, min_chars=20, q=4)
 
     def letters(n):
         return "".join(random.choices("abé", k=n))
@@ -48,16 +48,27 @@ def test_the_filter_loses_nothing_that_a_full_search_finds(
     expected = []
     for item_id, item in enumerate(items):
         last = max(len(item) - 30, 0)
-        windows = [item[at : at + 30] for at in [*range(0, last, 10), last]]
+        windows = [item[at : at + 30] for at in range(last + 1)]
         for doc_id, text in enumerate(texts):
             close = [n for w in windows if (n := least_edits(w, text)) <= int(0.14 * len(w))]
             expected += [(doc_id, item_id, len(close), min(close))] if close else []
     benchmark = frame(spark, enumerate(items), ITEMS)
-    found = find_contamination(documents(spark, texts), benchmark, overlap, block_windows)
+    found = find_contamination(documents(spark, texts), benchmark, overlap, block_chars)
     assert 30 < len(expected) < 110
     assert_rows(found.drop("start", "end"), expected)
 
 
+@pytest.mark.parametrize("n_edits", [0, 6])
+def test_a_passage_is_found_wherever_in_the_item_it_begins(spark, n_edits):
+    # The item and its mistyped passages are made up for the test.
+    random = Random(18)
+    item = prose(random, 40).replace(" ", "0")
+    texts = [mistyped(random, item[at : at + 80], n_edits) for at in range(len(item) - 79)]
+    docs = documents(spark, [f"1 {text} 2" for text in texts])
+    found = find_contamination(docs, frame(spark, [(1, item)], ITEMS), Overlap(error_rate=0.075))
+    assert_rows(found.select("doc_id"), zip(range(len(texts))))
+
+
 def test_odd_rows(spark):
     random = Random(10)
     item, unnamed = prose(random, 40), prose(random, 40)
