@@ -12,6 +12,7 @@ The items go to the documents in blocks of bounded size, so the documents are ne
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -51,15 +52,17 @@ class Overlap:
     Attributes:
         window_chars: The length of the stretch that must occur, wherever in the item it begins. A
             shorter item must occur whole.
-        error_rate: The edits allowed per character of a window, rounded down.
-        min_chars: Shorter items are ignored, as ordinary text would match them by chance.
+        error_rate: The edits allowed per character of a window, rounded down. The default leaves
+            room for a replaced word.
+        min_chars: A shorter item must occur verbatim and as whole words, as ordinary text would
+            come close to it by chance.
         q: The length of the q-grams. It changes only the speed.
     """
 
     window_chars: int = 80
-    error_rate: float = 0.075
+    error_rate: float = 0.15
     min_chars: int = 30
-    q: int = 10
+    q: int = 5
 
     def __post_init__(self) -> None:
         lengths = np.arange(self.min_chars, self.window_chars + 1)
@@ -68,11 +71,11 @@ class Overlap:
 
     def max_edits(self, lengths: np.ndarray) -> np.ndarray:
         """The edit budget of windows."""
-        return (lengths * self.error_rate).astype(np.int64)
+        return (lengths * self.error_rate).astype(np.int64) * (lengths >= self.min_chars)
 
     def min_shared(self, lengths: np.ndarray) -> np.ndarray:
         """The bound of the q-gram lemma."""
-        return lengths + 1 - self.q * (self.max_edits(lengths) + 1)
+        return lengths + 1 - np.minimum(lengths, self.q) * (self.max_edits(lengths) + 1)
 
 
 STANDARD_OVERLAP = Overlap()
@@ -143,9 +146,10 @@ def drop_contaminated(
 
 
 class _Search:
-    """A block of items, end to end. Its q-gram index is built by the task that uses it.
+    """A block of items, end to end. Its q-gram indexes are built by the task that uses them.
 
-    A window is known by the place in the block where it starts.
+    A window is known by the place in the block where it starts. A group of neighbouring windows
+    in one band is known by its first window, their count and the band's first diagonal.
     """
 
     def __init__(self, items: list[_Stretch], overlap: Overlap):
@@ -159,14 +163,13 @@ class _Search:
         self.min_shared = overlap.min_shared(self.widths)
         # Bands overlap by half, so the diagonals of any occurrence fit into one.
         self.band_width = 2 * (int(self.max_edits.max()) + 1)
-        self.index: _GramIndex | None = None
 
     def occurrences(self, texts: pa.Array) -> pa.Array:
         """For each text, the windows that occur in it, each with its best place."""
         text = _normalise(texts)
         verified = [np.zeros((4, 0), np.int64)]
-        for candidates in self._candidates(text):
-            verified.append(self._best(self._align(text, *self._in_texts(text, *candidates))))
+        for groups in self._candidates(text):
+            verified += self._verified(text, self._in_texts(text, groups))
         text_nos, windows, edits, ends = self._best(np.hstack(verified))
         items = self._items_at(windows)
         starts = np.maximum(ends - self.widths[items], text.bounds[text_nos])
@@ -179,6 +182,13 @@ class _Search:
         )
         return cut_lists(rows, np.searchsorted(text_nos, np.arange(len(texts) + 1)))
 
+    @cached_property
+    def _indexes(self) -> list["_GramIndex"]:
+        """One index for each length of gram, as an item shorter than q is its own only gram."""
+        lengths = np.minimum(self.widths, self.overlap.q)
+        spans = np.array([self.bounds[:-1], self.bounds[1:]])
+        return [_GramIndex(self.codes, *spans[:, lengths == q], q) for q in set(lengths.tolist())]
+
     def _items_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, places, "right") - 1
 
@@ -188,14 +198,14 @@ class _Search:
         return found[:, np.diff(found[0] * len(self.codes) + found[1], prepend=-1) > 0]
 
     def _candidates(self, text: _Normalised) -> Iterator[np.ndarray]:
-        """All promising windows, gathered into batches that are worth aligning together."""
-        self.index = self.index or _GramIndex(self.codes, self.bounds, self.overlap.q)
-        waiting = np.zeros((2, 0), np.int64)
-        for places, grams in self._shared_grams(text, self.index):
-            waiting = np.hstack([waiting, *self._promising_windows(self.index, places, grams)])
-            while waiting.shape[1] >= _WINDOWS_AT_ONCE:
-                batch, waiting = np.hsplit(waiting, [_WINDOWS_AT_ONCE])
-                yield batch
+        """All groups of promising windows, in batches that are worth aligning together."""
+        waiting = np.zeros((3, 0), np.int64)
+        for index in self._indexes:
+            for places, grams in self._shared_grams(text, index):
+                waiting = np.hstack([waiting, *self._promising_windows(index, places, grams)])
+                while waiting.shape[1] >= _WINDOWS_AT_ONCE:
+                    batch, waiting = np.hsplit(waiting, [_WINDOWS_AT_ONCE])
+                    yield batch
         yield waiting
 
     def _shared_grams(
@@ -217,7 +227,7 @@ class _Search:
     def _promising_windows(
         self, index: "_GramIndex", places: np.ndarray, grams: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """Each window that meets the lemma's bound in a band, and that band's first diagonal."""
+        """The groups of windows that meet the lemma's bound in a band."""
         lowest = int(places[0]) - len(self.codes)
         stride = len(self.codes) + self.overlap.window_chars
         n_bands = (int(places[-1]) - lowest) // self.band_width + 2
@@ -228,13 +238,16 @@ class _Search:
         for shift in (0, self.band_width // 2):
             keys = (diagonals + shift) // self.band_width * stride + in_block
             keys.sort()
-            bands, windows = np.divmod(self._full_windows(keys, stride, index.q), stride)
-            yield np.array([windows, bands * self.band_width - shift + lowest])
+            firsts, counts = self._full_windows(keys, stride, index.q)
+            bands, windows = np.divmod(firsts, stride)
+            yield np.array([windows, counts, bands * self.band_width - shift + lowest])
+
+    def _full_windows(self, keys: np.ndarray, stride: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first window and the count of each group of windows that hold enough hits.
 
-    def _full_windows(self, keys: np.ndarray, stride: int, q: int) -> np.ndarray:
-        """Given sorted hits as ``band * stride + place``, the windows with enough, in that form."""
-        fewest = int(self.min_shared.min())
-        later = keys[fewest - 1 :]
+        Windows, like the sorted hits in ``keys``, are given as ``band * stride + place``.
+        """
+        later = keys[int(self.min_shared.min()) - 1 :]
         firsts = np.flatnonzero(later - keys[: len(later)] <= self.overlap.window_chars - q)
         places = keys[firsts] % stride
         items, band_keys = self._items_at(places), keys[firsts] - places
@@ -246,47 +259,78 @@ class _Search:
         is_full = (lasts < len(keys)) & (lows <= highs)
         lows, highs = lows[is_full], highs[is_full]
         lows[1:] = np.maximum(lows[1:], highs[:-1] + 1)
-        return ranges(lows, highs + 1 - lows)
+        windows, items = ranges(lows, highs + 1 - lows), items[is_full].repeat(highs + 1 - lows)
 
-    def _in_texts(
-        self, text: _Normalised, windows: np.ndarray, diagonals: np.ndarray
-    ) -> np.ndarray:
-        """The text, window and diagonal of each candidate, once for every text that it touches."""
+        is_first = (np.diff(windows, prepend=-1) > 1) | (np.diff(items, prepend=-1) != 0)
+        # So the windows of a group have at least half of their characters in common.
+        is_first[:: self.overlap.window_chars // 2 + 1] = True
+        return windows[is_first], np.diff(np.flatnonzero(is_first), append=len(windows))
+
+    def _in_texts(self, text: _Normalised, groups: np.ndarray) -> np.ndarray:
+        """Each group once for every text that its band touches, with that text's number first."""
+        windows, counts, diagonals = groups
         filled = np.flatnonzero(np.diff(text.bounds))
         origins = windows + diagonals
-        reach = origins + self.band_width + self.widths[self._items_at(windows)]
+        reach = origins + counts + self.band_width + self.widths[self._items_at(windows)]
         firsts = np.searchsorted(text.bounds[filled + 1], origins, "right")
-        counts = np.searchsorted(text.bounds[filled], reach) - firsts
-        text_nos = filled[ranges(firsts, counts)]
-        return np.array([text_nos, windows.repeat(counts), diagonals.repeat(counts)])
+        n_texts = np.searchsorted(text.bounds[filled], reach) - firsts
+        return np.vstack([filled[ranges(firsts, n_texts)], groups.repeat(n_texts, axis=1)])
 
-    def _align(
-        self, text: _Normalised, text_nos: np.ndarray, windows: np.ndarray, diagonals: np.ndarray
-    ) -> np.ndarray:
-        """The text, window, edit distance and end of the bands that hold an occurrence.
+    def _verified(self, text: _Normalised, groups: np.ndarray) -> Iterator[np.ndarray]:
+        """The text, window, edit distance and end of the occurrences in some groups.
 
-        All bands advance through their windows together, with one cost for each diagonal.
+        No window costs fewer edits than a part of it, so one alignment of the part that a group's
+        windows have in common rules out most groups.
+        """
+        text_nos, windows, counts, diagonals = groups
+        items = self._items_at(windows)
+        common = windows + counts - 1, self.widths[items] - counts + 1
+        edits, _ = self._align(text, text_nos, *common, diagonals)
+        groups = groups[:, edits <= self.max_edits[items]]
+        singles = groups.repeat(groups[2], axis=1)
+        singles[1] = ranges(groups[1], groups[2])
+        for start in range(0, singles.shape[1], _WINDOWS_AT_ONCE):
+            text_nos, windows, _, diagonals = singles[:, start : start + _WINDOWS_AT_ONCE]
+            items = self._items_at(windows)
+            edits, ends = self._align(text, text_nos, windows, self.widths[items], diagonals)
+            found = np.array([text_nos, windows, edits, ends])
+            yield self._best(found[:, edits <= self.max_edits[items]])
+
+    def _align(
+        self,
+        text: _Normalised,
+        text_nos: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        diagonals: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The edit distance of each piece of the block within its band, and its end in the text.
+
+        All bands advance through their pieces together, with one cost for each diagonal.
         """
-        items, origins, band = self._items_at(windows), windows + diagonals, self.band_width
-        widths = self.widths[items]
-        offsets = np.arange(widths.max(initial=0) + band)[:, None]
-        reached, text_ends = origins + offsets, text.bounds[text_nos + 1]
+        origins, band, longest = starts + diagonals, self.band_width, lengths.max(initial=0)
+        reached = origins + np.arange(-1, longest + band)[:, None]
+        text_ends = text.bounds[text_nos + 1]
         is_inside = (reached >= text.bounds[text_nos]) & (reached < text_ends)
         regions = text.codes.take(reached, mode="clip") * is_inside
+        pieces = self.codes.take(starts + np.arange(longest)[:, None], mode="clip")
+        # To begin or end within a word costs a short item an edit, which it cannot afford.
+        is_short = self.widths[self._items_at(starts)] < self.overlap.min_chars
+        splits_word = (regions > ord(" ")) & is_short
 
-        costs = np.zeros((band, len(windows)), np.int16)
+        costs = splits_word[:band].astype(np.min_scalar_type(longest + band + 2))
         final_costs = costs.copy()
-        for at, wanted in enumerate(self.codes.take(windows + offsets[:-band], mode="clip")):
+        for at, wanted in enumerate(pieces, 1):
             above, costs = costs, costs + (regions[at : at + band] != wanted)
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
-            for power in range(band.bit_length()):
+            # Skipping half a band of the text would already be beyond any budget.
+            for power in range((band // 2).bit_length()):
                 skipped = 1 << power
                 np.minimum(costs[skipped:], costs[:-skipped] + skipped, out=costs[skipped:])
-            finished = np.flatnonzero(widths == at + 1)
-            final_costs[:, finished] = costs[:, finished]
-        edits = final_costs.min(axis=0)
-        ends = np.minimum(origins + final_costs.argmin(axis=0) + widths, text_ends)
-        return np.array([text_nos, windows, edits, ends])[:, edits <= self.max_edits[items]]
+            done = np.flatnonzero(lengths == at)
+            final_costs[:, done] = costs[:, done] + splits_word[at + 1 : at + 1 + band, done]
+        ends = np.minimum(origins + final_costs.argmin(axis=0) + lengths, text_ends)
+        return final_costs.min(axis=0), ends
 
 
 class _GramIndex:
@@ -295,8 +339,8 @@ class _GramIndex:
     Q-grams are known by the high bits of their hash. A clash only adds hits, which is harmless.
     """
 
-    def __init__(self, codes: np.ndarray, bounds: np.ndarray, q: int):
-        places = ranges(bounds[:-1], np.diff(bounds) - q + 1)
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, q: int):
+        places = ranges(starts, ends - starts - q + 1)
         hashes = _gram_hashes(codes, q)[places]
         n_bits = min(32, (len(np.unique(hashes)) * _SLOTS_PER_GRAM).bit_length())
         self.q, self.shift = q, 32 - n_bits
@@ -320,13 +364,13 @@ def _stretches(benchmark: DataFrame, overlap: Overlap, max_windows: int) -> Iter
     for item_id, text in items.toLocalIterator():
         codes = _normalise(pa.array([text])).codes
         codes = codes[:-1] if len(codes) and codes[-1] == ord(" ") else codes
-        if len(codes) < overlap.min_chars:
-            n_short += 1
+        if not len(codes):
             continue
+        n_short += len(codes) < overlap.min_chars
         for start in range(0, max(len(codes) - overlap.window_chars, 0) + 1, max_windows):
             yield _Stretch(item_id, start, codes[start : start + max_chars])
     if n_short:
-        log.warning("%d items have under %d characters to look for", n_short, overlap.min_chars)
+        log.warning("%d items are so short that ordinary text may hold them by chance", n_short)
 
 
 def _blocks(stretches: Iterator[_Stretch], block_chars: int) -> Iterator[list[_Stretch]]:

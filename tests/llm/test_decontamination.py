@@ -69,6 +69,29 @@ def test_a_passage_is_found_wherever_in_the_item_it_begins(spark, n_edits):
     assert_rows(found.select("doc_id"), zip(range(len(texts))))
 
 
+def test_a_replaced_word_does_not_hide_a_short_item(spark):
+    # The question and its altered copy are made up for the test.
+    item = "Which of the following best describes the temperature of a gas that is slowly squeezed?"
+    docs = documents(spark, [item.replace("temperature", "viscosity"), item[:50]])
+    found = find_contamination(docs, frame(spark, [(1, item)], ITEMS))
+    assert_rows(found["doc_id", "min_edits"], [(0, least_edits(" temperature ", " viscosity "))])
+
+
+def test_the_shortest_items_are_found_verbatim_as_whole_words(spark):
+    random = Random(19)
+    items = ["a", "b", "ab", "a b", "abba", "ab ba", "b ab aab", "who wrote the abba songs"]
+    texts = ["".join(random.choices("ab ", k=n % 40)) for n in range(200)]
+    texts += ["so who wrote the abba songs", "who wrote the abba song", "b ab aab"]
+    expected = [
+        (doc_id, item_id, 0)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if f" {item} " in f" {' '.join(text.split())} "
+    ]
+    found = find_contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
+    assert_rows(found["doc_id", "item_id", "min_edits"], expected)
+
+
 def test_odd_rows(spark):
     random = Random(10)
     item, unnamed = prose(random, 40), prose(random, 40)
@@ -82,6 +105,8 @@ def test_odd_rows(spark):
     assert_rows(
         find_contamination(docs, benchmark).drop("n_windows"),
         [
+            (3, 4, 0, 0, 5),
+            (5, 4, 0, *re.search(r"\bba be\b", filler).span()),
             (4, 1, 0, 0, len(restyled)),
             (5, 1, 0, len(filler), len(filler + item)),
             (8, None, 0, 0, len(unnamed)),
@@ -89,7 +114,7 @@ def test_odd_rows(spark):
     )
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert_rows(clean.select("doc_id"), zip([1, 2, 3, None, 6, 7]))
+    assert_rows(clean.select("doc_id"), zip([1, 2, None, 6, 7]))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert find_contamination(docs.limit(0), benchmark).isEmpty()
     assert find_contamination(documents(spark, [None]), benchmark).isEmpty()
@@ -97,7 +122,7 @@ def test_odd_rows(spark):
 
 def test_settings_under_which_the_filter_could_lose_a_passage_are_refused():
     with pytest.raises(ValueError, match="no q-gram"):
-        Overlap(error_rate=0.1)
+        Overlap(error_rate=0.1, q=10)
 
 
 def test_the_sample_documents(spark):
