@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -32,7 +32,8 @@ _PENALTY = 2e-4
 _LABEL_NOISE = 0.01
 _TEMPERATURES = [2 ** (step / 4) for step in range(-4, 7)]
 _UNKNOWN_OFFSETS = [step / 2 for step in range(-6, 7)]
-_PARAGRAPH = ["doc_id", "paragraph_no", "wording"]
+_RUN = ["doc_id", "first_no", "wording"]
+_PART = [*_RUN, "part_no"]
 _SENTENCES = schema(template=COUNT, label=COUNT, family=TEXT, text=TEXT)
 _WEIGHTS = schema(gram=TEXT, weights=ArrayType(DoubleType()))
 
@@ -46,12 +47,14 @@ class LicenseModel:
         intercepts: Each class's log-odds before any evidence.
         features: Each ``gram``'s ``weights`` by class, and its ``shares``: one
             ``(family, template, share)`` for every template that it is a part of.
+        word_pairs: All neighbouring words in the templates, between which a notice may be wrapped.
         temperature: What log-odds are divided by to give calibrated probabilities.
     """
 
     families: Sequence[str]
     intercepts: Sequence[float]
     features: DataFrame
+    word_pairs: Sequence[str]
     temperature: float = 1.0
 
 
@@ -91,7 +94,9 @@ def train_license_model(
         .agg(F.collect_list("part").alias("shares"))
     )
     features = materialize(weights.join(shares, "gram", "left").coalesce(1))
-    model = LicenseModel(families, fitted.interceptVector.toArray().tolist(), features)
+    pairs = sentences.where("label > 0").select(F.explode(_pairs(_words("text")))).dropna()
+    word_pairs = sorted({row[0] for row in pairs.collect()})
+    model = LicenseModel(families, fitted.interceptVector.toArray().tolist(), features, word_pairs)
     return _calibrated(model, examples.where("calibrates"))
 
 
@@ -106,36 +111,49 @@ def scan_licenses(
     Its columns are ``doc_id``, ``paragraph_no`` from 0, ``family``, the calibrated ``probability``,
     the greatest ``template_share`` of n-grams that the paragraph has in common with a template of
     the family, and whether that share is enough for it to be ``confirmed``. ``paragraph_break`` is
-    a regular expression; use a blank line for texts with wrapped lines.
+    a regular expression.
+
+    Wrapped lines need no other setting. A run of any number of lines that continue each other is
+    also classified as one paragraph, under the number of its first line. Its lines are then only
+    reported on their own where they confirm something that the run does not account for.
 
     Every paragraph is classified; one without any of the model's n-grams is unknown. Null and empty
     texts give no row. Repeated rows are reported once, and a null id is an id like any other.
     """
-    paragraphs = docs.select(
-        "doc_id", F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "paragraph")
-    ).withColumns({"wording": F.xxhash64("paragraph"), "words": _words("paragraph")})
+    parts = _runs_and_lines(docs, paragraph_break, model.word_pairs)
     # Generators, unlike functions of arrays, are compiled together with the join that follows.
-    grams = paragraphs.select(*_PARAGRAPH, "words", F.posexplode_outer("words")).selectExpr(
-        *_PARAGRAPH, "explode(array(col, concat(col, ' ', get(words, pos + 1)))) AS gram"
+    grams = parts.select(*_PART, "words", F.posexplode_outer("words")).selectExpr(
+        *_PART, "explode(array(col, concat(col, ' ', get(words, pos + 1)))) AS gram"
     )
     odds = F.transform("logits", lambda x: F.exp((x - F.array_max("logits")) / model.temperature))
     likeliest = F.array_position("logits", F.array_max("logits")).cast("int")
     by_template = """transform(array_distinct(shares.template), template ->
         aggregate(shares, 0D, (total, part) -> total + if(part.template = template, part.share, 0))
     )"""
+    finding = F.struct("family", "template_share", "confirmed")
+    run = Window.partitionBy(*_RUN)
+    # A line of a wrapped notice may resemble a related licence, but less than the run fits its own.
+    is_reported = """CASE WHEN part_no = 0 THEN confirmed OR NOT any_confirmed
+        WHEN whole IS NULL THEN true
+        WHEN NOT whole.confirmed THEN any_confirmed
+        ELSE family != whole.family AND template_share >= whole.template_share END"""
     return (
-        _evidence(grams, _PARAGRAPH, model)
+        _evidence(grams, _PART, model)
         .withColumn("family", F.element_at(F.lit(list(model.families)), likeliest))
         .where(F.col("family") != UNKNOWN)
         .withColumn("shares", F.expr("filter(shares, part -> part.family = family)"))
         .select(
-            "doc_id",
-            "paragraph_no",
+            *_PART,
             "family",
             F.round(1 / _total(odds), 6).alias("probability"),
             F.expr(f"round(coalesce(array_max({by_template}), 0), 6) AS template_share"),
         )
         .withColumn("confirmed", F.col("template_share") >= min_template_share)
+        .withColumn("whole", F.max(F.when(F.col("part_no") == 0, finding)).over(run))
+        .withColumn("any_confirmed", F.max("confirmed").over(run))
+        .where(is_reported)
+        .withColumn("paragraph_no", F.expr("first_no + greatest(part_no - 1, 0)"))
+        .select("doc_id", "paragraph_no", "family", "probability", "template_share", "confirmed")
     )
 
 
@@ -171,10 +189,43 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _feature_grams(words: Column) -> Column:
+def _runs_and_lines(docs: DataFrame, line_break: str, word_pairs: Sequence[str]) -> DataFrame:
+    """The ``words`` of each run of lines as part 0, and of its lines if it has several.
+
+    A line continues the one before if a template has the two words around the break, or if it
+    begins in lower case.
+    """
+
+    def begins_run(at: Column) -> Column:
+        last = F.try_element_at(F.get("words", at - 1), F.lit(-1))
+        pair = F.concat(last, F.lit(" "), F.get(F.get("words", at), 0))
+        is_lower = F.get("lines", at).rlike(r"^[^\p{L}\p{N}]*+\p{Ll}")
+        return pair.isNull() | ~(pair.isin(*word_pairs) | is_lower)
+
+    def run(first: Column, run_no: Column) -> Column:
+        n_lines = F.coalesce(F.get("firsts", run_no + 1), F.size("lines")) - first
+        lines, words = (F.slice(name, first + 1, n_lines) for name in ("lines", "words"))
+        parts = F.when(n_lines > 1, F.concat(F.array(F.flatten(words)), words)).otherwise(words)
+        wording = F.xxhash64(lines).alias("wording")
+        return F.struct(first.alias("first_no"), wording, parts.alias("parts"))
+
+    # Spark derives no filters from outer generators, so the words are computed only once.
+    return (
+        docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), line_break).alias("lines"))
+        .withColumn("words", F.transform("lines", _words))
+        .withColumn("firsts", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), begins_run))
+        .select("doc_id", F.inline_outer(F.transform("firsts", run)))
+        .select(*_RUN, F.posexplode_outer("parts").alias("part_no", "words"))
+    )
+
+
+def _pairs(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
-    grams = F.array_distinct(F.concat(words, pairs))
+    return F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _feature_grams(words: Column) -> Column:
+    grams = F.array_distinct(F.concat(words, _pairs(words)))
     return F.filter(grams, lambda gram: ~gram.rlike(f"^{_STOP_WORD}( {_STOP_WORD})?$"))
 
 

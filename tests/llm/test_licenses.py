@@ -1,6 +1,7 @@
 """Licence families in wording that the classifier has not seen. The notices are made up."""
 
 import re
+import textwrap
 from random import Random
 
 import pytest
@@ -67,6 +68,20 @@ def test_wrapped_lines_can_be_read_as_one_paragraph(spark, model):
     assert_rows(found["paragraph_no", "family", "template_share"], [(1, "BSD", 1.0)])
 
 
+def test_wrapped_notices_are_found_once_by_default(spark, model):
+    notices = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
+    wrapped = [
+        (family, "\n# ".join(textwrap.wrap(text, width, break_long_words=False)))
+        for family, text in notices
+        for width in (12, 40, 70)
+    ]
+    wrapped.append(("MIT,proprietary", "all rights reserved\nlicensed under the mit license"))
+    docs = documents(spark, [f"Title\n{text}\nThe end" for _, text in wrapped])
+    found = licenses_by_document(docs, scan_licenses(docs, model))
+    expected = [(n, names, len(names.split(","))) for n, (names, _) in enumerate(wrapped)]
+    assert_rows(found["doc_id", "licenses", "n_confirmed"], expected)
+
+
 def test_odd_rows(spark, model):
     both = "All rights reserved.\n\nReleased under the GNU GPL.\nAll rights reserved."
     long = prose(Random(16), 200_000) + " Licensed under the ISC License."
