@@ -53,7 +53,12 @@ KNOWN_FORMS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0),
     CharacterClass("entropy_base36", "0-9A-Z", 20, 3.5),
+    CharacterClass("entropy_base36", "0-9a-z", 20, 3.5),
     CharacterClass("entropy_base64", "0-9A-Za-z+/_\\-", 20, 3.75),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", 16, 2.75),
+    CharacterClass("entropy_base36", "0-9A-Z", 16, 3.25),
+    CharacterClass("entropy_base36", "0-9a-z", 16, 3.25),
+    CharacterClass("entropy_base64", "0-9A-Za-z+/_\\-", 16, 3.45),
 )
 
 # Harmless strings with high entropy: UUIDs, integrity hashes, placeholders, counting sequences,
@@ -85,7 +90,7 @@ class SecretRules:
 
     Attributes:
         forms: Patterns whose matches are always reported.
-        classes: The alphabets in which entropy is measured, narrowest first.
+        classes: The alphabets in which entropy is measured, by longest window, then narrowest.
         allow_list: Patterns that spare a candidate string the entropy test if they are found in it.
     """
 

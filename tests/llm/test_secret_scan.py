@@ -61,6 +61,19 @@ def test_random_keys_are_found_whole_without_a_known_form(alphabet):
     assert sum(key in dict(found_in(f"é ({key})")).values() for key in keys) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("letters", "length"),
+    [
+        *[(string.ascii_lowercase, length) for length in (16, 20, 24)],
+        *[(letters, 16) for letters in ("abcdef", string.ascii_uppercase, string.ascii_letters)],
+    ],
+)
+def test_lower_case_and_short_keys_are_found_whole(letters, length):
+    random = Random(2)
+    keys = ["".join(random.choices(letters + string.digits, k=length)) for _ in range(1000)]
+    assert sum(key in dict(found_in(f"é ({key})")).values() for key in keys) >= 0.95 * len(keys)
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
@@ -69,6 +82,8 @@ def test_random_keys_are_found_whole_without_a_known_form(alphabet):
         "TheQuickBrownFoxJumpsOverALazyDog".replace("ALazy", "Lazy"),
         "src/main/java/org/quick_brown-fox/v2/Jumps",
         "abcdefghijklmnopqrstuvwxyz",
+        "uncopyrightables",
+        "2025030417486912",
         "XyXyXyXy1XyXyXyXy1XyXyXyXy",
     ],
 )
