@@ -47,8 +47,13 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "option": {"option"},
 } | dict.fromkeys(_HEADINGS, _HEADINGS)
-# As in browsers, elements that nest deeper are flattened: their text joins that of their parent.
-_MAX_DEPTH = 80
+# An element with more levels below it hands its parts to its parent, which bounds the tree's depth.
+# That happens as it closes, so all tags have had their effect on the texts by then.
+_MAX_HEIGHT = 80
+# A page's outline stays even so: on each path, this many of the outermost chrome elements, as many
+# landmarks, and as many other elements with distinct labels.
+_OUTLINE_PER_ROLE = 6
+_LANDMARK_ROLE = "#landmark"
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -102,21 +107,24 @@ def tag_of(label: str) -> str:
 class _OpenElement(NamedTuple):
     tag: str
     label: str
-    children: list[Node]
+    # Nodes, and the nested lists that dissolved elements have left.
+    children: list
     landmarks_before: int
     texts_before: int
+    outline: tuple[str, ...]
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.open = [_OpenElement("", ROOT, [], 0, 0)]
+        self.open = [_OpenElement("", ROOT, [], 0, 0, ())]
+        self.heights = [0]
+        self.open_tags: Counter[str] = Counter()
         self.texts: list[str] = []
         self.pieces: list[str] = []
         self.linked_chars = 0
         # How many elements were open when the present link began; 0 outside a link.
         self.link_depth = 0
         self.n_landmarks = 0
-        self.flattened: Counter[str] = Counter()
 
     def add_text(self, source: str) -> None:
         self.pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)))
@@ -140,10 +148,7 @@ class _TreeBuilder:
     def end(self, tag: str) -> None:
         if tag == "a":
             self.link_depth = 0
-        if self.flattened.get(tag):
-            self.flattened[tag] -= 1
-            self.pieces.append(" ")
-        elif any(element.tag == tag for element in reversed(self.open)):
+        if self.open_tags.get(tag):
             while self._close() != tag:
                 pass
         elif tag not in _INLINE:
@@ -156,23 +161,28 @@ class _TreeBuilder:
         return Page(Node(ROOT, _content(self.open[0].children), blocks=()), self.texts)
 
     def _open(self, tag: str, label: str) -> None:
-        if len(self.open) > _MAX_DEPTH:
-            self.flattened[tag] += 1
-            self.pieces.append(" ")
-            return
         self._end_text()
         self.n_landmarks += tag in _LANDMARKS
-        self.open.append(_OpenElement(tag, label, [], self.n_landmarks, len(self.texts)))
+        outline = _extended(self.open[-1].outline, tag, label)
+        self.open.append(_OpenElement(tag, label, [], self.n_landmarks, len(self.texts), outline))
+        self.heights.append(0)
+        self.open_tags[tag] += 1
 
     def _close(self) -> str:
         self._end_text()
-        element = self.open.pop()
-        self.flattened.clear()
+        element, height = self.open.pop(), self.heights.pop()
+        self.open_tags[element.tag] -= 1
         if len(self.open) < self.link_depth:
             self.link_depth = 0
         if element.label.startswith(CHROME) and element.landmarks_before == self.n_landmarks:
             del self.texts[element.texts_before :], element.children[:]
-        self.open[-1].children.append(Node(element.label, _content(element.children), blocks=()))
+            height = 0
+        parent = self.open[-1]
+        self.heights[-1] = max(self.heights[-1], height + 1)
+        if height > _MAX_HEIGHT and element.outline == parent.outline:
+            parent.children.append(element.children)
+        else:
+            parent.children.append(Node(element.label, _content(element.children), blocks=()))
         return element.tag
 
     def _end_text(self) -> None:
@@ -185,9 +195,28 @@ class _TreeBuilder:
         self.pieces, self.linked_chars = [], 0
 
 
-def _content(children: list[Node]) -> tuple[Node, ...]:
+def _extended(outline: tuple[str, ...], tag: str, label: str) -> tuple[str, ...]:
+    """The roles of the outline's elements on a path, once the path takes in one more element."""
+    if label.startswith(CHROME) or tag in _LANDMARKS:
+        role = CHROME if label.startswith(CHROME) else _LANDMARK_ROLE
+        return (*outline, role) if outline.count(role) < _OUTLINE_PER_ROLE else outline
+    n_plain = len(outline) - outline.count(CHROME) - outline.count(_LANDMARK_ROLE)
+    return (*outline, label) if n_plain < _OUTLINE_PER_ROLE and label not in outline else outline
+
+
+def _unnested(children: list) -> list[Node]:
+    nodes, waiting = [], children[::-1]
+    while waiting:
+        if isinstance(child := waiting.pop(), list):
+            waiting += reversed(child)
+        else:
+            nodes.append(child)
+    return nodes
+
+
+def _content(children: list) -> tuple[Node, ...]:
     """An element's parts, with each stretch of running text as one mix."""
-    parts = []
+    parts, children = [], _unnested(children)
     for is_prose, run in groupby(children, lambda c: c.label[0] == "#" or tag_of(c.label) in PROSE):
         nodes = list(run)
         parts += [mix(nodes)] if is_prose and any(n.label[0] != "#" for n in nodes) else nodes

@@ -125,6 +125,21 @@ def test_single_pages(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("depth", [3, 79, 100, 5000])
+@pytest.mark.parametrize(
+    "source",
+    [
+        "{0}<nav>Home</nav><h1>T</h1><p>body <span class=ad>Buy</span><div class=comments>Hi</div>",
+        "<div class=sidebar>{0}<article><h1>T</h1><p>body</article>",
+        "{0}<article><h1>T</h1>{0}<p>body<aside>Other</aside></article><footer>Imprint",
+        "{0}<article><h1>T</h1><p>body<section class=comments>{0}<article><p>Hi</article>",
+    ],
+)
+def test_chrome_and_landmarks_count_at_any_depth(source, depth):
+    page = source.format("<div>" * depth)
+    assert main_text(page) == main_text(page, wrapper_of(page, page)) == "T body"
+
+
 def test_a_constant_subheading_stays_and_a_constant_box_goes():
     source = "<article><h2>Summary</h2><p>page {}</p><p class=plug>Follow us</p></article>"
     wrapper = wrapper_of(*map(source.format, range(3)))
