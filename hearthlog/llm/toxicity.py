@@ -3,7 +3,8 @@
 Every window of a text is compressed with both dictionaries. Its gain is the number of bytes that
 the toxic one saves over the ordinary one. The shares of windows whose gain passes a few thresholds
 are turned into a probability by a logistic calibration, fitted on documents that the dictionaries
-were not trained on.
+were not trained on. The highest shares in any passage of neighbouring windows have a calibration of
+their own, and the higher probability counts, so no amount of clean text hides a toxic passage.
 
 Most of a toxic document is ordinary language, so zstandard's own trainer would fill both
 dictionaries with different chance samples of it, and that noise would drown a few insults. Here
@@ -39,6 +40,8 @@ from hearthlog.operators.frames import sums, union_all
 from hearthlog.sources.scratch import materialize
 
 WINDOW_WORDS = 16
+# In shorter passages, chance gains would make many long ordinary texts look toxic.
+PASSAGE_WINDOWS = 24
 # A window counts towards a threshold if its gain in bytes lies that far from 0 or further.
 GAIN_THRESHOLDS = (-5, 3, 5, 7)
 
@@ -68,25 +71,40 @@ class Dictionaries:
     ordinary: bytes
 
     def gain_profiles(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the root of the share of its windows that pass each threshold, and its size."""
+        """Per text, the profile of the whole and that of its most extreme passages.
+
+        A profile is the root of the share of windows that pass each threshold, and the size.
+        """
         windows, counts = _windows(texts)
         gains = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
         passing = [bounds_of(gains / threshold >= 1) for threshold in GAIN_THRESHOLDS]
         per_text = [np.diff(so_far[bounds_of(counts)]) for so_far in passing]
-        return np.sqrt(np.array([*per_text, np.ones(len(texts))]) / (counts + _PRIOR_WINDOWS)).T
+        text_nos = np.arange(len(texts)).repeat(counts)
+        ends = np.minimum(np.arange(len(gains)) + PASSAGE_WINDOWS, bounds_of(counts)[text_nos + 1])
+        peaks = np.zeros((len(passing), len(texts)), np.int64)
+        for peak, so_far in zip(peaks, passing):
+            np.maximum.at(peak, text_nos, so_far[ends] - so_far[:-1])
+        shares = [
+            np.array([*passed, np.ones(len(texts))]).T / (sizes + _PRIOR_WINDOWS)[:, None]
+            for passed, sizes in ((per_text, counts), (peaks, np.minimum(counts, PASSAGE_WINDOWS)))
+        ]
+        return np.sqrt(np.stack(shares, axis=1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, and the ``weights`` that turn a gain profile into log-odds, intercept first."""
+    """Dictionaries, and the weights that turn each gain profile into log-odds, intercept first."""
 
     dictionaries: Dictionaries
     weights: tuple[float, ...]
+    passage_weights: tuple[float, ...]
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """Each text's probability of being toxic."""
+        """Each text's probability of being toxic, as a whole or in a passage."""
         profiles = self.dictionaries.gain_profiles(texts)
-        return pa.array(_logistic(self.weights[0] + (profiles * self.weights[1:]).sum(axis=1)))
+        weights = np.array([self.weights, self.passage_weights])
+        log_odds = weights[:, 0] + (profiles * weights[:, 1:]).sum(axis=2)
+        return pa.array(_logistic(log_odds.max(axis=1)))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
@@ -110,11 +128,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_00
 
     def profile(texts: pa.Array) -> pa.Array:
         profiles = trial.gain_profiles(texts)
-        return cut_lists(profiles.ravel(), np.arange(len(texts) + 1) * profiles.shape[1])
+        return cut_lists(profiles.ravel(), np.arange(len(texts) + 1) * np.prod(profiles.shape[1:]))
 
     profiles = over_slices(profile, "ARRAY<DOUBLE>", F.col("text"))
     held_out = sorted(examples.where(calibrates).select("is_toxic", profiles).collect())
-    return ToxicityModel(_train_dictionaries(word_counts), _calibrate(held_out))
+    # One fit on both would ignore the passages if the examples are toxic throughout.
+    wholes = [(label, both[: len(both) // 2]) for label, both in held_out]
+    passages = [(label, both[len(both) // 2 :]) for label, both in held_out]
+    return ToxicityModel(_train_dictionaries(word_counts), _calibrate(wholes), _calibrate(passages))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

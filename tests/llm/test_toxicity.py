@@ -50,6 +50,15 @@ def test_odd_rows(spark, model):
     assert score_toxicity(docs.limit(0), model).isEmpty()
 
 
+@pytest.mark.parametrize("n_words", [10_000, 100_000])
+def test_clean_text_does_not_hide_a_toxic_passage(model, n_words):
+    random = Random(20)
+    passage, clean = rude(random, 200), prose(random, n_words, 2)
+    texts = [f"{passage} {clean}", f"{clean} {passage} {clean}", f"{clean} {passage}", clean]
+    scores = model.scores(pa.array(texts)).to_pylist()
+    assert [score >= 0.5 for score in scores] == [True, True, True, False]
+
+
 def test_a_score_does_not_depend_on_neighbouring_rows(model):
     random = Random(13)
     texts = [rude(random, n) for n in (0, 1, 15, 16, 17, 32, 0, 100)]
