@@ -20,9 +20,13 @@ from hearthlog.sources.table_set import TableSet
 
 # Session setting: from its next rewrite on, a stage table is kept in this many buckets by key.
 BUCKETS_SETTING = "spark.hearthlog.{table}.buckets"
-# Without it, a table gets buckets of about this size once it fills a few, and more as it grows.
+# Without it, a bucket, which one task reads and writes whole, grows to about this size as stored.
+# A table gets buckets once it would fill a few, and new ones whenever they are full.
 BUCKET_BYTES = 128 << 20
-_GROWTH_PER_REBUCKETING = 4
+_MIN_FULL_BUCKETS = 4
+# New buckets leave room for this growth. In the shuffle that fills them, rows take several times
+# their stored size.
+_GROWTH_PER_REBUCKETING = 8
 
 
 class StageTable:
@@ -46,7 +50,7 @@ class StageTable:
         """One row per key."""
         if self._changes not in self.tables:
             return self.tables.read(self._rows)
-        return self._rows_with(self._merged_versions())
+        return self._rows_with(self._merged_versions(), self.tables.buckets(self._rows))
 
     def stored_versions(self) -> DataFrame:
         """Everything stored, as versions that are not folded yet: a key may come several times."""
@@ -101,22 +105,27 @@ class StageTable:
         is_folded = len(self.tables.paths(self._changes)) == 1
         return changes if is_folded else fold_versions(changes, self.feed)
 
-    def _rows_with(self, versions: DataFrame) -> DataFrame:
-        if buckets := self.tables.buckets(self._rows):
-            # Left as they are, the versions might set the partitioning that the rows must follow.
-            versions = buckets.gather(versions)
-        return apply_versions(self.tables.read(self._rows), versions, self.feed, self._is_bucketed)
+    def _rows_with(self, versions: DataFrame, buckets: Buckets | None) -> DataFrame:
+        """The rows with the versions applied, in one partition for each of the ``buckets``."""
+        rows = self.tables.read(self._rows)
+        if not buckets:
+            return apply_versions(rows, versions, self.feed)
+        if buckets != self.tables.buckets(self._rows):
+            # This one shuffle serves both the join and the write.
+            rows = buckets.gather(rows)
+        # Left as they are, the versions might set the partitioning that the rows must follow.
+        return apply_versions(rows, buckets.gather(versions), self.feed, is_bucketed=True)
 
     def _rewrite(self, versions: DataFrame, added_bytes: int) -> None:
-        present = self.tables.buckets(self._rows)
-        wanted = self._wanted_buckets(present, added_bytes)
-        rows = self._rows_with(versions)
-        self.tables.replace(self._rows, rows if wanted == present else wanted.gather(rows), wanted)
+        buckets = self._wanted_buckets(self.tables.buckets(self._rows), added_bytes)
+        self.tables.replace(self._rows, self._rows_with(versions, buckets), buckets)
         self.tables.forget(self._changes)
 
     def _wanted_buckets(self, present: Buckets | None, added_bytes: int) -> Buckets | None:
         if setting := self.tables.spark.conf.get(BUCKETS_SETTING.format(table=self._rows), None):
             return Buckets(self.feed.key, int(setting))
-        needed = (stored_bytes(self.tables.read(self._rows)) + added_bytes) // BUCKET_BYTES
-        has_outgrown = needed >= _GROWTH_PER_REBUCKETING * (present.n_buckets if present else 1)
-        return Buckets(self.feed.key, min(needed, MAX_BUCKETS)) if has_outgrown else present
+        size = stored_bytes(self.tables.read(self._rows)) + added_bytes
+        if size < BUCKET_BYTES * (present.n_buckets if present else _MIN_FULL_BUCKETS):
+            return present
+        needed = size * _GROWTH_PER_REBUCKETING // BUCKET_BYTES
+        return Buckets(self.feed.key, min(needed, MAX_BUCKETS))
