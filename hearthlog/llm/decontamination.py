@@ -6,6 +6,10 @@ k + 1 neighbouring diagonals. As in SWIFT (Rasmussen, Stoye and Myers, 2006), an
 indexed once, and hits are counted in a window that slides along overlapping bands of diagonals,
 which loses no occurrence. Windows that reach the bound are verified by an alignment in their band.
 
+The lemma also holds for each *phase*, that is for every q-th q-gram of an item. These do not
+overlap, so an edit spoils at most one of them, and every phase keeps its share of the bound. Most
+items are therefore indexed only in their rarest phases, which spares most hits and loses nothing.
+
 The items go to the documents in blocks of bounded size, so the documents are never shuffled.
 """
 
@@ -18,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,7 +44,12 @@ log = logging.getLogger(__name__)
 
 _IS_ALPHANUMERIC = np.char.isalnum(np.arange(0x110000, dtype="<u4").view("<U1"))
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Alignments number the characters of the items, mostly in one byte. 0 lies outside any text.
+_SPACE, _IN_NO_ITEM, _FIRST_LETTER = 1, 2, 3
 _SLOTS_PER_GRAM = 16
+_INDEXED_PHASES = 2
+# With a lower bound in each phase, chance would meet it too often, so all phases are indexed.
+_MIN_SHARED_PER_PHASE = 3
 _HITS_AT_ONCE = 1 << 17
 _WINDOWS_AT_ONCE = 1 << 12
 _OCCURRENCE = "item_id: BIGINT, window_no: INT, edits: INT, start: BIGINT, end: BIGINT"
@@ -160,16 +170,21 @@ class _Search:
         self.bounds = bounds_of([len(item.codes) for item in items])
         self.widths = np.minimum(np.diff(self.bounds), overlap.window_chars)
         self.max_edits = overlap.max_edits(self.widths)
-        self.min_shared = overlap.min_shared(self.widths)
+        in_all_phases = overlap.min_shared(self.widths)
+        per_phase = in_all_phases // overlap.q
+        is_thinned = per_phase >= _MIN_SHARED_PER_PHASE
+        self.n_phases = np.where(is_thinned, min(_INDEXED_PHASES, overlap.q), overlap.q)
+        self.min_shared = np.where(is_thinned, self.n_phases * per_phase, in_all_phases)
         # Bands overlap by half, so the diagonals of any occurrence fit into one.
         self.band_width = 2 * (int(self.max_edits.max()) + 1)
 
     def occurrences(self, texts: pa.Array) -> pa.Array:
         """For each text, the windows that occur in it, each with its best place."""
         text = _normalise(texts)
+        lettered = text._replace(codes=self._as_letters(text.codes))
         verified = [np.zeros((4, 0), np.int64)]
         for groups in self._candidates(text):
-            verified += self._verified(text, self._in_texts(text, groups))
+            verified += self._verified(lettered, self._in_texts(text, groups))
         text_nos, windows, edits, ends = self._best(np.hstack(verified))
         items = self._items_at(windows)
         starts = np.maximum(ends - self.widths[items], text.bounds[text_nos])
@@ -186,8 +201,27 @@ class _Search:
     def _indexes(self) -> list["_GramIndex"]:
         """One index for each length of gram, as an item shorter than q is its own only gram."""
         lengths = np.minimum(self.widths, self.overlap.q)
-        spans = np.array([self.bounds[:-1], self.bounds[1:]])
-        return [_GramIndex(self.codes, *spans[:, lengths == q], q) for q in set(lengths.tolist())]
+        items = np.array([self.bounds[:-1], self.bounds[1:], self.n_phases])
+        return [
+            _GramIndex(self.codes, _in_rarest_phases(self.codes, *items[:, lengths == q], q), q)
+            for q in set(lengths.tolist())
+        ]
+
+    @cached_property
+    def _alphabet(self) -> np.ndarray:
+        """The number of each code up to the block's highest, and then one for all higher codes."""
+        used = np.union1d(self.codes, [ord(" ")])
+        numbers = np.full(used[-1] + 2, _IN_NO_ITEM, np.min_scalar_type(_FIRST_LETTER + len(used)))
+        numbers[used] = _FIRST_LETTER + np.arange(len(used))
+        numbers[ord(" ")] = _SPACE
+        return numbers
+
+    @cached_property
+    def _letters(self) -> np.ndarray:
+        return self._as_letters(self.codes)
+
+    def _as_letters(self, codes: np.ndarray) -> np.ndarray:
+        return self._alphabet.take(codes, mode="clip")
 
     def _items_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, places, "right") - 1
@@ -257,14 +291,13 @@ class _Search:
         lows = np.maximum(hit_ends - widths, band_keys + self.bounds[items])
         highs = np.minimum(keys[firsts], band_keys + self.bounds[items + 1] - widths)
         is_full = (lasts < len(keys)) & (lows <= highs)
-        lows, highs = lows[is_full], highs[is_full]
-        lows[1:] = np.maximum(lows[1:], highs[:-1] + 1)
-        windows, items = ranges(lows, highs + 1 - lows), items[is_full].repeat(highs + 1 - lows)
+        lows, ends, items = lows[is_full], highs[is_full] + 1, items[is_full]
 
-        is_first = (np.diff(windows, prepend=-1) > 1) | (np.diff(items, prepend=-1) != 0)
+        is_first = np.ones(len(lows), bool)
+        is_first[1:] = (lows[1:] > ends[:-1]) | (items[1:] != items[:-1])
         # So the windows of a group have at least half of their characters in common.
-        is_first[:: self.overlap.window_chars // 2 + 1] = True
-        return windows[is_first], np.diff(np.flatnonzero(is_first), append=len(windows))
+        max_count = self.overlap.window_chars // 2 + 1
+        return _cut_evenly(lows[is_first], ends[np.roll(is_first, -1)], max_count)
 
     def _in_texts(self, text: _Normalised, groups: np.ndarray) -> np.ndarray:
         """Each group once for every text that its band touches, with that text's number first."""
@@ -306,22 +339,21 @@ class _Search:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The edit distance of each piece of the block within its band, and its end in the text.
 
-        All bands advance through their pieces together, with one cost for each diagonal.
+        All bands advance through their pieces together, with one cost for each diagonal. The
+        text's codes are those of the block's alphabet.
         """
         origins, band, longest = starts + diagonals, self.band_width, lengths.max(initial=0)
-        reached = origins + np.arange(-1, longest + band)[:, None]
-        text_ends = text.bounds[text_nos + 1]
-        is_inside = (reached >= text.bounds[text_nos]) & (reached < text_ends)
-        regions = text.codes.take(reached, mode="clip") * is_inside
-        pieces = self.codes.take(starts + np.arange(longest)[:, None], mode="clip")
+        text_starts, text_ends = text.bounds[text_nos], text.bounds[text_nos + 1]
+        regions = _as_columns(text.codes, origins - 1, longest + band + 1, text_starts, text_ends)
+        pieces = _as_columns(self._letters, starts, longest, 0, len(self.codes))
         # To begin or end within a word costs a short item an edit, which it cannot afford.
         is_short = self.widths[self._items_at(starts)] < self.overlap.min_chars
-        splits_word = (regions > ord(" ")) & is_short
+        splits_word = (regions > _SPACE) & is_short
 
         costs = splits_word[:band].astype(np.min_scalar_type(longest + band + 2))
         final_costs = costs.copy()
         for at, wanted in enumerate(pieces, 1):
-            above, costs = costs, costs + (regions[at : at + band] != wanted)
+            above, costs = costs, costs + (regions[at : at + band] != wanted).view(np.uint8)
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
             # Skipping half a band of the text would already be beyond any budget.
             for power in range((band // 2).bit_length()):
@@ -334,13 +366,12 @@ class _Search:
 
 
 class _GramIndex:
-    """For each q-gram of some items, a run of the ``places`` where it stands in their block.
+    """For each q-gram at some places of a block, a run of those ``places`` where it stands.
 
     Q-grams are known by the high bits of their hash. A clash only adds hits, which is harmless.
     """
 
-    def __init__(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, q: int):
-        places = ranges(starts, ends - starts - q + 1)
+    def __init__(self, codes: np.ndarray, places: np.ndarray, q: int):
         hashes = _gram_hashes(codes, q)[places]
         n_bits = min(32, (len(np.unique(hashes)) * _SLOTS_PER_GRAM).bit_length())
         self.q, self.shift = q, 32 - n_bits
@@ -357,6 +388,44 @@ class _GramIndex:
         return places, grams[places]
 
 
+def _in_rarest_phases(
+    codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_phases: np.ndarray, q: int
+) -> np.ndarray:
+    """The places of the q-grams in those ``n_phases`` of each item that the items repeat least."""
+    n_grams = ends - starts - q + 1
+    places = ranges(starts, n_grams)
+    hashes = _gram_hashes(codes, q)[places]
+    _, grams, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    phases = np.arange(len(starts)).repeat(n_grams) * q + places % q
+    repeats = np.bincount(phases, counts[grams], len(starts) * q).reshape(-1, q)
+    is_rarest = repeats.argsort(stable=True).argsort() < n_phases[:, None]
+    return places[is_rarest.take(phases)]
+
+
+def _cut_evenly(
+    starts: np.ndarray, ends: np.ndarray, max_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the fewest parts of up to ``max_size`` that make up some ranges."""
+    n_parts = (ends - starts - 1) // max_size + 1
+    sizes = ((ends - starts - 1) // n_parts + 1).repeat(n_parts)
+    firsts = starts.repeat(n_parts) + sizes * ranges(np.zeros_like(n_parts), n_parts)
+    return firsts, np.minimum(sizes, ends.repeat(n_parts) - firsts)
+
+
+def _as_columns(
+    codes: np.ndarray, starts: np.ndarray, size: int, lows: np.ndarray | int, ends: np.ndarray | int
+) -> np.ndarray:
+    """A column of ``size`` codes from each start on, with 0 before its low and from its end on."""
+    is_cut = (starts < lows) | (starts + size > ends)
+    rows = np.zeros((len(starts), size), codes.dtype)
+    if not is_cut.all():
+        rows = sliding_window_view(codes, size)[np.where(is_cut, 0, starts)]
+    starts, lows, ends = (each[is_cut, None] for each in np.broadcast_arrays(starts, lows, ends))
+    reached = starts + np.arange(size)
+    rows[is_cut] = codes.take(reached, mode="clip") * ((reached >= lows) & (reached < ends))
+    return np.ascontiguousarray(rows.T)
+
+
 def _stretches(benchmark: DataFrame, overlap: Overlap, max_windows: int) -> Iterator[_Stretch]:
     """All items, fetched one partition at a time. Every window lies in exactly one stretch."""
     items = benchmark.select(F.col("item_id").cast("long"), or_empty("text"))

@@ -1,8 +1,10 @@
 """Benchmark passages against a full edit-distance search."""
 
 import re
+from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from hearthlog.llm import decontamination, queries
@@ -69,6 +71,34 @@ def test_a_passage_is_found_wherever_in_the_item_it_begins(spark, n_edits):
     assert_rows(found.select("doc_id"), zip(range(len(texts))))
 
 
+@pytest.mark.parametrize("edit", ["", "x", "x{}"])
+def test_edits_that_spoil_the_most_q_grams_do_not_hide_a_passage(spark, edit):
+    # The item, of 300 different letters, and its corrupted passages are made up for the test.
+    item = "".join(map(chr, range(0x4E00, 0x4E00 + 300)))
+
+    def corrupted(at, n_edits):
+        spoilt = range(4 + at % 7, 80, 5)[:n_edits]
+        return "".join(edit.format(c) if n in spoilt else c for n, c in enumerate(item[at:][:80]))
+
+    docs = documents(spark, [corrupted(at, 12) for at in range(221)] + [corrupted(0, 14)])
+    found = find_contamination(docs, frame(spark, [(1, item)], ITEMS))
+    assert_rows(found["doc_id", "min_edits"], [(at, 12) for at in range(221)])
+
+
+def test_most_q_grams_that_clean_text_shares_with_the_items_cause_no_work(spark):
+    def grams(text):
+        return [text[at : at + 5] for at in range(len(text) - 4)]
+
+    random, overlap = Random(20), Overlap()
+    items, text = [prose(random, 40) for _ in range(50)], prose(random, 5000)
+    stretches = decontamination._stretches(frame(spark, enumerate(items), ITEMS), overlap, 1000)
+    search = decontamination._Search(list(stretches), overlap)
+    assert search.occurrences(pa.array([text])).to_pylist() == [[]]
+    in_text, block = Counter(grams(text)), grams("".join(items))
+    hits = sum(in_text[block[at]] for index in search._indexes for at in index.places)
+    assert 0 < hits < 0.4 * sum(in_text[gram] for item in items for gram in grams(item))
+
+
 def test_a_replaced_word_does_not_hide_a_short_item(spark):
     # The question and its altered copy are made up for the test.
     item = "Which of the following best describes the temperature of a gas that is slowly squeezed?"
