@@ -30,6 +30,7 @@ from tests.support import (
 N_STAGED = 4000
 REWRITING_QUERIES = [
     "exports_to_reports",
+    "catalog_warehouse",
 ]
 
 
