@@ -32,6 +32,7 @@ REWRITING_QUERIES = [
     "exports_to_reports",
     "catalog_warehouse",
     "load_carelog_exports",
+    "load_listed_exports",
 ]
 
 
