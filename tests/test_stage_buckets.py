@@ -34,6 +34,7 @@ REWRITING_QUERIES = [
     "load_carelog_exports",
     "load_listed_exports",
     "resume_stage_load",
+    "refresh_model_guarded",
 ]
 
 
