@@ -35,6 +35,7 @@ REWRITING_QUERIES = [
     "load_listed_exports",
     "resume_stage_load",
     "refresh_model_guarded",
+    "upsert_carelogs",
 ]
 
 
