@@ -9,12 +9,14 @@ which loses no occurrence. Windows that reach the bound are verified by an align
 The lemma also holds for each *phase*, that is for every q-th q-gram of an item. These do not
 overlap, so an edit spoils at most one of them, and every phase keeps its share of the bound. Most
 items are therefore indexed only in their rarest phases, which spares most hits and loses nothing.
+By the same argument, an occurrence lacks at most k out of a series of shorter grams. Counting these
+is much cheaper than an alignment, and rules out most windows that merely share a few words.
 
 The items go to the documents in blocks of bounded size, so the documents are never shuffled.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -50,6 +52,7 @@ _SLOTS_PER_GRAM = 16
 _INDEXED_PHASES = 2
 # With a lower bound in each phase, chance would meet it too often, so all phases are indexed.
 _MIN_SHARED_PER_PHASE = 3
+_SHORT_GRAM = 3
 _HITS_AT_ONCE = 1 << 17
 _WINDOWS_AT_ONCE = 1 << 12
 _OCCURRENCE = "item_id: BIGINT, window_no: INT, edits: INT, start: BIGINT, end: BIGINT"
@@ -183,7 +186,9 @@ class _Search:
         text = _normalise(texts)
         lettered = text._replace(codes=self._as_letters(text.codes))
         verified = [np.zeros((4, 0), np.int64)]
-        for groups in self._candidates(text):
+        short_grams = _short_grams(text.codes)
+        plausible = (self._plausible(short_grams, g) for g in _batched(self._candidates(text)))
+        for groups in _batched(plausible):
             verified += self._verified(lettered, self._in_texts(text, groups))
         text_nos, windows, edits, ends = self._best(np.hstack(verified))
         items = self._items_at(windows)
@@ -220,6 +225,10 @@ class _Search:
     def _letters(self) -> np.ndarray:
         return self._as_letters(self.codes)
 
+    @cached_property
+    def _item_grams(self) -> np.ndarray:
+        return _short_grams(self.codes)
+
     def _as_letters(self, codes: np.ndarray) -> np.ndarray:
         return self._alphabet.take(codes, mode="clip")
 
@@ -232,15 +241,10 @@ class _Search:
         return found[:, np.diff(found[0] * len(self.codes) + found[1], prepend=-1) > 0]
 
     def _candidates(self, text: _Normalised) -> Iterator[np.ndarray]:
-        """All groups of promising windows, in batches that are worth aligning together."""
-        waiting = np.zeros((3, 0), np.int64)
+        """All groups of promising windows."""
         for index in self._indexes:
             for places, grams in self._shared_grams(text, index):
-                waiting = np.hstack([waiting, *self._promising_windows(index, places, grams)])
-                while waiting.shape[1] >= _WINDOWS_AT_ONCE:
-                    batch, waiting = np.hsplit(waiting, [_WINDOWS_AT_ONCE])
-                    yield batch
-        yield waiting
+                yield from self._promising_windows(index, places, grams)
 
     def _shared_grams(
         self, text: _Normalised, index: "_GramIndex"
@@ -299,6 +303,32 @@ class _Search:
         max_count = self.overlap.window_chars // 2 + 1
         return _cut_evenly(lows[is_first], ends[np.roll(is_first, -1)], max_count)
 
+    def _plausible(self, text_grams: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """The groups with a window whose band lacks no more short grams than it may have edits.
+
+        A group is cut into short grams that do not overlap, so each one that is lacking takes an
+        edit of its own. A window is judged only by those that lie wholly within it.
+        """
+        windows, counts, diagonals = groups
+        items, step = self._items_at(windows), _SHORT_GRAM
+        per_window = max((self.overlap.window_chars + 1) // step - 1, 0)
+        n_starts = -((1 - counts) // step) + 1
+        size = (n_starts.max() - 1 + per_window) * step + 1
+        wanted = _as_columns(self._item_grams, windows, size, 0, len(self._item_grams), step)
+        origins, band = windows + diagonals, self.band_width
+        regions = _as_columns(text_grams, origins, size + band - 1, 0, len(text_grams))
+
+        is_lacking = np.arange(len(wanted))[:, None] < (counts - 1 + self.widths[items]) // step
+        for diagonal in range(band):
+            is_lacking &= regions[diagonal : diagonal + size : step] != wanted
+        spare_edits = self.max_edits[items] - is_lacking[:per_window].sum(axis=0)
+        is_plausible = spare_edits >= 0
+        for start in range(1, n_starts.max()):
+            spare_edits += is_lacking[start - 1]
+            spare_edits -= is_lacking[start - 1 + per_window]
+            is_plausible |= (spare_edits >= 0) & (start < n_starts)
+        return groups[:, is_plausible]
+
     def _in_texts(self, text: _Normalised, groups: np.ndarray) -> np.ndarray:
         """Each group once for every text that its band touches, with that text's number first."""
         windows, counts, diagonals = groups
@@ -412,10 +442,30 @@ def _cut_evenly(
     return firsts, np.minimum(sizes, ends.repeat(n_parts) - firsts)
 
 
+def _batched(groups: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Groups of windows in batches that are worth handling together. No batch is empty."""
+    waiting = np.zeros((3, 0), np.int64)
+    for more in groups:
+        waiting = np.hstack([waiting, more])
+        while waiting.shape[1] >= _WINDOWS_AT_ONCE:
+            batch, waiting = np.hsplit(waiting, [_WINDOWS_AT_ONCE])
+            yield batch
+    if waiting.size:
+        yield waiting
+
+
 def _as_columns(
-    codes: np.ndarray, starts: np.ndarray, size: int, lows: np.ndarray | int, ends: np.ndarray | int
+    codes: np.ndarray,
+    starts: np.ndarray,
+    size: int,
+    lows: np.ndarray | int,
+    ends: np.ndarray | int,
+    step: int = 1,
 ) -> np.ndarray:
-    """A column of ``size`` codes from each start on, with 0 before its low and from its end on."""
+    """A column of ``size`` codes from each start on, with 0 before its low and from its end on.
+
+    Only every ``step``-th row is returned.
+    """
     is_cut = (starts < lows) | (starts + size > ends)
     rows = np.zeros((len(starts), size), codes.dtype)
     if not is_cut.all():
@@ -423,7 +473,7 @@ def _as_columns(
     starts, lows, ends = (each[is_cut, None] for each in np.broadcast_arrays(starts, lows, ends))
     reached = starts + np.arange(size)
     rows[is_cut] = codes.take(reached, mode="clip") * ((reached >= lows) & (reached < ends))
-    return np.ascontiguousarray(rows.T)
+    return np.ascontiguousarray(rows.T[::step])
 
 
 def _stretches(benchmark: DataFrame, overlap: Overlap, max_windows: int) -> Iterator[_Stretch]:
@@ -466,6 +516,12 @@ def _normalise(texts: pa.Array) -> _Normalised:
     return _Normalised(spaced.take(places), np.searchsorted(places, old_bounds), places, old_bounds)
 
 
+def _short_grams(codes: np.ndarray) -> np.ndarray:
+    """A small hash of the short gram at each place. A clash only lets more windows pass."""
+    hashes = _gram_hashes(np.pad(codes, (0, _SHORT_GRAM - 1)), _SHORT_GRAM)
+    return (hashes >> 24).astype(np.uint8)
+
+
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     hashes = np.zeros(max(len(codes) - q + 1, 0), np.uint32)
     for offset in range(q):

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -99,6 +100,27 @@ def test_most_q_grams_that_clean_text_shares_with_the_items_cause_no_work(spark)
     assert 0 < hits < 0.4 * sum(in_text[gram] for item in items for gram in grams(item))
 
 
+def test_windows_that_merely_share_a_few_words_with_a_text_are_not_aligned(spark, monkeypatch):
+    # The items and the text are made up for the test, from so few words that they share many.
+    random, overlap = Random(21), Overlap()
+    words = ["".join(random.choices(ascii_lowercase, k=3 + n % 7)) for n in range(60)]
+    items = [" ".join(random.choices(words, k=40)) for _ in range(50)]
+    texts = pa.array([" ".join(random.choices(words, k=5000)), items[7]])
+    stretches = decontamination._stretches(frame(spark, enumerate(items), ITEMS), overlap, 1000)
+    search = decontamination._Search(list(stretches), overlap)
+    aligned, align = [], search._align
+
+    def align_and_count(text, text_nos, *pieces):
+        aligned.extend(text_nos)
+        return align(text, text_nos, *pieces)
+
+    monkeypatch.setattr(search, "_align", align_and_count)
+    found = search.occurrences(texts).to_pylist()
+    assert [{row["item_id"] for row in rows} for rows in found] == [set(), {7}]
+    candidates = search._candidates(decontamination._normalise(texts[:1]))
+    assert aligned.count(0) < sum(groups.shape[1] for groups in candidates) / 10
+
+
 def test_a_replaced_word_does_not_hide_a_short_item(spark):
     # The question and its altered copy are made up for the test.
     item = "Which of the following best describes the temperature of a gas that is slowly squeezed?"
