@@ -61,13 +61,14 @@ class StageTable:
 
     def upsert(self, records: DataFrame, order: Sequence[str]) -> None:
         """Rewrite the table with each key's last record in place of whatever it held before."""
-        versions = latest_versions(records, self.feed, order)
+        versions, added_bytes = latest_versions(records, self.feed, order), stored_bytes(records)
         if self._changes in self.tables:
+            added_bytes += stored_bytes(self.tables.read(self._changes))
             earlier = staged_versions(self._merged_versions())
             versions = fold_versions(earlier.unionByName(versions), self.feed)
         if is_costly_to_join(self.tables.read(self._rows), self._is_bucketed):
             versions = materialize(versions)
-        self._rewrite(versions, stored_bytes(records))
+        self._rewrite(versions, added_bytes)
 
     def merge(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store each key's last record, at a cost that depends on the records alone.

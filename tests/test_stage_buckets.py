@@ -12,6 +12,7 @@ import pytest
 
 from hearthlog import CARELOGS
 from hearthlog.ingest import stage_table
+from hearthlog.operators.upsert import BY_ARRIVAL
 from hearthlog.plans.stage_load import load_raw_records, open_stage
 from hearthlog.queries.catalog import all_queries, sql_statement
 from hearthlog.queries.ingest import UPSERT_CARELOGS_SQL
@@ -107,3 +108,16 @@ def test_full_buckets_are_replaced_by_more(spark, folder, tmp_path, bucket_rows)
     for _ in range(2):
         assert_same_table(load(folder, tmp_path), run_sql(folder.path, UPSERT_CARELOGS_SQL))
     assert max(bucket_rows) < N_STAGED / 20
+
+
+def test_a_small_load_makes_room_for_the_changes_that_were_merged_before(
+    spark, folder, tmp_path, bucket_rows
+):
+    stage = open_stage(spark, str(tmp_path), CARELOGS)
+    with settings(spark, {stage_table.BUCKETS_SETTING.format(table=CARELOGS.stage_name): "3"}):
+        load_raw_records(folder.raw(CARELOGS).limit(0), stage)
+    backlog = folder.stage(CARELOGS).withColumnRenamed("_ingested_at", "received_at")
+    stage.merge(backlog.selectExpr("*", "0L AS arrival_no"), BY_ARRIVAL)
+    loaded = load_raw_records(folder.raw(CARELOGS), stage)
+    assert_same_table(loaded, run_sql(folder.path, UPSERT_CARELOGS_SQL))
+    assert max(bucket_rows) < N_STAGED / 20
